@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
+# The hour, in UTC, at which the charts are fetched every day.
+RUN_HOUR = 20
+
 
 def week_start(day: Column | str) -> Column:
     """The Monday on or before ``day``."""
@@ -23,7 +26,7 @@ def utc_hour(instant: Column | str) -> Column:
     return F.floor(second_of_day / SECONDS_PER_HOUR).cast("int")
 
 
-def hours_until(instant: Column | str, day: Column | str, hour: int) -> Column:
-    """Hours, with fractions, from ``instant`` to ``hour`` o'clock UTC on ``day``."""
-    end_seconds = F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + hour * SECONDS_PER_HOUR
+def hours_until_run(instant: Column | str, day: Column | str) -> Column:
+    """Hours, with fractions, from ``instant`` to the fetch on ``day``."""
+    end_seconds = F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + RUN_HOUR * SECONDS_PER_HOUR
     return (end_seconds * 1_000_000 - F.unix_micros(instant)) / (SECONDS_PER_HOUR * 1e6)

@@ -1,9 +1,9 @@
-"""The view and like measures that every summary shares."""
+"""The view and like measures that every summary shares. Nulls never count as zeros."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COUNTERS = ("views", "likes")
+ENGAGEMENT_SUMS = ("views_sum", "views_count", "likes_sum", "likes_count")
 
 
 def total(values: Column | str) -> Column:
@@ -18,9 +18,28 @@ def rounded_mean(value_sum: Column, value_count: Column) -> Column:
 
 
 def engagement_measures() -> list[Column]:
-    """Aggregates for the total and the mean of views and likes. Nulls never count as zeros."""
-    measures = []
-    for name in COUNTERS:
-        measures.append(total(name).alias(f"total_{name}"))
-        measures.append(rounded_mean(F.sum(name), F.count(name)).alias(f"{name}_on_average"))
-    return measures
+    """Aggregates of facts: the total and the mean of views and of likes."""
+    return _measures(*_sums())
+
+
+def engagement_sums() -> list[Column]:
+    """Aggregates of facts that can be added up further, named as in ``ENGAGEMENT_SUMS``."""
+    return [column.alias(name) for name, column in zip(ENGAGEMENT_SUMS, _sums())]
+
+
+def measures_from_sums() -> list[Column]:
+    """The measures of a row that holds the ``ENGAGEMENT_SUMS``."""
+    return _measures(*map(F.col, ENGAGEMENT_SUMS))
+
+
+def _sums() -> list[Column]:
+    return [total("views"), F.count("views"), total("likes"), F.count("likes")]
+
+
+def _measures(views: Column, views_count: Column, likes: Column, likes_count: Column) -> list[Column]:
+    return [
+        views.alias("total_views"),
+        rounded_mean(views, views_count).alias("views_on_average"),
+        likes.alias("total_likes"),
+        rounded_mean(likes, likes_count).alias("likes_on_average"),
+    ]

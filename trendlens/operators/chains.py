@@ -10,6 +10,9 @@ from trendlens.workspace import materialize
 
 START = ""
 
+# Places in a group count from 1. These two stand for a link that isn't there and for the end.
+_MISSING, _END = 0, -1
+
 
 def follow_chains(links: DataFrame, keys: Sequence[str], short_chain: int = 64) -> DataFrame:
     """The links that are reached from each group's start.
@@ -38,7 +41,7 @@ def _walk_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = F.col("_group")
 
     def place_of(name: Column) -> Column:
-        return F.array_position(group["link"], name).cast("int")
+        return F.coalesce(F.array_position(group["link"], name).cast("int"), F.lit(_END))
 
     def advance(walk: Column, _: Column) -> Column:
         moved = F.struct(
@@ -52,7 +55,7 @@ def _walk_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.array().cast("array<int>").alias("path"), place_of(F.lit(START)).alias("next")
     )
     stop = F.col("_walk.next")
-    ending = F.when(stop.isNull(), "end").when(stop == 0, "missing").otherwise("loop")
+    ending = F.when(stop == _END, "end").when(stop == _MISSING, "missing").otherwise("loop")
     reached = F.transform("_walk.path", lambda place: F.element_at(group, place))
     weight_before = F.aggregate(
         F.slice("_weights", 1, F.col("step")), F.lit(0).cast("bigint"), lambda a, b: a + b

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import tag_set
+from trendlens.operators.joins import look_up
 from trendlens.schemas import APPEARANCE_KEY, CHART_KEY
 
 
@@ -60,3 +61,14 @@ def tags_of(facts: DataFrame, *owner: str) -> DataFrame:
     """
     lists = having(facts, *owner, "tags").select(*owner, "tags").distinct()
     return lists.select(*owner, F.explode(tag_set("tags")).alias("tag")).distinct()
+
+
+def arrivals(facts: DataFrame) -> DataFrame:
+    """Each video's ``arrival``, its first date, in each of its countries.
+
+    Videos that were already charting on the table's first date are left out: their start is unknown.
+    """
+    rows = having(facts, "video_id")
+    already_there = rows.where(F.col("extract_date") == first_date(facts)).select("video_id")
+    firsts = rows.groupBy("video_id", "country_code").agg(F.min("extract_date").alias("arrival"))
+    return look_up(firsts, already_there.distinct(), ["video_id"], "left_anti")

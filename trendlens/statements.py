@@ -1,15 +1,23 @@
 """The DuckDB statements that lie beside the queries and state their results independently."""
 
 import re
+from functools import cache
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
 _INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
 
 
+@cache
+def _paths() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def statement_names() -> list[str]:
+    """The names of all statements and of the fragments that they include."""
+    return sorted(_paths())
+
+
 def statement(name: str) -> str:
     """The text of ``<name>.sql``, with each ``-- include: <other>`` line filled in."""
-    path = next(_PACKAGE.rglob(f"{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"No SQL statement is named {name}")
-    return _INCLUDE.sub(lambda line: statement(line[1]), path.read_text(encoding="utf-8"))
+    text = _paths()[name].read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda line: statement(line[1]), text)
