@@ -89,6 +89,12 @@ def judge_fetches(requests: DataFrame, walked: DataFrame) -> DataFrame:
     )
 
 
+def latest_complete_runs(walked: DataFrame) -> DataFrame:
+    """For each chart, the highest ``run_id`` whose walk came to a good last page."""
+    last_pages = walked.where(F.col("trouble").isNull() & F.col("next_token").isNull())
+    return last_pages.groupBy(*CHART_KEY).agg(F.max("run_id").alias("run_id"))
+
+
 def assemble_charts(requests: DataFrame, walked: DataFrame, charts: DataFrame) -> DataFrame:
     """The ``videos`` of each chart, from the fetch that its ``run_id`` names; none if it is null.
 

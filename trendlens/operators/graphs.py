@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from trendlens.operators.joins import look_up
 from trendlens.workspace import materialize
 
+# Up to this many nodes, one value per node is broadcast and a node's links may share a task.
+# That saves most shuffles of a pass. Larger graphs go through ordinary joins.
+FEW_NODES = 200_000
+_PASSES_PER_CHECKPOINT = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component``, its smallest node, of each other ``node`` of the two-column ``edges``.
@@ -43,27 +48,36 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
 
 
-def propagate_labels(links: DataFrame, passes: int) -> DataFrame:
+def propagate_labels(links: DataFrame, passes: int, few_nodes: int = FEW_NODES) -> DataFrame:
     """The ``label`` of each ``node`` after synchronous, weighted label propagation.
 
     ``links`` has the columns ``a``, ``b`` and ``weight``, each link once. A node starts with its
     own name and then takes the label with the most votes, the smallest on ties. It votes for its
     current label with its heaviest link's weight, which keeps pairs from swapping for ever.
     """
-    both_ways = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("voter")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("voter")),
+    a, b = F.col("a"), F.col("b")
+    directions = (
+        F.struct(node.alias("node"), voter.alias("voter")) for node in (a, b) for voter in (a, b)
+    )
+    votes = materialize(
+        links.select(F.inline(F.array(*directions)), "weight")
+        .groupBy("node", "voter")
+        .agg(F.max("weight").alias("weight"))
     )
-    neighbours = materialize(links).select(F.inline(both_ways), "weight")
-    own = neighbours.groupBy("node").agg(F.col("node").alias("voter"), F.max("weight").alias("weight"))
-    votes = materialize(neighbours.unionByName(own))
+    are_few = votes.where(F.col("node") == F.col("voter")).count() <= few_nodes
+    if are_few:
+        votes = votes.repartition("node")
 
-    ballots = votes.withColumn("label", F.col("voter"))
-    for _ in range(passes - 1):
-        ballots = look_up(votes, materialize(_elect(ballots)).toDF("voter", "label"), ["voter"])
-    return _elect(ballots)
+    labels = _elect(votes.withColumn("label", F.col("voter")))
+    for done in range(1, passes):
+        if done % _PASSES_PER_CHECKPOINT == 0:
+            labels = materialize(labels)
+        choices = labels.toDF("voter", "label")
+        labels = _elect(look_up(votes, F.broadcast(choices) if are_few else choices, ["voter"]))
+    return materialize(labels)
 
 
 def _elect(ballots: DataFrame) -> DataFrame:
+    winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
     tallies = ballots.groupBy("node", "label").agg(F.sum("weight").alias("votes"))
-    return tallies.groupBy("node").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
+    return tallies.groupBy("node").agg(winner.alias("label"))

@@ -13,7 +13,7 @@ from trendlens.plans.repair import replace_charts, working_copy
 from trendlens.plans.summaries import publish_summaries
 from trendlens.sources.dataset import read_countries, read_facts, read_pages
 from trendlens.sources.raw_zone import RawZone
-from trendlens.sources.tables import DatedTable, ReplaceableTable, VersionedTable, distinct_dates
+from trendlens.sources.tables import FactTable, ReplaceableTable, VersionedTable, distinct_dates
 from trendlens.workspace import scratch_folder
 
 
@@ -23,7 +23,7 @@ class DailySettings:
 
     countries: DataFrame
     raw_zone: RawZone
-    facts: DatedTable
+    facts: FactTable
     channel_summary: ReplaceableTable
     country_summary: ReplaceableTable
 

@@ -52,16 +52,12 @@ def ingest(
     days = sorted(set(dates))
     requests = requests.where(F.col("extract_date").isin(days))
     walked = fetches.walk_pages(requests)
-    outcomes = fetches.judge_fetches(requests, walked)
-    is_complete = F.col("outcome") == fetches.COMPLETE
-
-    latest_runs = outcomes.where(is_complete).groupBy(*CHART_KEY).agg(F.max("run_id").alias("run_id"))
     stored = raw_zone.read(days).select("object_key", F.lit(True).alias("is_stored")).distinct()
     charts = materialize(
         configured_countries(countries)
         .withColumn("extract_date", F.explode(F.lit(days).cast("array<date>")))
         .withColumn("object_key", object_key())
-        .join(latest_runs, CHART_KEY, "left")
+        .join(fetches.latest_complete_runs(walked), CHART_KEY, "left")
         .join(stored, "object_key", "left")
     )
 
@@ -72,9 +68,10 @@ def ingest(
         )
     )
 
+    outcomes = fetches.judge_fetches(requests, walked).select(*FETCH_KEY, "outcome")
     report = IngestReport(
         charts=charts.select(*CHART_KEY, "object_key", "run_id"),
-        failed_fetches=outcomes.where(~is_complete).select(*FETCH_KEY, "outcome"),
+        failed_fetches=outcomes.where(F.col("outcome") != fetches.COMPLETE),
         blank_countries=blank_entries(countries),
     )
     if problems := report.problem_counts():

@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.json_text import lists_as_json
-from trendlens.functions.parsing import iso_date
 from trendlens.operators.snapshots import check_entries, fact_columns, to_facts
-from trendlens.schemas import DATE, INT, TEXT, TEXT_LIST, VIDEO, record
+from trendlens.schemas import INT, TEXT, TEXT_LIST, VIDEO, record
 from trendlens.sources.dataset import read_snapshots
 from trendlens.sources.raw_zone import RawZone, SnapshotSource
-from trendlens.sources.tables import AppendableTable, DatedTable
+from trendlens.sources.tables import AppendableTable, DatedTable, ParquetTable
 from trendlens.workspace import scratch_folder
 
 QUARANTINE = record(
-    extract_date=DATE,
     object_key=TEXT,
     country_code=TEXT,
-    raw_extract_date=TEXT,
+    extract_date=TEXT,
     position=INT,
     video=VIDEO,
     reasons=TEXT_LIST,
@@ -39,11 +37,7 @@ def load_checked(snapshots: DataFrame, facts: AppendableTable, quarantine: Appen
     entries = check_entries(snapshots)
     passes = F.size("reasons") == 0
     facts.append(entries.where(passes).select(*fact_columns()))
-    quarantine.append(
-        entries.where(~passes)
-        .withColumnRenamed("extract_date", "raw_extract_date")
-        .withColumn("extract_date", iso_date(F.col("raw_extract_date")))
-    )
+    quarantine.append(entries.where(~passes))
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +52,7 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all snapshots with checks, and list each rule that a quarantined video broke."""
     folder = scratch_folder(spark, "checked-load")
-    quarantine = DatedTable(spark, f"{folder}/quarantine", QUARANTINE)
+    quarantine = ParquetTable(spark, f"{folder}/quarantine", QUARANTINE)
     load_checked(read_snapshots(spark, data_dir), DatedTable(spark, f"{folder}/facts"), quarantine)
     return quarantine.read().select(
         "object_key", "position", F.explode("reasons").alias("rule"), "video.video_id"

@@ -10,7 +10,14 @@ from trendlens.operators.ranking import first_per_key
 from trendlens.operators.snapshots import to_facts, with_valid_dates
 from trendlens.schemas import APPEARANCE_KEY, CHART_KEY
 from trendlens.sources.dataset import read_facts, read_snapshots
-from trendlens.sources.tables import AppendableTable, DatedTable, by_date, distinct_dates
+from trendlens.sources.tables import (
+    AppendableTable,
+    DatedTable,
+    FactTable,
+    ParquetTable,
+    by_date,
+    distinct_dates,
+)
 from trendlens.workspace import materialize, scratch_folder
 
 
@@ -27,7 +34,7 @@ def append_missing_charts(snapshots: DataFrame, facts: AppendableTable) -> None:
     facts.append(to_facts(with_valid_dates(snapshots).join(loaded, CHART_KEY, "left_anti")))
 
 
-def replace_charts(snapshots: DataFrame, facts: DatedTable) -> None:
+def replace_charts(snapshots: DataFrame, facts: FactTable) -> None:
     """Let each snapshot replace the facts of its chart; an empty one leaves the chart no rows.
 
     Only the dates of the snapshots are read and rewritten.
@@ -47,7 +54,7 @@ def without_doubles(facts: DataFrame) -> DataFrame:
 def write_repaired(facts: DataFrame, repaired: AppendableTable, set_aside: AppendableTable) -> None:
     """Fill a new table with the facts without doubles; rows without a video are set aside."""
     repaired.append(by_date(without_doubles(facts)))
-    set_aside.append(by_date(facts.where(F.col("video_id").isNull())))
+    set_aside.append(facts.where(F.col("video_id").isNull()).hint("rebalance"))
 
 
 def chart_totals(facts: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def dedupe_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the repaired fact table, and return its counters with the ``copies`` each row had."""
     facts, folder = read_facts(spark, data_dir), scratch_folder(spark, "dedupe")
     repaired = DatedTable(spark, f"{folder}/facts")
-    write_repaired(facts, repaired, DatedTable(spark, f"{folder}/without-video"))
+    write_repaired(facts, repaired, ParquetTable(spark, f"{folder}/without-video"))
     copies = facts.groupBy(*APPEARANCE_KEY).agg(F.count("*").alias("copies"))
     return (
         repaired.read()

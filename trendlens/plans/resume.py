@@ -14,7 +14,7 @@ from trendlens.operators.snapshots import to_facts, with_valid_dates
 from trendlens.sources import files
 from trendlens.sources.dataset import read_snapshots
 from trendlens.sources.raw_zone import SnapshotArchive, SnapshotSource
-from trendlens.sources.tables import DatedTable
+from trendlens.sources.tables import DatedTable, FactTable
 from trendlens.workspace import scratch_folder
 
 
@@ -45,7 +45,7 @@ class Ledger:
 
 def load_unfinished(
     source: SnapshotSource,
-    facts: DatedTable,
+    facts: FactTable,
     ledger: Ledger,
     dates_per_step: int = 31,
     after_write: Callable[[Sequence[date]], None] = lambda dates: None,

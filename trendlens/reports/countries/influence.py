@@ -5,36 +5,38 @@ quadratic in a video's countries, so they are never built. Rank flows through th
 each arrival passes its country's share to all earlier arrivals of the video by a running sum.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.measures import total
 from trendlens.operators.facts import arrivals
+from trendlens.operators.graphs import FEW_NODES
 from trendlens.operators.joins import look_up
 from trendlens.sources.dataset import read_facts
 from trendlens.workspace import materialize
 
 DAMPING = 0.85
-# Up to this many countries, their scores are broadcast and one video's arrivals share a task.
-FEW_COUNTRIES = 100_000
-_STEPS_PER_CHECK = 4
+_STEPS_PER_CHECK = 5
 
 
 def influence_scores(
-    facts: DataFrame, tolerance: float = 1e-7, few_countries: int = FEW_COUNTRIES
+    facts: DataFrame, tolerance: float = 1e-9, few_countries: int = FEW_NODES
 ) -> DataFrame:
     """Per country, how often it ``leads`` and ``follows``, and its ``score``; scores sum to 1.
 
-    Iterates until no score moves by more than ``tolerance`` of itself between two checks.
+    Iterates until the estimated relative error of every score is below ``tolerance``.
     """
     countries = materialize(facts.select("country_code").distinct())
     n = max(countries.count(), 1)
     are_few = n <= few_countries
 
-    entries = arrivals(facts).select("video_id", "country_code", F.unix_date("arrival").alias("day"))
-    entries = _pass_back(entries.withColumn("amount", F.lit(1)), are_few)
-    entries = materialize(entries.withColumnRenamed("received", "leads"))
-    turned = entries.withColumn("day", -F.col("day"))
+    entries = materialize(
+        arrivals(facts).select("video_id", "country_code", F.unix_date("arrival").alias("day"))
+    )
+    led = _pass_back(entries.withColumn("amount", F.lit(1)), are_few)
+    turned = led.withColumnRenamed("received", "leads").withColumn("day", -F.col("day"))
     degrees = materialize(
         _pass_back(turned, are_few)
         .unionByName(countries, allowMissingColumns=True)
@@ -42,25 +44,40 @@ def influence_scores(
         .agg(total("leads").alias("leads"), total("received").alias("follows"))
     )
     routes = materialize(_routes(entries, degrees, n))
+    if are_few:
+        routes = routes.repartition("video_id")
+    amount = (F.col("score") * F.col("part")).alias("amount")
+    new_score = ((1 - DAMPING) / n + DAMPING * total("received")).alias("score")
 
     def step(scores: DataFrame) -> DataFrame:
         scored = look_up(routes, F.broadcast(scores) if are_few else scores, ["country_code"])
-        sent = scored.select(*routes.columns, (F.col("score") * F.col("part")).alias("amount"))
-        score = (1 - DAMPING) / n + DAMPING * total("received")
-        return _pass_back(sent, are_few).groupBy("country_code").agg(score.alias("score"))
+        sent = scored.select("video_id", "country_code", "day", amount)
+        return _pass_back(sent, are_few).groupBy("country_code").agg(new_score)
 
-    scores, change = countries.withColumn("score", F.lit(1 / n)), 1.0
-    while change > tolerance:
+    scores, changes = countries.withColumn("score", F.lit(1 / n)), []
+    while _remaining_error(changes) > tolerance:
         before = scores
         for _ in range(_STEPS_PER_CHECK):
             scores = step(scores)
         scores = materialize(scores)
-        moves = scores.union(before).groupBy("country_code")
-        moves = moves.agg((F.max("score") / F.min("score") - 1).alias("move"))
-        change = moves.agg(F.max("move")).first()[0] or 0.0
+        changes.append(_largest_change(before, scores))
     return degrees.join(scores, "country_code")
 
 
+def _largest_change(before: DataFrame, after: DataFrame) -> float:
+    change = (F.max("score") / F.min("score") - 1).alias("change")
+    changes = before.union(after).groupBy("country_code").agg(change)
+    return changes.agg(F.max("change")).first()[0] or 0.0
+
+
+def _remaining_error(changes: list[float]) -> float:
+    """The sum of all further changes, if they go on shrinking as they last did."""
+    if len(changes) < 2:
+        return 0.0 if changes == [0.0] else math.inf
+    rate = min(changes[-1] / changes[-2], DAMPING**_STEPS_PER_CHECK)
+    return changes[-1] * rate / (1 - rate)
+
+
 def _routes(entries: DataFrame, degrees: DataFrame, n: int) -> DataFrame:
     """The arrivals with the ``part`` of its country's score that each gives every earlier one.
 

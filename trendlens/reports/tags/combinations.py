@@ -28,8 +28,7 @@ def themes(facts: DataFrame, min_lift: int = 3, passes: int = 10) -> DataFrame:
     pairs, tagged_videos = _pair_counts(facts, MIN_VIDEOS)
     together, a, b = (F.col(name).cast("decimal(15,0)") for name in ("videos", "videos_a", "videos_b"))
     links = pairs.where(together * tagged_videos >= min_lift * a * b).select("tag_a", "tag_b", "videos")
-    labels = materialize(propagate_labels(links.toDF("a", "b", "weight"), passes))
-    labels = labels.toDF("tag", "community")
+    labels = propagate_labels(links.toDF("a", "b", "weight"), passes).toDF("tag", "community")
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
     return look_up(labels, sizes, ["community"])
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.facts import tags_of
-from trendlens.operators.joins import look_up
 from trendlens.operators.overlaps import nearest_members, with_sizes
 from trendlens.operators.ranking import rank_in_groups, top_k
 from trendlens.sources.dataset import read_facts
@@ -24,16 +23,16 @@ def closest_channels(
     tags = materialize(tags_of(facts, "channel_id").toDF("member", "tag"))
     entries = with_sizes(tags)
 
-    # A run is named by its tag and its number within the tag.
-    runs = rank_in_groups(entries, ["tag"], ["size", F.xxhash64("member"), "member"]).withColumn(
-        "group", F.xxhash64("tag", F.floor((F.col("rank") - 1) / run_length))
-    )
+    run_count = F.ceil(F.col("group_size") / run_length)
+    run = F.floor((F.col("rank") - 1) * run_count / F.col("group_size"))
+    lined_up = rank_in_groups(entries, ["tag"], ["size", F.xxhash64("member"), "member"])
+    runs = lined_up.withColumn("group", F.xxhash64("tag", run))
     candidates = nearest_members(runs, max(k, shortlist)).select("member", "other")
 
     theirs = entries.toDF("other", "tag", "other_size")
     shared = F.count("*")
     scored = (
-        look_up(entries, candidates, ["member"])
+        entries.join(candidates, "member")
         .join(theirs, ["other", "tag"])
         .groupBy("member", "other", "size", "other_size")
         .agg((shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"))

@@ -1,4 +1,4 @@
-"""Parquet tables that the jobs write: one kind that grows by date, one that is replaced whole."""
+"""Parquet tables that the jobs write: those that grow, and those that are replaced whole."""
 
 import json
 import uuid
@@ -19,11 +19,19 @@ from trendlens.sources import files
 class AppendableTable(Protocol):
     """A table that loads add rows to."""
 
+    def exists(self) -> bool: ...
+
     def read(self) -> DataFrame: ...
 
     def append(self, rows: DataFrame) -> None: ...
 
 
+class FactTable(AppendableTable, Protocol):
+    """A table that loads add rows to, and in which single dates can be exchanged."""
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None: ...
+
+
 class ReplaceableTable(Protocol):
     """A table whose whole content is exchanged in one step."""
 
@@ -44,8 +52,8 @@ def distinct_dates(rows: DataFrame) -> list[date]:
 
 
 @dataclass(frozen=True)
-class DatedTable:
-    """A plain Parquet folder partitioned by ``extract_date``; by default the fact table."""
+class ParquetTable:
+    """A plain Parquet folder that rows are added to; by default they are facts."""
 
     spark: SparkSession
     path: str
@@ -55,16 +63,30 @@ class DatedTable:
         if not self.path.strip():
             raise ValueError("A table needs a path")
 
+    def exists(self) -> bool:
+        """Whether the table was ever written to."""
+        return files.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without a shuffle. Pass rows of many dates through :func:`by_date` first."""
+        """Add rows, without a shuffle."""
         self._writer(rows).mode("append").parquet(self.path)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(self.schema.names).write
+
+
+class DatedTable(ParquetTable):
+    """A Parquet table partitioned by ``extract_date``, as the fact table is.
+
+    Rows in which many dates are mixed should go through :func:`by_date` before a write.
+    """
+
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``dates`` hold exactly their part of ``rows``. Other dates are not touched."""
         rows = rows.where(F.col("extract_date").isin(list(dates)))
@@ -79,7 +101,7 @@ class DatedTable:
             nothing.write.mode("overwrite").parquet(f"{self.path}/extract_date={day}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(self.schema.names).write.partitionBy("extract_date")
+        return super()._writer(rows).partitionBy("extract_date")
 
 
 def by_date(rows: DataFrame) -> DataFrame:
