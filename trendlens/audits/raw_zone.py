@@ -14,10 +14,11 @@ from trendlens.sources.dataset import read_facts, read_snapshots
 
 def lateness(snapshots: DataFrame) -> DataFrame:
     """Per date, the snapshots that are empty and those that landed on a later UTC day."""
-    videos = video_count(F.col("videos"))
+    videos = F.col("videos")
     days_late = F.greatest(F.datediff(utc_date("written_at"), "extract_date"), F.lit(0))
     return (
         with_valid_dates(snapshots)
+        .withColumn("videos", video_count(videos))
         .groupBy("extract_date")
         .agg(
             F.count("*").alias("snapshots"),

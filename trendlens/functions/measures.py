@@ -1,4 +1,4 @@
-"""The view and like measures that every summary shares. Nulls never count as zeros."""
+"""Aggregates, above all the view and like measures of the summaries. Nulls never count as zeros."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def best_by(name: str, score: Column | str) -> Column:
+    """Column ``name`` of the row with the highest score. Unlike ``max_by``, ties go to the smallest."""
+    return F.min(F.struct(F.negative(score), name))[name].alias(name)
+
+
 def rounded_mean(value_sum: Column, value_count: Column) -> Column:
     """A mean to two places, half up, 0 without values. Decimal division keeps ties exact."""
     mean = F.try_divide(value_sum.cast("decimal(20,0)"), value_count.cast("decimal(20,0)"))

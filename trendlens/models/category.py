@@ -7,6 +7,7 @@ so the vocabulary may be of any size and needs no hashing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.functions.measures import best_by
 from trendlens.models.fitting import days_before_latest, stable_sum
 from trendlens.models.terms import video_terms
 from trendlens.operators.facts import having
@@ -32,7 +33,7 @@ def predicted_categories(facts: DataFrame) -> DataFrame:
     priors = videos.where("is_training").groupBy("category_id").agg(F.count("*").alias("videos"))
     counts = terms.where("is_training").groupBy("term", "category_id").count()
     unlabelled = terms.where("NOT is_training").select("video_id", "term")
-    commonest = priors.agg(F.min(F.struct(-F.col("videos"), "category_id"))["category_id"]).scalar()
+    commonest = priors.agg(best_by("category_id", "videos")).scalar()
     return (
         videos.where("NOT is_training")
         .join(_likeliest(unlabelled, materialize(counts), priors), "video_id", "left")
@@ -60,7 +61,7 @@ def _likeliest(terms: DataFrame, counts: DataFrame, priors: DataFrame) -> DataFr
         look_up(credits, categories, ["category_id"])
         .join(known, "video_id")
         .groupBy("video_id")
-        .agg(F.min(F.struct(-score, "category_id"))["category_id"].alias("best"))
+        .agg(best_by("category_id", score).alias("best"))
     )
 
 

@@ -6,16 +6,19 @@ description words of its videos, weighed within their own script, and every vide
 goes to the topic that its terms favour.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import week_start
-from trendlens.models.fitting import stable_sum
+from trendlens.functions.measures import best_by
 from trendlens.models.terms import TAG_MARK, video_terms
 from trendlens.operators.facts import appearances
+from trendlens.operators.graphs import propagate_labels
 from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import top_k
-from trendlens.reports.tags.combinations import themes
+from trendlens.reports.tags.combinations import pairs_with_lift
 from trendlens.sources.dataset import read_facts
 from trendlens.workspace import materialize
 
@@ -30,6 +33,10 @@ _TERM_KINDS = {
     "kana or han": r"[\p{IsHiragana}\p{IsKatakana}\p{IsHan}]",
 }
 _SEED_PASSES = 4
+# Two tags are linked if they meet this much more often than by chance. Very common tags can't, so
+# it is also enough that this part of the videos with either has both.
+_MIN_LIFT = 3
+_MIN_OVERLAP = 0.5
 
 
 def learn_topics(facts: DataFrame, topics: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -38,16 +45,12 @@ def learn_topics(facts: DataFrame, topics: int = 30) -> tuple[DataFrame, DataFra
     A topic is named after the tag community that seeded it.
     """
     terms = materialize(video_terms(facts, "title", "description"))
-    tag_topics = themes(facts, passes=_SEED_PASSES).select(
-        F.concat(F.lit(TAG_MARK), "tag").alias("term"),
-        F.col("community").alias("topic"),
-        F.lit(1.0).alias("weight"),
-    )
-    seeded = materialize(_favourite_topics(terms, tag_topics))
-    largest = seeded.groupBy("topic").count().orderBy(F.desc("count"), "topic").limit(topics)
-    seeds = seeded.join(F.broadcast(largest), "topic", "left_semi")
-    weights = materialize(_term_weights(terms.join(seeds, "video_id")))
-    return _favourite_topics(terms, weights), weights
+    seeded = materialize(_tag_communities_of_videos(facts, terms))
+    largest = seeded.groupBy("topic").count().orderBy(F.desc("count"), "topic").take(topics)
+    names = sorted(row["topic"] for row in largest)
+    labelled = look_up(terms, seeded.where(F.col("topic").isin(names)), ["video_id"])
+    weights = materialize(_term_weights(labelled))
+    return _favourite_topics(terms, weights, names) if names else seeded, weights
 
 
 def weekly_topic_shares(facts: DataFrame, topics: int = 30, terms_shown: int = 10) -> DataFrame:
@@ -56,7 +59,8 @@ def weekly_topic_shares(facts: DataFrame, topics: int = 30, terms_shown: int = 1
     Videos without any known term stand under the null topic, so that a week's shares sum to 1.
     """
     video_topics, weights = learn_topics(facts, topics)
-    telling = [(F.col("count") * F.col("weight")).desc(), "term"]
+    # A term that is no more common in the topic than elsewhere has the weight ln 2.
+    telling = [(F.col("count") * (F.col("weight") - math.log(2))).desc(), "term"]
     captions = (
         top_k(weights, ["topic"], telling, terms_shown)
         .groupBy("topic")
@@ -74,14 +78,40 @@ def weekly_topic_shares(facts: DataFrame, topics: int = 30, terms_shown: int = 1
     )
 
 
-def _favourite_topics(terms: DataFrame, weights: DataFrame) -> DataFrame:
+def _tag_communities_of_videos(facts: DataFrame, terms: DataFrame) -> DataFrame:
+    """As each tagged video's ``topic``, the community that most of its tags are in."""
+    overlap = F.col("videos") / (F.col("videos_a") + F.col("videos_b") - F.col("videos"))
+    links = pairs_with_lift(facts).where((F.col("lift") >= _MIN_LIFT) | (overlap >= _MIN_OVERLAP))
+    links = links.select("tag_a", "tag_b", "videos").toDF("a", "b", "weight")
+    communities = propagate_labels(links, _SEED_PASSES).select(
+        F.concat(F.lit(TAG_MARK), "node").alias("term"), F.col("label").alias("topic")
+    )
     return (
-        terms.join(weights, "term")
+        look_up(terms.where(F.col("term").startswith(TAG_MARK)), communities, ["term"])
         .groupBy("video_id", "topic")
-        .agg(stable_sum(F.col("weight")).alias("score"))
+        .count()
         .groupBy("video_id")
-        .agg(F.min(F.struct(-F.col("score"), "topic"))["topic"].alias("topic"))
+        .agg(best_by("topic", "count"))
+    )
+
+
+def _favourite_topics(terms: DataFrame, weights: DataFrame, names: list[str]) -> DataFrame:
+    """Each video's topic of highest summed weight.
+
+    A term has one row with a column per topic, so the join multiplies no rows. Weights are summed
+    in whole millionths, which makes the order of the rows irrelevant.
+    """
+    columns = [f"topic_{index}" for index in range(len(names))]
+    millionths = (F.col("weight") * 1e6).cast("bigint")
+    by_term = weights.groupBy("term").agg(
+        *(
+            F.max(F.when(F.col("topic") == name, millionths)).alias(column)
+            for name, column in zip(names, columns)
+        )
     )
+    scores = F.array(*map(F.sum, columns))
+    winner = F.element_at(F.lit(names), F.array_position(scores, F.array_max(scores)).cast("int"))
+    return look_up(terms, by_term, ["term"]).groupBy("video_id").agg(winner.alias("topic"))
 
 
 def _term_weights(labelled: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ START = ""
 _MISSING, _END = 0, -1
 
 
-def follow_chains(links: DataFrame, keys: Sequence[str], short_chain: int = 64) -> DataFrame:
+def follow_chains(links: DataFrame, keys: Sequence[str], short_chain: int = 1000) -> DataFrame:
     """The links that are reached from each group's start.
 
     ``links`` has one row per group and ``link`` name, the first being named ``START``. Its

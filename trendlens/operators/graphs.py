@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.functions.measures import best_by
 from trendlens.operators.joins import look_up
 from trendlens.workspace import materialize
 
@@ -78,6 +79,5 @@ def propagate_labels(links: DataFrame, passes: int, few_nodes: int = FEW_NODES)
 
 
 def _elect(ballots: DataFrame) -> DataFrame:
-    winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
     tallies = ballots.groupBy("node", "label").agg(F.sum("weight").alias("votes"))
-    return tallies.groupBy("node").agg(winner.alias("label"))
+    return tallies.groupBy("node").agg(best_by("label", "votes"))

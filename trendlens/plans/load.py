@@ -11,7 +11,7 @@ from trendlens.operators.snapshots import check_entries, fact_columns, to_facts
 from trendlens.schemas import INT, TEXT, TEXT_LIST, VIDEO, record
 from trendlens.sources.dataset import read_snapshots
 from trendlens.sources.raw_zone import RawZone, SnapshotSource
-from trendlens.sources.tables import AppendableTable, DatedTable, ParquetTable
+from trendlens.sources.tables import AppendableTable, DatedTable, ParquetTable, by_date
 from trendlens.workspace import scratch_folder
 
 QUARANTINE = record(
@@ -25,11 +25,12 @@ QUARANTINE = record(
 
 
 def load(source: SnapshotSource, facts: AppendableTable, dates: Collection[date] | None) -> None:
-    """Append the snapshots of ``dates``, or all for None, without a shuffle.
+    """Append the snapshots of ``dates``, or all for None. A single date needs no shuffle.
 
     Loading a date twice doubles it; :func:`trendlens.plans.repair.replace_charts` doesn't.
     """
-    facts.append(to_facts(source.read(dates)))
+    rows = to_facts(source.read(dates))
+    facts.append(rows if dates is not None and len(dates) == 1 else by_date(rows))
 
 
 def load_checked(snapshots: DataFrame, facts: AppendableTable, quarantine: AppendableTable) -> None:

@@ -31,7 +31,8 @@ def working_copy(facts: DataFrame) -> DatedTable:
 def append_missing_charts(snapshots: DataFrame, facts: AppendableTable) -> None:
     """Load the snapshots whose chart has no fact yet. Stored rows never change."""
     loaded = facts.read().select(*CHART_KEY).distinct()
-    facts.append(to_facts(with_valid_dates(snapshots).join(loaded, CHART_KEY, "left_anti")))
+    missing = with_valid_dates(snapshots).join(loaded, CHART_KEY, "left_anti")
+    facts.append(by_date(to_facts(missing)))
 
 
 def replace_charts(snapshots: DataFrame, facts: FactTable) -> None:
@@ -42,7 +43,7 @@ def replace_charts(snapshots: DataFrame, facts: FactTable) -> None:
     snapshots = with_valid_dates(snapshots)
     charts = materialize(snapshots.select(*CHART_KEY).distinct())
     kept = look_up(facts.read(), charts, CHART_KEY, "left_anti")
-    facts.replace_dates(by_date(kept.unionByName(to_facts(snapshots))), distinct_dates(charts))
+    facts.replace_dates(kept.unionByName(by_date(to_facts(snapshots))), distinct_dates(charts))
 
 
 def without_doubles(facts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import week_start
-from trendlens.functions.measures import total
+from trendlens.functions.measures import best_by, total
 from trendlens.operators.facts import having, last_date
 from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import top_k
@@ -34,13 +34,12 @@ def reach(facts: DataFrame) -> DataFrame:
         total(F.when(is_video, F.col("views"))).alias("unique_views"),
         total(F.when(is_video, F.col("likes"))).alias("unique_likes"),
     )
-    latest_then_smallest = F.struct(-F.unix_date("last_used"), "channel_name")
     names = (
         having(facts, "channel_id", "video_id", "channel_name")
         .groupBy("channel_id", "channel_name")
         .agg(F.max("extract_date").alias("last_used"))
         .groupBy("channel_id")
-        .agg(F.min(latest_then_smallest)["channel_name"].alias("channel_name"))
+        .agg(best_by("channel_name", F.unix_date("last_used")))
     )
     return names.join(figures, "channel_id", "right")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import hours_until_run
+from trendlens.functions.measures import best_by
 from trendlens.operators.facts import appearances, chart_calendar, having
 from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import exact_percentiles
@@ -37,7 +38,7 @@ def lifetimes(facts: DataFrame) -> DataFrame:
         F.sum("stays").alias("countries"),
         F.sum("width").alias("appearances"),
         F.min_by("country_code", "day").alias("first_country"),
-        F.min(F.struct(-F.col("width"), "day"))["day"].alias("widest_date"),
+        best_by("day", "width").alias("widest_date"),
         F.max("width").alias("widest_countries"),
         F.max("views").alias("peak_views"),
         F.max("likes").alias("peak_likes"),

@@ -1,6 +1,7 @@
 """A data folder: the five input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens import schemas
 
@@ -28,6 +29,11 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
 
 
+def with_row_ids(scan: DataFrame) -> DataFrame:
+    """Add a ``row_id`` to a plain Parquet scan: the row's place in its file, alike on every read."""
+    return scan.withColumn("row_id", F.struct("_metadata.row_index", "_metadata.file_path"))
+
+
 def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured country list, as typed."""
     return read_table(spark, data_dir, "chart_countries")
