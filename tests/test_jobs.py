@@ -17,7 +17,7 @@ from trendlens.plans.daily import DailySettings, run_dates
 from trendlens.plans.extract import ingest
 from trendlens.plans.resume import Ledger, LoadStopped, load_unfinished
 from trendlens.sources.dataset import read_facts, read_snapshots, read_warehouse
-from trendlens.sources.raw_zone import RawZone
+from trendlens.sources.raw_zone import RawZone, SnapshotArchive
 from trendlens.sources.tables import DatedTable, ParquetTable, VersionedTable
 
 
@@ -82,7 +82,7 @@ def test_the_load_appends_only_the_dates_it_is_given(spark, raw_zone, facts):
 def test_every_video_is_either_loaded_or_quarantined_once(spark, odd_dir, tmp_path, facts):
     snapshots = read_snapshots(spark, odd_dir)
     quarantine = ParquetTable(spark, str(tmp_path / "quarantine"), load.QUARANTINE)
-    load.load_checked(snapshots, facts, quarantine)
+    load.load_checked(SnapshotArchive(snapshots), facts, quarantine, dates=None)
     released = to_facts(quarantine.read().withColumn("videos", F.array("video")))
     assert not facts.read().isEmpty() and not released.isEmpty()
     assert_same_rows(facts.read().union(released), to_facts(snapshots))

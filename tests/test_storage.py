@@ -158,6 +158,8 @@ def test_a_versioned_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     table.replace(table.read().where("video_id = 'a'"))
     assert video_ids(table) == ["a"] and earlier.count() == 2
     assert spark.read.parquet(table.current_folder()).count() == 1
+    assert spark.read.parquet(table.superseded_folders()[0]).count() == 2
+    assert table.current_folder() not in table.superseded_folders()
 
 
 def test_an_upsert_exchanges_all_rows_of_a_key(spark, tmp_path):

@@ -1,99 +1,92 @@
 """Streams fed out of order, in several batches, with a stop between a write and its commit."""
 
 import random
+from pathlib import Path
 
 import pytest
 
-from tests.builders import add_file, page, request, snapshot
+from tests.builders import add_file, frame, page, request, snapshot
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.concurrency import start_selected
 from tests.odd_tables import odd_tables
-from trendlens.operators.summaries import channel_summary
+from trendlens.schemas import SNAPSHOT
 from trendlens.sources.dataset import stream_table
+from trendlens.sources.raw_zone import RawZone
 from trendlens.sources.tables import DatedTable, VersionedTable
 from trendlens.statements import statement
 from trendlens.streaming import facts, request_log, snapshots
-from trendlens.streaming.runs import StreamRun, keep_current
-
-AGGREGATIONS = {
-    "stream_channel_stats": ("chart_facts", channel_summary, facts.CHANNEL_KEY),
-    "stream_weekly_country_stats": ("chart_facts", facts.weekly_country_summary, facts.WEEK_KEY),
-    "stream_view_milestones": ("chart_facts", facts.milestones_reached, facts.MILESTONE_KEY),
-    "stream_current_charts": ("chart_snapshots", snapshots.newest_charts, snapshots.COUNTRY_KEY),
-    "stream_request_failures": ("chart_pages", request_log.failure_windows, request_log.WINDOW_KEY),
+from trendlens.streaming.runs import StreamRun
+
+# By the statement that gives its result: each job's source table, its start and its target.
+JOBS = {
+    "stream_channel_stats": ("chart_facts", facts.track_channel_summary, VersionedTable),
+    "stream_weekly_country_stats": ("chart_facts", facts.track_weekly_summary, facts.weekly_table),
+    "stream_view_milestones": ("chart_facts", facts.track_milestones, VersionedTable),
+    "stream_current_charts": ("chart_snapshots", snapshots.track_current_charts, VersionedTable),
+    "stream_request_failures": ("chart_pages", request_log.track_failures, request_log.failure_table),
+    "stream_assemble_charts": ("chart_pages", request_log.track_whole_charts, request_log.chart_table),
 }
 
 
-class StopsAfterUpsert(VersionedTable):
-    def upsert(self, rows, keys):
-        super().upsert(rows, keys)
-        raise RuntimeError("stopped on purpose")
+class StopsAfterWriting:
+    """A table that fails the batch just after writing it."""
 
+    def __init__(self, table):
+        self.table = table
 
-class StopsAfterAppend(DatedTable):
-    def append(self, rows):
-        super().append(rows)
-        raise RuntimeError("stopped on purpose")
+    def __getattr__(self, name):
+        def write_and_stop(*arguments):
+            getattr(self.table, name)(*arguments)
+            raise RuntimeError("stopped on purpose")
 
+        return write_and_stop if name in ("upsert", "replace_dates") else getattr(self.table, name)
 
-def deliveries(table: str) -> list[list[dict]]:
-    rows = odd_tables()[table]
-    random.Random(0).shuffle(rows)
-    return [rows[part::3] for part in range(3)]
+
+def deliver(spark, name: str, folder: Path, rows: list[dict], stop: bool = False):
+    """Add a file of rows, run the job until it has caught up, and return its table's rows."""
+    source, start, open_table = JOBS[name]
+    add_file(folder, source, rows)
+    table = open_table(spark, str(folder / "table"))
+    target = StopsAfterWriting(table) if stop else table
+    run = StreamRun(str(folder / "run"))
+    start(stream_table(spark, str(folder), source), target, run).awaitTermination()
+    return table.read().drop("day")
 
 
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, tmp_path_factory):
     def run(name: str) -> None:
-        source, aggregate, keys = AGGREGATIONS[name]
-        folder = tmp_path_factory.mktemp(name)
-
-        def deliver(rows: list[dict], kind: type[VersionedTable]) -> VersionedTable:
-            add_file(folder, source, rows)
-            table = kind(spark, str(folder / "table"))
-            changes = aggregate(stream_table(spark, str(folder), source))
-            keep_current(changes, keys, table, StreamRun(str(folder / "progress"))).awaitTermination()
-            return table
-
-        first, second, third = deliveries(source)
-        assert_matches_sql(deliver(first, VersionedTable).read(), str(folder), statement(name))
+        folder, rows = tmp_path_factory.mktemp(name), odd_tables()[JOBS[name][0]]
+        random.Random(0).shuffle(rows)
+        assert_matches_sql(deliver(spark, name, folder, rows[0::3]), str(folder), statement(name))
         with pytest.raises(Exception, match="stopped on purpose"):
-            deliver(second, StopsAfterUpsert)
-        assert_matches_sql(deliver(third, VersionedTable).read(), str(folder), statement(name))
+            deliver(spark, name, folder, rows[1::3], stop=True)
+        assert_matches_sql(deliver(spark, name, folder, rows[2::3]), str(folder), statement(name))
 
-    yield from start_selected(request, test_aggregations_survive_a_stop, run)
+    yield from start_selected(request, test_a_job_survives_a_stop, run)
 
 
-@pytest.mark.parametrize("name", AGGREGATIONS)
-def test_aggregations_survive_a_stop(interrupted_runs, name):
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_survives_a_stop(interrupted_runs, name):
     interrupted_runs[name,].result()
 
 
 def test_each_snapshot_is_loaded_once_however_late(spark, tmp_path):
-    table, run = DatedTable(spark, str(tmp_path / "facts")), StreamRun(str(tmp_path / "progress"))
+    zone, table = RawZone(spark, str(tmp_path / "raw")), DatedTable(spark, str(tmp_path / "facts"))
     for landed in ([snapshot(5, "IE", ["a", "a"])], [snapshot(0, "IE", ["late"])], []):
-        add_file(tmp_path, "chart_snapshots", landed)
-        arriving = stream_table(spark, str(tmp_path), "chart_snapshots")
-        snapshots.load_continuously(arriving, table, run).awaitTermination()
+        zone.write(frame(spark, SNAPSHOT, landed))
+        run = StreamRun(str(tmp_path / "run"))
+        snapshots.load_continuously(zone.stream(), table, run).awaitTermination()
     assert_same_rows(table.read().select("video_id"), [("a",), ("a",), ("late",)])
 
 
 def test_late_pages_complete_change_and_withdraw_charts(spark, tmp_path):
-    charts = DatedTable(spark, str(tmp_path / "charts"), request_log.WHOLE_CHART)
-
-    def deliver(rows: list[dict], kind: type[DatedTable] = DatedTable) -> dict:
-        add_file(tmp_path, "chart_pages", rows)
-        request_log.assemble_continuously(
-            stream_table(spark, str(tmp_path), "chart_pages"),
-            kind(spark, str(tmp_path / "pages"), request_log.PAGE_SUMMARY),
-            charts,
-            StreamRun(str(tmp_path / "progress")),
-        ).awaitTermination()
-        return dict(charts.read().select("country_code", "video_ids").collect())
-
-    second_page = request(11, "IE", page(["c"]), "x")
-    assert deliver([second_page, request(20, "NO", page(["n"]))]) == {"NO": "n"}
-    with pytest.raises(Exception, match="stopped on purpose"):
-        deliver([request(10, "IE", page(["a", {}], "x")), second_page], StopsAfterAppend)
-    assert deliver([request(19, "NO", page(["earlier"]))]) == {"IE": "a,,c", "NO": "earlier"}
-    assert deliver([request(1, "IE", "{}", "x"), request(2, "NO", None, http_status=503)]) == {}
+    def charts_after(*rows: dict) -> dict:
+        charts = deliver(spark, "stream_assemble_charts", tmp_path, list(rows))
+        return dict(charts.select("country_code", "video_ids").collect())
+
+    first_page, second_page = request(10, "IE", page(["a", {}], "x")), request(11, "IE", page(["c"]), "x")
+    assert charts_after(second_page, request(20, "NO", page(["n"]))) == {"NO": "n"}
+    earlier = request(19, "NO", page(["earlier"]))
+    assert charts_after(first_page, second_page, earlier) == {"IE": "a,,c", "NO": "earlier"}
+    assert charts_after(request(1, "IE", "{}", "x"), request(2, "NO", None, http_status=503)) == {}

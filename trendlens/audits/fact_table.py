@@ -1,12 +1,14 @@
 """Checks of the fact table: its keys, its coverage and the quality of its columns."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlens.functions.measures import total
 from trendlens.operators.countries import configured_countries
-from trendlens.operators.facts import first_date, last_date
+from trendlens.operators.facts import first_date, having, last_date
 from trendlens.schemas import APPEARANCE_KEY, CHART_KEY
 from trendlens.sources.dataset import read_countries, read_facts
 
@@ -76,6 +78,32 @@ def _as_text(field: T.StructField) -> Column:
     return value.cast("string")
 
 
+def implausible_counters(facts: DataFrame) -> DataFrame:
+    """Days on which a video's worldwide view counter can't be right, with the two values at odds.
+
+    The ``finding`` is ``'disagrees'`` if the day's rows differ by more than a tenth, ``'fell'`` if
+    the counter is below that of the video's previous date, or ``'below_likes'``.
+    """
+    views = F.col("views")
+    by_date = Window.partitionBy("video_id").orderBy("extract_date")
+    days = (
+        having(facts, "video_id", "views")
+        .groupBy("video_id", "extract_date")
+        .agg(F.max(views).alias("views"), F.min(views).alias("lowest"), F.max("likes").alias("likes"))
+        .withColumn("previous", F.lag(views).over(by_date))
+    )
+    findings = {
+        "disagrees": F.when(F.col("lowest") < views * Decimal("0.9"), F.col("lowest")),
+        "fell": F.when(F.col("previous") > views, F.col("previous")),
+        "below_likes": F.when(F.col("likes") > views, F.col("likes")),
+    }
+    return (
+        days.withColumns(findings)
+        .unpivot(["video_id", "extract_date", "views"], list(findings), "finding", "compared_with")
+        .where(F.col("compared_with").isNotNull())
+    )
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact keys that break the warehouse's primary key or the fact table's own grain."""
     return broken_keys(read_facts(spark, data_dir))
@@ -89,3 +117,8 @@ def chart_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each day's load, column by column."""
     return column_profile(read_facts(spark, data_dir))
+
+
+def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View counters that fell, disagree between countries or lie below the likes."""
+    return implausible_counters(read_facts(spark, data_dir))

@@ -6,9 +6,11 @@ from pyspark.sql import types as T
 
 from trendlens.functions.json_text import from_strict_json
 from trendlens.operators import fetches
+from trendlens.operators.countries import expected_charts
 from trendlens.operators.joins import look_up
-from trendlens.schemas import FETCH_KEY, record
-from trendlens.sources.dataset import read_pages
+from trendlens.schemas import CHART_KEY, FETCH_KEY, record
+from trendlens.sources.dataset import read_countries, read_pages
+from trendlens.sources.tables import distinct_dates
 from trendlens.workspace import materialize
 
 _UNTYPED_PAGE = record(items=T.ArrayType(T.VariantType()))
@@ -67,6 +69,42 @@ def _json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, spark_name), F.lit("number"))
 
 
+def charts_to_refetch(requests: DataFrame, countries: DataFrame) -> DataFrame:
+    """The logged dates' configured charts without a complete fetch, and how the last try ended."""
+    outcomes = fetches.judge_fetches(requests, fetches.walk_pages(requests))
+    tries = outcomes.groupBy(*CHART_KEY).agg(
+        F.count("*").alias("attempts"),
+        F.max_by("outcome", "run_id").alias("last_outcome"),
+        F.bool_or(F.col("outcome") == fetches.COMPLETE).alias("is_fetched"),
+    )
+    return (
+        expected_charts(countries, distinct_dates(requests))
+        .join(tries, CHART_KEY, "left")
+        .fillna({"attempts": 0, "last_outcome": "not_requested", "is_fetched": False})
+        .where("NOT is_fetched")
+        .drop("is_fetched")
+    )
+
+
+def request_usage(requests: DataFrame) -> DataFrame:
+    """Per date, the distinct requests and the share of them that supplied no chart.
+
+    A request is ``used`` if it is a page of its chart's latest complete fetch.
+    """
+    walked = fetches.walk_pages(requests)
+    supplying = walked.join(fetches.latest_complete_runs(walked), FETCH_KEY)
+    used = supplying.groupBy("extract_date").agg(
+        F.count_if(F.col("page_no") == 0).alias("charts"), F.count("*").alias("used")
+    )
+    return (
+        requests.groupBy("extract_date")
+        .agg(F.count_distinct("request_id").alias("requests"))
+        .join(used, "extract_date", "left")
+        .fillna({"charts": 0, "used": 0})
+        .withColumn("wasted_share", 1 - F.col("used") / F.col("requests"))
+    )
+
+
 def follow_page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each fetch reached, in cursor order, with the items that came before each."""
     return fetches.walk_pages(read_pages(spark, data_dir)).select(
@@ -83,3 +121,13 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and types that responses really hold, to notice new, lost or retyped fields."""
     return member_types(read_pages(spark, data_dir))
+
+
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charts that a rerun of the extract still has to request."""
+    return charts_to_refetch(read_pages(spark, data_dir), read_countries(spark, data_dir))
+
+
+def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's request quota went into charts, and how much was wasted."""
+    return request_usage(read_pages(spark, data_dir))

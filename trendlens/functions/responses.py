@@ -1,6 +1,7 @@
 """The bodies that the chart service answers with, and the videos in them."""
 
 from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,14 +22,8 @@ def items_as_videos(items: Column) -> Column:
     """Shape each item into the flat video of a snapshot; a missing member gives a null field."""
 
     def flatten(item: Column) -> Column:
-        return F.struct(
-            *(
-                reduce(lambda parent, name: parent[name], field.item_path.split("."), item).alias(
-                    field.name
-                )
-                for field in VIDEO_FIELDS
-            )
-        )
+        members = (reduce(getitem, field.item_path.split("."), item) for field in VIDEO_FIELDS)
+        return F.struct(*(member.alias(field.name) for member, field in zip(members, VIDEO_FIELDS)))
 
     return F.transform(F.transform(items, lambda text: F.from_json(text, ITEM)), flatten)
 
@@ -43,6 +38,11 @@ def joined_ids(ids: Column) -> Column:
     return F.array_join(ids, ",", "")
 
 
+def only_fields(videos: Column, *names: str) -> Column:
+    """A snapshot's list with only the named fields of each video, so that no others are read."""
+    return F.arrays_zip(*(videos[name].alias(name) for name in names))
+
+
 def video_count(videos: Column) -> Column:
     """The length of a snapshot's list, 0 if it is null. Reads one field instead of all."""
     return F.coalesce(F.array_size(videos["video_id"]), F.lit(0)).cast("bigint")

@@ -1,6 +1,10 @@
 """The configured country list."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendlens.functions.text import is_blank
 
@@ -10,6 +14,12 @@ def configured_countries(entries: DataFrame) -> DataFrame:
     return entries.where(~is_blank("country_code")).select("country_code").distinct()
 
 
+def expected_charts(entries: DataFrame, dates: Collection[date]) -> DataFrame:
+    """One row per configured country and distinct ``extract_date`` of ``dates``."""
+    days = F.lit(sorted(set(dates))).cast("array<date>")
+    return configured_countries(entries).withColumn("extract_date", F.explode(days))
+
+
 def blank_entries(entries: DataFrame) -> DataFrame:
     """The entries that name no country."""
     return entries.where(is_blank("country_code"))

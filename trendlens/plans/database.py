@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from trendlens.functions.measures import total
 from trendlens.operators.facts import latest_day
 from trendlens.schemas import CHART_KEY, FACT
+from trendlens.sources import files
 from trendlens.sources.dataset import read_facts
 from trendlens.sources.jdbc import Database, JdbcTable
+from trendlens.workspace import is_single_process, scratch_folder
 
 URL_SETTING = "spark.trendlens.database.url"
-_EMBEDDED_URL = "jdbc:derby:memory:trendlens;create=true"
 
 
 def session_database(spark: SparkSession) -> Database:
     """The database that ``spark.trendlens.database.url`` names.
 
-    Without that setting it is the embedded Derby that ships with Spark. That one lives inside a
-    single process, so a cluster has to name its own.
+    Without that setting it is a new database of the embedded Derby that ships with Spark, kept in
+    the shared folder. Only its own process can open it, so a cluster has to name a real one.
     """
-    url = spark.conf.get(URL_SETTING, None)
-    return Database(url) if url else Database(_EMBEDDED_URL)
+    if url := spark.conf.get(URL_SETTING, None):
+        return Database(url)
+    scheme, _, folder = files.qualified(spark, scratch_folder(spark, "database")).partition(":")
+    if scheme != "file" or not is_single_process(spark):
+        raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
+    return Database(f"jdbc:derby:{folder};create=true", connections=4)
 
 
 def chart_checksums(facts: DataFrame) -> DataFrame:

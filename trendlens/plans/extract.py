@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.json_text import lists_as_json
 from trendlens.functions.responses import joined_ids, video_count
 from trendlens.operators import fetches
-from trendlens.operators.countries import blank_entries, configured_countries
+from trendlens.operators.countries import blank_entries, expected_charts
 from trendlens.schemas import CHART_KEY, FETCH_KEY
 from trendlens.sources.chart_service import ChartService, fetch_pages
 from trendlens.sources.dataset import read_countries, read_pages
@@ -49,13 +49,11 @@ def ingest(
     The latest complete fetch supplies a chart. A country without one gets an empty snapshot, never
     a partial one, and only if it has none yet: a failed rerun doesn't wipe out a good chart.
     """
-    days = sorted(set(dates))
-    requests = requests.where(F.col("extract_date").isin(days))
+    requests = requests.where(F.col("extract_date").isin(list(dates)))
     walked = fetches.walk_pages(requests)
-    stored = raw_zone.read(days).select("object_key", F.lit(True).alias("is_stored")).distinct()
+    stored = raw_zone.read(dates).select("object_key", F.lit(True).alias("is_stored")).distinct()
     charts = materialize(
-        configured_countries(countries)
-        .withColumn("extract_date", F.explode(F.lit(days).cast("array<date>")))
+        expected_charts(countries, dates)
         .withColumn("object_key", object_key())
         .join(fetches.latest_complete_runs(walked), CHART_KEY, "left")
         .join(stored, "object_key", "left")

@@ -10,7 +10,7 @@ from trendlens.functions.json_text import lists_as_json
 from trendlens.operators.snapshots import check_entries, fact_columns, to_facts
 from trendlens.schemas import INT, TEXT, TEXT_LIST, VIDEO, record
 from trendlens.sources.dataset import read_snapshots
-from trendlens.sources.raw_zone import RawZone, SnapshotSource
+from trendlens.sources.raw_zone import RawZone, SnapshotArchive, SnapshotSource
 from trendlens.sources.tables import AppendableTable, DatedTable, ParquetTable, by_date
 from trendlens.workspace import scratch_folder
 
@@ -29,18 +29,26 @@ def load(source: SnapshotSource, facts: AppendableTable, dates: Collection[date]
 
     Loading a date twice doubles it; :func:`trendlens.plans.repair.replace_charts` doesn't.
     """
-    rows = to_facts(source.read(dates))
-    facts.append(rows if dates is not None and len(dates) == 1 else by_date(rows))
+    facts.append(_arranged(to_facts(source.read(dates)), dates))
 
 
-def load_checked(snapshots: DataFrame, facts: AppendableTable, quarantine: AppendableTable) -> None:
+def load_checked(
+    source: SnapshotSource,
+    facts: AppendableTable,
+    quarantine: AppendableTable,
+    dates: Collection[date] | None,
+) -> None:
     """Append the videos that pass every check; keep the others, raw and with their reasons."""
-    entries = check_entries(snapshots)
+    entries = check_entries(source.read(dates))
     passes = F.size("reasons") == 0
-    facts.append(entries.where(passes).select(*fact_columns()))
+    facts.append(_arranged(entries.where(passes).select(*fact_columns()), dates))
     quarantine.append(entries.where(~passes))
 
 
+def _arranged(facts: DataFrame, dates: Collection[date] | None) -> DataFrame:
+    return facts if dates is not None and len(dates) == 1 else by_date(facts)
+
+
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived snapshots to a raw zone, load it, and return the new fact table."""
     folder = scratch_folder(spark, "load")
@@ -54,7 +62,8 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all snapshots with checks, and list each rule that a quarantined video broke."""
     folder = scratch_folder(spark, "checked-load")
     quarantine = ParquetTable(spark, f"{folder}/quarantine", QUARANTINE)
-    load_checked(read_snapshots(spark, data_dir), DatedTable(spark, f"{folder}/facts"), quarantine)
+    archive = SnapshotArchive(read_snapshots(spark, data_dir))
+    load_checked(archive, DatedTable(spark, f"{folder}/facts"), quarantine, dates=None)
     return quarantine.read().select(
         "object_key", "position", F.explode("reasons").alias("rule"), "video.video_id"
     )

@@ -5,9 +5,8 @@ quadratic in a video's countries, so they are never built. Rank flows through th
 each arrival passes its country's share to all earlier arrivals of the video by a running sum.
 """
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.measures import total
@@ -18,7 +17,7 @@ from trendlens.sources.dataset import read_facts
 from trendlens.workspace import materialize
 
 DAMPING = 0.85
-_STEPS_PER_CHECK = 5
+_STEPS_PER_CYCLE = 7
 
 
 def influence_scores(
@@ -26,7 +25,7 @@ def influence_scores(
 ) -> DataFrame:
     """Per country, how often it ``leads`` and ``follows``, and its ``score``; scores sum to 1.
 
-    Iterates until the estimated relative error of every score is below ``tolerance``.
+    Iterates until a further step would move no score by more than ``tolerance`` of itself.
     """
     countries = materialize(facts.select("country_code").distinct())
     n = max(countries.count(), 1)
@@ -46,36 +45,50 @@ def influence_scores(
     routes = materialize(_routes(entries, degrees, n))
     if are_few:
         routes = routes.repartition("video_id")
-    amount = (F.col("score") * F.col("part")).alias("amount")
-    new_score = ((1 - DAMPING) / n + DAMPING * total("received")).alias("score")
-
-    def step(scores: DataFrame) -> DataFrame:
-        scored = look_up(routes, F.broadcast(scores) if are_few else scores, ["country_code"])
-        sent = scored.select("video_id", "country_code", "day", amount)
-        return _pass_back(sent, are_few).groupBy("country_code").agg(new_score)
-
-    scores, changes = countries.withColumn("score", F.lit(1 / n)), []
-    while _remaining_error(changes) > tolerance:
-        before = scores
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
-        scores = materialize(scores)
-        changes.append(_largest_change(before, scores))
+
+    scores, residual = countries.withColumn("score", F.lit(1 / n)), 1.0
+    while residual > tolerance:
+        history = scores.toDF("country_code", "score_0")
+        for _ in range(_STEPS_PER_CYCLE):
+            history = _step(routes, history if are_few else materialize(history), n, are_few)
+        scores, residual = _extrapolate(materialize(history))
     return degrees.join(scores, "country_code")
 
 
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    change = (F.max("score") / F.min("score") - 1).alias("change")
-    changes = before.union(after).groupBy("country_code").agg(change)
-    return changes.agg(F.max("change")).first()[0] or 0.0
+def _step(routes: DataFrame, history: DataFrame, n: int, are_few: bool) -> DataFrame:
+    """One step of the power iteration, which adds a further column of scores to ``history``."""
+    earlier = history.columns[1:]
+    scored = look_up(routes, F.broadcast(history) if are_few else history, ["country_code"])
+    sent = scored.withColumn("amount", F.col(earlier[-1]) * F.col("part"))
+    score = (1 - DAMPING) / n + DAMPING * total("received")
+    return (
+        _pass_back(sent, are_few)
+        .groupBy("country_code")
+        .agg(*(F.max(name).alias(name) for name in earlier), score.alias(f"score_{len(earlier)}"))
+    )
+
 
+def _extrapolate(history: DataFrame) -> tuple[DataFrame, float]:
+    """The mix of successive scores whose moves cancel best, and its largest relative move.
 
-def _remaining_error(changes: list[float]) -> float:
-    """The sum of all further changes, if they go on shrinking as they last did."""
-    if len(changes) < 2:
-        return 0.0 if changes == [0.0] else math.inf
-    rate = min(changes[-1] / changes[-2], DAMPING**_STEPS_PER_CHECK)
-    return changes[-1] * rate / (1 - rate)
+    This is reduced-rank extrapolation. It needs only the moves' inner products, and saves half
+    the steps or, where countries form loosely linked blocs, most of them.
+    """
+    scores = [F.col(name) for name in history.columns[1:]]
+    moves = [after - before for before, after in zip(scores, scores[1:])]
+    products = history.agg(*(total(a * b) for a in moves for b in moves)).first()
+    gram = np.reshape(products, (len(moves), len(moves)))
+    lengths = np.sqrt(gram.diagonal())
+    if not lengths.all():
+        return history.select("country_code", scores[-1].alias("score")), 0.0
+    conditioned = gram / np.outer(lengths, lengths) + 1e-13 * np.eye(len(moves))
+    weights = np.linalg.solve(conditioned, 1 / lengths) / lengths
+
+    def mix(columns: list[Column]) -> Column:
+        return sum(column * float(share) for column, share in zip(columns, weights / weights.sum()))
+
+    residual = history.agg(F.max(F.abs(mix(moves) / scores[-1]))).first()[0]
+    return history.select("country_code", mix(scores[1:]).alias("score")), residual
 
 
 def _routes(entries: DataFrame, degrees: DataFrame, n: int) -> DataFrame:

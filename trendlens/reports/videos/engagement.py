@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.dates import utc_date, utc_hour
 from trendlens.functions.durations import duration_seconds
 from trendlens.functions.parsing import counter
+from trendlens.functions.responses import only_fields
 from trendlens.operators.facts import having
 from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import exact_percentiles, first_per_key
@@ -89,8 +90,7 @@ def publication_grid(facts: DataFrame) -> DataFrame:
 
 def engagement_by_length(snapshots: DataFrame) -> DataFrame:
     """Mean views and like rate per category and band of true length, by each video's last state."""
-    fields = ("video_id", "category_id", "duration", "view", "like")
-    slim = F.arrays_zip(*(F.col("videos")[name].alias(name) for name in fields))
+    slim = only_fields(F.col("videos"), "video_id", "category_id", "duration", "view", "like")
     entries = chart_entries(snapshots.select("object_key", slim.alias("videos")))
     latest = first_per_key(
         having(entries.select("object_key", "position", "video.*"), "video_id"),

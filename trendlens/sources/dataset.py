@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens import schemas
+from trendlens.sources.files import STREAM_OPTIONS
 
 TABLES = {
     "chart_countries": schemas.COUNTRY_ENTRY,
@@ -16,15 +17,12 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan one table with its declared schema."""
-    schema = TABLES[table]
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table as a stream of the files that it holds and that are added to it."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[table]).options(**STREAM_OPTIONS)
     # Written as a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
 

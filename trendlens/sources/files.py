@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# File streams take a backlog in bounded batches, and never skip a file for being old.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30), "maxFileAge": "36500d"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -67,17 +67,13 @@ class RawZone:
         ]
         if not folders:
             return no_rows(self.spark, SNAPSHOT)
-        reader = self.spark.read.schema(SNAPSHOT_DOCUMENT).option("recursiveFileLookup", True)
-        complaint = F.concat(F.lit("Unreadable snapshot: "), F.col("_metadata.file_path"))
-        return (
-            reader.json(folders)
-            .where(F.assert_true(F.col("country_code").isNotNull(), complaint).isNull())
-            .select(
-                object_key().alias("object_key"),
-                F.col("_metadata.file_modification_time").alias("written_at"),
-                *SNAPSHOT_DOCUMENT.names,
-            )
-        )
+        reader = self.spark.read.schema(SNAPSHOT_DOCUMENT)
+        return _as_snapshots(reader.json(folders, recursiveFileLookup=True))
+
+    def stream(self) -> DataFrame:
+        """The snapshots as a stream: each document once, when it first appears."""
+        reader = self.spark.readStream.schema(SNAPSHOT_DOCUMENT).options(**files.STREAM_OPTIONS)
+        return _as_snapshots(reader.json(self.path, recursiveFileLookup=True))
 
     def write(self, snapshots: DataFrame) -> None:
         """Write each snapshot under its ``object_key``, replacing that document and no other.
@@ -124,6 +120,16 @@ class SnapshotArchive:
         return self.snapshots.where(F.col("extract_date").isin([str(day) for day in dates]))
 
 
+def _as_snapshots(documents: DataFrame) -> DataFrame:
+    complaint = F.concat(F.lit("Unreadable snapshot: "), F.col("_metadata.file_path"))
+    is_readable = F.assert_true(F.col("country_code").isNotNull(), complaint).isNull()
+    return documents.where(is_readable).select(
+        object_key().alias("object_key"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        *SNAPSHOT_DOCUMENT.names,
+    )
+
+
 def _folder_date(name: str) -> date | None:
     text = name.removeprefix(_PARTITION_PREFIX)
     try:

@@ -46,9 +46,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def distinct_dates(rows: DataFrame) -> list[date]:
-    """The ``extract_date`` values of ``rows`` in order: one per calendar day at most."""
-    return sorted(row[0] for row in rows.select("extract_date").dropna().distinct().collect())
+def distinct_dates(rows: DataFrame, column: str = "extract_date") -> list[date]:
+    """The values of a date column in order: one per calendar day at most."""
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -81,27 +81,31 @@ class ParquetTable:
         return rows.select(self.schema.names).write
 
 
+@dataclass(frozen=True)
 class DatedTable(ParquetTable):
-    """A Parquet table partitioned by ``extract_date``, as the fact table is.
+    """A Parquet table partitioned by a date, as the fact table is.
 
     Rows in which many dates are mixed should go through :func:`by_date` before a write.
     """
 
+    date_column: str = "extract_date"
+
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``dates`` hold exactly their part of ``rows``. Other dates are not touched."""
-        rows = rows.where(F.col("extract_date").isin(list(dates)))
+        rows = rows.where(F.col(self.date_column).isin(list(dates)))
         folders = files.list_names(self.spark, self.path)
-        stored = [day for day in dates if f"extract_date={day}" in folders]
-        refilled = distinct_dates(rows.where(F.col("extract_date").isin(stored))) if stored else []
+        emptied = {day for day in dates if f"{self.date_column}={day}" in folders}
+        if emptied:
+            emptied -= set(distinct_dates(rows, self.date_column))
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         # A dynamic overwrite passes over the dates for which it is given no rows.
-        for day in set(stored).difference(refilled):
-            nothing = no_rows(self.spark, self.schema).drop("extract_date")
-            nothing.write.mode("overwrite").parquet(f"{self.path}/extract_date={day}")
+        for day in emptied:
+            nothing = no_rows(self.spark, self.schema).drop(self.date_column)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.date_column}={day}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).partitionBy("extract_date")
+        return super()._writer(rows).partitionBy(self.date_column)
 
 
 def by_date(rows: DataFrame) -> DataFrame:
@@ -114,8 +118,8 @@ class VersionedTable:
     """A table that is replaced atomically, even by rows computed from its own content.
 
     Each replacement goes to a new Parquet folder and counts only once a small commit file names
-    it. A failed write therefore leaves the earlier content readable. Superseded folders stay
-    for readers that are still on them, until the storage's retention rules expire them.
+    it. A failed write therefore leaves the earlier content readable. Nothing is deleted here;
+    :meth:`superseded_folders` names what may go once no reader is on it any more.
     """
 
     spark: SparkSession
@@ -133,6 +137,12 @@ class VersionedTable:
         """The plain Parquet folder with the current content, for readers other than Spark."""
         return f"{self.path}/{self._last_commit()['folder']}"
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions and of writes that failed before the current one."""
+        current = self._last_commit()["folder"]
+        names = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name[:10].isdigit() and name < current]
+
     def note(self) -> dict:
         """What was recorded together with the current content."""
         return self._last_commit()["note"]

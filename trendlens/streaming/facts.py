@@ -1,37 +1,47 @@
-"""Figures kept current from a stream of facts.
-
-Charts can be appended any number of days late, and none may be dropped, so these aggregations
-have no watermark. Pass each to :func:`trendlens.streaming.runs.keep_current` with its key.
-"""
+"""Figures kept current from a stream of facts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trendlens.functions.dates import week_start
 from trendlens.functions.measures import engagement_measures
 from trendlens.operators.facts import having
 from trendlens.operators.summaries import channel_summary
-from trendlens.schemas import APPEARANCE_KEY
+from trendlens.schemas import APPEARANCE_KEY, BIGINT, DATE, ENGAGEMENT_MEASURES, TEXT, record
 from trendlens.sources.dataset import stream_table
-from trendlens.streaming.runs import final_table
+from trendlens.sources.tables import DatedTable, VersionedTable
+from trendlens.streaming.runs import StreamRun, keep_current, recompute_dates
+from trendlens.workspace import scratch_folder
 
 VIEW_MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000)
 
-CHANNEL_KEY = ["channel_name"]
-WEEK_KEY = ["country_code", "week"]
-MILESTONE_KEY = ["video_id", "milestone"]
+WEEKLY_SUMMARY = record(country_code=TEXT, week=DATE, observations=BIGINT, **ENGAGEMENT_MEASURES)
 
 
-def weekly_country_summary(facts: DataFrame) -> DataFrame:
-    """Views and likes per country and week. Rows of identical double loads count once."""
-    observations = facts.select(*APPEARANCE_KEY, "views", "likes").dropDuplicates()
-    return observations.groupBy("country_code", week_start("extract_date").alias("week")).agg(
-        F.count("*").alias("observations"), *engagement_measures()
-    )
+def track_channel_summary(facts: DataFrame, target: VersionedTable, run: StreamRun) -> StreamingQuery:
+    """Keep the channel summary equal to one computation over all facts so far."""
+    return keep_current(channel_summary(facts), ["channel_name"], target, run)
+
+
+def weekly_table(spark: SparkSession, path: str) -> DatedTable:
+    """The target of :func:`track_weekly_summary`, partitioned by week."""
+    return DatedTable(spark, path, WEEKLY_SUMMARY, "week")
+
+
+def track_weekly_summary(facts: DataFrame, target: DatedTable, run: StreamRun) -> StreamingQuery:
+    """Keep views and likes per country and week. Rows of identical double loads count once."""
+
+    def summarize(observations: DataFrame) -> DataFrame:
+        weeks = observations.distinct().groupBy("country_code", "week")
+        return weeks.agg(F.count("*").alias("observations"), *engagement_measures())
+
+    week = week_start("extract_date").alias("week")
+    return recompute_dates(facts.select(*APPEARANCE_KEY, "views", "likes", week), summarize, target, run)
 
 
-def milestones_reached(facts: DataFrame) -> DataFrame:
-    """When each video first had each milestone's views, and how long after its first day.
+def track_milestones(facts: DataFrame, target: VersionedTable, run: StreamRun) -> StreamingQuery:
+    """Keep one row per video and milestone reached: when, and how long after its first day.
 
     The state is one minimum per milestone, so it is small and late rows simply correct it.
     """
@@ -39,38 +49,47 @@ def milestones_reached(facts: DataFrame) -> DataFrame:
     def first_passing(milestone: int) -> Column:
         earliest_then_highest = F.struct(
             "extract_date",
-            (-F.col("views")).alias("negated_views"),
+            F.negative("views").alias("negated_views"),
             F.lit(milestone).cast("bigint").alias("milestone"),
         )
         return F.min(F.when(F.col("views") >= milestone, earliest_then_highest))
 
     passings = F.array_compact(F.array(*map(first_passing, VIEW_MILESTONES)))
-    return (
+    reached = (
         having(facts, "video_id", "views")
         .groupBy("video_id")
         .agg(F.min("extract_date").alias("first_date"), passings.alias("passings"))
         .select("video_id", "first_date", F.inline("passings"))
         .select(
-            *MILESTONE_KEY,
+            "video_id",
+            "milestone",
             F.col("extract_date").alias("reached_on"),
-            (-F.col("negated_views")).alias("views"),
+            F.negative("negated_views").alias("views"),
             F.datediff("extract_date", "first_date").alias("days_to_reach"),
         )
     )
+    return keep_current(reached, ["video_id", "milestone"], target, run)
 
 
 def stream_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel summary, updated batch by batch instead of rebuilt every day."""
-    return final_table(channel_summary(stream_table(spark, data_dir, "chart_facts")), CHANNEL_KEY)
+    facts, folder = stream_table(spark, data_dir, "chart_facts"), scratch_folder(spark, "stream")
+    target = VersionedTable(spark, f"{folder}/channels")
+    track_channel_summary(facts, target, StreamRun(folder)).awaitTermination()
+    return target.read()
 
 
 def stream_weekly_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly country figures in which late charts count towards their own week."""
-    facts = stream_table(spark, data_dir, "chart_facts")
-    return final_table(weekly_country_summary(facts), WEEK_KEY)
+    facts, folder = stream_table(spark, data_dir, "chart_facts"), scratch_folder(spark, "stream")
+    target = weekly_table(spark, f"{folder}/weeks")
+    track_weekly_summary(facts, target, StreamRun(folder)).awaitTermination()
+    return target.read()
 
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which videos passed 100 thousand, 1, 10 and 100 million views."""
-    facts = stream_table(spark, data_dir, "chart_facts")
-    return final_table(milestones_reached(facts), MILESTONE_KEY)
+    facts, folder = stream_table(spark, data_dir, "chart_facts"), scratch_folder(spark, "stream")
+    target = VersionedTable(spark, f"{folder}/milestones")
+    track_milestones(facts, target, StreamRun(folder)).awaitTermination()
+    return target.read()

@@ -4,46 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendlens.functions.dates import utc_date
 from trendlens.functions.responses import joined_ids
 from trendlens.operators.fetches import HTTP_OK, summarize_pages, walk_summaries
-from trendlens.schemas import (
-    BIGINT,
-    DATE,
-    FETCH_KEY,
-    INT,
-    TEXT,
-    TEXT_LIST,
-    TIMESTAMP,
-    extended,
-    record,
-)
+from trendlens.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, FETCH_KEY, INT, TEXT, TIMESTAMP, record
 from trendlens.sources.dataset import stream_table
-from trendlens.sources.tables import DatedTable, distinct_dates
-from trendlens.streaming.runs import StreamRun, final_table
+from trendlens.sources.tables import DatedTable
+from trendlens.streaming.runs import StreamRun, recompute_dates
 from trendlens.workspace import scratch_folder
 
-WINDOW_KEY = ["window_start"]
 # Forbidden and Too Many Requests: the service's answers when the quota is used up.
 REFUSAL_STATUSES = (403, 429)
 
-_FETCH = record(run_id=BIGINT, extract_date=DATE, country_code=TEXT)
-PAGE_SUMMARY = extended(
-    _FETCH,
-    page_token=TEXT,
-    request_id=BIGINT,
-    fetched_at=TIMESTAMP,
-    trouble=TEXT,
-    next_token=TEXT,
-    item_count=INT,
-    item_ids=TEXT_LIST,
+WHOLE_CHART = record(
+    run_id=BIGINT,
+    extract_date=DATE,
+    country_code=TEXT,
+    pages=INT,
+    video_count=BIGINT,
+    video_ids=TEXT,
+    completed_at=TIMESTAMP,
 )
-WHOLE_CHART = extended(
-    _FETCH, pages=INT, video_count=BIGINT, video_ids=TEXT, completed_at=TIMESTAMP
+
+FAILURE_WINDOW = record(
+    window_start=TIMESTAMP,
+    requests=BIGINT,
+    failures=BIGINT,
+    unanswered=BIGINT,
+    refused=BIGINT,
+    failure_rate=DOUBLE,
+    alert=BOOLEAN,
+    day=DATE,
 )
 
 
-def whole_charts(pages: DataFrame) -> DataFrame:
-    """One row per complete fetch among the summarised pages, with its video ids in chart order."""
+def chart_table(spark: SparkSession, path: str) -> DatedTable:
+    """The target of :func:`track_whole_charts`."""
+    return DatedTable(spark, path, WHOLE_CHART)
+
+
+def track_whole_charts(requests: DataFrame, target: DatedTable, run: StreamRun) -> StreamingQuery:
+    """Release each chart once all its pages are there; a late page may change or withdraw it."""
+    return recompute_dates(summarize_pages(requests), _whole_charts, target, run)
+
+
+def _whole_charts(pages: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("page_no", "item_ids")))
     return (
         walk_summaries(pages)
@@ -57,40 +62,26 @@ def whole_charts(pages: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("completed_at"),
         )
         .where(F.col("bad_pages") == 0)
-        .select(WHOLE_CHART.names)
     )
 
 
-def assemble_continuously(
-    requests: DataFrame, pages: DatedTable, charts: DatedTable, run: StreamRun
-) -> StreamingQuery:
-    """Release each chart once all its pages are there; a late page may change or withdraw it.
-
-    Page summaries wait in the ``pages`` table rather than in memory, where a fetch of any size
-    fits. Each batch judges the dates it touches anew. A batch that is repeated after a stop only
-    adds copies of summaries, which the walk ignores.
-    """
+def failure_table(spark: SparkSession, path: str) -> DatedTable:
+    """The target of :func:`track_failures`, partitioned by the windows' UTC day."""
+    return DatedTable(spark, path, FAILURE_WINDOW, "day")
 
-    def apply(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
-            pages.append(batch)
-            dates = distinct_dates(batch)
-        finally:
-            batch.unpersist()
-        touched = pages.read().where(F.col("extract_date").isin(dates))
-        charts.replace_dates(whole_charts(touched), dates)
 
-    return run.start(summarize_pages(requests).writeStream.foreachBatch(apply))
+def track_failures(requests: DataFrame, target: DatedTable, run: StreamRun) -> StreamingQuery:
+    """Count distinct requests and their failures per five minutes; alert above one in ten."""
+    day = utc_date("fetched_at").alias("day")
+    answers = requests.select("request_id", "fetched_at", "http_status", day)
+    return recompute_dates(answers, _failure_windows, target, run)
 
 
-def failure_windows(requests: DataFrame) -> DataFrame:
-    """Distinct requests and their failures per five minutes, with an alert above one in ten."""
+def _failure_windows(answers: DataFrame) -> DataFrame:
     status = F.col("http_status")
     return (
-        requests.select("request_id", "fetched_at", "http_status")
-        .dropDuplicates(["request_id"])
-        .groupBy(F.window("fetched_at", "5 minutes")["start"].alias("window_start"))
+        answers.distinct()
+        .groupBy("day", F.window("fetched_at", "5 minutes")["start"].alias("window_start"))
         .agg(
             F.count("*").alias("requests"),
             F.count_if(~status.eqNullSafe(HTTP_OK)).alias("failures"),
@@ -104,17 +95,15 @@ def failure_windows(requests: DataFrame) -> DataFrame:
 
 def stream_assemble_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole charts that the streamed request log adds up to."""
-    folder = scratch_folder(spark, "stream")
-    charts = DatedTable(spark, f"{folder}/charts", WHOLE_CHART)
-    assemble_continuously(
-        stream_table(spark, data_dir, "chart_pages"),
-        DatedTable(spark, f"{folder}/pages", PAGE_SUMMARY),
-        charts,
-        StreamRun(f"{folder}/checkpoint"),
-    ).awaitTermination()
-    return charts.read()
+    requests, folder = stream_table(spark, data_dir, "chart_pages"), scratch_folder(spark, "stream")
+    target = chart_table(spark, f"{folder}/charts")
+    track_whole_charts(requests, target, StreamRun(folder)).awaitTermination()
+    return target.read()
 
 
 def stream_request_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's failure rate and alerts in five-minute windows."""
-    return final_table(failure_windows(stream_table(spark, data_dir, "chart_pages")), WINDOW_KEY)
+    requests, folder = stream_table(spark, data_dir, "chart_pages"), scratch_folder(spark, "stream")
+    target = failure_table(spark, f"{folder}/windows")
+    track_failures(requests, target, StreamRun(folder)).awaitTermination()
+    return target.read().drop("day")

@@ -1,13 +1,22 @@
-"""How the streaming jobs start, restart and hand their changes to a table."""
+"""How the streaming jobs start, restart and keep their tables up to date.
 
-from collections.abc import Sequence
+Rows can come any number of days late and none may be dropped, so no job has a watermark. There
+are two ways to keep state in check without one:
+
+* :func:`keep_current` suits aggregations, whose state is one small row per key.
+* :func:`recompute_dates` suits results that depend on every row seen, as removing repeats does.
+  Those rows wait in a table rather than in the state store, and only touched dates are read back.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlens.sources.tables import VersionedTable
-from trendlens.workspace import scratch_folder
+from trendlens.sources.tables import DatedTable, VersionedTable, distinct_dates
 
 
 @dataclass(frozen=True)
@@ -15,41 +24,58 @@ class StreamRun:
     """Where a job keeps its progress and state, and how often it looks for input.
 
     Without an ``interval`` such as ``"5 minutes"`` it works through what is there and stops.
-    Started again with the same ``checkpoint``, it goes on where it left off.
+    Started again with the same ``folder``, it goes on where it left off.
     """
 
-    checkpoint: str
+    folder: str
     interval: str | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the job."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.trigger(**trigger).start()
 
 
 def keep_current(
-    changes: DataFrame, keys: Sequence[str], table: VersionedTable, run: StreamRun
+    changes: DataFrame, keys: Sequence[str], target: VersionedTable, run: StreamRun
 ) -> StreamingQuery:
-    """After each batch, exchange the table's rows of every key that the batch changed.
+    """After each batch, exchange the target's rows of every key that the batch changed.
 
     ``changes`` must give a key's complete new rows, as an aggregation does. Applying a batch
     twice, as happens after a stop, then does no harm.
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
-            table.upsert(batch, keys)
-        finally:
-            batch.unpersist()
+        with _cached(batch):
+            target.upsert(batch, keys)
 
     return run.start(changes.writeStream.outputMode("update").foreachBatch(apply))
 
 
-def final_table(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep a new table current until the stream has no more input, and return its rows."""
-    spark = changes.sparkSession
-    folder = scratch_folder(spark, "stream")
-    table = VersionedTable(spark, f"{folder}/table")
-    keep_current(changes, keys, table, StreamRun(f"{folder}/checkpoint")).awaitTermination()
-    return table.read()
+def recompute_dates(
+    rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], target: DatedTable, run: StreamRun
+) -> StreamingQuery:
+    """After each batch, replace the dates it touches by ``summarize`` of all their rows so far.
+
+    ``summarize`` must ignore copies of a row, since a batch is added again after a stop.
+    """
+    seen = DatedTable(target.spark, f"{run.folder}/seen", rows.schema, target.date_column)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with _cached(batch):
+            seen.append(batch)
+            dates = distinct_dates(batch, seen.date_column)
+        touched = seen.read().where(F.col(seen.date_column).isin(dates))
+        target.replace_dates(summarize(touched), dates)
+
+    return run.start(rows.writeStream.foreachBatch(apply))
+
+
+@contextmanager
+def _cached(batch: DataFrame) -> Iterator[None]:
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()

@@ -1,19 +1,17 @@
-"""Jobs that act on snapshots as they land."""
+"""Jobs that act on snapshots as they land, in the raw zone or in its archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendlens.functions.responses import only_fields
 from trendlens.operators.snapshots import chart_entries, to_facts, with_valid_dates
 from trendlens.schemas import APPEARANCE_KEY
 from trendlens.sources.dataset import stream_table
-from trendlens.sources.tables import DatedTable
-from trendlens.streaming.runs import StreamRun, final_table
+from trendlens.sources.tables import DatedTable, VersionedTable
+from trendlens.streaming.runs import StreamRun, keep_current
 from trendlens.workspace import scratch_folder
 
-COUNTRY_KEY = ["country_code"]
-_SERVED_FIELDS = ("video_id", "title", "channel_name")
-
 
 def load_continuously(snapshots: DataFrame, facts: DatedTable, run: StreamRun) -> StreamingQuery:
     """Append each arriving snapshot's facts exactly once, however late it is.
@@ -21,16 +19,16 @@ def load_continuously(snapshots: DataFrame, facts: DatedTable, run: StreamRun) -
     Spark's file sink lists the files of finished batches inside the table, and readers see only
     those. Such a table must therefore have no other writer.
     """
-    writer = to_facts(snapshots).writeStream.format("parquet").partitionBy("extract_date")
+    writer = to_facts(snapshots).writeStream.format("parquet").partitionBy(facts.date_column)
     return run.start(writer.option("path", facts.path))
 
 
-def newest_charts(snapshots: DataFrame) -> DataFrame:
-    """The entries of each country's latest non-empty chart; an older one never displaces it.
+def track_current_charts(snapshots: DataFrame, target: VersionedTable, run: StreamRun) -> StreamingQuery:
+    """Serve the entries of each country's latest non-empty chart; an older one never displaces it.
 
-    Keep it current by ``COUNTRY_KEY``, so that a shorter chart leaves nothing of the one before.
+    A country's rows are exchanged as a whole, so a shorter chart leaves nothing of the one before.
     """
-    served = F.arrays_zip(*(F.col("videos")[name].alias(name) for name in _SERVED_FIELDS))
+    served = only_fields(F.col("videos"), "video_id", "title", "channel_name")
     newest = (
         with_valid_dates(snapshots)
         .select("country_code", "extract_date", served.alias("videos"))
@@ -39,18 +37,23 @@ def newest_charts(snapshots: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("extract_date", "videos")).alias("chart"))
         .select("country_code", "chart.*")
     )
-    return chart_entries(newest).select("country_code", "position", "extract_date", "video.*")
+    entries = chart_entries(newest).select("country_code", "position", "extract_date", "video.*")
+    return keep_current(entries, ["country_code"], target, run)
 
 
 def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all snapshots into a new fact table and return its keys, names and counters."""
+    snapshots = stream_table(spark, data_dir, "chart_snapshots")
     folder = scratch_folder(spark, "stream")
     facts = DatedTable(spark, f"{folder}/facts")
-    snapshots = stream_table(spark, data_dir, "chart_snapshots")
-    load_continuously(snapshots, facts, StreamRun(f"{folder}/checkpoint")).awaitTermination()
+    load_continuously(snapshots, facts, StreamRun(folder)).awaitTermination()
     return facts.read().select(*APPEARANCE_KEY, "channel_name", "views", "likes", "comment")
 
 
 def stream_current_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served table of each country's newest chart."""
-    return final_table(newest_charts(stream_table(spark, data_dir, "chart_snapshots")), COUNTRY_KEY)
+    snapshots = stream_table(spark, data_dir, "chart_snapshots")
+    folder = scratch_folder(spark, "stream")
+    target = VersionedTable(spark, f"{folder}/charts")
+    track_current_charts(snapshots, target, StreamRun(folder)).awaitTermination()
+    return target.read()
