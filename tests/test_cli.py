@@ -25,11 +25,14 @@ def run(spark, tmp_path):
 def test_the_stages_one_by_one(spark, tmp_path, run):
     run("ingest --log @/log --countries IE,NO --raw @/raw --dates 2024-01-01")
     run("load --raw @/raw --facts @/facts --dates 2024-01-01")
+    run("load --raw @/raw --facts @/facts --dates 2024-01-01 --quarantine @/quarantine")
     run("backfill --raw @/raw --facts @/facts")
     run("reload --raw @/raw --facts @/facts --dates 2024-01-01")
     run("resume --raw @/raw --facts @/facts --ledger @/ledger")
     run("publish --facts @/facts --channel-summary @/channels --country-summary @/countries")
     assert_same_rows(VersionedTable(spark, str(tmp_path / "channels")).read(), CHANNELS)
+    run("merge --facts @/facts --warehouse @/videos --dates 2024-01-01")
+    assert VersionedTable(spark, str(tmp_path / "videos")).read().count() == 2
 
 
 def test_the_daily_run_twice_against_a_database(spark, run, monkeypatch):
@@ -40,6 +43,8 @@ def test_the_daily_run_twice_against_a_database(spark, run, monkeypatch):
             "daily --log @/log --countries IE --raw @/raw --dates 2024-01-01 --facts db:facts"
             " --channel-summary db:channels --country-summary db:countries"
         )
+        run("merge --facts db:facts --warehouse db:videos --dates 2024-01-01")
+    assert JdbcTable(spark, Database(url), "videos", schemas.WAREHOUSE_VIDEO).read().count() == 2
     table = JdbcTable(spark, Database(url), "channels", schemas.CHANNEL_SUMMARY)
     assert_same_rows(table.read(), CHANNELS)
 

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,8 @@ def test_the_extract_reports_trouble_and_a_failed_rerun_keeps_the_chart(spark, s
     assert charts == {"IE": ids, "NO": [], "KE": []}
     assert report.problem_counts() == {"request_failed": 1, "blank_country": 1}
 
+    # A damaged document, made up for the test, must not stand in the way of its own repair.
+    Path(raw_zone.path, "2024-01-01", "KE.json").write_text('{"country_co')
     _, charts = extract(request(8, "IE", "{}", run_id=2), request(9, "NO", page(["n"]), run_id=2))
     assert charts == {"IE": ids, "NO": ["n"], "KE": []}
 

@@ -16,14 +16,15 @@ from trendlens.catalog import named_queries
 from trendlens.plans import repair
 from trendlens.plans.daily import DailySettings, run_dates
 from trendlens.plans.extract import ingest
-from trendlens.plans.load import load
+from trendlens.plans.load import QUARANTINE, load, load_checked
 from trendlens.plans.resume import Ledger, load_unfinished
 from trendlens.plans.summaries import publish_summaries
+from trendlens.plans.warehouse import merge_into
 from trendlens.session import build_session
 from trendlens.sources.chart_service import ChartService, fetch_pages
 from trendlens.sources.jdbc import Database, JdbcTable
 from trendlens.sources.raw_zone import RawZone
-from trendlens.sources.tables import DatedTable, FactTable, ReplaceableTable, VersionedTable
+from trendlens.sources.tables import DatedTable, FactTable, ParquetTable, ReplaceableTable, VersionedTable
 
 # Secrets come from the environment, so that they never show in a process list.
 API_KEY_VARIABLE = "TRENDLENS_API_KEY"
@@ -38,6 +39,7 @@ _OPTIONS = {
     "raw": "folder of the raw zone",
     "ledger": "folder that records the finished dates",
     "facts": f"the fact table: {_TABLE_HELP}",
+    "warehouse": _TABLE_HELP,
     "channel-summary": _TABLE_HELP,
     "country-summary": _TABLE_HELP,
 }
@@ -68,8 +70,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append the snapshots to the fact table."""
-    load(RawZone(spark, options.raw), _fact_table(spark, options.facts), options.dates)
+    """Append the snapshots to the fact table; with --quarantine, only their sound videos."""
+    raw_zone, facts = RawZone(spark, options.raw), _fact_table(spark, options.facts)
+    if options.quarantine:
+        load_checked(raw_zone, facts, ParquetTable(spark, options.quarantine, QUARANTINE), options.dates)
+    else:
+        load(raw_zone, facts, options.dates)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,6 +104,13 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_summaries(facts.read(), *_summary_tables(spark, options))
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the warehouse's one row per video up to date from the facts of some dates."""
+    facts = _fact_table(spark, options.facts).read()
+    warehouse = _whole_table(spark, options.warehouse, schemas.WAREHOUSE_VIDEO)
+    merge_into(warehouse, facts.where(facts["extract_date"].isin(options.dates)))
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest, reload and publish in one go; with --url, fetch first."""
     settings = DailySettings(
@@ -139,11 +152,12 @@ def _parser() -> argparse.ArgumentParser:
     summaries = ("channel-summary", "country-summary")
     add(_fetch, "url", "countries", "log")
     add(_ingest, "log", "countries", "raw", dated=True)
-    add(_load, "raw", "facts", dated=True)
+    add(_load, "raw", "facts", dated=True).add_argument("--quarantine", help="folder for unsound videos")
     add(_backfill, "raw", "facts")
     add(_reload, "raw", "facts", dated=True)
     add(_resume, "raw", "facts", "ledger")
     add(_publish, "facts", *summaries)
+    add(_merge, "facts", "warehouse", dated=True)
     daily = add(_daily, "log", "countries", "raw", "facts", *summaries, dated=True)
     daily.add_argument("--url", help=_OPTIONS["url"])
     query = add(_query)
@@ -174,12 +188,12 @@ def _fact_table(spark: SparkSession, address: str) -> FactTable:
     return _database_table(spark, address, schemas.FACT) or DatedTable(spark, address)
 
 
+def _whole_table(spark: SparkSession, address: str, schema: StructType) -> ReplaceableTable:
+    return _database_table(spark, address, schema) or VersionedTable(spark, address)
+
+
 def _summary_tables(spark: SparkSession, options: argparse.Namespace) -> list[ReplaceableTable]:
-    targets = (
-        (options.channel_summary, schemas.CHANNEL_SUMMARY),
-        (options.country_summary, schemas.COUNTRY_SUMMARY),
-    )
     return [
-        _database_table(spark, address, schema) or VersionedTable(spark, address)
-        for address, schema in targets
+        _whole_table(spark, options.channel_summary, schemas.CHANNEL_SUMMARY),
+        _whole_table(spark, options.country_summary, schemas.COUNTRY_SUMMARY),
     ]

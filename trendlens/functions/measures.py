@@ -16,6 +16,11 @@ def best_by(name: str, score: Column | str) -> Column:
     return F.min(F.struct(F.negative(score), name))[name].alias(name)
 
 
+def peak_counters() -> list[Column]:
+    """The highest ``views`` and the highest ``likes``, each on its own and under its own name."""
+    return [F.max("views").alias("views"), F.max("likes").alias("likes")]
+
+
 def rounded_mean(value_sum: Column, value_count: Column) -> Column:
     """A mean to two places, half up, 0 without values. Decimal division keeps ties exact."""
     mean = F.try_divide(value_sum.cast("decimal(20,0)"), value_count.cast("decimal(20,0)"))

@@ -1,8 +1,8 @@
 """Which videos trending elsewhere will reach a country next, by nearest-neighbour countries.
 
 A candidate's score is its pull times its freshness. The pull adds up, over the country's
-neighbours that had the video, how often their videos reach the country, plus a little for every
-other country. The freshness is how much spreading videos of its age have had left in the past.
+neighbours that had the video, how often their videos reach the country, plus a part for its spread
+worldwide. The freshness is how much spreading videos of its age have had left in the past.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +13,12 @@ from trendlens.operators.facts import having
 from trendlens.operators.joins import look_up
 from trendlens.operators.overlaps import nearest_members
 from trendlens.operators.ranking import number_rows, top_k
+from trendlens.schemas import STAY_KEY
 from trendlens.sources.dataset import read_facts
 from trendlens.workspace import materialize
 
-_STAY_KEY = ["country_code", "video_id"]
-_PULL_OF_ANY_COUNTRY = 0.01
+# The pull, apart from neighbours, of a video that is on every country's chart.
+_WORLDWIDE_PULL = 3.0
 
 
 def likely_arrivals(
@@ -30,7 +31,7 @@ def likely_arrivals(
     cutoff = days_before_latest(facts, horizon_days)
     stays = materialize(
         having(facts, "video_id")
-        .groupBy(*_STAY_KEY)
+        .groupBy(*STAY_KEY)
         .agg(
             F.min("extract_date").alias("arrival"),
             F.bool_or(F.col("extract_date") == cutoff).alias("is_current"),
@@ -38,15 +39,15 @@ def likely_arrivals(
     )
     known = stays.where(F.col("arrival") <= cutoff)
     videos = _current_videos(known, cutoff, horizon_days)
-    seen = known.join(videos.select("video_id"), "video_id").select(*_STAY_KEY)
+    seen = known.join(videos.select("video_id"), "video_id").select(*STAY_KEY)
 
     pulled = look_up(seen.toDF("source", "video_id"), _follow_rates(known, neighbours), ["source"])
     candidates = (
-        pulled.select(*_STAY_KEY, "rate")
+        pulled.select(*STAY_KEY, "rate")
         .unionByName(_best_overall(known, seen, videos, k).withColumn("rate", F.lit(0.0)))
-        .groupBy(*_STAY_KEY)
+        .groupBy(*STAY_KEY)
         .agg(stable_sum(F.col("rate")).alias("pull"))
-        .join(stays, _STAY_KEY, "left")
+        .join(stays, STAY_KEY, "left")
         .where(F.col("arrival").isNull() | (F.col("arrival") > cutoff))
     )
     score = F.col("pull") * F.col("freshness") + F.col("base_score")
@@ -70,10 +71,11 @@ def _current_videos(known: DataFrame, cutoff: Column, horizon_days: int) -> Data
     )
     current = videos.where(F.col("width") > 0).withColumn("age", F.datediff(cutoff, "debut"))
     freshness = F.coalesce("upcoming", F.lit(0)) + 1
+    spread = F.col("width") / known.agg(F.count_distinct("country_code")).scalar()
     scored = look_up(current, upcoming, ["age"], "left").select(
         "video_id",
         freshness.alias("freshness"),
-        (freshness * F.col("width") * _PULL_OF_ANY_COUNTRY).alias("base_score"),
+        (freshness * spread * _WORLDWIDE_PULL).alias("base_score"),
     )
     return number_rows(scored, [F.desc("base_score"), "video_id"])
 
@@ -102,7 +104,7 @@ def _best_overall(known: DataFrame, seen: DataFrame, videos: DataFrame, k: int)
         .agg((F.sum("seen") + k).alias("depth"))
     )
     wanted = depths.withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
-    return wanted.join(videos, "position").select(*_STAY_KEY)
+    return wanted.join(videos, "position").select(*STAY_KEY)
 
 
 def recommend_next_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

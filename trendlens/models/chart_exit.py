@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendlens.models.fitting import days_before_latest, fit_logistic
 from trendlens.operators.facts import appearances
 from trendlens.operators.joins import look_up
-from trendlens.schemas import APPEARANCE_KEY, CHART_KEY
+from trendlens.schemas import APPEARANCE_KEY, CHART_KEY, STAY_KEY
 from trendlens.sources.dataset import read_facts
 from trendlens.workspace import materialize
 
@@ -37,7 +37,7 @@ def _features() -> list[Column]:
 def _examples(facts: DataFrame) -> DataFrame:
     """The appearances whose country has a chart next day. Only ``exited`` looks ahead."""
     today = F.col("extract_date")
-    in_stay = Window.partitionBy("country_code", "video_id").orderBy(today)
+    in_stay = Window.partitionBy(*STAY_KEY).orderBy(today)
     in_video = Window.partitionBy("video_id").orderBy(today)
     in_country = Window.partitionBy("country_code").orderBy(today)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.text import tag_set
 from trendlens.operators.joins import look_up
-from trendlens.schemas import APPEARANCE_KEY, CHART_KEY
+from trendlens.schemas import CHART_KEY, STAY_KEY
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -33,8 +33,12 @@ def latest_day(facts: DataFrame) -> date | None:
 
 
 def appearances(facts: DataFrame) -> DataFrame:
-    """The distinct triples of date, country and non-null video."""
-    return having(facts, "video_id").select(*APPEARANCE_KEY).distinct()
+    """The distinct triples of country, non-null video and date.
+
+    A stay's dates cross the shuffle as one row, and a window over the stay needs no further one.
+    """
+    stays = having(facts, "video_id").groupBy(*STAY_KEY).agg(F.collect_set("extract_date").alias("dates"))
+    return stays.select(*STAY_KEY, F.explode("dates").alias("extract_date"))
 
 
 def chart_calendar(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """From snapshots to typed facts, and the checks on the way. None of it shuffles."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,8 @@ def chart_entries(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def fact_columns() -> list[Column]:
+@cache
+def fact_columns() -> tuple[Column, ...]:
     """The fact table's columns, from a row of ``country_code``, ``extract_date`` and ``video``."""
     video = F.col("video")
     derived = {
@@ -40,7 +44,7 @@ def fact_columns() -> list[Column]:
         "thumbnail_width": video["thumbnail_width"].try_cast("int"),
         "views": counter(video["view"]),
     }
-    return [(derived[name] if name in derived else video[name]).alias(name) for name in FACT.names]
+    return tuple((derived[name] if name in derived else video[name]).alias(name) for name in FACT.names)
 
 
 def to_facts(snapshots: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def check_entries(snapshots: DataFrame) -> DataFrame:
     """The chart entries with ``reasons``: the names of the rules that each breaks, often none."""
     video = F.col("video")
 
-    def unreadable(field: str, parse) -> Column:
+    def unreadable(field: str, parse: Callable[[Column], Column]) -> Column:
         return video[field].isNotNull() & parse(video[field]).isNull()
 
     def as_int(size: Column) -> Column:

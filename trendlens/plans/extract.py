@@ -50,8 +50,8 @@ def ingest(
     a partial one, and only if it has none yet: a failed rerun doesn't wipe out a good chart.
     """
     requests = requests.where(F.col("extract_date").isin(list(dates)))
-    walked = fetches.walk_pages(requests)
-    stored = raw_zone.read(dates).select("object_key", F.lit(True).alias("is_stored")).distinct()
+    walked = materialize(fetches.walk_pages(requests))
+    stored = raw_zone.keys(dates).withColumn("is_stored", F.lit(True))
     charts = materialize(
         expected_charts(countries, dates)
         .withColumn("object_key", object_key())

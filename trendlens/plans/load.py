@@ -29,7 +29,7 @@ def load(source: SnapshotSource, facts: AppendableTable, dates: Collection[date]
 
     Loading a date twice doubles it; :func:`trendlens.plans.repair.replace_charts` doesn't.
     """
-    facts.append(_arranged(to_facts(source.read(dates)), dates))
+    facts.append(by_date(to_facts(source.read(dates)), dates))
 
 
 def load_checked(
@@ -41,14 +41,10 @@ def load_checked(
     """Append the videos that pass every check; keep the others, raw and with their reasons."""
     entries = check_entries(source.read(dates))
     passes = F.size("reasons") == 0
-    facts.append(_arranged(entries.where(passes).select(*fact_columns()), dates))
+    facts.append(by_date(entries.where(passes).select(*fact_columns()), dates))
     quarantine.append(entries.where(~passes))
 
 
-def _arranged(facts: DataFrame, dates: Collection[date] | None) -> DataFrame:
-    return facts if dates is not None and len(dates) == 1 else by_date(facts)
-
-
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived snapshots to a raw zone, load it, and return the new fact table."""
     folder = scratch_folder(spark, "load")

@@ -14,7 +14,7 @@ from trendlens.operators.snapshots import to_facts, with_valid_dates
 from trendlens.sources import files
 from trendlens.sources.dataset import read_snapshots
 from trendlens.sources.raw_zone import SnapshotArchive, SnapshotSource
-from trendlens.sources.tables import DatedTable, FactTable
+from trendlens.sources.tables import DatedTable, FactTable, by_date
 from trendlens.workspace import scratch_folder
 
 
@@ -47,7 +47,7 @@ def load_unfinished(
     source: SnapshotSource,
     facts: FactTable,
     ledger: Ledger,
-    dates_per_step: int = 31,
+    dates_per_step: int = 7,
     after_write: Callable[[Sequence[date]], None] = lambda dates: None,
 ) -> list[date]:
     """Load the dates that the ledger lacks, oldest first, and return them.
@@ -58,7 +58,7 @@ def load_unfinished(
     pending = sorted(set(source.dates()) - ledger.dates())
     for start in range(0, len(pending), dates_per_step):
         step = pending[start : start + dates_per_step]
-        facts.replace_dates(to_facts(source.read(step)), step)
+        facts.replace_dates(by_date(to_facts(source.read(step)), step), step)
         after_write(step)
         ledger.record(step)
     return pending
@@ -74,7 +74,7 @@ def daily_load_totals(snapshots: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def resume_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a full load before its last record, restart it, and give the totals."""
+    """A recovery drill: stop a full load before it records its last date, restart it, give the totals."""
     folder = scratch_folder(spark, "resume")
     archive = SnapshotArchive(read_snapshots(spark, data_dir))
     facts, ledger = DatedTable(spark, f"{folder}/facts"), Ledger(spark, f"{folder}/ledger")
@@ -85,6 +85,6 @@ def resume_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
             raise LoadStopped
 
     with suppress(LoadStopped):
-        load_unfinished(archive, facts, ledger, after_write=stop_at_last_step)
+        load_unfinished(archive, facts, ledger, max(len(dates) - 1, 1), stop_at_last_step)
     load_unfinished(archive, facts, ledger)
     return daily_load_totals(archive.read(), facts.read())

@@ -4,35 +4,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import week_start
-from trendlens.functions.measures import best_by, total
+from trendlens.functions.measures import best_by, peak_counters, total
 from trendlens.operators.facts import having, last_date
 from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import top_k
-from trendlens.schemas import APPEARANCE_KEY
 from trendlens.sources.dataset import read_facts
 
 
 def reach(facts: DataFrame) -> DataFrame:
     """Per channel id: its latest name, its spread, and its videos' peak counters, each once.
 
-    The channel's videos, countries and dates are three groupings of the same pass.
+    The channel's videos, countries and months are three groupings of the same pass.
     """
-    entries = (
-        having(facts, "channel_id", "video_id")
-        .groupBy("channel_id", *APPEARANCE_KEY)
-        .agg(F.max("views").alias("views"), F.max("likes").alias("likes"))
-    )
-    parts = entries.groupingSets(
-        [["channel_id", name] for name in APPEARANCE_KEY], "channel_id", *APPEARANCE_KEY
-    ).agg(F.count("*").alias("entries"), F.max("views").alias("views"), F.max("likes").alias("likes"))
-    is_video = F.col("video_id").isNotNull()
-    figures = parts.groupBy("channel_id").agg(
-        F.count("video_id").alias("videos"),
-        F.count("country_code").alias("countries"),
-        F.count("extract_date").alias("chart_days"),
-        total(F.when(is_video, F.col("entries"))).alias("appearances"),
-        total(F.when(is_video, F.col("views"))).alias("unique_views"),
-        total(F.when(is_video, F.col("likes"))).alias("unique_likes"),
+    parts = ["video_id", "country_code", "month"]
+    is_video, is_month = F.col("video_id").isNotNull(), F.col("month").isNotNull()
+    figures = (
+        _monthly_places(facts)
+        .groupingSets([["channel_id", name] for name in parts], "channel_id", *parts)
+        .agg(F.sum("appearances").alias("appearances"), F.bit_or("days").alias("days"), *peak_counters())
+        .groupBy("channel_id")
+        .agg(
+            F.count("video_id").alias("videos"),
+            F.count("country_code").alias("countries"),
+            total(F.when(is_month, F.bit_count("days"))).alias("chart_days"),
+            total(F.when(is_video, F.col("appearances"))).alias("appearances"),
+            total(F.when(is_video, F.col("views"))).alias("unique_views"),
+            total(F.when(is_video, F.col("likes"))).alias("unique_likes"),
+        )
     )
     names = (
         having(facts, "channel_id", "video_id", "channel_name")
@@ -101,13 +99,17 @@ def concentration(facts: DataFrame) -> DataFrame:
 
 
 def _monthly_places(facts: DataFrame) -> DataFrame:
-    """The distinct days that a channel's video charted in a country and month, counted as bits."""
+    """Per channel, video, country and month: its peak counters and its distinct ``appearances``.
+
+    The ``days`` of the month are bits of one number, so that they merge before the shuffle.
+    """
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("extract_date"))
     month = F.trunc("extract_date", "month").alias("month")
     return (
         having(facts, "channel_id", "video_id")
         .groupBy("country_code", month, "channel_id", "video_id")
-        .agg(F.bit_count(F.bit_or(day_bit)).alias("appearances"))
+        .agg(F.bit_or(day_bit).alias("days"), *peak_counters())
+        .withColumn("appearances", F.bit_count("days"))
     )
 
 

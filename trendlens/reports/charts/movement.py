@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.operators.facts import appearances, chart_calendar, having
-from trendlens.operators.joins import look_up
+from trendlens.functions.measures import total
+from trendlens.operators.facts import appearances, having
 from trendlens.operators.ranking import top_k
 from trendlens.operators.snapshots import with_valid_dates
-from trendlens.schemas import APPEARANCE_KEY, CHART_KEY
+from trendlens.schemas import APPEARANCE_KEY, CHART_KEY, STAY_KEY
 from trendlens.sources.dataset import read_facts, read_snapshots
 
 
@@ -63,30 +63,23 @@ def position_moves(snapshots: DataFrame) -> DataFrame:
 
 def turnover(facts: DataFrame) -> DataFrame:
     """Per chart, the videos that stayed, debuted, came back or left since the country's last one."""
-    entries = appearances(facts)
-    by_date = Window.partitionBy("country_code").orderBy("extract_date")
-    in_stay = Window.partitionBy("country_code", "video_id").orderBy("chart_no")
-    charts_since = F.col("charts_since")
+    by_date = Window.partitionBy("country_code").orderBy(F.unix_date("extract_date"))
+    earlier_dates = by_date.rangeBetween(Window.unboundedPreceding, -1)
+    last_seen, previous_date, count = F.col("last_seen"), F.col("previous_date"), F.col("count")
     return (
-        look_up(entries, chart_calendar(having(facts, "video_id")), CHART_KEY)
-        .withColumn("charts_since", F.col("chart_no") - F.lag("chart_no").over(in_stay))
-        .groupBy(*CHART_KEY)
+        appearances(facts)
+        .withColumn("last_seen", F.lag("extract_date").over(by_date.partitionBy(*STAY_KEY)))
+        .groupBy(*CHART_KEY, last_seen)
+        .count()
+        .withColumn("previous_date", F.max("extract_date").over(earlier_dates))
+        .groupBy("country_code", "extract_date", previous_date)
         .agg(
-            F.count("*").alias("videos"),
-            F.count_if(charts_since == 1).alias("stayed"),
-            F.count_if(charts_since.isNull()).alias("debuts"),
-            F.count_if(charts_since > 1).alias("comebacks"),
-        )
-        .select(
-            "country_code",
-            "extract_date",
-            F.lag("extract_date").over(by_date).alias("previous_date"),
-            "videos",
-            "stayed",
-            "debuts",
-            "comebacks",
-            (F.lag("videos", default=0).over(by_date) - F.col("stayed")).alias("exits"),
+            F.sum(count).alias("videos"),
+            total(F.when(last_seen == previous_date, count)).alias("stayed"),
+            total(F.when(last_seen.isNull(), count)).alias("debuts"),
+            total(F.when(last_seen < previous_date, count)).alias("comebacks"),
         )
+        .withColumn("exits", F.lag("videos", default=0).over(by_date) - F.col("stayed"))
     )
 
 

@@ -4,22 +4,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import hours_until_run
-from trendlens.functions.measures import best_by
+from trendlens.functions.measures import best_by, peak_counters
 from trendlens.operators.facts import appearances, chart_calendar, having
 from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import exact_percentiles
-from trendlens.schemas import CHART_KEY
+from trendlens.schemas import CHART_KEY, STAY_KEY
 from trendlens.sources.dataset import read_facts
 from trendlens.workspace import materialize
 
-STAY_KEY = ["country_code", "video_id"]
-
 
 def lifetimes(facts: DataFrame) -> DataFrame:
     """One row per video: when, how long, how widely and how high it charted."""
-    peaks = [F.max(name).alias(name) for name in ("views", "likes")]
     stays = having(facts, "video_id").groupBy(*STAY_KEY).agg(
-        F.collect_set("extract_date").alias("dates"), *peaks
+        F.collect_set("extract_date").alias("dates"), *peak_counters()
     )
     days = (
         stays.select("*", F.posexplode("dates").alias("index", "day"))
@@ -28,7 +25,7 @@ def lifetimes(facts: DataFrame) -> DataFrame:
             F.count("*").alias("width"),
             F.count_if(F.col("index") == 0).alias("stays"),
             F.min("country_code").alias("country_code"),
-            *peaks,
+            *peak_counters(),
         )
     )
     return days.groupBy("video_id").agg(

@@ -16,7 +16,9 @@ TIMESTAMP = T.TimestampType()
 # A chart is one country's list on one day; a fetch is one run's attempt to download it.
 CHART_KEY = ["extract_date", "country_code"]
 FETCH_KEY = ["run_id", *CHART_KEY]
+# An appearance is a video on one chart; a stay is all its appearances in one country.
 APPEARANCE_KEY = [*CHART_KEY, "video_id"]
+STAY_KEY = ["country_code", "video_id"]
 
 
 def record(**columns: T.DataType) -> T.StructType:

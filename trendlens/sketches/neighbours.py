@@ -1,8 +1,9 @@
 """Each channel's closest competitors, by the Jaccard index of their tag sets.
 
 A popular tag links a large part of all channels, so comparing all that share a tag is quadratic.
-Sets can only be similar if their sizes are, though. Each tag's channels are therefore lined up by
-size and compared in runs of bounded length, which keeps the work linear in the number of tag
+Instead each tag's channels are lined up so that similar ones stand together: by size, as sets of
+very different sizes can't be similar, then by MinHash values, which similar sets tend to share.
+They are compared in runs of bounded length, which keeps the work linear in the number of tag
 uses. The most promising partners found that way are then scored exactly, on their whole sets.
 """
 
@@ -10,30 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.facts import tags_of
-from trendlens.operators.overlaps import nearest_members, with_sizes
+from trendlens.operators.joins import look_up
+from trendlens.operators.overlaps import nearest_members
 from trendlens.operators.ranking import rank_in_groups, top_k
 from trendlens.sources.dataset import read_facts
 from trendlens.workspace import materialize
 
+_MINHASHES = 16
+# Each tag sorts by its own few of them, so two channels get a new chance with every shared tag.
+_MINHASHES_PER_TAG = 3
 
-def closest_channels(
-    facts: DataFrame, k: int = 5, run_length: int = 128, shortlist: int = 15
-) -> DataFrame:
+
+def closest_channels(facts: DataFrame, k: int = 5, run_length: int = 128, shortlist: int = 20) -> DataFrame:
     """Up to ``k`` near channels for each. Similarities are exact; only the choice may miss one."""
-    tags = materialize(tags_of(facts, "channel_id").toDF("member", "tag"))
-    entries = with_sizes(tags)
+    entries = materialize(_with_sketches(tags_of(facts, "channel_id").toDF("member", "tag")))
 
     run_count = F.ceil(F.col("group_size") / run_length)
     run = F.floor((F.col("rank") - 1) * run_count / F.col("group_size"))
-    lined_up = rank_in_groups(entries, ["tag"], ["size", F.xxhash64("member"), "member"])
+    lined_up = rank_in_groups(entries, ["tag"], [F.floor(F.log2("size")), "minhashes", "size", "member"])
     runs = lined_up.withColumn("group", F.xxhash64("tag", run))
     candidates = nearest_members(runs, max(k, shortlist)).select("member", "other")
 
-    theirs = entries.toDF("other", "tag", "other_size")
+    ours = entries.select("member", "tag", "size")
     shared = F.count("*")
     scored = (
-        entries.join(candidates, "member")
-        .join(theirs, ["other", "tag"])
+        ours.join(candidates, "member")
+        .join(ours.toDF("other", "tag", "other_size"), ["other", "tag"])
         .groupBy("member", "other", "size", "other_size")
         .agg((shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"))
     )
@@ -45,6 +48,15 @@ def closest_channels(
     )
 
 
+def _with_sketches(uses: DataFrame) -> DataFrame:
+    """Add the ``size`` of each member's set, and the ``minhashes`` of it that the tag sorts by."""
+    signature = F.array(*(F.min(F.hash(F.lit(seed), "tag")) for seed in range(_MINHASHES)))
+    sets = uses.groupBy("member").agg(F.count("*").alias("size"), signature.alias("minhashes"))
+    first = F.pmod(F.xxhash64("tag"), F.lit(_MINHASHES - _MINHASHES_PER_TAG + 1)).cast("int") + 1
+    chosen = F.slice("minhashes", first, _MINHASHES_PER_TAG)
+    return look_up(uses, sets, ["member"]).withColumn("minhashes", chosen)
+
+
 def approx_similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's five closest competitors by the tags that their trending videos use."""
     return closest_channels(read_facts(spark, data_dir))

@@ -60,15 +60,15 @@ class RawZone:
 
         A document that is no snapshot at all fails the read instead of vanishing silently.
         """
-        folders = [
-            f"{self.path}/{name}"
-            for name in files.list_names(self.spark, self.path)
-            if dates is None or _folder_date(name) in dates
-        ]
-        if not folders:
-            return no_rows(self.spark, SNAPSHOT)
-        reader = self.spark.read.schema(SNAPSHOT_DOCUMENT)
-        return _as_snapshots(reader.json(folders, recursiveFileLookup=True))
+        documents = self._documents(dates)
+        return no_rows(self.spark, SNAPSHOT) if documents is None else _as_snapshots(documents)
+
+    def keys(self, dates: Collection[date]) -> DataFrame:
+        """The ``object_key`` of each readable snapshot of ``dates``."""
+        documents = self._documents(dates)
+        if documents is None:
+            documents = no_rows(self.spark, SNAPSHOT_DOCUMENT)
+        return documents.select(object_key().alias("object_key")).dropna().distinct()
 
     def stream(self) -> DataFrame:
         """The snapshots as a stream: each document once, when it first appears."""
@@ -101,6 +101,15 @@ class RawZone:
             .text(self.path)
         )
 
+    def _documents(self, dates: Collection[date] | None) -> DataFrame | None:
+        folders = [
+            f"{self.path}/{name}"
+            for name in files.list_names(self.spark, self.path)
+            if dates is None or _folder_date(name) in dates
+        ]
+        reader = self.spark.read.schema(SNAPSHOT_DOCUMENT)
+        return reader.json(folders, recursiveFileLookup=True) if folders else None
+
 
 @dataclass(frozen=True)
 class SnapshotArchive:

@@ -35,6 +35,8 @@ class FactTable(AppendableTable, Protocol):
 class ReplaceableTable(Protocol):
     """A table whose whole content is exchanged in one step."""
 
+    def exists(self) -> bool: ...
+
     def read(self) -> DataFrame: ...
 
     def replace(self, rows: DataFrame) -> None: ...
@@ -108,9 +110,12 @@ class DatedTable(ParquetTable):
         return super()._writer(rows).partitionBy(self.date_column)
 
 
-def by_date(rows: DataFrame) -> DataFrame:
-    """Arrange rows so that a dated write makes few, even files; Spark splits a large date."""
-    return rows.hint("rebalance", "extract_date")
+def by_date(rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
+    """Arrange rows so that a dated write makes few, even files; Spark splits a large date.
+
+    Rows whose ``dates`` are known to be just one are left as they are.
+    """
+    return rows if dates is not None and len(dates) == 1 else rows.hint("rebalance", "extract_date")
 
 
 @dataclass(frozen=True)
