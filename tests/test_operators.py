@@ -12,6 +12,7 @@ from tests.builders import frame
 from tests.comparing import assert_same_rows
 from trendlens.operators import graphs, overlaps, ranking
 from trendlens.operators.chains import START, follow_chains
+from trendlens.operators.itemsets import frequent_itemsets
 from trendlens.operators.joins import look_up
 
 
@@ -142,6 +143,23 @@ def test_nearest_members(spark, tile_work):
     assert_same_rows(overlaps.nearest_members(entries, 3, tile_work), expected)
 
 
+@pytest.mark.parametrize("branch_items", [40, 10**6])
+def test_frequent_itemsets_with_a_very_long_basket(spark, branch_items):
+    chance = random.Random(7)
+    baskets = [set(chance.sample("abcdefgh", chance.randint(1, 5))) for _ in range(80)]
+    baskets += [{f"x{number}"} for number in range(1500)] * 2
+    counts = Counter(
+        subset for basket in baskets for size in range(1, 6) for subset in combinations(sorted(basket), size)
+    )
+    baskets.append(set().union(*baskets))
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = frequent_itemsets(frame(spark, "basket int, item string", rows), 3, branch_items)
+    assert_same_rows(
+        found.select(F.sort_array("items"), "count"),
+        [(list(subset), count + 1) for subset, count in counts.items() if count + 1 >= 3],
+    )
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(4).sample(range(100), 100)
     star = [(150, node) for node in range(100, 200)]

@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.facts import tags_of
 from trendlens.operators.graphs import propagate_labels
+from trendlens.operators.itemsets import frequent_itemsets
 from trendlens.operators.joins import look_up
 from trendlens.operators.overlaps import frequent_pairs
 from trendlens.sources.dataset import read_facts
@@ -34,29 +34,18 @@ def themes(facts: DataFrame, min_lift: int = 3, passes: int = 10) -> DataFrame:
 
 
 def frequent_sets(facts: DataFrame, min_videos: int = MIN_VIDEOS, one_in: int = 1000) -> DataFrame:
-    """Sets of two or more tags that at least ``min_videos``, and one in ``one_in``, videos have.
-
-    Rare tags can't be part of such a set and are dropped before parallel FP-growth. At most
-    ``one_in`` times a video's mean number of tags remain, which bounds every collected list.
-    """
+    """Sets of two or more tags that at least ``min_videos``, and one in ``one_in``, videos have."""
     uses, tagged_videos = _tag_uses(facts)
     needed = max(min_videos, math.ceil(tagged_videos / one_in))
-    baskets = materialize(
-        look_up(uses, _common_tags(uses, needed), ["tag"], "left_semi")
-        .groupBy("video_id")
-        .agg(F.collect_list("tag").alias("items"))
+    return (
+        frequent_itemsets(uses.toDF("basket", "item"), needed)
         .where(F.size("items") > 1)
-        .select("items")
-    )
-    # The miner rounds its share of the baskets up; half a video less lands exactly on the count.
-    min_support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
-    partitions = facts.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(baskets).freqItemsets
-    return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.to_json(F.sort_array("items")).alias("tags"),
-        F.size("items").alias("size"),
-        F.col("freq").alias("videos"),
-        (F.col("freq") / tagged_videos).alias("support"),
+        .select(
+            F.to_json(F.sort_array("items")).alias("tags"),
+            F.size("items").alias("size"),
+            F.col("count").alias("videos"),
+            (F.col("count") / tagged_videos).alias("support"),
+        )
     )
 
 
