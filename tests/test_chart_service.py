@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import MONDAY, country_entries, frame, page
 from tests.comparing import assert_same_rows
-from trendlens.plans.extract import fetch_and_judge
+from trendlens.plans.extract import fetch_and_classify
 from trendlens.schemas import COUNTRY_ENTRY, PAGE_REQUEST
 from trendlens.sources.chart_service import ChartService, fetch_pages, http_get
 
@@ -56,7 +56,7 @@ def test_a_request_carries_the_fixed_parameters_the_cursor_and_the_timeout():
 
 def test_each_country_fails_or_succeeds_on_its_own(spark):
     entries = country_entries("IE", "IE", " ", "NO", "KE", "FI", "SE", "ZZ")
-    outcomes = fetch_and_judge(frame(spark, COUNTRY_ENTRY, entries), stand_in_service(), MONDAY, 7)
+    outcomes = fetch_and_classify(frame(spark, COUNTRY_ENTRY, entries), stand_in_service(), MONDAY, 7)
     assert_same_rows(
         outcomes.select("country_code", "outcome", "video_count", "requests"),
         [
@@ -83,6 +83,19 @@ def test_the_log_names_failures_but_never_the_key(spark):
     assert KEY not in repr(rows) + repr(stand_in_service())
 
 
+def test_using_the_log_twice_requests_nothing_twice(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    def transport(url: str, timeout_seconds: float):
+        with calls.open("a") as record:
+            record.write("x")
+        return 200, '{"items": []}'
+
+    countries = frame(spark, COUNTRY_ENTRY, country_entries("IE"))
+    log = fetch_pages(countries, ChartService(URL, KEY, transport=transport), MONDAY, 7, tasks=2)
+    assert log.collect() == log.collect() and calls.read_text() == "x"
+
+
 def test_a_refusal_is_an_answer(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))

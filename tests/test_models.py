@@ -152,6 +152,22 @@ def test_segments_are_a_k_means_solution(result, data_dir):
     assert sum(row.distance for row in rows) <= 0.4 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+def test_fewer_distinct_profiles_than_clusters(spark):
+    tastes = {"NO": "1", "IE": "2", "KE": "1"}
+    facts = frame(spark, FACT, [fact(0, code, "a", category_id=taste) for code, taste in tastes.items()])
+    expected = [("IE", 1, 1, 0.0), ("KE", 1, 2, 0.0), ("NO", 1, 2, 0.0)]
+    assert_same_rows(segments.country_segments(facts), expected)
+
+
+def test_models_cope_with_training_data_that_never_varies(spark):
+    rows = [fact(n, "IE", f"v{n // 3}", views=9, likes=0, category_id="1") for n in range(12)]
+    facts = frame(spark, FACT, rows)
+    assert {row.predicted_category for row in category.predicted_categories(facts).collect()} == {"1"}
+    assert {row.forecast for row in counters.view_forecasts(facts).collect()} == {9.0}
+    assert all(row.estimated_likes < 0.001 for row in counters.like_estimates(facts).collect())
+    assert all(0 <= row.probability <= 1 for row in chart_exit.exit_probabilities(facts).collect())
+
+
 def test_segments_are_repeatable(result, medium_dir, reshuffled):
     again = segments.country_segments(reshuffled).collect()
     assert sorted(again) == sorted(result("cluster_countries", medium_dir))

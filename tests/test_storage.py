@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -125,6 +126,21 @@ def test_odd_facts_come_back_from_a_database_unchanged(spark, odd_dir):
     assert_same_rows(table.read(), facts)
 
 
+def test_instants_survive_a_database_when_the_clocks_change(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual_zone = zones.getDefault()
+    # Both instants are half past two on a clock in Oslo.
+    instants = [datetime(2023, 10, 29, hour, 30, tzinfo=timezone.utc) for hour in (0, 1)]
+    facts = frame(spark, schemas.FACT, [fact(0, "NO", "a", publish_time=instant) for instant in instants])
+    table = database_table(spark)
+    zones.setDefault(zones.getTimeZone("Europe/Oslo"))
+    try:
+        table.append(facts)
+        assert_same_rows(table.read(), facts)
+    finally:
+        zones.setDefault(usual_zone)
+
+
 def test_rows_doubled_by_a_retried_task_never_reach_the_database(spark, monkeypatch):
     table, save, retried = database_table(spark), JdbcTable._save, []
 

@@ -71,7 +71,7 @@ def _json_type(value: Column) -> Column:
 
 def charts_to_refetch(requests: DataFrame, countries: DataFrame) -> DataFrame:
     """The logged dates' configured charts without a complete fetch, and how the last try ended."""
-    outcomes = fetches.judge_fetches(requests, fetches.walk_pages(requests))
+    outcomes = fetches.classify_fetches(requests, fetches.walk_pages(requests))
     tries = outcomes.groupBy(*CHART_KEY).agg(
         F.count("*").alias("attempts"),
         F.max_by("outcome", "run_id").alias("last_outcome"),
@@ -115,7 +115,7 @@ def follow_page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch gave a whole chart or why not, which tells failures from empty charts."""
     requests = read_pages(spark, data_dir)
-    return fetches.judge_fetches(requests, fetches.walk_pages(requests))
+    return fetches.classify_fetches(requests, fetches.walk_pages(requests))
 
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ _WORLDWIDE_PULL = 3.0
 def likely_arrivals(
     facts: DataFrame, k: int = 10, horizon_days: int = 3, neighbours: int = 20
 ) -> DataFrame:
-    """Each country's ``k`` likeliest arrivals, judged ``horizon_days`` before the latest date.
+    """Each country's ``k`` likeliest arrivals, as seen ``horizon_days`` before the latest date.
 
     ``hit`` tells whether the video then came; nothing else looks past the cutoff.
     """

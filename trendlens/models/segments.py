@@ -77,10 +77,9 @@ def _assign(profiles: DataFrame, k: int, seed: int, starts: int) -> DataFrame:
     points = materialize(
         profiles.repartition(tasks, "country_code").sortWithinPartitions("country_code")
     ).withColumn("features", array_to_vector(F.col("profile")))
-    models = [
-        KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-9, predictionCol="label").fit(points)
-        for start in range(starts)
-    ]
+    # Only the row solver copes with fewer distinct profiles than clusters.
+    k_means = KMeans(k=k, maxIter=100, tol=1e-9, solver="row", predictionCol="label")
+    models = [k_means.setSeed(seed + start).fit(points) for start in range(starts)]
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return best.transform(points).drop("features")
 

@@ -67,7 +67,7 @@ def walk_pages(requests: DataFrame) -> DataFrame:
     return walk_summaries(summarize_pages(requests).drop("item_ids"))
 
 
-def judge_fetches(requests: DataFrame, walked: DataFrame) -> DataFrame:
+def classify_fetches(requests: DataFrame, walked: DataFrame) -> DataFrame:
     """One row per fetch with its ``outcome``: ``'complete'`` or the first trouble on its walk."""
     logged = requests.groupBy(*FETCH_KEY).agg(F.count_distinct("request_id").alias("requests"))
     walks = walked.groupBy(*FETCH_KEY, "ending").agg(

@@ -1,4 +1,4 @@
-"""How many groups two members share, exactly, without turning a group into all its pairs.
+"""How many groups two members share, exactly, without turning a large group into all its pairs.
 
 Input is one row per ``group`` and ``member``, such as a video and a country that it charted in.
 The shared counts are the product of that sparse matrix with itself, computed in tiles:
@@ -6,22 +6,20 @@ The shared counts are the product of that sparse matrix with itself, computed in
 * Members are hashed into as many blocks as keep a tile, a pair of blocks, at a fixed amount of
   work. A large group is thereby cut into slices and spread over all tiles.
 * A task multiplies one tile with numpy. It has the complete count of each pair in it, so only
-  pairs that pass the threshold, or are among a member's best, ever become rows.
+  pairs that pass the threshold, or are among a member's best, leave the task.
 * The very largest groups aren't multiplied out at all. Each member carries its part in them
   along, and that is added to the pairs that meet in some other group.
 """
 
 import math
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.operators import tiles
 from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import top_k
 from trendlens.workspace import materialize
@@ -41,7 +39,7 @@ def frequent_pairs(entries: DataFrame, min_shared: int, tile_work: int = TILE_WO
     # Fewer held groups than the threshold can't make a pair frequent by themselves.
     layout = _lay_out(entries, min(min_shared - 1, _MAX_HELD_GROUPS), tile_work)
     schema = "a string, b string, shared bigint, a_lower bigint, b_lower bigint, value_gap bigint"
-    return _multiply(entries, layout, partial(_frequent_in_tile, min_shared), schema)
+    return _multiply(entries, layout, lambda tile: tiles.frequent(tile, min_shared), schema)
 
 
 def nearest_members(entries: DataFrame, k: int, tile_work: int = TILE_WORK) -> DataFrame:
@@ -55,7 +53,7 @@ def nearest_members(entries: DataFrame, k: int, tile_work: int = TILE_WORK) -> D
     )
     layout = _lay_out(entries, _MAX_HELD_GROUPS, tile_work)
     schema = "member string, other string, shared bigint, similarity double"
-    candidates = _multiply(entries, layout, partial(_nearest_in_tile, k), schema)
+    candidates = _multiply(entries, layout, lambda tile: tiles.nearest(tile, k), schema)
     if layout.held_groups:
         candidates = (
             candidates.unionByName(_nearest_in_held_groups(entries, layout.held_groups, k))
@@ -75,17 +73,8 @@ class _Layout(NamedTuple):
     held_groups: list
 
 
-class _Product(NamedTuple):
-    """A tile's distinct pairs as indexes into ``names``, with the sums that belong to each."""
-
-    names: pa.Array
-    member_values: np.ndarray
-    a: np.ndarray
-    b: np.ndarray
-    sums: dict[str, np.ndarray]
-
-
 def _lay_out(entries: DataFrame, max_held: int, tile_work: int) -> _Layout:
+    """Measure the groups: hold back the largest that exceed a tile, and size the tiles for the rest."""
     sizes = entries.groupBy("group").agg(F.pow(F.count("*"), 2).alias("work"))
     work, most_work = sizes.agg(F.sum("work"), F.max("work")).first()
     held = []
@@ -127,7 +116,7 @@ def _multiply(
         .groupBy("left_block", "right_block", "left", "right")
         .agg(F.count("*").alias("weight"))
         .groupBy("left_block", "right_block")
-        .applyInArrow(lambda tile: kernel(tile), schema)
+        .applyInArrow(kernel, schema)
     )
 
 
@@ -149,78 +138,3 @@ def _nearest_in_held_groups(entries: DataFrame, held_groups: list, k: int) -> Da
         .agg(F.count("*").alias("shared"))
         .select("member", "other", "shared", (F.col("shared") / union_size).alias("similarity"))
     )
-
-
-def _tile_product(tile: pa.Table, terms: dict[str, Callable[[np.ndarray], np.ndarray]]) -> _Product:
-    """Sum each of ``terms``, a function of b's value minus a's, over every pair's shared groups."""
-    left, right = tile["left"].combine_chunks(), tile["right"].combine_chunks()
-    entries = pa.concat_arrays([left.flatten(), right.flatten()])
-    names = pc.unique(entries.field("member")).sort()
-    codes = pc.index_in(entries.field("member"), names).to_numpy().astype(np.int64)
-    values = entries.field("value").to_numpy()
-
-    right_lengths = right.value_lengths().to_numpy().astype(np.int64)
-    row_of_left = np.repeat(np.arange(len(tile)), left.value_lengths().to_numpy())
-    right_starts = len(row_of_left) + np.cumsum(right_lengths) - right_lengths
-    partners = right_lengths[row_of_left]
-    i = np.repeat(np.arange(len(row_of_left)), partners)
-    j = np.arange(len(i)) + (right_starts[row_of_left] - (np.cumsum(partners) - partners))[i]
-    if tile["left_block"][0] == tile["right_block"][0]:
-        once = codes[i] < codes[j]
-        i, j = i[once], j[once]
-    weights = tile["weight"].to_numpy()[row_of_left][i]
-    flipped = codes[i] > codes[j]
-    i, j = np.where(flipped, j, i), np.where(flipped, i, j)
-
-    pairs, pair_of = np.unique(codes[i] * len(names) + codes[j], return_inverse=True)
-    a, b = np.divmod(pairs, len(names))
-    gaps = values[j] - values[i]
-    sums = {name: np.bincount(pair_of, weights * term(gaps)) for name, term in terms.items()}
-
-    entry_of = np.empty(len(names), np.int64)
-    entry_of[codes] = np.arange(len(codes))
-    for held in entries.flatten()[2:]:
-        parts = held.to_numpy(zero_copy_only=False).astype(float)[entry_of]
-        gaps = parts[b] - parts[a]
-        both = ~np.isnan(gaps)
-        for name, term in terms.items():
-            sums[name][both] += term(gaps[both])
-    return _Product(
-        names, values[entry_of], a, b, {name: total.astype(np.int64) for name, total in sums.items()}
-    )
-
-
-def _frequent_in_tile(min_shared: int, tile: pa.Table) -> pa.Table:
-    terms = {
-        "shared": np.ones_like,
-        "a_lower": lambda gaps: gaps > 0,
-        "b_lower": lambda gaps: gaps < 0,
-        "value_gap": lambda gaps: gaps,
-    }
-    product = _tile_product(tile, terms)
-    kept = product.sums["shared"] >= min_shared
-    return pa.table(
-        {
-            "a": product.names.take(product.a[kept]),
-            "b": product.names.take(product.b[kept]),
-            **{name: total[kept] for name, total in product.sums.items()},
-        }
-    )
-
-
-def _nearest_in_tile(k: int, tile: pa.Table) -> pa.Table:
-    product = _tile_product(tile, {"shared": np.ones_like})
-    member, other = np.concatenate([product.a, product.b]), np.concatenate([product.b, product.a])
-    shared = np.tile(product.sums["shared"], 2)
-    similarity = shared / (product.member_values[member] + product.member_values[other] - shared)
-    order = np.lexsort((other, -similarity, member))
-    places = np.arange(len(order)) - np.searchsorted(member[order], member[order])
-    kept = order[places < k]
-    return pa.table(
-        {
-            "member": product.names.take(member[kept]),
-            "other": product.names.take(other[kept]),
-            "shared": shared[kept],
-            "similarity": similarity[kept],
-        }
-    )

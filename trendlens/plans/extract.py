@@ -66,7 +66,7 @@ def ingest(
         )
     )
 
-    outcomes = fetches.judge_fetches(requests, walked).select(*FETCH_KEY, "outcome")
+    outcomes = fetches.classify_fetches(requests, walked).select(*FETCH_KEY, "outcome")
     report = IngestReport(
         charts=charts.select(*CHART_KEY, "object_key", "run_id"),
         failed_fetches=outcomes.where(F.col("outcome") != fetches.COMPLETE),
@@ -77,12 +77,12 @@ def ingest(
     return report
 
 
-def fetch_and_judge(
+def fetch_and_classify(
     countries: DataFrame, service: ChartService, run_date: date, run_id: int
 ) -> DataFrame:
     """Request every configured country's chart now, and tell how each fetch went."""
     requests = fetch_pages(countries, service, run_date, run_id)
-    return fetches.judge_fetches(requests, fetches.walk_pages(requests))
+    return fetches.classify_fetches(requests, fetches.walk_pages(requests))
 
 
 def ingest_charts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from trendlens.functions.dates import week_start
 from trendlens.functions.measures import best_by, peak_counters, total
 from trendlens.operators.facts import having, last_date
-from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import top_k
 from trendlens.sources.dataset import read_facts
 

@@ -18,6 +18,7 @@ from trendlens.workspace import materialize
 
 DAMPING = 0.85
 _STEPS_PER_CYCLE = 7
+_MAX_CYCLES = 100
 
 
 def influence_scores(
@@ -34,6 +35,7 @@ def influence_scores(
     entries = materialize(
         arrivals(facts).select("video_id", "country_code", F.unix_date("arrival").alias("day"))
     )
+    # Counting later arrivals gives the leads, and with time turned around, the follows.
     led = _pass_back(entries.withColumn("amount", F.lit(1)), are_few)
     turned = led.withColumnRenamed("received", "leads").withColumn("day", -F.col("day"))
     degrees = materialize(
@@ -46,13 +48,15 @@ def influence_scores(
     if are_few:
         routes = routes.repartition("video_id")
 
-    scores, residual = countries.withColumn("score", F.lit(1 / n)), 1.0
-    while residual > tolerance:
+    scores = countries.withColumn("score", F.lit(1 / n))
+    for _ in range(_MAX_CYCLES):
         history = scores.toDF("country_code", "score_0")
         for _ in range(_STEPS_PER_CYCLE):
             history = _step(routes, history if are_few else materialize(history), n, are_few)
         scores, residual = _extrapolate(materialize(history))
-    return degrees.join(scores, "country_code")
+        if residual <= tolerance:
+            return degrees.join(scores, "country_code")
+    raise RuntimeError(f"The scores did not settle; they still move by {residual:.1e}")
 
 
 def _step(routes: DataFrame, history: DataFrame, n: int, are_few: bool) -> DataFrame:
