@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import add_file, frame, page, request, snapshot
+from tests.builders import add_file, day, fact, frame, page, request, snapshot
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.concurrency import start_selected
 from tests.odd_tables import odd_tables
-from trendlens.schemas import SNAPSHOT
+from trendlens.schemas import FACT, SNAPSHOT
 from trendlens.sources.dataset import stream_table
 from trendlens.sources.raw_zone import RawZone
 from trendlens.sources.tables import DatedTable, VersionedTable
@@ -80,6 +80,19 @@ def test_each_snapshot_is_loaded_once_however_late(spark, tmp_path):
     assert_same_rows(table.read().select("video_id"), [("a",), ("a",), ("late",)])
 
 
+def test_a_running_job_follows_the_fact_table_from_its_first_load(spark, tmp_path):
+    table, target = DatedTable(spark, str(tmp_path / "facts")), VersionedTable(spark, str(tmp_path / "out"))
+    table.append(frame(spark, FACT, []))
+    job = facts.track_milestones(table.stream(), target, StreamRun(str(tmp_path / "run"), "1 second"))
+    try:
+        for number in (5, 2):
+            table.append(frame(spark, FACT, [fact(number, "IE", "a", views=100_000)]))
+            job.processAllAvailable()
+            assert_same_rows(target.read(), [("a", 100_000, day(number), 100_000, 0)])
+    finally:
+        job.stop()
+
+
 def test_late_pages_complete_change_and_withdraw_charts(spark, tmp_path):
     def charts_after(*rows: dict) -> dict:
         charts = deliver(spark, "stream_assemble_charts", tmp_path, list(rows))

@@ -11,6 +11,7 @@ from trendlens.operators.facts import having
 from trendlens.plans.extract import IngestReport, ingest
 from trendlens.plans.repair import replace_charts, working_copy
 from trendlens.plans.summaries import publish_summaries
+from trendlens.schemas import CHART_KEY
 from trendlens.sources.dataset import read_countries, read_facts, read_pages
 from trendlens.sources.raw_zone import RawZone
 from trendlens.sources.tables import FactTable, ReplaceableTable, VersionedTable, distinct_dates
@@ -44,9 +45,8 @@ def run_dates(
     all failed keeps whatever facts it has.
     """
     report = ingest(requests, settings.countries, settings.raw_zone, dates)
-    fetched = having(report.charts, "run_id").select("object_key")
-    snapshots = settings.raw_zone.read(dates).join(fetched, "object_key", "left_semi")
-    replace_charts(snapshots, settings.facts)
+    fetched = having(report.charts, "run_id").select(*CHART_KEY)
+    replace_charts(settings.raw_zone.read(dates), settings.facts, fetched)
     publish_summaries(settings.facts.read(), settings.channel_summary, settings.country_summary)
     return report
 

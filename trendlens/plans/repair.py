@@ -35,15 +35,20 @@ def append_missing_charts(snapshots: DataFrame, facts: AppendableTable) -> None:
     facts.append(by_date(to_facts(missing)))
 
 
-def replace_charts(snapshots: DataFrame, facts: FactTable) -> None:
+def replace_charts(snapshots: DataFrame, facts: FactTable, charts: DataFrame | None = None) -> None:
     """Let each snapshot replace the facts of its chart; an empty one leaves the chart no rows.
 
-    Only the dates of the snapshots are read and rewritten.
+    Given the distinct ``charts``, only those are replaced. Either way, no other dates than theirs
+    are read or rewritten.
     """
     snapshots = with_valid_dates(snapshots)
-    charts = materialize(snapshots.select(*CHART_KEY).distinct())
+    if charts is None:
+        charts = materialize(snapshots.select(*CHART_KEY).distinct())
+    else:
+        snapshots = snapshots.join(charts, CHART_KEY, "left_semi")
+    dates = distinct_dates(charts)
     kept = look_up(facts.read(), charts, CHART_KEY, "left_anti")
-    facts.replace_dates(kept.unionByName(by_date(to_facts(snapshots))), distinct_dates(charts))
+    facts.replace_dates(kept.unionByName(by_date(to_facts(snapshots), dates)), dates)
 
 
 def without_doubles(facts: DataFrame) -> DataFrame:

@@ -59,11 +59,13 @@ class ChartService:
         """Request one chart page by page, until the last page, a failure or a repeated cursor."""
         requested = set()
         token = None
-        while token not in requested:
+        while True:
             requested.add(token)
             answer = self._request(country_code, token)
             yield answer
             token = None if answer["error"] else _next_token(answer["body"])
+            if token is None or token in requested:
+                return
 
     def _request(self, country_code: str, token: str | None) -> dict:
         cursor = {"pageToken": token} if token else {}

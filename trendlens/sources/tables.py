@@ -92,6 +92,13 @@ class DatedTable(ParquetTable):
 
     date_column: str = "extract_date"
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream of appended files. A replaced date would arrive a second time."""
+        # Spark puts a partition column last, and a stream's schema can't change once it has begun.
+        schema = StructType(sorted(self.schema, key=lambda column: column.name == self.date_column))
+        reader = self.spark.readStream.schema(schema).options(**files.STREAM_OPTIONS)
+        return reader.parquet(self.path).select(self.schema.names)
+
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``dates`` hold exactly their part of ``rows``. Other dates are not touched."""
         rows = rows.where(F.col(self.date_column).isin(list(dates)))
