@@ -1,12 +1,15 @@
 """The commands, end to end on a tiny request log."""
 
+import re
 import uuid
+from pathlib import Path
 
 import pytest
 
 from tests.builders import frame, item, page, request
 from tests.comparing import assert_same_rows
 from trendlens import cli, schemas
+from trendlens.catalog import named_queries
 from trendlens.sources.jdbc import Database, JdbcTable
 from trendlens.sources.tables import DatedTable, VersionedTable
 
@@ -61,6 +64,11 @@ def test_fetching_needs_a_key(run, monkeypatch):
         run("fetch --url https://charts.example/videos --countries IE --log @/log")
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)$", guide, re.MULTILINE)) == sorted(named_queries())
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, small_dir, run, capsys):
     run("list")
     assert "country_stats" in capsys.readouterr().out

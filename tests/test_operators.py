@@ -53,6 +53,18 @@ def test_ranks_run_on_across_ranges(many_tasks):
     assert_same_rows(ranked.select("id", "rank", "group_size"), expected)
 
 
+def test_positions_survive_the_loss_of_everything_that_executors_hold(many_tasks):
+    numbered = ranking.number_rows(many_tasks.range(500).repartition(3), [F.desc("id")]).repartition(2)
+    expected = [(number, 500 - number) for number in range(500)]
+    assert_same_rows(numbered, expected)
+
+    environment = many_tasks._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(many_tasks._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(numbered, expected)
+
+
 def test_percentiles_are_exact(many_tasks):
     rows = frame(many_tasks, "id int, group string, value int", [*scores(), (401, "none", None)])
     fractions = {"low": 0, "median": 0.5, "p90": 0.9, "odd": 0.337, "high": 1}
