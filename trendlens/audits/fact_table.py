@@ -105,20 +105,36 @@ def implausible_counters(facts: DataFrame) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact keys that break the warehouse's primary key or the fact table's own grain."""
+    """The fact keys that break the warehouse's primary key or the fact table's own grain.
+
+    One row per key value that repeats or has no video id. The ``'video'`` key is the id alone; the
+    ``'appearance'`` key adds date and country.
+    """
     return broken_keys(read_facts(spark, data_dir))
 
 
 def chart_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells of days on which a configured country has no chart."""
+    """The spells of days on which a configured country has no chart.
+
+    One row per country and spell, both ends included. A country without any facts has a single spell
+    over the table's whole span.
+    """
     return missing_spells(read_countries(spark, data_dir), read_facts(spark, data_dir))
 
 
 def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of each day's load, column by column."""
+    """The quality of each day's load, column by column.
+
+    One row per date and column. Empty means text of no length or a list without elements. Distinct
+    counts are exact and leave out null.
+    """
     return column_profile(read_facts(spark, data_dir))
 
 
 def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """View counters that fell, disagree between countries or lie below the likes."""
+    """View counters that fell, disagree between countries or lie below the likes.
+
+    One row per video, date and finding. ``views`` is the day's highest counter, and ``compared_with``
+    the value that it is at odds with.
+    """
     return implausible_counters(read_facts(spark, data_dir))

@@ -81,15 +81,27 @@ def duration_table(snapshots: DataFrame) -> DataFrame:
 
 
 def late_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the snapshots that are empty or came too late for that day's load."""
+    """Per day, the snapshots that are empty or came too late for that day's load.
+
+    One row per valid snapshot date. A snapshot is late if it was written on a later UTC day than its
+    own.
+    """
     return lateness(read_snapshots(spark, data_dir))
 
 
 def reconcile_raw_and_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charts of the raw zone and the fact table, marked as unloaded, doubled or diverging."""
+    """The charts of the raw zone and the fact table, marked as unloaded, doubled or diverging.
+
+    One row per chart on either side. ``status`` is the first that fits of ``'no_snapshot'``,
+    ``'empty'``, ``'not_loaded'``, ``'videos_differ'``, ``'counts_differ'`` and ``'match'``.
+    """
     return reconcile(read_snapshots(spark, data_dir), read_facts(spark, data_dir))
 
 
 def duration_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each duration of the raw zone is stored as, next to its true length."""
+    """What each duration of the raw zone is stored as, next to its true length.
+
+    One row per distinct duration text, null included. ``seconds`` is null unless the text is a valid
+    duration in days, hours, minutes and seconds.
+    """
     return duration_table(read_snapshots(spark, data_dir))

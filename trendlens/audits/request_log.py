@@ -106,28 +106,47 @@ def request_usage(requests: DataFrame) -> DataFrame:
 
 
 def follow_page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that each fetch reached, in cursor order, with the items that came before each."""
+    """The pages that each fetch reached, in cursor order, with the items that came before each.
+
+    One row per page reached, counted from 0. A bad page is listed without an ``item_count`` and ends
+    its fetch; pages that no cursor leads to are left out.
+    """
     return fetches.walk_pages(read_pages(spark, data_dir)).select(
         "request_id", *FETCH_KEY, "page_no", "item_count", "items_before"
     )
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fetch gave a whole chart or why not, which tells failures from empty charts."""
+    """Whether each fetch gave a whole chart or why not, which tells failures from empty charts.
+
+    One row per run, date and country. ``outcome`` is ``'complete'``, or the first trouble met:
+    ``'request_failed'``, ``'bad_body'``, ``'missing_page'`` or ``'loop'``.
+    """
     requests = read_pages(spark, data_dir)
     return fetches.classify_fetches(requests, fetches.walk_pages(requests))
 
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members and types that responses really hold, to notice new, lost or retyped fields."""
+    """The members and types that responses really hold, to notice new, lost or retyped fields.
+
+    One row per date, dotted member path and JSON type. Objects are entered to any depth, arrays not at
+    all. ``share`` is of that date's items.
+    """
     return member_types(read_pages(spark, data_dir))
 
 
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charts that a rerun of the extract still has to request."""
+    """The charts that a rerun of the extract still has to request.
+
+    One row per logged date and configured country without a complete fetch. ``last_outcome`` is
+    ``'not_requested'`` if none was tried.
+    """
     return charts_to_refetch(read_pages(spark, data_dir), read_countries(spark, data_dir))
 
 
 def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's request quota went into charts, and how much was wasted."""
+    """How much of each day's request quota went into charts, and how much was wasted.
+
+    One row per logged date. Failed, stray and superseded requests all count as wasted.
+    """
     return request_usage(read_pages(spark, data_dir))

@@ -108,5 +108,9 @@ def _best_overall(known: DataFrame, seen: DataFrame, videos: DataFrame, k: int)
 
 
 def recommend_next_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the ten videos most likely to reach each country's chart in the next three days."""
+    """Predict the ten videos most likely to reach each country's chart in the next three days.
+
+    Looks from three days before the latest date, at videos that charted then and that the country
+    hadn't had. ``hit`` shows what came true.
+    """
     return likely_arrivals(read_facts(spark, data_dir))

@@ -66,5 +66,9 @@ def _likeliest(terms: DataFrame, counts: DataFrame, priors: DataFrame) -> DataFr
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in missing categories and check those of new videos."""
+    """Fill in missing categories and check those of new videos.
+
+    One row per video that the model didn't learn from. One whose words are all unknown gets the
+    commonest category.
+    """
     return predicted_categories(read_facts(spark, data_dir))

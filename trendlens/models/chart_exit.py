@@ -71,5 +71,9 @@ def _examples(facts: DataFrame) -> DataFrame:
 
 
 def predict_chart_exit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which videos will be gone from each country's chart tomorrow."""
+    """Predict which videos will be gone from each country's chart tomorrow.
+
+    One row per appearance of the last week whose country has a chart on the next day. The model learns
+    from the days before that week.
+    """
     return exit_probabilities(read_facts(spark, data_dir))

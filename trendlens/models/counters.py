@@ -111,10 +111,18 @@ def like_estimates(facts: DataFrame) -> DataFrame:
 
 
 def forecast_next_day_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each trending video's view counter for the next day."""
+    """Forecast each trending video's view counter for the next day.
+
+    One row per video and date of the last week. A forecast uses nothing after its own date;
+    ``next_views`` shows what came true.
+    """
     return view_forecasts(read_facts(spark, data_dir))
 
 
 def estimate_hidden_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the likes of videos that hide them, which the summaries otherwise leave out."""
+    """Estimate the likes of videos that hide them, which the summaries otherwise leave out.
+
+    One row per video that the model didn't learn from. Their own ``likes`` are shown for comparison and
+    never used.
+    """
     return like_estimates(read_facts(spark, data_dir))

@@ -85,5 +85,9 @@ def _assign(profiles: DataFrame, k: int, seed: int, starts: int) -> DataFrame:
 
 
 def cluster_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the countries into six segments of like taste."""
+    """Group the countries into six segments of like taste.
+
+    One row per country. Its profile is each category's share of its ``entries``, the distinct pairs of
+    video and category.
+    """
     return country_segments(read_facts(spark, data_dir))

@@ -110,5 +110,9 @@ def _comparable_days(facts: DataFrame) -> DataFrame:
 
 
 def title_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much a new title alters view growth, against comparable videos that kept theirs."""
+    """How much a new title alters view growth, against comparable videos that kept theirs.
+
+    One row overall and one per category with a change. An ``effect`` of 0.01 is about one percentage
+    point more growth a day.
+    """
     return title_effects(read_facts(spark, data_dir))

@@ -138,5 +138,9 @@ def _term_kind(term: Column) -> Column:
 
 
 def discover_title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover topics in titles, descriptions and tags, and follow their share of the charts."""
+    """Discover topics in titles, descriptions and tags, and follow their share of the charts.
+
+    One row per week and topic, of thirty at most. ``terms`` are its most telling words and tags, the
+    latter marked with ``#``.
+    """
     return weekly_topic_shares(read_facts(spark, data_dir))

@@ -36,7 +36,11 @@ def build_cube(facts: DataFrame) -> DataFrame:
 
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dashboard's cube and return it."""
+    """Publish the dashboard's cube and return it.
+
+    One row per group that has facts. Weeks begin on Monday. Repeated facts count everywhere but in
+    ``videos``, so rows and totals add up alike at every ``level``.
+    """
     target = VersionedTable(spark, scratch_folder(spark, "cube"))
     target.replace(build_cube(read_facts(spark, data_dir)))
     return target.read()

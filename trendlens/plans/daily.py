@@ -52,7 +52,11 @@ def run_dates(
 
 
 def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every date of the request log on a copy of the facts; returns the channel summary."""
+    """Run every date of the request log on a copy of the facts; returns the channel summary.
+
+    A complete fetch replaces the stored facts of its chart, even if it is empty. Charts without one,
+    and countries that aren't configured, keep theirs.
+    """
     requests, folder = read_pages(spark, data_dir), scratch_folder(spark, "daily")
     settings = DailySettings(
         countries=read_countries(spark, data_dir),

@@ -46,7 +46,11 @@ def chart_checksums(facts: DataFrame) -> DataFrame:
 def database_append_and_scan(
     spark: SparkSession, data_dir: str, database: Database | None = None, name: str | None = None
 ) -> DataFrame:
-    """Append the history and then the latest day to a database table, and check what it holds."""
+    """Append the history and then the latest day to a database table, and check what it holds.
+
+    One row per chart, computed from the rows read back. Without ``database`` and ``name`` it uses a new
+    table in the session's database.
+    """
     name = name or f"facts_{uuid.uuid4().hex[:12]}"
     table = JdbcTable(spark, database or session_database(spark), name, FACT)
     facts = read_facts(spark, data_dir)

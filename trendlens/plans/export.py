@@ -30,5 +30,9 @@ def export_records(snapshots: DataFrame, folder: str) -> DataFrame:
 
 
 def export_video_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the videos of all snapshots."""
+    """Export the videos of all snapshots.
+
+    One row per list element, repeats included. A record has all 26 fields in their order and decodes to
+    exactly that element.
+    """
     return export_records(read_snapshots(spark, data_dir), scratch_folder(spark, "video-records"))

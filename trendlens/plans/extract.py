@@ -86,7 +86,11 @@ def fetch_and_classify(
 
 
 def ingest_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every date of the request log into a new raw zone and list the written snapshots."""
+    """Extract every date of the request log into a new raw zone and list the written snapshots.
+
+    One row per logged date and configured country. ``run_id`` is the run that supplied the chart, or
+    null where the snapshot is empty because no fetch was complete.
+    """
     requests = read_pages(spark, data_dir)
     raw_zone = RawZone(spark, scratch_folder(spark, "raw"))
     report = ingest(requests, read_countries(spark, data_dir), raw_zone, distinct_dates(requests))
@@ -101,5 +105,9 @@ def ingest_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item of every good page as a flat video, its lists as JSON text."""
+    """Every item of every good page as a flat video, its lists as JSON text.
+
+    A page is good if it came with status 200 and is a JSON object with an ``items`` array. Copies of a
+    request count once. Values are not checked yet, so counters are still text.
+    """
     return lists_as_json(fetches.page_videos(read_pages(spark, data_dir)))

@@ -46,7 +46,11 @@ def load_checked(
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived snapshots to a raw zone, load it, and return the new fact table."""
+    """Restore the archived snapshots to a raw zone, load it, and return the new fact table.
+
+    One row per video of every snapshot, with the three lists shown as JSON text. Counters, times and
+    sizes that can't be read or don't fit are null.
+    """
     folder = scratch_folder(spark, "load")
     raw_zone, facts = RawZone(spark, f"{folder}/raw"), DatedTable(spark, f"{folder}/facts")
     raw_zone.write(read_snapshots(spark, data_dir))
@@ -55,7 +59,11 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all snapshots with checks, and list each rule that a quarantined video broke."""
+    """Load all snapshots with checks, and list each rule that a quarantined video broke.
+
+    One row per video and broken rule: a missing or repeated id, or a counter, publish time, thumbnail
+    size or snapshot date that a plain load would silently turn into null.
+    """
     folder = scratch_folder(spark, "checked-load")
     quarantine = ParquetTable(spark, f"{folder}/quarantine", QUARANTINE)
     archive = SnapshotArchive(read_snapshots(spark, data_dir))

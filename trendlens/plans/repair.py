@@ -71,7 +71,11 @@ def chart_totals(facts: DataFrame) -> DataFrame:
 
 
 def backfill_missing_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a copy of the fact table, and tell its stored charts from its backfilled ones."""
+    """Backfill a copy of the fact table, and tell its stored charts from its backfilled ones.
+
+    One row per chart that has facts afterwards. This picks up snapshots that landed after their day's
+    load had run.
+    """
     stored = read_facts(spark, data_dir)
     table = working_copy(stored)
     append_missing_charts(read_snapshots(spark, data_dir), table)
@@ -85,7 +89,11 @@ def backfill_missing_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload all snapshots into a copy of the fact table, and show what became of each chart."""
+    """Reload all snapshots into a copy of the fact table, and show what became of each chart.
+
+    One row per chart with facts or a snapshot. Its ``action`` is ``'replaced'`` if it has both,
+    ``'added'`` with only a snapshot and ``'kept'`` with only facts.
+    """
     stored, snapshots = read_facts(spark, data_dir), read_snapshots(spark, data_dir)
     table = working_copy(stored)
     replace_charts(snapshots, table)
@@ -107,7 +115,11 @@ def reload_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the repaired fact table, and return its counters with the ``copies`` each row had."""
+    """Write the repaired fact table, and return its counters with the ``copies`` each row had.
+
+    One row per date, country and video. Of a key's rows the one with the most views stays, then the
+    most likes, then the most comments; counters are never mixed between rows.
+    """
     facts, folder = read_facts(spark, data_dir), scratch_folder(spark, "dedupe")
     repaired = DatedTable(spark, f"{folder}/facts")
     write_repaired(facts, repaired, ParquetTable(spark, f"{folder}/without-video"))

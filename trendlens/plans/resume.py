@@ -74,7 +74,11 @@ def daily_load_totals(snapshots: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def resume_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a full load before it records its last date, restart it, give the totals."""
+    """A recovery drill: stop a full load before it records its last date, restart it, give the totals.
+
+    One row per valid snapshot date, also where all its charts are empty. The totals equal those of a
+    load that was never stopped.
+    """
     folder = scratch_folder(spark, "resume")
     archive = SnapshotArchive(read_snapshots(spark, data_dir))
     facts, ledger = DatedTable(spark, f"{folder}/facts"), Ledger(spark, f"{folder}/ledger")

@@ -66,12 +66,20 @@ def identity_groups(facts: DataFrame) -> DataFrame:
 
 
 def channel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the table of channels' dated names, so that renames don't split their history."""
+    """Publish the table of channels' dated names, so that renames don't split their history.
+
+    One row per channel and version. A day with several names counts for the smallest, and a name that
+    comes back starts a new version.
+    """
     target = VersionedTable(spark, scratch_folder(spark, "channel-history"))
     target.replace(name_versions(read_facts(spark, data_dir)))
     return target.read()
 
 
 def channel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel ids that the name-based summary mixes up."""
+    """The channel ids that the name-based summary mixes up.
+
+    One row per channel id. Ids that ever had the same exact name are in one group, named after its
+    smallest id.
+    """
     return identity_groups(read_facts(spark, data_dir))

@@ -140,20 +140,35 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
 
 
 def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel figures that count each video once instead of once per day and country."""
+    """Channel figures that count each video once instead of once per day and country.
+
+    One row per channel id, so namesakes stay apart and a renamed channel stays whole. ``unique_views``
+    and ``unique_likes`` add up each video's peak.
+    """
     return reach(read_facts(spark, data_dir))
 
 
 def top_channels_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten channels that hold the most chart places in each country and month."""
+    """The ten channels that hold the most chart places in each country and month.
+
+    A place is a distinct date and video. Ties go to more videos, then to the smaller id. ``share`` is
+    of all channels' places, listed or not.
+    """
     return monthly_leaders(read_facts(spark, data_dir))
 
 
 def channel_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a few channels dominate each country's chart."""
+    """How far a few channels dominate each country's chart.
+
+    One row per country. A channel's count is its distinct pairs of date and video there.
+    """
     return concentration(read_facts(spark, data_dir))
 
 
 def channel_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly retention of channels on the charts, by the week of their debut."""
+    """Weekly retention of channels on the charts, by the week of their debut.
+
+    One row per cohort and week since, up to the latest week, also where none of its channels charted.
+    Weeks begin on Monday.
+    """
     return cohort_retention(read_facts(spark, data_dir))

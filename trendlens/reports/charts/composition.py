@@ -91,15 +91,27 @@ def restriction_conflicts(facts: DataFrame) -> DataFrame:
 
 
 def category_share_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's share of a country's chart from week to week."""
+    """Each category's share of a country's chart from week to week.
+
+    One row per country, week and category that appeared, null included. An appearance with several
+    categories counts for the smallest.
+    """
     return weekly_category_shares(read_facts(spark, data_dir))
 
 
 def country_rolling_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily series of chart views per country."""
+    """A gap-free daily series of chart views per country.
+
+    One row per country and day from its first chart to its last. ``chart_views`` adds each video's
+    highest views once, and is null on a day without a chart.
+    """
     return rolling_views(read_facts(spark, data_dir))
 
 
 def region_restriction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos that chart where their own region lists say they can't be watched."""
+    """Videos that chart where their own region lists say they can't be watched.
+
+    One row per video, country and ``reason``: ``'blocked'``, or else ``'not_allowed'``. An empty
+    allowed list allows nowhere; a null one restricts nothing.
+    """
     return restriction_conflicts(read_facts(spark, data_dir))

@@ -84,15 +84,26 @@ def turnover(facts: DataFrame) -> DataFrame:
 
 
 def top_videos_per_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most viewed videos of every country's chart on every day."""
+    """The five most viewed videos of every country's chart on every day.
+
+    A video counts once per chart, with its highest views and its smallest title.
+    """
     return most_viewed(read_facts(spark, data_dir))
 
 
 def chart_position_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's climbers, fallers, entries and exits, from the order that only snapshots keep."""
+    """Each day's climbers, fallers, entries and exits, from the order that only snapshots keep.
+
+    One row per date, country and video on that day's chart or the day before's. A repeated video counts
+    at its first position.
+    """
     return position_moves(read_snapshots(spark, data_dir))
 
 
 def chart_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each country's chart changes."""
+    """How fast each country's chart changes.
+
+    One row per chart, compared with the country's nearest earlier one however far back. Those that
+    stayed, debuted and came back add up to ``videos``.
+    """
     return turnover(read_facts(spark, data_dir))

@@ -125,5 +125,9 @@ def _pass_back(entries: DataFrame, are_few: bool) -> DataFrame:
 
 
 def country_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score countries highly when countries that set trends themselves follow them."""
+    """Score countries highly when countries that set trends themselves follow them.
+
+    One row per country with facts. ``follows`` counts how often another country had one of its videos
+    first, and ``leads`` the reverse.
+    """
     return influence_scores(read_facts(spark, data_dir))

@@ -35,10 +35,18 @@ def lead_and_lag(facts: DataFrame, min_shared: int = 5) -> DataFrame:
 
 
 def similar_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each country, the five whose charts share the most videos with it, relative to size."""
+    """For each country, the five whose charts share the most videos with it, relative to size.
+
+    ``similarity`` is the shared videos over all videos of either country, exactly. Ties go to the
+    smaller code.
+    """
     return closest_countries(read_facts(spark, data_dir))
 
 
 def country_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of two countries gets the same videos first, and by how many days."""
+    """Which of two countries gets the same videos first, and by how many days.
+
+    One row per pair that shares five or more videos with a known start. ``mean_lag_days`` is positive
+    where ``country_a`` leads.
+    """
     return lead_and_lag(read_facts(spark, data_dir))

@@ -69,15 +69,27 @@ def _pair_counts(facts: DataFrame, min_videos: int) -> tuple[DataFrame, int]:
 
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tags that are used together on trending videos."""
+    """Tags that are used together on trending videos.
+
+    One row per pair on three or more videos, the smaller tag first. A ``lift`` of 1 is what chance
+    would give.
+    """
     return pairs_with_lift(read_facts(spark, data_dir))
 
 
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes: groups of tags that go together."""
+    """Themes: groups of tags that go together.
+
+    One row per tag with a strong link: three or more shared videos, at three times the chance rate. A
+    community is named after one of its tags.
+    """
     return themes(read_facts(spark, data_dir))
 
 
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of tags, of any size, that many trending videos share."""
+    """The combinations of tags, of any size, that many trending videos share.
+
+    One row per set of two or more tags that at least three videos, and a thousandth of all tagged
+    videos, have. ``tags`` is a sorted JSON array.
+    """
     return frequent_sets(read_facts(spark, data_dir))

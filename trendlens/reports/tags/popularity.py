@@ -86,15 +86,27 @@ def typical_words(facts: DataFrame, k: int = 20, min_videos: int = 3) -> DataFra
 
 
 def tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reach of every tag."""
+    """The reach of every tag.
+
+    One row per cleaned tag. ``unique_views`` adds the peak of each video that ever carried it, whether
+    or not it did on that day.
+    """
     return tag_reach(read_facts(spark, data_dir))
 
 
 def rising_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty tags that gain the most trending videos from one week to the next."""
+    """The twenty tags that gain the most trending videos from one week to the next.
+
+    One row per week after the first and place. Only tags that gained videos are listed, and ties go to
+    the smaller tag.
+    """
     return weekly_risers(read_facts(spark, data_dir))
 
 
 def title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title words that are most typical of each category's trending videos."""
+    """The title words that are most typical of each category's trending videos.
+
+    Up to twenty words per category, each in three or more of its videos. ``lift`` is the word's share
+    of those videos over its share of all.
+    """
     return typical_words(read_facts(spark, data_dir))

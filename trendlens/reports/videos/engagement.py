@@ -123,15 +123,26 @@ def engagement_by_length(snapshots: DataFrame) -> DataFrame:
 
 
 def engagement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos with far more or far fewer likes per view than is usual in their category."""
+    """Videos with far more or far fewer likes per view than is usual in their category.
+
+    One row per video whose ``score`` lies beyond 3.5 either way, going by its peak counters. Exact
+    medians keep outliers from hiding each other.
+    """
     return like_rate_outliers(read_facts(spark, data_dir))
 
 
 def publish_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which weekday and hour trending videos were published, and how well they did."""
+    """At which weekday and hour trending videos were published, and how well they did.
+
+    Always 168 rows, with Monday as weekday 1. Each video counts once, by its earliest publish time.
+    """
     return publication_grid(read_facts(spark, data_dir))
 
 
 def duration_band_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short against long videos, read from the raw zone because the stored label loses length."""
+    """Short against long videos, read from the raw zone because the stored label loses length.
+
+    One row per category and band: ``'zero'``, ``'short'`` up to a minute, ``'medium'`` up to twenty,
+    ``'long'`` or ``'unknown'``.
+    """
     return engagement_by_length(read_snapshots(spark, data_dir))

@@ -63,10 +63,18 @@ def edits(facts: DataFrame) -> DataFrame:
 
 
 def daily_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative view counters turned into views gained per day."""
+    """Cumulative view counters turned into views gained per day.
+
+    One row per video and date with views. A corrected counter gives a negative ``gain``, and a video's
+    first date has none.
+    """
     return view_gains(read_facts(spark, data_dir))
 
 
 def video_metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits that creators made while their videos were trending."""
+    """The edits that creators made while their videos were trending.
+
+    One row per video, field and change, with both values in full. Where countries differ on a day, the
+    smallest value counts.
+    """
     return edits(read_facts(spark, data_dir))

@@ -107,20 +107,36 @@ def waits_by_country(facts: DataFrame) -> DataFrame:
 
 
 def video_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's time on the charts, summed up."""
+    """Each video's time on the charts, summed up.
+
+    One row per video. Ties go to the smaller code for ``first_country``, and to the earlier day for
+    ``widest_date``.
+    """
     return lifetimes(read_facts(spark, data_dir))
 
 
 def trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken stays on a chart, without counting missed loads as exits."""
+    """Unbroken stays on a chart, without counting missed loads as exits.
+
+    One row per country, video and streak. A streak is ``ongoing`` if it reaches the country's latest
+    chart.
+    """
     return streaks(read_facts(spark, data_dir))
 
 
 def chart_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each category's videos last on a chart, allowing for those still on it."""
+    """How long each category's videos last on a chart, allowing for those still on it.
+
+    One row per category and length of stay in days, gaps included. ``survival`` is the estimated share
+    of stays that last longer than that.
+    """
     return survival_by_category(read_facts(spark, data_dir))
 
 
 def time_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly videos reach each country's chart."""
+    """How quickly videos reach each country's chart.
+
+    One row per country, with exact percentiles of the hours from publication to the first fetch that
+    had the video. Negative waits are kept and counted.
+    """
     return waits_by_country(read_facts(spark, data_dir))

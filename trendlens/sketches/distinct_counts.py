@@ -54,12 +54,19 @@ def rolling_video_counts(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different videos and channels trended per category and week."""
+    """About how many different videos and channels trended per category and week.
+
+    One row per category, null included, and week. The estimates have a standard error below 1%.
+    """
     return weekly_reach(read_facts(spark, data_dir))
 
 
 def approx_rolling_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of every chart, and answer rolling distinct counts from the stored ones."""
+    """Store a sketch of every chart, and answer rolling distinct counts from the stored ones.
+
+    One row per chart, for the 7 and the 28 calendar days that end on its date. ``chart_days_28d`` is
+    exact.
+    """
     facts = read_facts(spark, data_dir)
     sketches = DatedTable(spark, scratch_folder(spark, "sketches"), DAILY_SKETCH)
     store_daily_sketches(facts, sketches, distinct_dates(facts))

@@ -66,15 +66,27 @@ def stratified_sample(facts: DataFrame, one_in: int = 10, seed: int = 0) -> Data
 
 
 def approx_counter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of views, likes and comments, where means hide the skew."""
+    """The median and upper percentiles of views, likes and comments, where means hide the skew.
+
+    One row per category and counter with values. Each quantile is a real value whose rank is off by
+    well under 0.1%.
+    """
     return counter_quantiles(read_facts(spark, data_dir))
 
 
 def approx_heavy_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that take up the most chart places: all with 0.5% of them, none below 0.4%."""
+    """The tags that take up the most chart places: all with 0.5% of them, none below 0.4%.
+
+    A tag counts once for each fact row that carries it. ``estimate`` is off by less than 0.1% of the
+    exact ``total``.
+    """
     return heavy_tags(read_facts(spark, data_dir))
 
 
 def sample_videos_by_category(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A repeatable, weighted tenth of each category's videos, as a small dashboard extract."""
+    """A repeatable, weighted tenth of each category's videos, as a small dashboard extract.
+
+    Every video of a category has the same chance, however often it charted. A category's weights add up
+    to its videos.
+    """
     return stratified_sample(read_facts(spark, data_dir), seed=seed)

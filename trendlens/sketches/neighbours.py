@@ -58,5 +58,8 @@ def _with_sketches(uses: DataFrame) -> DataFrame:
 
 
 def approx_similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's five closest competitors by the tags that their trending videos use."""
+    """Each channel's five closest competitors by the tags that their trending videos use.
+
+    Channels without tags have no rows. Ties go to the smaller id.
+    """
     return closest_channels(read_facts(spark, data_dir))

@@ -72,7 +72,10 @@ def track_milestones(facts: DataFrame, target: VersionedTable, run: StreamRun) -
 
 
 def stream_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel summary, updated batch by batch instead of rebuilt every day."""
+    """The channel summary, updated batch by batch instead of rebuilt every day.
+
+    After the last batch it equals the summary of the whole table, in whatever order the facts came.
+    """
     facts, folder = stream_table(spark, data_dir, "chart_facts"), scratch_folder(spark, "stream")
     target = VersionedTable(spark, f"{folder}/channels")
     track_channel_summary(facts, target, StreamRun(folder)).awaitTermination()
@@ -80,7 +83,11 @@ def stream_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly country figures in which late charts count towards their own week."""
+    """Weekly country figures in which late charts count towards their own week.
+
+    One row per country and week. Facts that agree in date, country, video, views and likes are one
+    observation, even across batches.
+    """
     facts, folder = stream_table(spark, data_dir, "chart_facts"), scratch_folder(spark, "stream")
     target = weekly_table(spark, f"{folder}/weeks")
     track_weekly_summary(facts, target, StreamRun(folder)).awaitTermination()
@@ -88,7 +95,11 @@ def stream_weekly_country_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates on which videos passed 100 thousand, 1, 10 and 100 million views."""
+    """The dates on which videos passed 100 thousand, 1, 10 and 100 million views.
+
+    One row per video and milestone, with the video's highest views on that date. A later fall undoes
+    nothing.
+    """
     facts, folder = stream_table(spark, data_dir, "chart_facts"), scratch_folder(spark, "stream")
     target = VersionedTable(spark, f"{folder}/milestones")
     track_milestones(facts, target, StreamRun(folder)).awaitTermination()

@@ -94,7 +94,11 @@ def _failure_windows(answers: DataFrame) -> DataFrame:
 
 
 def stream_assemble_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole charts that the streamed request log adds up to."""
+    """The whole charts that the streamed request log adds up to.
+
+    One row per complete fetch, with its video ids in chart order. ``completed_at`` is when the last of
+    its pages was fetched.
+    """
     requests, folder = stream_table(spark, data_dir, "chart_pages"), scratch_folder(spark, "stream")
     target = chart_table(spark, f"{folder}/charts")
     track_whole_charts(requests, target, StreamRun(folder)).awaitTermination()
@@ -102,7 +106,11 @@ def stream_assemble_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_request_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract's failure rate and alerts in five-minute windows."""
+    """The extract's failure rate and alerts in five-minute windows.
+
+    One row per window with a request. Any status but 200 is a failure; ``unanswered`` had none, and
+    ``refused`` had 403 or 429.
+    """
     requests, folder = stream_table(spark, data_dir, "chart_pages"), scratch_folder(spark, "stream")
     target = failure_table(spark, f"{folder}/windows")
     track_failures(requests, target, StreamRun(folder)).awaitTermination()

@@ -42,7 +42,10 @@ def track_current_charts(snapshots: DataFrame, target: VersionedTable, run: Stre
 
 
 def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all snapshots into a new fact table and return its keys, names and counters."""
+    """Stream all snapshots into a new fact table and return its keys, names and counters.
+
+    One row per video of every snapshot, typed as in the batch load.
+    """
     snapshots = stream_table(spark, data_dir, "chart_snapshots")
     folder = scratch_folder(spark, "stream")
     facts = DatedTable(spark, f"{folder}/facts")
@@ -51,7 +54,10 @@ def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_current_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The served table of each country's newest chart."""
+    """The served table of each country's newest chart.
+
+    One row per country and position. The newest chart goes by its own date, not by when it was written.
+    """
     snapshots = stream_table(spark, data_dir, "chart_snapshots")
     folder = scratch_folder(spark, "stream")
     target = VersionedTable(spark, f"{folder}/charts")
