@@ -178,6 +178,13 @@ def test_a_versioned_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert table.current_folder() not in table.superseded_folders()
 
 
+def test_the_newest_of_many_versions_is_current(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for number in range(7):
+        table.replace(spark.range(1, numPartitions=1), {"number": number})
+        assert table.note() == {"number": number} and len(table.superseded_folders()) == number
+
+
 def test_an_upsert_exchanges_all_rows_of_a_key(spark, tmp_path):
     table, schema = VersionedTable(spark, str(tmp_path)), "key string, value int"
     table.upsert(frame(spark, schema, [("a", 1), ("a", 2), (None, 3), ("b", 4)]), ["key"])

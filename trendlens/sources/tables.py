@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -143,7 +144,7 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether anything was published yet."""
-        return bool(self._commit_names())
+        return files.exists(self.spark, self._commit_path(1))
 
     def current_folder(self) -> str:
         """The plain Parquet folder with the current content, for readers other than Spark."""
@@ -167,12 +168,11 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Publish ``rows``, and in the same step a small JSON ``note`` about them."""
-        names = self._commit_names()
-        version = f"{int(names[-1].removesuffix('.json')) + 1 if names else 1:010d}"
-        folder = f"{version}-{uuid.uuid4().hex[:8]}"
+        version = self._version() + 1
+        folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{folder}")
         commit = {"folder": folder, "schema": rows.schema.jsonValue(), "note": note or {}}
-        files.create_text(self.spark, f"{self.path}/_commits/{version}.json", json.dumps(commit))
+        files.create_text(self.spark, self._commit_path(version), json.dumps(commit))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Exchange all stored rows of each key in ``rows`` for the new ones. Safe to repeat."""
@@ -181,11 +181,22 @@ class VersionedTable:
             rows = rows.unionByName(kept).hint("rebalance")
         self.replace(rows)
 
-    def _commit_names(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_commits")
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
+
+    def _version(self) -> int:
+        """The current version, or 0. They count up without gaps, so a search spares listing them."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
 
     def _last_commit(self) -> dict:
-        names = self._commit_names()
-        if not names:
+        version = self._version()
+        if not version:
             raise FileNotFoundError(f"Nothing was published to {self.path} yet")
-        return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{names[-1]}"))
+        return json.loads(files.read_text(self.spark, self._commit_path(version)))
