@@ -173,11 +173,12 @@ def test_frequent_itemsets_with_a_very_long_basket(spark, branch_items):
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    chain = random.Random(4).sample(range(100), 100)
-    star = [(150, node) for node in range(100, 200)]
-    ring = [(200, 201), (201, 202), (202, 200), (201, 200), (300, 300)]
+    size = 20_000
+    chain = random.Random(4).sample(range(size), size)
+    star = [(size + 50, node) for node in range(size, 2 * size)]
+    ring = [(2 * size + a, 2 * size + b) for a, b in [(0, 1), (1, 2), (2, 0), (1, 0), (9, 9)]]
     edges = frame(spark, "a int, b int", [*zip(chain, chain[1:]), *star, *ring])
-    expected = [(node, node // 100 * 100) for node in range(203) if node % 100]
+    expected = [(node, node // size * size) for node in range(2 * size + 3) if node % size]
     assert_same_rows(graphs.connected_components(edges), expected)
 
 

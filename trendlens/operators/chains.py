@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import look_up
-from trendlens.workspace import materialize
+from trendlens.workspace import materialize, materialize_as_table
 
 START = ""
 
@@ -93,7 +93,7 @@ def _walk_by_doubling(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             (F.col("step") + jump_length).alias("step"),
             (F.col("weight_before") + F.col("span")).alias("weight_before"),
         )
-        reached = materialize(
+        reached = materialize_as_table(
             reached.unionByName(ahead)
             .groupBy(*link_key)
             .agg(
@@ -105,7 +105,7 @@ def _walk_by_doubling(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         if reached.where(F.col("step") == jump_length - 1).isEmpty():
             break
         onward = jumps.toDF(*keys, "target", "_onward_target", "_onward_span")
-        jumps = materialize(
+        jumps = materialize_as_table(
             look_up(jumps, onward, [*keys, "target"]).select(
                 *link_key,
                 F.col("_onward_target").alias("target"),

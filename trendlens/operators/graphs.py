@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.measures import best_by
 from trendlens.operators.joins import look_up
-from trendlens.workspace import materialize
+from trendlens.workspace import materialize, materialize_as_table
 
 # Up to this many nodes, one value per node is broadcast and a node's links may share a task.
 # That saves most shuffles of a pass. Larger graphs go through ordinary joins.
@@ -21,9 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = materialize_as_table(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_as_table(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 

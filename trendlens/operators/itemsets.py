@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import look_up
-from trendlens.workspace import materialize
+from trendlens.workspace import materialize, materialize_as_table
 
 BRANCH_ITEMS = 1_000_000
 
@@ -37,7 +37,7 @@ def frequent_itemsets(entries: DataFrame, min_count: int, branch_items: int = BR
 
     found = []
     while True:
-        branches = materialize(_split(branches))
+        branches = materialize_as_table(_split(branches))
         sets = materialize(
             branches.groupBy("items")
             .agg(F.sum("count").alias("count"), F.sum(F.size("rest")).alias("load"))

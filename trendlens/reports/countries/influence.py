@@ -14,7 +14,7 @@ from trendlens.operators.facts import arrivals
 from trendlens.operators.graphs import FEW_NODES
 from trendlens.operators.joins import look_up
 from trendlens.sources.dataset import read_facts
-from trendlens.workspace import materialize
+from trendlens.workspace import materialize, materialize_as_table
 
 DAMPING = 0.85
 _STEPS_PER_CYCLE = 7
@@ -52,7 +52,7 @@ def influence_scores(
     for _ in range(_MAX_CYCLES):
         history = scores.toDF("country_code", "score_0")
         for _ in range(_STEPS_PER_CYCLE):
-            history = _step(routes, history if are_few else materialize(history), n, are_few)
+            history = _step(routes, history if are_few else materialize_as_table(history), n, are_few)
         scores, residual = _extrapolate(materialize(history))
         if residual <= tolerance:
             return degrees.join(scores, "country_code")

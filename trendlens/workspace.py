@@ -39,3 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but through a Parquet table, whose true size the planner can see.
+
+    Loops that join a frame to itself need this. A checkpoint keeps the estimated size, which each
+    such join squares, until after a dozen passes planning is all arithmetic on enormous numbers.
+    """
+    folder = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
