@@ -8,6 +8,8 @@ from tests.odd_tables import write_odd_tables
 from trendlens.session import build_session
 from trendlens.sources.dataset import TABLES
 
+JVM_OPTIONS = "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +22,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Marquesas",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={folder}/derby.log",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from statistics import fmean, median
 
@@ -46,9 +47,20 @@ POPULATIONS = {
 
 
 @pytest.fixture(scope="module")
-def result(spark):
-    """The rows of a query on a data folder, computed once."""
-    return cache(lambda name, data_dir: named_queries()[name](spark, data_dir).collect())
+def result(spark, medium_dir, odd_dir, empty_dir):
+    """The rows of a query on a data folder, computed once. The usual ones start side by side."""
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    @cache
+    def start(name: str, data_dir: str):
+        return pool.submit(lambda: named_queries()[name](spark, data_dir).collect())
+
+    for folder in (medium_dir, odd_dir, empty_dir):
+        for name, query in named_queries().items():
+            if query.__module__.startswith("trendlens.models."):
+                start(name, folder)
+    yield lambda name, data_dir: start(name, data_dir).result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
