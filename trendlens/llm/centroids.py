@@ -59,7 +59,10 @@ class CentroidGraph:
 
     def __init__(self, centroids: np.ndarray):
         self.centroids, count = centroids, len(centroids)
-        self._norms = (centroids**2).sum(axis=1)
+        # Walks measure from the centroids' mean, where single precision tells them apart.
+        self._origin = centroids.mean(axis=0)
+        self._nodes = (centroids - self._origin).astype(np.float32)
+        self._norms = (self._nodes**2).sum(axis=1)
         degree = min(_DEGREE, count)
         nearest = [
             np.argpartition(squared_distances(block, centroids), degree - 1)[:, :degree].copy()
@@ -70,10 +73,10 @@ class CentroidGraph:
 
     def search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` centroids that a best-first walk finds nearest to each point, and their distances."""
-        width = min(width, len(self.centroids))
+        width, points = min(width, len(self.centroids)), points - self._origin
         per_point = max(width, len(self.centroids) // 8, self._links[:_EXPANDED_AT_ONCE].size * points.shape[1])
         blocks = np.array_split(points, max(1, math.ceil(len(points) * per_point / _VALUES_AT_ONCE)))
-        found, distances = map(np.concatenate, zip(*(self._walk(block, width) for block in blocks)))
+        found, distances = map(np.concatenate, zip(*(self._walk(block.astype(np.float32), width) for block in blocks)))
         return found, np.sqrt(np.maximum(distances + (points**2).sum(axis=1)[:, None], 0))
 
     def _walk(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +91,7 @@ class CentroidGraph:
             rows, centroids = walking[is_new.nonzero()[0]], reached[is_new]
             seen[rows, centroids] = True
             measured = np.full(reached.shape, np.inf)
-            products = np.einsum("ij,ij->i", points[rows], self.centroids[centroids])
+            products = np.einsum("ij,ij->i", points.take(rows, axis=0), self._nodes.take(centroids, axis=0))
             measured[is_new] = self._norms[centroids] - 2 * products
 
             kept = np.argsort(np.hstack([distances[walking], measured]), axis=1, kind="stable")[:, :width]

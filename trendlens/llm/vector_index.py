@@ -186,7 +186,8 @@ class VectorIndex:
         hits = postings.cogroup(probes).applyInArrow(partial(_scan_lists, self.router.value.dimensions, k), _HITS)
 
         def best(hits: str) -> Column:
-            merged = F.sort_array(F.flatten(F.collect_list(hits)))
+            # A vector is hit once per replica at most, so the first k different ones are among these.
+            merged = F.slice(F.sort_array(F.flatten(F.collect_list(hits))), 1, k * self.settings.replicas)
             return F.slice(F.array_distinct(merged), 1, k).alias(hits)
 
         hits = hits.groupBy("query_id", F.shiftright("segment", 8)).agg(best("hits"))
