@@ -51,6 +51,8 @@ _LEAST_LIFT = 2.0
 # The log odds of a sentence without features: so low that length alone never makes a text toxic.
 _BIAS = -14.0
 _STEPS = 500
+# Up to so many labels, some 50 MB, go to the documents. Beyond that the texts are shuffled to them.
+_BROADCAST_LABELS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,8 @@ class ToxicityModel:
         """
         verdicts = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
         verdicts = verdicts.agg((F.max(F.col("toxic").cast("double")) > 0).alias("is_toxic"))
+        if labels.count() <= _BROADCAST_LABELS:
+            verdicts = F.broadcast(verdicts)
         labelled = stored(docs.select("doc_id", F.col("text").cast("string")).join(verdicts, "doc_id"))
         features = _telling_features(labelled, max_features)
 
