@@ -2,50 +2,48 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from trendlens.functions.json_text import from_strict_json
+from trendlens.functions.json_text import without_values
+from trendlens.functions.responses import decode_page
 from trendlens.operators import fetches
 from trendlens.operators.countries import expected_charts
 from trendlens.operators.joins import look_up
-from trendlens.schemas import CHART_KEY, FETCH_KEY, record
+from trendlens.schemas import CHART_KEY, FETCH_KEY, TEXT_LIST, record
 from trendlens.sources.dataset import read_countries, read_pages
 from trendlens.sources.tables import distinct_dates
 from trendlens.workspace import materialize
 
-_UNTYPED_PAGE = record(items=T.ArrayType(T.VariantType()))
-# How Spark names the types of JSON values; all its other names are kinds of number.
-_JSON_TYPES = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
+# The type of a value by its first character, once its strings are empty. All others are numbers.
+_JSON_TYPES = {"{": "object", "[": "array", "": "string", "t": "boolean", "f": "boolean"}
 
 
 def member_types(requests: DataFrame) -> DataFrame:
     """Per date, each member path and JSON type that items hold, with its count and share.
 
-    Items of the same shape have the same members. They are counted in one pass, and then only one
-    example of each shape is taken apart, level by level.
+    Items of the same shape have the same members. They are counted in one pass, and then only the
+    shapes are taken apart, level by level. Of a name that an object repeats, the last value counts.
     """
-    pages = requests.where(F.col("http_status") == fetches.HTTP_OK)
-    items = from_strict_json(F.col("body"), _UNTYPED_PAGE)["items"]
+    body = F.col("body")
+    pages = requests.where((F.col("http_status") == fetches.HTTP_OK) & decode_page(body)["items"].isNotNull())
+    items = F.from_json(without_values(body), record(items=TEXT_LIST))["items"]
     shapes = materialize(
-        pages.select("request_id", "extract_date", "body")
+        pages.select("request_id", "extract_date", items.alias("shapes"))
         .distinct()
-        .select("extract_date", F.explode(items).alias("parent"))
-        .groupBy("extract_date", F.schema_of_variant("parent").alias("shape"))
-        .agg(F.count("*").alias("items"), F.first("parent").alias("parent"))
-    ).where(F.col("shape").startswith("OBJECT"))
+        .select("extract_date", F.explode("shapes").alias("shape"))
+        .where(F.col("shape").startswith("{"))
+        .groupBy("extract_date", F.regexp_replace("shape", r'\[(?:"",)*+""\]', "[]").alias("shape"))
+        .agg(F.count("*").alias("items"))
+        .withColumn("shape_id", F.monotonically_increasing_id())
+    )
 
-    members = level = _members(shapes.withColumn("path", F.lit(None).cast("string")))
+    members = level = _members(shapes.withColumn("names", F.array().cast(TEXT_LIST)))
     while not (objects := level.where(F.col("json_type") == "object")).isEmpty():
         level = _members(objects)
         members = members.unionByName(level)
 
-    counts = members.groupBy("extract_date", "path", "json_type").agg(F.sum("items").alias("items"))
+    # A name with a dot in it can spell the same path as a nested one.
+    paths = members.withColumn("path", F.array_join("names", ".")).drop("names", "shape").distinct()
+    counts = paths.groupBy("extract_date", "path", "json_type").agg(F.sum("items").alias("items"))
     totals = shapes.groupBy("extract_date").agg(F.sum("items").alias("all_items"))
     return look_up(counts, totals, ["extract_date"]).select(
         *counts.columns, (F.col("items") / F.col("all_items")).alias("share")
@@ -53,20 +51,20 @@ def member_types(requests: DataFrame) -> DataFrame:
 
 
 def _members(objects: DataFrame) -> DataFrame:
-    opened = objects.sparkSession.tvf.variant_explode(F.col("parent").outer())
-    return objects.lateralJoin(opened).select(
-        "extract_date",
-        "items",
-        F.concat_ws(".", "path", "key").alias("path"),
-        _json_type(F.col("value")).alias("json_type"),
-        F.col("value").alias("parent"),
+    owner = ["extract_date", "shape_id", "items"]
+    opened = F.posexplode(F.from_json("shape", "map<string, string>"))
+    return materialize(
+        objects.select(*owner, "names", opened)
+        .groupBy(*owner, F.array_append("names", F.col("key")).alias("names"))
+        .agg(F.max_by("value", "pos").alias("shape"))
+        .withColumn("json_type", _json_type(F.col("shape")))
     )
 
 
-def _json_type(value: Column) -> Column:
+def _json_type(shape: Column) -> Column:
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    spark_name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, spark_name), F.lit("number"))
+    known = F.try_element_at(names, F.substring(shape, 1, 1))
+    return F.when(shape.isNull(), "null").otherwise(F.coalesce(known, F.lit("number")))
 
 
 def charts_to_refetch(requests: DataFrame, countries: DataFrame) -> DataFrame:

@@ -1,26 +1,48 @@
 """JSON text in and out of columns."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.schemas import BOOLEAN, record
-
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SENTINEL = uuid.uuid4().hex
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# What lies between the previous match and the next number with a fraction or an exponent, and that number.
+_UP_TO_A_DECIMAL = (
+    rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
-def from_strict_json(text: Column, kind: T.DataType) -> Column:
-    """Decode text that is one standard JSON value of the given type; anything else gives null.
+def from_strict_json(text: Column, kind: T.StructType | T.ArrayType) -> Column:
+    """Decode text that is one standard JSON value; anything else gives null.
 
-    ``from_json`` stops reading after the first value. Placing the text before a closing member
-    that must be reached makes trailing garbage count as malformed too.
+    ``kind`` is a list of texts, or a struct that starts with a text. ``from_json`` stops reading after
+    the first value. So the text goes into an array, where a random sentinel must be the only other element.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}')),
-        record(value=kind, closed=BOOLEAN),
-        _STANDARD_JSON,
-    )
-    return F.get(F.filter(F.array(envelope), lambda parsed: parsed["closed"]), 0)["value"]
+    first = kind.names[0] if isinstance(kind, T.StructType) else 0
+    sentinel = f'{{"{first}":"{_SENTINEL}"}}' if first else f'["{_SENTINEL}"]'
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f",{sentinel}]")), T.ArrayType(kind), _STANDARD_JSON)
+
+    def is_closed(pair: Column) -> Column:
+        second = F.get(pair, 1)
+        return (second[first] if first else F.get(second, 0)) == _SENTINEL
+
+    return F.get(F.filter(F.array(values), is_closed), 0)[0]
+
+
+def with_decimals_quoted(text: Column) -> Column:
+    """JSON text whose bare decimal numbers are strings, so that decoding keeps their very digits."""
+    may_have_some = text.rlike(r"[:,\[]\s*+-?\d++[.eE][\d.eE+-]*+\s*+[,\]}]")
+    return F.when(may_have_some, F.regexp_replace(text, _UP_TO_A_DECIMAL, '$1"$2"')).otherwise(text)
+
+
+def without_values(text: Column) -> Column:
+    """Valid JSON text with its names and types only: strings are emptied, and numbers keep one digit."""
+    tokens = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")|-?(\d)[\d.eE+-]*+'
+    return F.regexp_replace(text, tokens, "$1$2$3$4")
 
 
 def to_json_line(value: Column) -> Column:

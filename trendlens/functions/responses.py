@@ -6,7 +6,7 @@ from operator import getitem
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendlens.functions.json_text import from_strict_json
+from trendlens.functions.json_text import from_strict_json, with_decimals_quoted
 from trendlens.schemas import ITEM, TEXT, TEXT_LIST, VIDEO_FIELDS, record
 
 # Items stay JSON text at first, so that one malformed item can't take its page with it.
@@ -15,7 +15,7 @@ _PAGE = record(nextPageToken=TEXT, items=TEXT_LIST)
 
 def decode_page(body: Column) -> Column:
     """A struct of ``nextPageToken`` and ``items``; the latter is null unless the body is a page."""
-    return from_strict_json(body, _PAGE)
+    return from_strict_json(with_decimals_quoted(body), _PAGE)
 
 
 def items_as_videos(items: Column) -> Column:
