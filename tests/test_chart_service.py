@@ -6,11 +6,12 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from tests.builders import MONDAY, country_entries, frame, page
+from tests.builders import MONDAY, add_file, country_entries, frame, page
 from tests.comparing import assert_same_rows
-from trendlens.plans.extract import fetch_and_classify
+from trendlens.plans.extract import fetch_and_classify, fetch_live_charts
 from trendlens.schemas import COUNTRY_ENTRY, PAGE_REQUEST
-from trendlens.sources.chart_service import ChartService, fetch_pages, http_get
+from trendlens.sources import chart_service
+from trendlens.sources.chart_service import ChartService, fetch_pages, http_get, session_service
 
 URL, KEY = "https://charts.example/videos", "made-up-key"
 
@@ -70,6 +71,21 @@ def test_each_country_fails_or_succeeds_on_its_own(spark):
     )
 
 
+def test_the_query_uses_the_configured_service_and_names_failed_countries(spark, tmp_path, monkeypatch, caplog):
+    session = spark.newSession()
+    add_file(tmp_path, "chart_countries", country_entries("IE", "NO"))
+    with pytest.raises(ValueError, match=chart_service.URL_SETTING):
+        fetch_live_charts(session, str(tmp_path))
+    session.conf.set(chart_service.URL_SETTING, URL)
+    monkeypatch.setenv(chart_service.API_KEY_VARIABLE, KEY)
+    assert session_service(session) == ChartService(URL, KEY, transport=http_get)
+
+    service = session_service(session, stand_in_service().transport)
+    outcomes = fetch_live_charts(session, str(tmp_path), service, MONDAY)
+    assert_same_rows(outcomes.select("country_code", "outcome"), [("IE", "complete"), ("NO", "request_failed")])
+    assert "NO on 2024-01-01 (request_failed)" in caplog.text and KEY not in caplog.text
+
+
 def test_the_log_names_failures_but_never_the_key(spark):
     countries = frame(spark, COUNTRY_ENTRY, country_entries("NO", "ZZ"))
     log = fetch_pages(countries, stand_in_service(), MONDAY, 7, tasks=2)

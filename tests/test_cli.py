@@ -36,6 +36,11 @@ def test_the_stages_one_by_one(spark, tmp_path, run):
     assert_same_rows(VersionedTable(spark, str(tmp_path / "channels")).read(), CHANNELS)
     run("merge --facts @/facts --warehouse @/videos --dates 2024-01-01")
     assert VersionedTable(spark, str(tmp_path / "videos")).read().count() == 2
+    run("split --facts @/facts --videos @/versions --appearances @/appearances --dates 2024-01-01")
+    assert spark.read.parquet(str(tmp_path / "appearances")).count() == 2
+    run("archive --facts @/facts --archive @/archive --keep-days 1")
+    run("publish --facts @/facts --archive @/archive --channel-summary @/channels --country-summary @/countries")
+    assert_same_rows(VersionedTable(spark, str(tmp_path / "channels")).read(), CHANNELS)
 
 
 def test_the_daily_run_twice_against_a_database(spark, run, monkeypatch):

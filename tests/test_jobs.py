@@ -7,19 +7,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import country_entries, day, fact, frame, item, page, request, snapshot
+from tests.builders import country_entries, day, fact, frame, item, moment, page, request, snapshot
 from tests.comparing import assert_same_rows
 from tests.odd_tables import odd_tables
 from trendlens import schemas
 from trendlens.operators.snapshots import to_facts
 from trendlens.operators.summaries import channel_summary
-from trendlens.plans import export, load, repair, summaries, warehouse
+from trendlens.plans import archive, export, load, repair, star, summaries, warehouse
 from trendlens.plans.daily import DailySettings, run_dates
 from trendlens.plans.extract import ingest
 from trendlens.plans.resume import Ledger, LoadStopped, load_unfinished
 from trendlens.sources.dataset import read_facts, read_snapshots, read_warehouse
+from trendlens.sources.parts import PartedTable
 from trendlens.sources.raw_zone import RawZone, SnapshotArchive
-from trendlens.sources.tables import DatedTable, ParquetTable, VersionedTable
+from trendlens.sources.tables import DatedTable, ParquetTable, VersionedTable, distinct_dates
 
 
 @pytest.fixture
@@ -230,3 +231,41 @@ def test_missing_settings_fail_before_anything_is_written(spark, settings, tmp_p
         with pytest.raises(ValueError, match="needs a path"):
             place(spark, " ")
     assert not list(tmp_path.iterdir())
+
+
+def test_bare_decimal_counters_keep_their_value_all_the_way(spark, settings):
+    body = '{"items": [{"statistics": {"viewCount": 12345678.9, "likeCount": 20000000.0}}]}'
+    run_dates(frame(spark, schemas.PAGE_REQUEST, [request(1, "IE", body)]), settings, [day(0)])
+    assert_same_rows(settings.country_summary.read(), [("IE", 12345678, 12345678.0, 20000000, 20000000.0)])
+
+
+def test_the_star_schema_joins_back_to_the_facts_and_keeps_its_keys(spark, odd_dir, tmp_path):
+    close = [fact(0, "IE", "a", publish_time=moment(0, seconds)) for seconds in (0, 1e-6)]
+    source = read_facts(spark, odd_dir).union(frame(spark, schemas.FACT, close))
+    videos = ParquetTable(spark, str(tmp_path / "videos"), star.VIDEO_VERSION)
+    appearances = DatedTable(spark, str(tmp_path / "appearances"), star.APPEARANCE)
+    dates = distinct_dates(source)
+    star.load_star(source, dates[::2], videos, appearances)
+    first_versions = videos.read()
+    star.load_star(source, dates, videos, appearances)
+    assert first_versions.exceptAll(videos.read()).isEmpty()
+    assert_same_rows(star.wide_facts(videos.read(), appearances.read()), source)
+
+
+@pytest.mark.parametrize("days_cleared", [0, 1, 2])
+def test_archiving_survives_a_stop_and_takes_late_rows_later(spark, tmp_path, facts, days_cleared):
+    class StoppingTable(DatedTable):
+        def replace_dates(self, rows, dates):
+            super().replace_dates(rows, dates[:days_cleared])
+            raise LoadStopped
+
+    stored = PartedTable(spark, str(tmp_path / "archive"))
+    rows = [fact(number, "IE", name) for number, name in [(0, "a"), (0, "a"), (1, "b"), (2, "c"), (4, "d")]]
+    facts.append(frame(spark, schemas.FACT, rows))
+    with pytest.raises(LoadStopped):
+        archive.archive_days(StoppingTable(spark, facts.path), stored, keep_days=3)
+    archive.archive_days(facts, stored, keep_days=3)
+    assert (video_ids(stored), video_ids(facts)) == (["a", "a", "b"], ["c", "d"])
+    facts.append(frame(spark, schemas.FACT, rows[:2]))
+    assert archive.archive_days(facts, stored, keep_days=3) == [day(0)]
+    assert (video_ids(stored), video_ids(facts)) == (["a", "a", "a", "a", "b"], ["c", "d"])

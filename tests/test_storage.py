@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tests.builders import day, fact, frame, snapshot
 from tests.comparing import assert_same_rows
 from trendlens import schemas, workspace
+from trendlens.plans.database import summary_table, warehouse_table
 from trendlens.sources import files
 from trendlens.sources.dataset import read_facts, read_snapshots
-from trendlens.sources.jdbc import Database, JdbcTable
+from trendlens.sources.jdbc import Database, JdbcTable, connection_properties
+from trendlens.sources.parts import BucketedTable
 from trendlens.sources.raw_zone import RawZone
 from trendlens.sources.tables import DatedTable, VersionedTable
 
@@ -66,7 +68,7 @@ def test_a_rerun_replaces_only_its_own_snapshots(spark, raw_zone):
 def test_a_snapshot_is_one_line_under_its_key_with_nulls_kept(spark, tmp_path):
     video = {"video_id": "a", "title": "two\nlines"}
     RawZone(spark, str(tmp_path)).write(frame(spark, schemas.SNAPSHOT, [snapshot(0, "IE", [video])]))
-    [path] = [path for path in tmp_path.rglob("*") if path.is_file()]
+    [path] = [path for path in tmp_path.glob("[!_]*/**/*") if path.is_file()]
     [line] = path.read_text().splitlines()
     assert path == tmp_path / "2024-01-01" / "IE.json"
     assert json.loads(line) == {
@@ -146,7 +148,7 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_database(spark, monkeypa
 
     def save_twice_once(self, rows, name):
         save(self, rows, name)
-        if name != table.name and not retried:
+        if not retried and not rows.isEmpty():
             retried.append(name)
             save(self, rows, name)
 
@@ -155,6 +157,48 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_database(spark, monkeypa
     assert retried and video_ids(table) == ["a"]
 
 
+def test_a_single_date_is_computed_once_and_read_by_several_tasks(spark):
+    table, computed = database_table(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    facts = frame(spark, schemas.FACT, [fact(0, "IE", "a", views=views) for views in [None, *range(-9, 20)]])
+    table.append(facts.mapInArrow(counted, schemas.FACT))
+    assert computed.value == 30
+    assert table.read().select(F.spark_partition_id()).distinct().count() == 3
+    assert_same_rows(table.read(), facts)
+
+
+def test_the_database_itself_refuses_a_repeated_or_null_key(spark):
+    table = warehouse_table(spark, database_table(spark).database, "videos")
+    ids = ["", " ", "A", "a", "a ", "a ␃"]
+    table.append(frame(spark, schemas.WAREHOUSE_VIDEO, [(video_id,) for video_id in ids]))
+    for refused in ("a ", None):
+        with pytest.raises(Exception, match="duplicate key|NULL|VARCHAR"):
+            table.append(frame(spark, schemas.WAREHOUSE_VIDEO, [("new",), (refused,)]))
+    assert video_ids(table) == ids
+
+
+def test_summaries_reach_a_database_in_ascending_order(spark):
+    database = Database(database_table(spark).database.url, connections=1)
+    table = summary_table(spark, database, "countries", schemas.COUNTRY_SUMMARY)
+    table.replace(frame(spark, schemas.COUNTRY_SUMMARY, [("IE", 9, 1.0), ("NO", 2, 2.0), ("KE", 2, 1.0)]))
+    assert [row.country_code for row in table.read().collect()] == ["KE", "NO", "IE"]
+
+
+def test_credentials_and_the_jdbc_class_come_from_the_environment(spark, monkeypatch):
+    # All three values are made up for the test.
+    settings = {"user": "ana", "password": "sesame", "driver": "example.NoSuchClass"}
+    for name, value in settings.items():
+        monkeypatch.setenv(f"TRENDLENS_DATABASE_{name.upper()}", value)
+    assert connection_properties() == settings
+    with pytest.raises(Exception, match="ClassNotFoundException: example.NoSuchClass"):
+        JdbcTable(spark, Database("jdbc:example:db", settings), "videos", schemas.FACT).exists()
+
+
 def test_database_settings_are_never_shown():
     # The credentials are made up for the test.
     database = Database("jdbc:example://host/db?password=sesame", {"password": "sesame"})
@@ -186,13 +230,22 @@ def test_the_newest_of_many_versions_is_current(spark, tmp_path):
 
 
 def test_an_upsert_exchanges_all_rows_of_a_key(spark, tmp_path):
-    table, schema = VersionedTable(spark, str(tmp_path)), "key string, value int"
+    table, schema = BucketedTable(spark, str(tmp_path), buckets=2), "key string, value int"
     table.upsert(frame(spark, schema, [("a", 1), ("a", 2), (None, 3), ("b", 4)]), ["key"])
     for _ in range(2):
         table.upsert(frame(spark, schema, [("a", 5), (None, 6)]), ["key"])
     assert_same_rows(table.read(), [("a", 5), (None, 6), ("b", 4)])
 
 
+def test_an_upsert_leaves_the_files_of_other_buckets_alone(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path))
+    table.upsert(spark.range(500).withColumn("value", F.lit(0)), ["id"])
+    before = set(table.read().inputFiles())
+    BucketedTable(spark, str(tmp_path), buckets=3).upsert(spark.range(1).withColumn("value", F.lit(1)), ["id"])
+    assert len(before) == 16 and len(before & set(table.read().inputFiles())) == 15
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (500, 1) and not table.superseded_folders()
+
+
 def test_small_files_are_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "note.json")
     files.create_text(spark, path, "é")

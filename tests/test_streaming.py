@@ -1,28 +1,31 @@
 """Streams fed out of order, in several batches, with a stop between a write and its commit."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from tests.builders import add_file, day, fact, frame, page, request, snapshot
+from tests.builders import add_file, day, fact, frame, item, moment, page, request, snapshot
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.concurrency import start_selected
 from tests.odd_tables import odd_tables
-from trendlens.schemas import FACT, SNAPSHOT
+from trendlens.plans.extract import ingest
+from trendlens.plans.repair import replace_charts
+from trendlens.schemas import COUNTRY_ENTRY, FACT, PAGE_REQUEST, SNAPSHOT
 from trendlens.sources.dataset import stream_table
-from trendlens.sources.raw_zone import RawZone
-from trendlens.sources.tables import DatedTable, VersionedTable
+from trendlens.sources.parts import BucketedTable
+from trendlens.sources.tables import DatedTable
 from trendlens.statements import statement
-from trendlens.streaming import facts, request_log, snapshots
+from trendlens.streaming import daily, facts, request_log, snapshots
 from trendlens.streaming.runs import StreamRun
 
 # By the statement that gives its result: each job's source table, its start and its target.
 JOBS = {
-    "stream_channel_stats": ("chart_facts", facts.track_channel_summary, VersionedTable),
+    "stream_channel_stats": ("chart_facts", facts.track_channel_summary, BucketedTable),
     "stream_weekly_country_stats": ("chart_facts", facts.track_weekly_summary, facts.weekly_table),
-    "stream_view_milestones": ("chart_facts", facts.track_milestones, VersionedTable),
-    "stream_current_charts": ("chart_snapshots", snapshots.track_current_charts, VersionedTable),
+    "stream_view_milestones": ("chart_facts", facts.track_milestones, BucketedTable),
+    "stream_current_charts": ("chart_snapshots", snapshots.track_current_charts, BucketedTable),
     "stream_request_failures": ("chart_pages", request_log.track_failures, request_log.failure_table),
     "stream_assemble_charts": ("chart_pages", request_log.track_whole_charts, request_log.chart_table),
 }
@@ -72,18 +75,63 @@ def test_a_job_survives_a_stop(interrupted_runs, name):
 
 
 def test_each_snapshot_is_loaded_once_however_late(spark, tmp_path):
-    zone, table = RawZone(spark, str(tmp_path / "raw")), DatedTable(spark, str(tmp_path / "facts"))
+    table = DatedTable(spark, str(tmp_path / "facts"))
     for landed in ([snapshot(5, "IE", ["a", "a"])], [snapshot(0, "IE", ["late"])], []):
-        zone.write(frame(spark, SNAPSHOT, landed))
-        run = StreamRun(str(tmp_path / "run"))
-        snapshots.load_continuously(zone.stream(), table, run).awaitTermination()
+        add_file(tmp_path, "chart_snapshots", landed)
+        archive = stream_table(spark, str(tmp_path), "chart_snapshots")
+        snapshots.load_continuously(archive, table, StreamRun(str(tmp_path / "run"))).awaitTermination()
     assert_same_rows(table.read().select("video_id"), [("a",), ("a",), ("late",)])
 
 
+def test_a_chart_that_failed_is_loaded_once_it_is_fetched_again(spark, tmp_path):
+    stores, countries = daily.ChartStores.under(spark, str(tmp_path)), frame(spark, COUNTRY_ENTRY, [(0, "IE")])
+    for body, loaded in (("{}", []), (page(["a", "b"]), [("a",), ("b",)])):
+        ingest(frame(spark, PAGE_REQUEST, [request(1, "IE", body)]), countries, stores.raw_zone, [day(0)])
+        daily.follow_raw_zone(stores.raw_zone, stores.facts, StreamRun(str(tmp_path / "run"))).awaitTermination()
+        assert_same_rows(stores.facts.read().select("video_id"), loaded)
+
+
+def test_dates_that_are_loaded_again_or_emptied_count_as_they_now_are(spark, tmp_path):
+    stores = daily.ChartStores.under(spark, str(tmp_path))
+    stores.facts.append(frame(spark, FACT, [fact(1, "NO", "b", views=1)]))
+    chart, other = [{"channel_name": "Ana", "view": "100"}], (None, 1, 1.0, 0, 0.0, 0)
+    for videos in (chart, chart, []):
+        replace_charts(frame(spark, SNAPSHOT, [snapshot(0, "IE", videos)]), stores.facts)
+        daily.follow_fact_table(stores.facts, stores.summaries, StreamRun(str(tmp_path / "run"))).awaitTermination()
+        assert_same_rows(stores.summaries.channels.read(), [other, *[("Ana", 100, 100.0, 0, 0.0, 1)] * len(videos)])
+
+
+def test_responses_reach_the_summaries_through_refetches_and_a_stop(spark, tmp_path, caplog):
+    stores = daily.ChartStores.under(spark, str(tmp_path))
+
+    def views_after(*rows: dict, stop: bool = False) -> dict:
+        add_file(tmp_path, "chart_pages", list(rows))
+        targets = replace(stores, facts=StopsAfterWriting(stores.facts)) if stop else stores
+        requests = stream_table(spark, str(tmp_path), "chart_pages")
+        daily.carry_pages(requests, targets, StreamRun(str(tmp_path / "run"))).awaitTermination()
+        return dict(stores.summaries.countries.read().select("country_code", "total_views").collect())
+
+    assert views_after(request(5, "IE", page([item("a", "Ana", "7")])), request(6, "NO", "{}")) == {"IE": 7}
+    assert "NO on 2024-01-01 (bad_body)" in caplog.text
+    with pytest.raises(Exception, match="stopped on purpose"):
+        views_after(request(7, "NO", page([item("b", "Bo", "2")] * 2), run_id=2), stop=True)
+    assert views_after(request(1, "IE", None, http_status=503)) == {"NO": 4}
+    assert_same_rows(stores.raw_zone.read().select("country_code", "videos.view"), [("IE", []), ("NO", ["2", "2"])])
+
+
+def test_of_two_charts_of_one_date_the_one_written_last_is_served(spark, tmp_path):
+    landed = [
+        snapshot(0, "IE", ["z", "z"], object_key="z"),
+        snapshot(0, "IE", ["y"], object_key="a", written_at=moment(1)),
+        snapshot(0, "IE", ["x"], object_key="b", written_at=moment(1)),
+    ]
+    assert_same_rows(deliver(spark, "stream_current_charts", tmp_path, landed).select("video_id"), [("x",)])
+
+
 def test_a_running_job_follows_the_fact_table_from_its_first_load(spark, tmp_path):
-    table, target = DatedTable(spark, str(tmp_path / "facts")), VersionedTable(spark, str(tmp_path / "out"))
+    table, target = DatedTable(spark, str(tmp_path / "facts")), BucketedTable(spark, str(tmp_path / "out"))
     table.append(frame(spark, FACT, []))
-    job = facts.track_milestones(table.stream(), target, StreamRun(str(tmp_path / "run"), "1 second"))
+    job = facts.track_milestones(table.appended_rows(), target, StreamRun(str(tmp_path / "run"), "1 second"))
     try:
         for number in (5, 2):
             table.append(frame(spark, FACT, [fact(number, "IE", "a", views=100_000)]))

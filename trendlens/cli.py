@@ -13,21 +13,23 @@ from pyspark.sql.types import StructType
 
 from trendlens import schemas
 from trendlens.catalog import named_queries
-from trendlens.plans import repair
+from trendlens.plans import repair, star
+from trendlens.plans.archive import LIVE_DAYS, archive_days
 from trendlens.plans.daily import DailySettings, run_dates
-from trendlens.plans.extract import ingest
+from trendlens.plans.database import summary_table, warehouse_table
+from trendlens.plans.extract import fetch_and_classify, ingest
 from trendlens.plans.load import QUARANTINE, load, load_checked
 from trendlens.plans.resume import Ledger, load_unfinished
 from trendlens.plans.summaries import publish_summaries
 from trendlens.plans.warehouse import merge_into
 from trendlens.session import build_session
-from trendlens.sources.chart_service import ChartService, fetch_pages
-from trendlens.sources.jdbc import Database, JdbcTable
+from trendlens.sources.chart_service import API_KEY_VARIABLE, ChartService
+from trendlens.sources.jdbc import Database, JdbcTable, connection_properties
+from trendlens.sources.parts import PartedTable
 from trendlens.sources.raw_zone import RawZone
 from trendlens.sources.tables import DatedTable, FactTable, ParquetTable, ReplaceableTable, VersionedTable
 
 # Secrets come from the environment, so that they never show in a process list.
-API_KEY_VARIABLE = "TRENDLENS_API_KEY"
 DATABASE_URL_VARIABLE = "TRENDLENS_DATABASE_URL"
 
 _DATABASE_PREFIX = "db:"
@@ -40,6 +42,9 @@ _OPTIONS = {
     "ledger": "folder that records the finished dates",
     "facts": f"the fact table: {_TABLE_HELP}",
     "warehouse": _TABLE_HELP,
+    "archive": "folder of the archived facts",
+    "videos": "folder of the video versions",
+    "appearances": "folder of the appearances",
     "channel-summary": _TABLE_HELP,
     "country-summary": _TABLE_HELP,
 }
@@ -57,10 +62,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Request today's charts and add the answers to the request log."""
+    """Request today's charts and add the answers to the request log; failed countries are named."""
     service = ChartService(options.url, os.environ.get(API_KEY_VARIABLE, ""))
-    answers = fetch_pages(_countries(spark, options), service, options.today, int(time.time()))
-    _request_log(spark, options).append(answers)
+    countries, request_log = _countries(spark, options), _request_log(spark, options)
+    fetch_and_classify(countries, service, options.today, int(time.time()), request_log)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,20 +102,33 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace the channel and the country summary."""
-    facts = _fact_table(spark, options.facts)
-    if not facts.exists():
-        raise FileNotFoundError(f"There is no fact table at {options.facts}")
-    publish_summaries(facts.read(), *_summary_tables(spark, options))
+    """Replace the channel and the country summary; with --archive, its facts count too."""
+    facts = _stored_facts(spark, options).read()
+    if options.archive:
+        facts = facts.unionByName(PartedTable(spark, options.archive).read())
+    publish_summaries(facts, *_summary_tables(spark, options))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the warehouse's one row per video up to date from the facts of some dates."""
     facts = _fact_table(spark, options.facts).read()
-    warehouse = _whole_table(spark, options.warehouse, schemas.WAREHOUSE_VIDEO)
+    place = _database(options.warehouse)
+    warehouse = warehouse_table(spark, *place) if place else VersionedTable(spark, options.warehouse)
     merge_into(warehouse, facts.where(facts["extract_date"].isin(options.dates)))
 
 
+def _split(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the facts of some dates into the video and the appearance table of the star schema."""
+    videos = ParquetTable(spark, options.videos, star.VIDEO_VERSION)
+    appearances = DatedTable(spark, options.appearances, star.APPEARANCE)
+    star.load_star(_stored_facts(spark, options).read(), options.dates, videos, appearances)
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the facts of old days to the archive."""
+    archive_days(_stored_facts(spark, options), PartedTable(spark, options.archive), options.keep_days)
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest, reload and publish in one go; with --url, fetch first."""
     settings = DailySettings(
@@ -156,8 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_backfill, "raw", "facts")
     add(_reload, "raw", "facts", dated=True)
     add(_resume, "raw", "facts", "ledger")
-    add(_publish, "facts", *summaries)
+    add(_publish, "facts", *summaries).add_argument("--archive", help=_OPTIONS["archive"])
     add(_merge, "facts", "warehouse", dated=True)
+    add(_split, "facts", "videos", "appearances", dated=True)
+    add(_archive, "facts", "archive").add_argument("--keep-days", type=int, default=LIVE_DAYS)
     daily = add(_daily, "log", "countries", "raw", "facts", *summaries, dated=True)
     daily.add_argument("--url", help=_OPTIONS["url"])
     query = add(_query)
@@ -177,23 +197,32 @@ def _request_log(spark: SparkSession, options: argparse.Namespace) -> DatedTable
     return DatedTable(spark, options.log, schemas.PAGE_REQUEST)
 
 
-def _database_table(spark: SparkSession, address: str, schema: StructType) -> JdbcTable | None:
+def _database(address: str) -> tuple[Database, str] | None:
+    """The database and the table name that an address stands for, unless it is a folder."""
     if not address.startswith(_DATABASE_PREFIX):
         return None
-    database = Database(os.environ.get(DATABASE_URL_VARIABLE, ""))
-    return JdbcTable(spark, database, address.removeprefix(_DATABASE_PREFIX), schema)
+    database = Database(os.environ.get(DATABASE_URL_VARIABLE, ""), connection_properties())
+    return database, address.removeprefix(_DATABASE_PREFIX)
 
 
 def _fact_table(spark: SparkSession, address: str) -> FactTable:
-    return _database_table(spark, address, schemas.FACT) or DatedTable(spark, address)
+    place = _database(address)
+    return JdbcTable(spark, *place, schemas.FACT) if place else DatedTable(spark, address)
 
 
-def _whole_table(spark: SparkSession, address: str, schema: StructType) -> ReplaceableTable:
-    return _database_table(spark, address, schema) or VersionedTable(spark, address)
+def _stored_facts(spark: SparkSession, options: argparse.Namespace) -> FactTable:
+    facts = _fact_table(spark, options.facts)
+    if not facts.exists():
+        raise FileNotFoundError(f"There is no fact table at {options.facts}")
+    return facts
 
 
 def _summary_tables(spark: SparkSession, options: argparse.Namespace) -> list[ReplaceableTable]:
+    def table(address: str, schema: StructType) -> ReplaceableTable:
+        place = _database(address)
+        return summary_table(spark, *place, schema) if place else VersionedTable(spark, address)
+
     return [
-        _whole_table(spark, options.channel_summary, schemas.CHANNEL_SUMMARY),
-        _whole_table(spark, options.country_summary, schemas.COUNTRY_SUMMARY),
+        table(options.channel_summary, schemas.CHANNEL_SUMMARY),
+        table(options.country_summary, schemas.COUNTRY_SUMMARY),
     ]

@@ -89,6 +89,11 @@ def classify_fetches(requests: DataFrame, walked: DataFrame) -> DataFrame:
     )
 
 
+def failed(outcomes: DataFrame) -> DataFrame:
+    """The fetches that gave no whole chart, with their ``outcome``."""
+    return outcomes.where(F.col("outcome") != COMPLETE).select(*FETCH_KEY, "outcome")
+
+
 def latest_complete_runs(walked: DataFrame) -> DataFrame:
     """For each chart, the highest ``run_id`` whose walk came to a good last page."""
     last_pages = walked.where(F.col("trouble").isNull() & F.col("next_token").isNull())
@@ -98,18 +103,17 @@ def latest_complete_runs(walked: DataFrame) -> DataFrame:
 def assemble_charts(requests: DataFrame, walked: DataFrame, charts: DataFrame) -> DataFrame:
     """The ``videos`` of each chart, from the fetch that its ``run_id`` names; none if it is null.
 
-    Videos stand in page order, then item order. Copies of a request fall away before the shuffle.
+    Videos stand in page order, then item order. Pages are decoded before they are gathered.
     """
     wanted = walked.join(charts, FETCH_KEY, "left_semi").select(*FETCH_KEY, "request_id", "page_no")
+    videos = items_as_videos(decode_page(F.col("body"))["items"])
     pages = requests.join(wanted, [*FETCH_KEY, "request_id"]).select(
-        *CHART_KEY, F.struct("page_no", "body").alias("page")
+        *CHART_KEY, F.struct("page_no", videos.alias("videos")).alias("page")
     )
-    bodies = F.array_sort(F.collect_set("page"))["body"]
-    items = F.flatten(F.transform(bodies, lambda body: decode_page(body)["items"]))
     return (
         pages.unionByName(charts.select(*CHART_KEY), allowMissingColumns=True)
         .groupBy(*CHART_KEY)
-        .agg(items_as_videos(items).alias("videos"))
+        .agg(F.flatten(F.sort_array(F.collect_set("page"))["videos"]).alias("videos"))
     )
 
 

@@ -1,35 +1,71 @@
-"""Hand facts over through a relational database, and check that they come back unchanged."""
+"""The jobs whose targets lie in a relational database: facts, summaries and the keyed warehouse."""
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendlens.functions.measures import total
 from trendlens.operators.facts import latest_day
-from trendlens.schemas import CHART_KEY, FACT
+from trendlens.operators.snapshots import chart_entries, fact_columns, with_valid_dates
+from trendlens.plans.summaries import publish_summaries, side_by_side
+from trendlens.plans.warehouse import REJECTED_FACT, insertion_report, new_videos
+from trendlens.schemas import (
+    CHANNEL_SUMMARY,
+    CHART_KEY,
+    COUNTRY_SUMMARY,
+    FACT,
+    WAREHOUSE_VIDEO,
+)
 from trendlens.sources import files
-from trendlens.sources.dataset import read_facts
-from trendlens.sources.jdbc import Database, JdbcTable
+from trendlens.sources.dataset import read_facts, read_snapshots, read_warehouse
+from trendlens.sources.jdbc import Database, JdbcTable, connection_properties
+from trendlens.sources.tables import AppendableTable, ParquetTable
 from trendlens.workspace import is_single_process, scratch_folder
 
 URL_SETTING = "spark.trendlens.database.url"
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database that ``spark.trendlens.database.url`` names.
+    """The database that ``spark.trendlens.database.url`` names, with the credentials of the environment.
 
     Without that setting it is a new database of the embedded Derby that ships with Spark, kept in
     the shared folder. Only its own process can open it, so a cluster has to name a real one.
     """
     if url := spark.conf.get(URL_SETTING, None):
-        return Database(url)
+        return Database(url, connection_properties())
     scheme, _, folder = files.qualified(spark, scratch_folder(spark, "database")).partition(":")
     if scheme != "file" or not is_single_process(spark):
         raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
     return Database(f"jdbc:derby:{folder};create=true", connections=4)
 
 
+def summary_table(spark: SparkSession, database: Database, name: str, schema: StructType) -> JdbcTable:
+    """The channel or the country summary, written in ascending order of its measures."""
+    return JdbcTable(spark, database, name, schema, order=schema.names[1:])
+
+
+def warehouse_table(spark: SparkSession, database: Database, name: str) -> JdbcTable:
+    """The warehouse, in which the database itself refuses a repeated or null ``video_id``."""
+    return JdbcTable(spark, database, name, WAREHOUSE_VIDEO, key="video_id")
+
+
+def load_warehouse(snapshots: DataFrame, warehouse: AppendableTable, rejects: AppendableTable) -> None:
+    """Add each new video by its first chart entry, and keep all other entries as rejects.
+
+    The first has the earliest date, then the smallest ``object_key``, then the best position. Snapshots
+    without a valid date are ignored. Stored rows never change, so loading again adds nothing.
+    """
+    place = F.struct("object_key", "position").alias("row_id")
+    facts = chart_entries(with_valid_dates(snapshots)).select(*fact_columns(), place)
+    warehouse.append(new_videos(warehouse.read(), facts, ["extract_date"], rejects))
+
+
+def _new_name(purpose: str) -> str:
+    return f"{purpose}_{uuid.uuid4().hex[:12]}"
+
+
 def chart_checksums(facts: DataFrame) -> DataFrame:
     """Per chart, figures that move if nulls, lists, long text or instants are altered in transit."""
     return facts.groupBy(*CHART_KEY).agg(
@@ -51,10 +87,47 @@ def database_append_and_scan(
     One row per chart, computed from the rows read back. Without ``database`` and ``name`` it uses a new
     table in the session's database.
     """
-    name = name or f"facts_{uuid.uuid4().hex[:12]}"
-    table = JdbcTable(spark, database or session_database(spark), name, FACT)
+    table = JdbcTable(spark, database or session_database(spark), name or _new_name("facts"), FACT)
     facts = read_facts(spark, data_dir)
     is_latest = F.col("extract_date").eqNullSafe(latest_day(facts))
     table.append(facts.where(~is_latest))
     table.append(facts.where(is_latest))
     return chart_checksums(table.read())
+
+
+def publish_stats_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    channel_table: str | None = None,
+    country_table: str | None = None,
+) -> DataFrame:
+    """Publish both summaries to a database, without and then with the latest day, and read them back.
+
+    One row per channel name and one per country, told apart by ``summary``. Nothing of the first
+    publication remains. Without further arguments it uses new tables in the session's database.
+    """
+    database, facts = database or session_database(spark), read_facts(spark, data_dir)
+    channels = summary_table(spark, database, channel_table or _new_name("channels"), CHANNEL_SUMMARY)
+    countries = summary_table(spark, database, country_table or _new_name("countries"), COUNTRY_SUMMARY)
+    publish_summaries(facts.where(~F.col("extract_date").eqNullSafe(latest_day(facts))), channels, countries)
+    publish_summaries(facts, channels, countries)
+    return side_by_side(channels.read(), countries.read())
+
+
+def load_warehouse_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, name: str | None = None
+) -> DataFrame:
+    """Fill a new keyed database table with the warehouse, load all snapshots into it, and read it back.
+
+    One row per video of that table, with the number of its chart entries that the key refused. Without
+    ``database`` and ``name`` it uses the session's database.
+    """
+    stored = read_warehouse(spark, data_dir)
+    table = warehouse_table(spark, database or session_database(spark), name or _new_name("videos"))
+    if not table.exists():
+        table.append(stored)
+    rejects = ParquetTable(spark, scratch_folder(spark, "rejects"), REJECTED_FACT)
+    load_warehouse(read_snapshots(spark, data_dir), table, rejects)
+    shown = ["extract_date", "country_code", "title", "views", "dislikes"]
+    return insertion_report(stored, table.read(), rejects.read(), shown)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,17 @@ from trendlens.functions.json_text import lists_as_json
 from trendlens.functions.responses import joined_ids, video_count
 from trendlens.operators import fetches
 from trendlens.operators.countries import blank_entries, expected_charts
-from trendlens.schemas import CHART_KEY, FETCH_KEY
-from trendlens.sources.chart_service import ChartService, fetch_pages
+from trendlens.schemas import CHART_KEY, PAGE_REQUEST
+from trendlens.sources.chart_service import URL_SETTING, ChartService, fetch_pages, session_service
 from trendlens.sources.dataset import read_countries, read_pages
 from trendlens.sources.raw_zone import RawZone, object_key
-from trendlens.sources.tables import distinct_dates
+from trendlens.sources.tables import AppendableTable, DatedTable, distinct_dates
 from trendlens.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
+_NAMED_FAILURES = 200
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -58,31 +60,67 @@ def ingest(
         .join(fetches.latest_complete_runs(walked), CHART_KEY, "left")
         .join(stored, "object_key", "left")
     )
+    write_snapshots(requests, walked, charts.where("run_id IS NOT NULL OR is_stored IS NULL"), raw_zone)
+    report = IngestReport(
+        charts=charts.select(*CHART_KEY, "object_key", "run_id"),
+        failed_fetches=fetches.failed(fetches.classify_fetches(requests, walked)),
+        blank_countries=blank_entries(countries),
+    )
+    log_failures(report.failed_fetches)
+    if not report.blank_countries.isEmpty():
+        log.warning("The country list has blank entries, which were skipped")
+    return report
+
 
-    due = charts.where(F.col("run_id").isNotNull() | F.col("is_stored").isNull())
+def write_snapshots(requests: DataFrame, walked: DataFrame, charts: DataFrame, raw_zone: RawZone) -> None:
+    """Write each of ``charts`` from the fetch that its ``run_id`` names, or empty if that is null."""
     raw_zone.write(
-        fetches.assemble_charts(requests, walked, due).withColumns(
+        fetches.assemble_charts(requests, walked, charts).withColumns(
             {"object_key": object_key(), "extract_date": F.col("extract_date").cast("string")}
         )
     )
 
-    outcomes = fetches.classify_fetches(requests, walked).select(*FETCH_KEY, "outcome")
-    report = IngestReport(
-        charts=charts.select(*CHART_KEY, "object_key", "run_id"),
-        failed_fetches=outcomes.where(F.col("outcome") != fetches.COMPLETE),
-        blank_countries=blank_entries(countries),
-    )
-    if problems := report.problem_counts():
-        log.warning("The extract went on past these problems: %s", problems)
-    return report
+
+def log_failures(failed_fetches: DataFrame) -> None:
+    """Name the failed fetches by country, date and cause. Of very many, the rest are only counted."""
+    named = failed_fetches.orderBy(*CHART_KEY, "run_id").take(_NAMED_FAILURES + 1)
+    lines = [f"{row.country_code} on {row.extract_date} ({row.outcome})" for row in named[:_NAMED_FAILURES]]
+    if len(named) > _NAMED_FAILURES:
+        lines.append(f"and {failed_fetches.count() - _NAMED_FAILURES} more")
+    if lines:
+        log.warning("These fetches failed: %s", ", ".join(lines))
 
 
 def fetch_and_classify(
-    countries: DataFrame, service: ChartService, run_date: date, run_id: int
+    countries: DataFrame,
+    service: ChartService,
+    run_date: date,
+    run_id: int,
+    request_log: AppendableTable | None = None,
 ) -> DataFrame:
-    """Request every configured country's chart now, and tell how each fetch went."""
+    """Request every configured country's chart now, log the failures, and tell how each fetch went."""
     requests = fetch_pages(countries, service, run_date, run_id)
-    return fetches.classify_fetches(requests, fetches.walk_pages(requests))
+    if request_log is not None:
+        request_log.append(requests)
+    outcomes = materialize(fetches.classify_fetches(requests, fetches.walk_pages(requests)))
+    log_failures(fetches.failed(outcomes))
+    return outcomes
+
+
+def fetch_live_charts(
+    spark: SparkSession, data_dir: str, service: ChartService | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Request today's chart of every configured country, and tell how each fetch went.
+
+    One row per country. Without a ``service``, it is the one at ``spark.trendlens.service.url``, with the
+    key in ``TRENDLENS_API_KEY``. The answers go to a new request log, as its run 1.
+    """
+    service = service or session_service(spark)
+    if service is None:
+        raise ValueError(f"Set {URL_SETTING} to the address of the chart service")
+    request_log = DatedTable(spark, scratch_folder(spark, "requests"), PAGE_REQUEST)
+    run_date = run_date or datetime.now(timezone.utc).date()
+    return fetch_and_classify(read_countries(spark, data_dir), service, run_date, 1, request_log)
 
 
 def ingest_charts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from trendlens.sources.tables import (
     AppendableTable,
     DatedTable,
     FactTable,
+    LayeredTable,
     ParquetTable,
     by_date,
     distinct_dates,
@@ -21,11 +22,9 @@ from trendlens.sources.tables import (
 from trendlens.workspace import materialize, scratch_folder
 
 
-def working_copy(facts: DataFrame) -> DatedTable:
-    """A new fact table in the shared folder that starts out with ``facts``."""
-    table = DatedTable(facts.sparkSession, scratch_folder(facts.sparkSession, "facts"))
-    table.append(by_date(facts))
-    return table
+def working_copy(facts: DataFrame) -> LayeredTable:
+    """A new fact table in the shared folder that starts out with ``facts``, without copying them."""
+    return LayeredTable(facts, DatedTable(facts.sparkSession, scratch_folder(facts.sparkSession, "facts")))
 
 
 def append_missing_charts(snapshots: DataFrame, facts: AppendableTable) -> None:

@@ -1,6 +1,7 @@
 """Download charts from the remote service into rows of the request log."""
 
 import json
+import os
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -11,7 +12,7 @@ from http.client import HTTPException
 from urllib.parse import urlencode
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,10 @@ from trendlens.operators.countries import configured_countries
 from trendlens.schemas import FETCH_KEY, PAGE_REQUEST
 from trendlens.workspace import materialize
 
+URL_SETTING = "spark.trendlens.service.url"
+# The key comes from the environment, so that it shows in no process list and no event log.
+API_KEY_VARIABLE = "TRENDLENS_API_KEY"
+
 # The fixed parameters of a chart request.
 CHART_PARAMETERS = {
     "chart": "mostPopular",
@@ -86,6 +91,12 @@ class ChartService:
         }
 
 
+def session_service(spark: SparkSession, transport: Transport = http_get) -> ChartService | None:
+    """The service that the session's settings name, if any."""
+    url = spark.conf.get(URL_SETTING, None)
+    return ChartService(url, os.environ.get(API_KEY_VARIABLE, ""), transport=transport) if url else None
+
+
 def fetch_pages(
     countries: DataFrame, service: ChartService, run_date: date, run_id: int, tasks: int = 50
 ) -> DataFrame:

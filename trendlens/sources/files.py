@@ -2,12 +2,19 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # File streams take a backlog in bounded batches, and never skip a file for being old.
 STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30), "maxFileAge": "36500d"}
 
 
+def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with the ``path`` of each file under ``folder``, when it first appears. No file is opened."""
+    reader = spark.readStream.format("binaryFile").options(**STREAM_OPTIONS)
+    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).load(folder).select("path")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -25,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if it doesn't exist."""
     system, location = _locate(spark, folder)

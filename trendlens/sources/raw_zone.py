@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.json_text import to_json_line
 from trendlens.functions.parsing import iso_date
-from trendlens.schemas import SNAPSHOT, SNAPSHOT_DOCUMENT
+from trendlens.operators.snapshots import with_valid_dates
+from trendlens.schemas import CHART_KEY, SNAPSHOT, SNAPSHOT_DOCUMENT
 from trendlens.sources import files
 from trendlens.sources.tables import distinct_dates, no_rows
 
@@ -70,10 +71,11 @@ class RawZone:
             documents = no_rows(self.spark, SNAPSHOT_DOCUMENT)
         return documents.select(object_key().alias("object_key")).dropna().distinct()
 
-    def stream(self) -> DataFrame:
-        """The snapshots as a stream: each document once, when it first appears."""
-        reader = self.spark.readStream.schema(SNAPSHOT_DOCUMENT).options(**files.STREAM_OPTIONS)
-        return _as_snapshots(reader.json(self.path, recursiveFileLookup=True))
+    def changes(self) -> DataFrame:
+        """A stream that names a chart each time :meth:`write` has written it, also for a rerun."""
+        files.make_folder(self.spark, self._log_folder)
+        reader = self.spark.readStream.schema("object_key string").options(**files.STREAM_OPTIONS)
+        return with_valid_dates(reader.parquet(self._log_folder).select(*_chart_of_key()))
 
     def write(self, snapshots: DataFrame) -> None:
         """Write each snapshot under its ``object_key``, replacing that document and no other.
@@ -87,19 +89,16 @@ class RawZone:
         scheme, _, location = files.qualified(self.spark, self.path).partition(":")
         if scheme in _ARROW_SCHEMES:
             put = partial(_put_documents, f"{_ARROW_SCHEMES[scheme]}:{quote(location)}")
-            documents.mapInArrow(put, "object_key string").write.format("noop").mode("append").save()
-            return
-        (
-            documents.select(
-                F.substring_index("object_key", "/", 1).alias("extract_date"),
-                F.regexp_replace("object_key", r"^[^/]*/|\.json\z", "").alias("country_code"),
-                "document",
-            )
-            .write.partitionBy("extract_date", "country_code")
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .text(self.path)
-        )
+            written = documents.mapInArrow(put, "object_key string")
+        else:
+            writer = documents.select(*_chart_of_key(), "document").write.partitionBy(*CHART_KEY)
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(self.path)
+            written = documents.select("object_key")
+        written.write.mode("append").parquet(self._log_folder)
+
+    @property
+    def _log_folder(self) -> str:
+        return f"{self.path}/_written/keys"
 
     def _documents(self, dates: Collection[date] | None) -> DataFrame | None:
         folders = [
@@ -129,6 +128,13 @@ class SnapshotArchive:
         return self.snapshots.where(F.col("extract_date").isin([str(day) for day in dates]))
 
 
+def _chart_of_key() -> list[Column]:
+    return [
+        F.substring_index("object_key", "/", 1).alias("extract_date"),
+        F.regexp_replace("object_key", r"^[^/]*/|\.json\z", "").alias("country_code"),
+    ]
+
+
 def _as_snapshots(documents: DataFrame) -> DataFrame:
     complaint = F.concat(F.lit("Unreadable snapshot: "), F.col("_metadata.file_path"))
     is_readable = F.assert_true(F.col("country_code").isNotNull(), complaint).isNull()

@@ -1,9 +1,6 @@
 """Parquet tables that the jobs write: those that grow, and those that are replaced whole."""
 
-import json
-import uuid
-from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -12,9 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendlens.operators.joins import look_up
 from trendlens.schemas import FACT
 from trendlens.sources import files
+from trendlens.sources.commits import CommittedFolder
 
 
 class AppendableTable(Protocol):
@@ -93,31 +90,65 @@ class DatedTable(ParquetTable):
 
     date_column: str = "extract_date"
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream of appended files. A replaced date would arrive a second time."""
+    def appended_rows(self) -> DataFrame:
+        """The rows as a stream, for a table that only grows. A replaced date would arrive a second time."""
         # Spark puts a partition column last, and a stream's schema can't change once it has begun.
         schema = StructType(sorted(self.schema, key=lambda column: column.name == self.date_column))
         reader = self.spark.readStream.schema(schema).options(**files.STREAM_OPTIONS)
         return reader.parquet(self.path).select(self.schema.names)
 
+    def changed_dates(self) -> DataFrame:
+        """A stream that names a date whenever its rows were added to, replaced or emptied."""
+        day = F.regexp_extract("path", rf"/{self.date_column}=([^/]*)/[^/]*\z", 1).try_cast("date")
+        return files.stream_paths(self.spark, self.path).select(day.alias(self.date_column))
+
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``dates`` hold exactly their part of ``rows``. Other dates are not touched."""
-        rows = rows.where(F.col(self.date_column).isin(list(dates)))
-        folders = files.list_names(self.spark, self.path)
-        emptied = {day for day in dates if f"{self.date_column}={day}" in folders}
-        if emptied:
-            emptied -= set(distinct_dates(rows, self.date_column))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        folders = [f"{self.path}/{self.date_column}={day}" for day in dates]
+        before = {folder: files.list_names(self.spark, folder) for folder in folders}
+        writer = self._writer(rows.where(F.col(self.date_column).isin(list(dates))))
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         # A dynamic overwrite passes over the dates for which it is given no rows.
-        for day in emptied:
-            nothing = no_rows(self.spark, self.schema).drop(self.date_column)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.date_column}={day}")
+        for folder, names in before.items():
+            if names and names == files.list_names(self.spark, folder):
+                no_rows(self.spark, self.schema).drop(self.date_column).write.mode("overwrite").parquet(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return super()._writer(rows).partitionBy(self.date_column)
 
 
+@dataclass(frozen=True)
+class LayeredTable:
+    """A fact table that starts out as the read-only ``base`` and stores only what is changed afterwards."""
+
+    base: DataFrame
+    changes: DatedTable
+
+    def exists(self) -> bool:
+        """It does from the start."""
+        return True
+
+    def read(self) -> DataFrame:
+        """The written rows, and those of the base whose dates were never replaced."""
+        names = files.list_names(self.changes.spark, self._replaced_folder)
+        is_replaced = F.col("extract_date").isin([date.fromisoformat(name) for name in names])
+        return self.base.where(~is_replaced | F.isnull("extract_date")).unionByName(self.changes.read())
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self.changes.append(rows)
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Make ``dates`` hold exactly their part of ``rows``. Other dates are not touched."""
+        self.changes.replace_dates(rows, dates)
+        for name in set(map(str, dates)) - set(files.list_names(self.changes.spark, self._replaced_folder)):
+            files.create_text(self.changes.spark, f"{self._replaced_folder}/{name}", "")
+
+    @property
+    def _replaced_folder(self) -> str:
+        return f"{self.changes.path}/_replaced"
+
+
 def by_date(rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
     """Arrange rows so that a dated write makes few, even files; Spark splits a large date.
 
@@ -126,40 +157,16 @@ def by_date(rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame
     return rows if dates is not None and len(dates) == 1 else rows.hint("rebalance", "extract_date")
 
 
-@dataclass(frozen=True)
-class VersionedTable:
+class VersionedTable(CommittedFolder):
     """A table that is replaced atomically, even by rows computed from its own content.
 
-    Each replacement goes to a new Parquet folder and counts only once a small commit file names
-    it. A failed write therefore leaves the earlier content readable. Nothing is deleted here;
-    :meth:`superseded_folders` names what may go once no reader is on it any more.
+    Each replacement goes to a new Parquet folder. A failed write leaves the earlier content readable.
     """
 
-    spark: SparkSession
-    path: str
-
-    def __post_init__(self) -> None:
-        if not self.path.strip():
-            raise ValueError("A table needs a path")
-
-    def exists(self) -> bool:
-        """Whether anything was published yet."""
-        return files.exists(self.spark, self._commit_path(1))
-
     def current_folder(self) -> str:
         """The plain Parquet folder with the current content, for readers other than Spark."""
         return f"{self.path}/{self._last_commit()['folder']}"
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of earlier versions and of writes that failed before the current one."""
-        current = self._last_commit()["folder"]
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name[:10].isdigit() and name < current]
-
-    def note(self) -> dict:
-        """What was recorded together with the current content."""
-        return self._last_commit()["note"]
-
     def read(self) -> DataFrame:
         """The current content. The frame stays valid when the table is replaced later."""
         commit = self._last_commit()
@@ -168,35 +175,6 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Publish ``rows``, and in the same step a small JSON ``note`` about them."""
-        version = self._version() + 1
-        folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
+        folder = self._next_folder()
         rows.write.parquet(f"{self.path}/{folder}")
-        commit = {"folder": folder, "schema": rows.schema.jsonValue(), "note": note or {}}
-        files.create_text(self.spark, self._commit_path(version), json.dumps(commit))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Exchange all stored rows of each key in ``rows`` for the new ones. Safe to repeat."""
-        if self.exists():
-            kept = look_up(self.read(), rows.select(*keys).distinct(), keys, "left_anti")
-            rows = rows.unionByName(kept).hint("rebalance")
-        self.replace(rows)
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:010d}.json"
-
-    def _version(self) -> int:
-        """The current version, or 0. They count up without gaps, so a search spares listing them."""
-
-        def is_free(version: int) -> bool:
-            return not files.exists(self.spark, self._commit_path(version))
-
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=is_free)
-
-    def _last_commit(self) -> dict:
-        version = self._version()
-        if not version:
-            raise FileNotFoundError(f"Nothing was published to {self.path} yet")
-        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+        self._commit(folder, schema=rows.schema.jsonValue(), note=note or {})

@@ -10,8 +10,9 @@ from trendlens.operators.facts import having
 from trendlens.operators.summaries import channel_summary
 from trendlens.schemas import APPEARANCE_KEY, BIGINT, DATE, ENGAGEMENT_MEASURES, TEXT, record
 from trendlens.sources.dataset import stream_table
-from trendlens.sources.tables import DatedTable, VersionedTable
-from trendlens.streaming.runs import StreamRun, keep_current, recompute_dates
+from trendlens.sources.parts import BucketedTable
+from trendlens.sources.tables import DatedTable
+from trendlens.streaming.runs import StreamRun, keep_current, recompute_touched
 from trendlens.workspace import scratch_folder
 
 VIEW_MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000)
@@ -19,8 +20,11 @@ VIEW_MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000)
 WEEKLY_SUMMARY = record(country_code=TEXT, week=DATE, observations=BIGINT, **ENGAGEMENT_MEASURES)
 
 
-def track_channel_summary(facts: DataFrame, target: VersionedTable, run: StreamRun) -> StreamingQuery:
-    """Keep the channel summary equal to one computation over all facts so far."""
+def track_channel_summary(facts: DataFrame, target: BucketedTable, run: StreamRun) -> StreamingQuery:
+    """Keep the channel summary equal to one computation over all facts that the stream has brought.
+
+    For a table whose dates are replaced, use :func:`trendlens.streaming.daily.follow_fact_table`.
+    """
     return keep_current(channel_summary(facts), ["channel_name"], target, run)
 
 
@@ -33,14 +37,15 @@ def track_weekly_summary(facts: DataFrame, target: DatedTable, run: StreamRun) -
     """Keep views and likes per country and week. Rows of identical double loads count once."""
 
     def summarize(observations: DataFrame) -> DataFrame:
-        weeks = observations.distinct().groupBy("country_code", "week")
+        weeks = observations.groupBy("country_code", "week")
         return weeks.agg(F.count("*").alias("observations"), *engagement_measures())
 
     week = week_start("extract_date").alias("week")
-    return recompute_dates(facts.select(*APPEARANCE_KEY, "views", "likes", week), summarize, target, run)
+    observations = facts.select(*APPEARANCE_KEY, "views", "likes", week)
+    return recompute_touched(observations, "country_code", summarize, target, run)
 
 
-def track_milestones(facts: DataFrame, target: VersionedTable, run: StreamRun) -> StreamingQuery:
+def track_milestones(facts: DataFrame, target: BucketedTable, run: StreamRun) -> StreamingQuery:
     """Keep one row per video and milestone reached: when, and how long after its first day.
 
     The state is one minimum per milestone, so it is small and late rows simply correct it.
@@ -77,7 +82,7 @@ def stream_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     After the last batch it equals the summary of the whole table, in whatever order the facts came.
     """
     facts, folder = stream_table(spark, data_dir, "chart_facts"), scratch_folder(spark, "stream")
-    target = VersionedTable(spark, f"{folder}/channels")
+    target = BucketedTable(spark, f"{folder}/channels")
     track_channel_summary(facts, target, StreamRun(folder)).awaitTermination()
     return target.read()
 
@@ -101,6 +106,6 @@ def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing.
     """
     facts, folder = stream_table(spark, data_dir, "chart_facts"), scratch_folder(spark, "stream")
-    target = VersionedTable(spark, f"{folder}/milestones")
+    target = BucketedTable(spark, f"{folder}/milestones")
     track_milestones(facts, target, StreamRun(folder)).awaitTermination()
     return target.read()

@@ -10,7 +10,7 @@ from trendlens.operators.fetches import HTTP_OK, summarize_pages, walk_summaries
 from trendlens.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, FETCH_KEY, INT, TEXT, TIMESTAMP, record
 from trendlens.sources.dataset import stream_table
 from trendlens.sources.tables import DatedTable
-from trendlens.streaming.runs import StreamRun, recompute_dates
+from trendlens.streaming.runs import StreamRun, recompute_touched
 from trendlens.workspace import scratch_folder
 
 # Forbidden and Too Many Requests: the service's answers when the quota is used up.
@@ -45,7 +45,7 @@ def chart_table(spark: SparkSession, path: str) -> DatedTable:
 
 def track_whole_charts(requests: DataFrame, target: DatedTable, run: StreamRun) -> StreamingQuery:
     """Release each chart once all its pages are there; a late page may change or withdraw it."""
-    return recompute_dates(summarize_pages(requests), _whole_charts, target, run)
+    return recompute_touched(summarize_pages(requests), "country_code", _whole_charts, target, run)
 
 
 def _whole_charts(pages: DataFrame) -> DataFrame:
@@ -73,15 +73,15 @@ def failure_table(spark: SparkSession, path: str) -> DatedTable:
 def track_failures(requests: DataFrame, target: DatedTable, run: StreamRun) -> StreamingQuery:
     """Count distinct requests and their failures per five minutes; alert above one in ten."""
     day = utc_date("fetched_at").alias("day")
-    answers = requests.select("request_id", "fetched_at", "http_status", day)
-    return recompute_dates(answers, _failure_windows, target, run)
+    start = F.window("fetched_at", "5 minutes")["start"].alias("window_start")
+    answers = requests.select("request_id", "http_status", start, day)
+    return recompute_touched(answers, "window_start", _failure_windows, target, run)
 
 
 def _failure_windows(answers: DataFrame) -> DataFrame:
     status = F.col("http_status")
     return (
-        answers.distinct()
-        .groupBy("day", F.window("fetched_at", "5 minutes")["start"].alias("window_start"))
+        answers.groupBy("day", "window_start")
         .agg(
             F.count("*").alias("requests"),
             F.count_if(~status.eqNullSafe(HTTP_OK)).alias("failures"),

@@ -4,19 +4,22 @@ Rows can come any number of days late and none may be dropped, so no job has a w
 are two ways to keep state in check without one:
 
 * :func:`keep_current` suits aggregations, whose state is one small row per key.
-* :func:`recompute_dates` suits results that depend on every row seen, as removing repeats does.
-  Those rows wait in a table rather than in the state store, and only touched dates are read back.
+* :func:`recompute_touched` suits results that depend on every row seen, as removing repeats does.
+  Those rows wait in a table rather than in the state store, and only touched parts are read back.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlens.sources.tables import DatedTable, VersionedTable, distinct_dates
+from trendlens.sources.parts import BucketedTable, PartedTable, bucket_of, parts_of
+from trendlens.sources.tables import DatedTable
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class StreamRun:
 
 
 def keep_current(
-    changes: DataFrame, keys: Sequence[str], target: VersionedTable, run: StreamRun
+    changes: DataFrame, keys: Sequence[str], target: BucketedTable, run: StreamRun
 ) -> StreamingQuery:
     """After each batch, exchange the target's rows of every key that the batch changed.
 
@@ -53,21 +56,55 @@ def keep_current(
     return run.start(changes.writeStream.outputMode("update").foreachBatch(apply))
 
 
-def recompute_dates(
-    rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], target: DatedTable, run: StreamRun
+@dataclass(frozen=True)
+class SeenRows:
+    """The distinct rows of a stream so far, in parts by their date and by a hash of their ``key``."""
+
+    table: PartedTable
+    date_column: str
+    key: str
+    buckets: int = 8
+
+    @property
+    def part(self) -> Column:
+        """The name of a row's part."""
+        return F.concat_ws("-", self.date_column, bucket_of([self.key], self.buckets))
+
+    def add(self, batch: DataFrame) -> "Touched":
+        """Rewrite the parts that ``batch`` touches, which keeps them compact. Safe to repeat."""
+        with _cached(batch):
+            parts = parts_of(batch, self.part)
+            rows = batch.unionByName(self.table.read(parts)) if self.table.exists() else batch
+            self.table.replace_parts(rows.distinct(), self.part, parts)
+        dates = sorted({date.fromisoformat(name.rpartition("-")[0]) for name in parts})
+        return Touched(self.table.read(parts), dates, self.part.isin(parts))
+
+
+class Touched(NamedTuple):
+    """All ``rows`` so far of the parts that a batch touched, their ``dates``, and a test for those parts."""
+
+    rows: DataFrame
+    dates: list[date]
+    is_inside: Column
+
+    def replace_results(self, target: DatedTable, results: DataFrame) -> None:
+        """Exchange the target's rows of these parts for ``results``."""
+        kept = target.read().where(~self.is_inside)
+        target.replace_dates(kept.unionByName(results.select(kept.columns)).hint("rebalance"), self.dates)
+
+
+def recompute_touched(
+    rows: DataFrame, key: str, summarize: Callable[[DataFrame], DataFrame], target: DatedTable, run: StreamRun
 ) -> StreamingQuery:
-    """After each batch, replace the dates it touches by ``summarize`` of all their rows so far.
+    """After each batch, ``summarize`` anew all distinct rows of the dates and keys that it touches.
 
-    ``summarize`` must ignore copies of a row, since a batch is added again after a stop.
+    Each result row must depend only on the rows with its own date and ``key``.
     """
-    seen = DatedTable(target.spark, f"{run.folder}/seen", rows.schema, target.date_column)
+    seen = SeenRows(PartedTable(target.spark, f"{run.folder}/seen"), target.date_column, key)
 
     def apply(batch: DataFrame, _: int) -> None:
-        with _cached(batch):
-            seen.append(batch)
-            dates = distinct_dates(batch, seen.date_column)
-        touched = seen.read().where(F.col(seen.date_column).isin(dates))
-        target.replace_dates(summarize(touched), dates)
+        touched = seen.add(batch)
+        touched.replace_results(target, summarize(touched.rows))
 
     return run.start(rows.writeStream.foreachBatch(apply))
 

@@ -1,4 +1,4 @@
-"""Jobs that act on snapshots as they land, in the raw zone or in its archive."""
+"""Jobs that act on snapshots as they land in an archive, where each comes once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +8,26 @@ from trendlens.functions.responses import only_fields
 from trendlens.operators.snapshots import chart_entries, to_facts, with_valid_dates
 from trendlens.schemas import APPEARANCE_KEY
 from trendlens.sources.dataset import stream_table
-from trendlens.sources.tables import DatedTable, VersionedTable
+from trendlens.sources.parts import BucketedTable
+from trendlens.sources.tables import DatedTable
 from trendlens.streaming.runs import StreamRun, keep_current
 from trendlens.workspace import scratch_folder
 
+_NEWEST_LAST = ["extract_date", "written_at", "object_key"]
+
 
 def load_continuously(snapshots: DataFrame, facts: DatedTable, run: StreamRun) -> StreamingQuery:
     """Append each arriving snapshot's facts exactly once, however late it is.
 
     Spark's file sink lists the files of finished batches inside the table, and readers see only
-    those. Such a table must therefore have no other writer.
+    those. Such a table must therefore have no other writer. For the raw zone, whose documents are
+    rewritten, use :func:`trendlens.streaming.daily.follow_raw_zone`.
     """
     writer = to_facts(snapshots).writeStream.format("parquet").partitionBy(facts.date_column)
     return run.start(writer.option("path", facts.path))
 
 
-def track_current_charts(snapshots: DataFrame, target: VersionedTable, run: StreamRun) -> StreamingQuery:
+def track_current_charts(snapshots: DataFrame, target: BucketedTable, run: StreamRun) -> StreamingQuery:
     """Serve the entries of each country's latest non-empty chart; an older one never displaces it.
 
     A country's rows are exchanged as a whole, so a shorter chart leaves nothing of the one before.
@@ -31,10 +35,10 @@ def track_current_charts(snapshots: DataFrame, target: VersionedTable, run: Stre
     served = only_fields(F.col("videos"), "video_id", "title", "channel_name")
     newest = (
         with_valid_dates(snapshots)
-        .select("country_code", "extract_date", served.alias("videos"))
+        .select("country_code", *_NEWEST_LAST, served.alias("videos"))
         .where(F.array_size("videos") > 0)
         .groupBy("country_code")
-        .agg(F.max(F.struct("extract_date", "videos")).alias("chart"))
+        .agg(F.max(F.struct(*_NEWEST_LAST, "videos")).alias("chart"))
         .select("country_code", "chart.*")
     )
     entries = chart_entries(newest).select("country_code", "position", "extract_date", "video.*")
@@ -56,10 +60,11 @@ def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served table of each country's newest chart.
 
-    One row per country and position. The newest chart goes by its own date, not by when it was written.
+    One row per country and position. The newest chart goes by its own date. Only among those of one date
+    does the time of writing decide, and then the greater key.
     """
     snapshots = stream_table(spark, data_dir, "chart_snapshots")
     folder = scratch_folder(spark, "stream")
-    target = VersionedTable(spark, f"{folder}/charts")
+    target = BucketedTable(spark, f"{folder}/charts")
     track_current_charts(snapshots, target, StreamRun(folder)).awaitTermination()
     return target.read()
