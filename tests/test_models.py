@@ -164,6 +164,12 @@ def test_segments_are_a_k_means_solution(result, data_dir):
     assert sum(row.distance for row in rows) <= 0.4 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+def test_segments_take_any_number_of_categories(spark):
+    rows = [fact(0, code, "a", category_id=f"{code == 'NO'} {n}") for code in ("IE", "KE", "NO") for n in range(6000)]
+    expected = [("IE", 6000, 1, 0.0), ("KE", 6000, 1, 0.0), ("NO", 6000, 2, 0.0)]
+    assert_same_rows(segments.country_segments(frame(spark, FACT, rows)), expected)
+
+
 def test_fewer_distinct_profiles_than_clusters(spark):
     tastes = {"NO": "1", "IE": "2", "KE": "1"}
     facts = frame(spark, FACT, [fact(0, code, "a", category_id=taste) for code, taste in tastes.items()])
@@ -285,6 +291,17 @@ def test_topics_join_scripts_and_reach_untagged_videos(spark):
     assert {"#goal", "match", "матч", "マッチ"} <= set(terms[:8])
 
 
+def test_every_planted_topic_is_found_also_one_without_tags(spark):
+    tagged = [
+        fact(0, "IE", f"{topic} {copy}", title="new video", tags=[f"a{topic}", f"b{topic}"])
+        for topic in range(45)
+        for copy in range(3)
+    ]
+    untagged = [fact(0, "IE", f"plain {copy}", title="new comet orbit video") for copy in range(5)]
+    shares = topics.weekly_topic_shares(frame(spark, FACT, tagged + untagged))
+    assert_same_rows(shares.select("topic", "videos"), [("comet", 5), *((f"a{topic}", 3) for topic in range(45))])
+
+
 def test_topic_shares_cover_every_appearance(result, data_dir):
     weekly = """SELECT date_trunc('week', extract_date)::DATE,
                        count(DISTINCT (extract_date, country_code, video_id))

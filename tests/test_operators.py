@@ -139,7 +139,7 @@ def test_frequent_pairs(spark, min_shared, tile_work):
     assert_same_rows(overlaps.frequent_pairs(entries, min_shared, tile_work), expected)
 
 
-@pytest.mark.parametrize("tile_work", [200, 3500, 10**6])
+@pytest.mark.parametrize("tile_work", [30, 200, 3500, 10**6])
 def test_nearest_members(spark, tile_work):
     members, partners = memberships(), defaultdict(list)
     for a, b in permutations(members, 2):
@@ -172,6 +172,12 @@ def test_frequent_itemsets_with_a_very_long_basket(spark, branch_items):
     )
 
 
+def test_the_subsets_of_a_few_long_baskets_come_from_many_tasks(spark):
+    entries = frame(spark, "basket int, item string", [(basket, str(n)) for basket in range(3) for n in range(18)])
+    sizes = [row[1] for row in frequent_itemsets(entries, 3).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2**18 - 1 and max(sizes) < sum(sizes) / 3
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     size = 20_000
     chain = random.Random(4).sample(range(size), size)

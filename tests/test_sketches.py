@@ -3,10 +3,11 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MONDAY
+from tests.builders import MONDAY, frame
 from tests.comparing import assert_same_rows, sql_rows
 from trendlens.sketches import distinct_counts, distributions, neighbours
 from trendlens.sources.dataset import read_facts
@@ -138,3 +139,13 @@ def test_similar_channels(request, spark, tables):
     for found in partners.values():
         assert [place for *_, place in sorted(found)] == [1, 2, 3, 4, 5][: len(found)]
     assert sum(row.similarity for row in rows) >= 0.9 * sum(row[0] for row in sql_rows(data_dir, best))
+
+
+@pytest.mark.parametrize("channels", [2_000, 30_000])
+def test_similar_channels_stay_as_good_when_every_tag_is_crowded(spark, channels):
+    has_tag = np.random.default_rng(0).random((channels, 100)).argsort(axis=1) < 10
+    rows = [(str(number), list(map(str, tags.nonzero()[0]))) for number, tags in enumerate(has_tag)]
+    found = neighbours.closest_channels(frame(spark, "channel_id string, tags array<string>", rows))
+    shared = np.sort(has_tag[:300].astype(np.float32) @ has_tag.T)[:, -6:-1]
+    checked = found.where(F.col("channel_id").cast("int") < 300).agg(F.sum("similarity")).first()[0]
+    assert checked >= 0.95 * (shared / (20 - shared)).sum()

@@ -1,4 +1,4 @@
-"""Which videos trending elsewhere will reach a country next, by nearest-neighbour countries.
+"""Which videos trending elsewhere will reach a country next, by its neighbouring countries.
 
 A candidate's score is its pull times its freshness. The pull adds up, over the country's
 neighbours that had the video, how often their videos reach the country, plus a part for its spread
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendlens.models.fitting import days_before_latest, stable_sum
 from trendlens.operators.facts import having
 from trendlens.operators.joins import look_up
-from trendlens.operators.overlaps import nearest_members
+from trendlens.operators.overlaps import frequent_pairs
 from trendlens.operators.ranking import number_rows, top_k
 from trendlens.schemas import STAY_KEY
 from trendlens.sources.dataset import read_facts
@@ -19,11 +19,14 @@ from trendlens.workspace import materialize
 
 # The pull, apart from neighbours, of a video that is on every country's chart.
 _WORLDWIDE_PULL = 3.0
+# Countries are neighbours, however many that makes, if they share at least so many videos, and so many
+# standard deviations more than by chance. What chance explains is part of the worldwide pull.
+_LEAST_SHARED = 5
+_LEAST_DEVIATIONS = 2
+_POSITIONS_PER_ROW = 1000
 
 
-def likely_arrivals(
-    facts: DataFrame, k: int = 10, horizon_days: int = 3, neighbours: int = 20
-) -> DataFrame:
+def likely_arrivals(facts: DataFrame, k: int = 10, horizon_days: int = 3) -> DataFrame:
     """Each country's ``k`` likeliest arrivals, as seen ``horizon_days`` before the latest date.
 
     ``hit`` tells whether the video then came; nothing else looks past the cutoff.
@@ -41,7 +44,7 @@ def likely_arrivals(
     videos = _current_videos(known, cutoff, horizon_days)
     seen = known.join(videos.select("video_id"), "video_id").select(*STAY_KEY)
 
-    pulled = look_up(seen.toDF("source", "video_id"), _follow_rates(known, neighbours), ["source"])
+    pulled = look_up(seen.toDF("source", "video_id"), _follow_rates(known), ["source"])
     candidates = (
         pulled.select(*STAY_KEY, "rate")
         .unionByName(_best_overall(known, seen, videos, k).withColumn("rate", F.lit(0.0)))
@@ -80,15 +83,27 @@ def _current_videos(known: DataFrame, cutoff: Column, horizon_days: int) -> Data
     return number_rows(scored, [F.desc("base_score"), "video_id"])
 
 
-def _follow_rates(known: DataFrame, neighbours: int) -> DataFrame:
-    """For each country's nearest ``source`` countries, the ``rate`` of their videos that it had."""
-    sizes = known.groupBy("country_code").agg(F.count("*").alias("size"))
-    entries = look_up(known, sizes, ["country_code"]).select("video_id", "country_code", "size")
-    nearest = nearest_members(entries.toDF("group", "member", "size"), neighbours)
-    return look_up(nearest, sizes.toDF("other", "size"), ["other"]).select(
-        F.col("other").alias("source"),
-        F.col("member").alias("country_code"),
-        (F.col("shared") / F.col("size")).alias("rate"),
+def _follow_rates(known: DataFrame) -> DataFrame:
+    """For each country and every ``source`` that is a neighbour, the ``rate`` of its videos that it had.
+
+    The rate counts only the videos beyond those that two countries of their sizes share by chance.
+    """
+    sizes = materialize(known.groupBy("country_code").agg(F.count("*").alias("size")))
+    width = F.col("count").cast("double")
+    meeting_chance = known.groupBy("video_id").count().agg(F.sum(width * (width - 1)) / F.sum(width) ** 2)
+    entries = known.select("video_id", "country_code", F.lit(0)).toDF("group", "member", "value")
+    pairs = frequent_pairs(entries, _LEAST_SHARED)
+    for end in "ab":
+        pairs = look_up(pairs, sizes.toDF(end, f"size_{end}"), [end])
+    excess = F.col("shared") - F.col("by_chance")
+    directions = (
+        F.struct(F.col(one).alias("source"), F.col(other).alias("country_code"), (excess / F.col(f"size_{one}")).alias("rate"))
+        for one, other in ("ab", "ba")
+    )
+    return (
+        pairs.withColumn("by_chance", F.col("size_a") * (meeting_chance.first()[0] or 0.0) * F.col("size_b"))
+        .where(excess >= _LEAST_DEVIATIONS * F.sqrt("by_chance"))
+        .select(F.inline(F.array(*directions)))
     )
 
 
@@ -103,7 +118,9 @@ def _best_overall(known: DataFrame, seen: DataFrame, videos: DataFrame, k: int)
         .groupBy("country_code")
         .agg((F.sum("seen") + k).alias("depth"))
     )
-    wanted = depths.withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
+    steps = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))))
+    last = F.least("depth", F.col("first") + _POSITIONS_PER_ROW - 1)
+    wanted = steps.repartition("country_code", "first").withColumn("position", F.explode(F.sequence("first", last)))
     return wanted.join(videos, "position").select(*STAY_KEY)
 
 

@@ -1,85 +1,81 @@
 """Segments of countries with like taste, by k-means on the category mix of their charts."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.facts import having
+from trendlens.operators.joins import look_up
+from trendlens.operators.ranking import number_rows
 from trendlens.sources.dataset import read_facts
 from trendlens.workspace import materialize
 
-# Categories are the model's dimensions. The service has a few dozen; this many means bad data.
-MAX_CATEGORIES = 10_000
-_COUNTRIES_PER_TASK = 100_000
-
 
-def country_segments(facts: DataFrame, k: int = 6, seed: int = 0, starts: int = 2) -> DataFrame:
+def country_segments(facts: DataFrame, k: int = 6, seed: int = 0, starts: int = 2, tasks: int = 8) -> DataFrame:
     """Each country's ``cluster`` and its squared ``distance`` from that cluster's mean profile.
 
     The best of several k-means runs is kept. Clusters are numbered by their smallest country.
+    The random starts follow from ``seed`` and the number of ``tasks`` alone.
     """
-    profiles = _profiles(facts)
-    assigned = materialize(_assign(profiles, k, seed, starts))
+    shares = materialize(_category_shares(facts))
+    labels = materialize(_assign(shares, k, range(seed, seed + starts), tasks))
 
     # One row per cluster, so at most k are collected and broadcast.
-    founders = assigned.groupBy("label").agg(F.min("country_code").alias("founder"))
-    labels = [row["label"] for row in founders.orderBy("founder").take(k)]
-    means = (
-        assigned.select("label", F.posexplode("profile").alias("index", "share"))
-        .groupBy("label", "index")
-        .agg(F.avg(F.col("share").cast("decimal(22,20)")).cast("double").alias("share"))
-        .groupBy("label")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "share")))["share"].alias("mean"))
-    )
-    squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) * (share - mean))
-    return assigned.join(F.broadcast(means), "label").select(
-        "country_code",
-        "entries",
-        F.array_position(F.lit(labels).cast("array<int>"), F.col("label")).cast("int").alias("cluster"),
-        F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("distance"),
+    clusters = labels.groupBy("label").agg(F.min("country_code").alias("founder"), F.count("*").alias("size"))
+    order = [row["label"] for row in clusters.orderBy("founder").take(k)]
+    shares = look_up(shares, labels.join(F.broadcast(clusters), "label"), ["country_code"])
+    share, mean = F.col("share"), F.col("mean")
+    means = shares.groupBy("label", "index").agg(_exact_sum(share / F.col("size")).cast("double").alias("mean"))
+    norms = means.groupBy("label").agg(_exact_sum(mean**2).alias("norm"))
+
+    # A country's absent categories are as far from the mean as the mean is from 0.
+    distance = F.col("norm") + _exact_sum((share - mean) ** 2) - _exact_sum(mean**2)
+    cluster = F.array_position(F.lit(order).cast("array<int>"), F.col("label")).cast("int")
+    return (
+        look_up(shares, means, ["label", "index"])
+        .join(F.broadcast(norms), "label")
+        .groupBy("country_code", "entries", cluster.alias("cluster"), "norm")
+        .agg(distance.cast("double").alias("distance"))
+        .drop("norm")
     )
 
 
-def _profiles(facts: DataFrame) -> DataFrame:
-    """Per country, its ``entries`` and each category's share of them as the array ``profile``."""
+def _exact_sum(values: Column) -> Column:
+    """A sum of numbers up to 1 that doesn't depend on the order of the rows."""
+    return F.sum(values.cast("decimal(22,20)"))
+
+
+def _category_shares(facts: DataFrame) -> DataFrame:
+    """Per country and category ``index`` from 0: the category's ``share`` of the country's ``entries``."""
     counts = materialize(
         having(facts, "video_id", "category_id")
         .groupBy("country_code", "category_id")
-        .agg(F.count_distinct("video_id").alias("entries"))
+        .agg(F.count_distinct("video_id").alias("videos"))
     )
-    found = counts.select("category_id").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"The facts have more than {MAX_CATEGORIES} categories")
-    categories = F.lit(sorted(row[0] for row in found)).cast("array<string>")
-    profile = F.transform(
-        categories,
-        lambda category: F.coalesce(F.try_element_at("mix", category), F.lit(0)) / F.col("entries"),
-    )
-    return (
-        counts.groupBy("country_code")
-        .agg(
-            F.sum("entries").alias("entries"),
-            F.map_from_entries(F.collect_list(F.struct("category_id", "entries"))).alias("mix"),
-        )
-        .select("country_code", "entries", profile.alias("profile"))
+    categories = number_rows(counts.select("category_id").distinct(), ["category_id"])
+    totals = counts.groupBy("country_code").agg(F.sum("videos").alias("entries"))
+    return look_up(look_up(counts, categories, ["category_id"]), totals, ["country_code"]).selectExpr(
+        "country_code", "entries", "INT(position - 1) AS index", "videos / entries AS share"
     )
 
 
-def _assign(profiles: DataFrame, k: int, seed: int, starts: int) -> DataFrame:
-    countries = profiles.count()
+def _assign(shares: DataFrame, k: int, seeds: range, tasks: int) -> DataFrame:
+    """Each country's ``label``, from sparse vectors of its shares."""
+    countries, last_index = shares.agg(F.count_distinct("country_code"), F.max("index")).first()
     if countries < 2 or k < 2:
-        return profiles.withColumn("label", F.lit(0))
-    # The random start is drawn per partition, so the layout must follow from the data alone.
-    tasks = max(math.ceil(countries / _COUNTRIES_PER_TASK), 2)
+        return shares.select("country_code", F.lit(0).alias("label")).distinct()
+    as_vector = F.udf(lambda pairs: SparseVector(last_index + 1, pairs), VectorUDT(), useArrow=False)
+    # The random start is drawn per partition, so the layout must not follow from the cluster.
     points = materialize(
-        profiles.repartition(tasks, "country_code").sortWithinPartitions("country_code")
-    ).withColumn("features", array_to_vector(F.col("profile")))
+        shares.repartition(tasks, "country_code")
+        .groupBy("country_code")
+        .agg(as_vector(F.collect_list(F.struct("index", "share"))).alias("features"))
+        .sortWithinPartitions("country_code")
+    )
     # Only the row solver copes with fewer distinct profiles than clusters.
     k_means = KMeans(k=k, maxIter=100, tol=1e-9, solver="row", predictionCol="label")
-    models = [k_means.setSeed(seed + start).fit(points) for start in range(starts)]
+    models = [k_means.setSeed(seed).fit(points) for seed in seeds]
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return best.transform(points).drop("features")
 

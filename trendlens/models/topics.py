@@ -1,9 +1,9 @@
 """Topics of trending videos, found across languages, and their share of the charts by week.
 
 An ordinary topic model sorts multilingual text by language. Tags travel between languages, so
-the largest communities of tags seed the topics here. Each topic then learns the title and
-description words of its videos, weighed within their own script, and every video, tagged or not,
-goes to the topic that its terms favour.
+every community of tags seeds a topic here. So does every community of the words that those topics
+leave unexplained. Each topic then learns the title and description words of its videos, weighed
+within their own script, and every video, tagged or not, goes to the topic that its terms favour.
 """
 
 import math
@@ -15,10 +15,11 @@ from trendlens.functions.dates import week_start
 from trendlens.functions.measures import best_by
 from trendlens.models.terms import TAG_MARK, video_terms
 from trendlens.operators.facts import appearances
-from trendlens.operators.graphs import propagate_labels
+from trendlens.operators.graphs import settle_labels
 from trendlens.operators.joins import look_up
+from trendlens.operators.overlaps import frequent_pairs
 from trendlens.operators.ranking import top_k
-from trendlens.reports.tags.combinations import pairs_with_lift
+from trendlens.reports.tags.combinations import MIN_VIDEOS
 from trendlens.sources.dataset import read_facts
 from trendlens.workspace import materialize
 
@@ -32,33 +33,35 @@ _TERM_KINDS = {
     "hangul": r"\p{IsHangul}",
     "kana or han": r"[\p{IsHiragana}\p{IsKatakana}\p{IsHan}]",
 }
-_SEED_PASSES = 4
-# Two tags are linked if they meet this much more often than by chance. Very common tags can't, so
+# Two terms are linked if they meet this much more often than by chance. Very common ones can't, so
 # it is also enough that this part of the videos with either has both.
 _MIN_LIFT = 3
 _MIN_OVERLAP = 0.5
+_NOVEL_SHARE = 0.25
+# A term speaks for the topics that have this part of its uses, so a stop word multiplies no rows.
+_TELLING_SHARE = 0.05
 
 
-def learn_topics(facts: DataFrame, topics: int = 30) -> tuple[DataFrame, DataFrame]:
-    """The ``topic`` of every video that has a known term, and each topic's term weights.
+def learn_topics(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``topic`` of every video that has a telling term, and each topic's term weights.
 
-    A topic is named after the tag community that seeded it.
+    A topic is named after the community of tags or words that seeded it.
     """
     terms = materialize(video_terms(facts, "title", "description"))
-    seeded = materialize(_tag_communities_of_videos(facts, terms))
-    largest = seeded.groupBy("topic").count().orderBy(F.desc("count"), "topic").take(topics)
-    names = sorted(row["topic"] for row in largest)
-    labelled = look_up(terms, seeded.where(F.col("topic").isin(names)), ["video_id"])
-    weights = materialize(_term_weights(labelled))
-    return _favourite_topics(terms, weights, names) if names else seeded, weights
+    is_tag = F.col("term").startswith(TAG_MARK)
+    by_tags = materialize(_communities_of_videos(terms.where(is_tag), terms.where(is_tag)))
+    by_words = _communities_of_videos(_unexplained(terms.where(~is_tag), by_tags), terms)
+    seeded = materialize(by_tags.unionByName(by_words))
+    weights = materialize(_term_weights(look_up(terms, seeded, ["video_id"])))
+    return _favourite_topics(terms, weights, seeded), weights
 
 
-def weekly_topic_shares(facts: DataFrame, topics: int = 30, terms_shown: int = 10) -> DataFrame:
+def weekly_topic_shares(facts: DataFrame, terms_shown: int = 10) -> DataFrame:
     """Per week and topic: its appearances, their share, and its most telling terms.
 
-    Videos without any known term stand under the null topic, so that a week's shares sum to 1.
+    Videos without any telling term stand under the null topic, so that a week's shares sum to 1.
     """
-    video_topics, weights = learn_topics(facts, topics)
+    video_topics, weights = learn_topics(facts)
     # A term that is no more common in the topic than elsewhere has the weight ln 2.
     telling = [(F.col("count") * (F.col("weight") - math.log(2))).desc(), "term"]
     captions = (
@@ -73,45 +76,49 @@ def weekly_topic_shares(facts: DataFrame, topics: int = 30, terms_shown: int = 1
         weekly.join(video_topics, "video_id", "left")
         .groupBy("week", "topic")
         .agg(F.count("*").alias("videos"), F.sum("count").alias("appearances"))
-        .join(F.broadcast(captions), "topic", "left")
+        .join(captions, "topic", "left")
         .select("week", "topic", "terms", "videos", "appearances", share.alias("share"))
     )
 
 
-def _tag_communities_of_videos(facts: DataFrame, terms: DataFrame) -> DataFrame:
-    """As each tagged video's ``topic``, the community that most of its tags are in."""
-    overlap = F.col("videos") / (F.col("videos_a") + F.col("videos_b") - F.col("videos"))
-    links = pairs_with_lift(facts).where((F.col("lift") >= _MIN_LIFT) | (overlap >= _MIN_OVERLAP))
-    links = links.select("tag_a", "tag_b", "videos").toDF("a", "b", "weight")
-    communities = propagate_labels(links, _SEED_PASSES).select(
-        F.concat(F.lit(TAG_MARK), "node").alias("term"), F.col("label").alias("topic")
-    )
-    return (
-        look_up(terms.where(F.col("term").startswith(TAG_MARK)), communities, ["term"])
-        .groupBy("video_id", "topic")
-        .count()
-        .groupBy("video_id")
-        .agg(best_by("topic", "count"))
+def _communities_of_videos(uses: DataFrame, population: DataFrame) -> DataFrame:
+    """As each video's ``topic``, the community that most of its terms are in.
+
+    Chance meetings of two terms are reckoned among the videos of ``population``.
+    """
+    counts = materialize(uses.groupBy("term").count().where(F.col("count") >= MIN_VIDEOS))
+    entries = look_up(uses, counts, ["term"]).select("video_id", "term", "count")
+    pairs = frequent_pairs(entries.toDF("group", "member", "value"), MIN_VIDEOS)
+    pairs = look_up(look_up(pairs, counts.toDF("a", "of_a"), ["a"]), counts.toDF("b", "of_b"), ["b"])
+    shared, of_a, of_b = F.col("shared"), F.col("of_a"), F.col("of_b")
+    lift = shared / of_a / of_b * population.select("video_id").distinct().count()
+    links = pairs.where((lift >= _MIN_LIFT) | (shared / (of_a + of_b - shared) >= _MIN_OVERLAP))
+    communities = settle_labels(links.select("a", "b", shared.alias("weight"))).select(
+        F.col("node").alias("term"), F.regexp_replace("label", f"^{TAG_MARK}", "").alias("topic")
     )
+    votes = look_up(uses, communities, ["term"]).groupBy("video_id", "topic").count()
+    return votes.groupBy("video_id").agg(best_by("topic", "count"))
+
 
+def _unexplained(words: DataFrame, seeded: DataFrame) -> DataFrame:
+    """The unseeded videos' uses of those words that seeded videos have far less than their share of."""
+    words = look_up(words, seeded, ["video_id"], "left")
+    counts = materialize(words.groupBy("term").agg(F.count("topic").alias("seeded"), F.count("*").alias("uses")))
+    usual = counts.agg(F.sum("seeded") / F.sum("uses")).first()[0] or 0
+    novel = counts.where(F.col("seeded") <= _NOVEL_SHARE * usual * F.col("uses")).select("term")
+    return materialize(look_up(words.where(F.isnull("topic")).drop("topic"), novel, ["term"]))
 
-def _favourite_topics(terms: DataFrame, weights: DataFrame, names: list[str]) -> DataFrame:
-    """Each video's topic of highest summed weight.
 
-    A term has one row with a column per topic, so the join multiplies no rows. Weights are summed
-    in whole millionths, which makes the order of the rows irrelevant.
+def _favourite_topics(terms: DataFrame, weights: DataFrame, seeded: DataFrame) -> DataFrame:
+    """Each video's topic of highest summed weight; its seed if none of its terms is telling.
+
+    Weights are summed in whole millionths, which makes the order of the rows irrelevant.
     """
-    columns = [f"topic_{index}" for index in range(len(names))]
-    millionths = (F.col("weight") * 1e6).cast("bigint")
-    by_term = weights.groupBy("term").agg(
-        *(
-            F.max(F.when(F.col("topic") == name, millionths)).alias(column)
-            for name, column in zip(names, columns)
-        )
-    )
-    scores = F.array(*map(F.sum, columns))
-    winner = F.element_at(F.lit(names), F.array_position(scores, F.array_max(scores)).cast("int"))
-    return look_up(terms, by_term, ["term"]).groupBy("video_id").agg(winner.alias("topic"))
+    millionths = (F.col("weight") * 1e6).cast("bigint").alias("votes")
+    telling = weights.where(F.col("of_term") >= _TELLING_SHARE).select("term", "topic", millionths)
+    votes = look_up(terms, telling, ["term"]).drop("term").unionByName(seeded.withColumn("votes", F.lit(0)))
+    tallies = votes.groupBy("video_id", "topic").agg(F.sum("votes").alias("votes"))
+    return tallies.groupBy("video_id").agg(best_by("topic", "votes"))
 
 
 def _term_weights(labelled: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def _term_weights(labelled: DataFrame) -> DataFrame:
         .select("topic", "kind", (count / F.sum(count).over(Window.partitionBy("kind"))).alias("of_kind"))
     )
     weight = F.log1p(F.col("of_term") / F.col("of_kind"))
-    return look_up(counts, kinds, ["topic", "kind"]).select("topic", "term", count, weight.alias("weight"))
+    return look_up(counts, kinds, ["topic", "kind"]).select("topic", "term", count, "of_term", weight.alias("weight"))
 
 
 def _term_kind(term: Column) -> Column:
@@ -140,7 +147,7 @@ def _term_kind(term: Column) -> Column:
 def discover_title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover topics in titles, descriptions and tags, and follow their share of the charts.
 
-    One row per week and topic, of thirty at most. ``terms`` are its most telling words and tags, the
+    One row per week and topic, however many there are. ``terms`` are its most telling words and tags, the
     latter marked with ``#``.
     """
     return weekly_topic_shares(read_facts(spark, data_dir))

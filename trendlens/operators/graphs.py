@@ -1,5 +1,7 @@
 """Graph algorithms as repeated joins. Nodes of high degree are handled by partial aggregation."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,7 @@ from trendlens.functions.measures import best_by
 from trendlens.operators.joins import look_up
 from trendlens.workspace import materialize, materialize_as_table
 
-# Up to this many nodes, one value per node is broadcast and a node's links may share a task.
-# That saves most shuffles of a pass. Larger graphs go through ordinary joins.
+# Up to this many nodes, one value per node is broadcast. Larger graphs go through ordinary joins.
 FEW_NODES = 200_000
 _PASSES_PER_CHECKPOINT = 5
 
@@ -56,6 +57,27 @@ def propagate_labels(links: DataFrame, passes: int, few_nodes: int = FEW_NODES)
     own name and then takes the label with the most votes, the smallest on ties. It votes for its
     current label with its heaviest link's weight, which keeps pairs from swapping for ever.
     """
+    labels, vote = _first_pass(links, few_nodes)
+    for done in range(1, passes):
+        labels = vote(materialize(labels) if done % _PASSES_PER_CHECKPOINT == 0 else labels)
+    return materialize(labels)
+
+
+def settle_labels(links: DataFrame, few_nodes: int = FEW_NODES) -> DataFrame:
+    """Like :func:`propagate_labels`, but until two further passes change nothing.
+
+    Votes over symmetric links always end in a fixed state or in an alternation of two.
+    """
+    labels, vote = _first_pass(links, few_nodes)
+    labels = materialize_as_table(vote(labels))
+    while True:
+        before, labels = labels, materialize_as_table(vote(vote(labels)))
+        if labels.exceptAll(before).isEmpty():
+            return labels
+
+
+def _first_pass(links: DataFrame, few_nodes: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The labels after one pass, and the function that makes a further one."""
     a, b = F.col("a"), F.col("b")
     directions = (
         F.struct(node.alias("node"), voter.alias("voter")) for node in (a, b) for voter in (a, b)
@@ -66,16 +88,12 @@ def propagate_labels(links: DataFrame, passes: int, few_nodes: int = FEW_NODES)
         .agg(F.max("weight").alias("weight"))
     )
     are_few = votes.where(F.col("node") == F.col("voter")).count() <= few_nodes
-    if are_few:
-        votes = votes.repartition("node")
 
-    labels = _elect(votes.withColumn("label", F.col("voter")))
-    for done in range(1, passes):
-        if done % _PASSES_PER_CHECKPOINT == 0:
-            labels = materialize(labels)
+    def vote(labels: DataFrame) -> DataFrame:
         choices = labels.toDF("voter", "label")
-        labels = _elect(look_up(votes, F.broadcast(choices) if are_few else choices, ["voter"]))
-    return materialize(labels)
+        return _elect(look_up(votes, F.broadcast(choices) if are_few else choices, ["voter"]))
+
+    return _elect(votes.withColumn("label", F.col("voter"))), vote
 
 
 def _elect(ballots: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Frequent sets of items by pattern growth, in tasks of bounded size.
 
 A branch holds, for one set of items, what is left of the baskets that contain it. Spark splits
-branches by their next item until each is small enough for a task to finish. MLlib's FP-growth
-can't serve here: one long basket overflows its stack, and it never splits a large branch.
+branches by their next item until both the input and the possible output of each suit a task. MLlib's
+FP-growth can't serve here: one long basket overflows its stack, and it never splits a large branch.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from trendlens.operators.joins import look_up
 from trendlens.workspace import materialize, materialize_as_table
 
 BRANCH_ITEMS = 1_000_000
+BRANCH_SETS = 50_000
+_SETS_PER_BATCH = 10_000
 
 
 def frequent_itemsets(entries: DataFrame, min_count: int, branch_items: int = BRANCH_ITEMS) -> DataFrame:
@@ -35,18 +38,21 @@ def frequent_itemsets(entries: DataFrame, min_count: int, branch_items: int = BR
         .select(F.array().cast("array<string>").alias("items"), "rest", F.lit(1).alias("count"))
     )
 
+    # Each frequent set is among the subsets of min_count baskets.
+    possible_sets = F.sum(F.least("count", F.lit(min_count)) * F.pow(2, F.size("rest"))) / min_count
+    is_large = (F.sum(F.size("rest")) > branch_items) | (possible_sets > BRANCH_SETS)
     found = []
     while True:
         branches = materialize_as_table(_split(branches))
         sets = materialize(
             branches.groupBy("items")
-            .agg(F.sum("count").alias("count"), F.sum(F.size("rest")).alias("load"))
+            .agg(F.sum("count").alias("count"), is_large.alias("is_large"))
             .where(F.col("count") >= min_count)
         )
         branches = branches.where(F.size("rest") > 0)
-        small = sets.where(F.col("load") <= branch_items).select("items")
-        large = sets.where(F.col("load") > branch_items).select("items")
-        found += [sets.drop("load"), _finish(look_up(branches, small, ["items"]), min_count)]
+        small = sets.where("NOT is_large").select("items")
+        large = sets.where("is_large").select("items")
+        found += [sets.drop("is_large"), _finish(look_up(branches, small, ["items"]), min_count)]
         if large.isEmpty():
             return reduce(DataFrame.union, found)
         branches = _pruned(look_up(branches, large, ["items"]), min_count)
@@ -82,11 +88,17 @@ def _split(branches: DataFrame) -> DataFrame:
 def _finish(branches: DataFrame, min_count: int) -> DataFrame:
     schema = pa.schema({"items": pa.list_(pa.string()), "count": pa.int64()})
 
-    def finish_one(branch: pa.Table) -> pa.Table:
+    def finish_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        branch = pa.Table.from_batches(list(batches))
         baskets = dict(zip(map(tuple, branch["rest"].to_pylist()), branch["count"].to_pylist()))
-        return pa.Table.from_pylist(list(_grow(branch["items"][0].as_py(), baskets, min_count)), schema)
-
-    return branches.groupBy("items").applyInArrow(finish_one, "items array<string>, count bigint")
+        sets = _grow(branch["items"][0].as_py(), baskets, min_count)
+        while rows := list(islice(sets, _SETS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    # A branch is small next to its output, so Spark must not merge the partitions by their size.
+    tasks = int(branches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_branch = branches.repartition(tasks, "items").groupBy("items")
+    return by_branch.applyInArrow(finish_one, "items array<string>, count bigint")
 
 
 def _grow(items: list[str], baskets: Mapping[tuple, int], min_count: int) -> Iterator[dict]:

@@ -7,13 +7,12 @@ The shared counts are the product of that sparse matrix with itself, computed in
   work. A large group is thereby cut into slices and spread over all tiles.
 * A task multiplies one tile with numpy. It has the complete count of each pair in it, so only
   pairs that pass the threshold, or are among a member's best, leave the task.
-* The very largest groups aren't multiplied out at all. Each member carries its part in them
-  along, and that is added to the pairs that meet in some other group.
+* A *wide* group, which alone would exceed a tile, is *held*: it isn't multiplied out, but added to
+  the pairs that meet elsewhere. Pairs that share wide groups only are found in cheaper ways.
 """
 
 import math
 from collections.abc import Callable
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +25,6 @@ from trendlens.workspace import materialize
 
 TILE_WORK = 1_000_000
 _MIN_BLOCKS = 4
-_MAX_HELD_GROUPS = 4
 
 
 def frequent_pairs(entries: DataFrame, min_shared: int, tile_work: int = TILE_WORK) -> DataFrame:
@@ -35,11 +33,15 @@ def frequent_pairs(entries: DataFrame, min_shared: int, tile_work: int = TILE_WO
     ``entries`` also has a whole-number ``value``. Over a pair's ``shared`` groups, ``a_lower`` and
     ``b_lower`` count whose value is lower, and ``value_gap`` sums b's value minus a's.
     """
-    entries = materialize(entries.select("group", "member", F.col("value").cast("bigint")))
-    # Fewer held groups than the threshold can't make a pair frequent by themselves.
-    layout = _lay_out(entries, min(min_shared - 1, _MAX_HELD_GROUPS), tile_work)
+    narrow, wide, work = _by_width(entries.select("group", "member", F.col("value").cast("bigint")), tile_work)
+    if wide is not None:
+        # A pair's narrowest common group is not among the min_shared - 1 widest of either member.
+        widest = top_k(wide, ["member"], [F.desc("width"), "group"], min_shared - 1)
+        wide = wide.join(widest.select("member", "group", "place"), ["member", "group"], "left")
+        wide = materialize(wide.withColumn("meets", F.isnull("place")))
+        work += _work(wide.where("meets"))[0]
     schema = "a string, b string, shared bigint, a_lower bigint, b_lower bigint, value_gap bigint"
-    return _multiply(entries, layout, lambda tile: tiles.frequent(tile, min_shared), schema)
+    return _multiply(narrow, wide, work / tile_work, lambda tile: tiles.frequent(tile, min_shared), schema)
 
 
 def nearest_members(entries: DataFrame, k: int, tile_work: int = TILE_WORK) -> DataFrame:
@@ -48,15 +50,14 @@ def nearest_members(entries: DataFrame, k: int, tile_work: int = TILE_WORK) -> D
     ``entries`` also has each member's ``size``. ``similarity`` is the Jaccard index: the
     ``shared`` groups over the size of the union.
     """
-    entries = materialize(
-        entries.select("group", "member", F.col("size").cast("bigint").alias("value"))
-    )
-    layout = _lay_out(entries, _MAX_HELD_GROUPS, tile_work)
+    entries = entries.select("group", "member", F.col("size").cast("bigint").alias("value"))
+    narrow, wide, work = _by_width(entries, tile_work)
+    held = None if wide is None else wide.withColumn("meets", F.lit(False))
     schema = "member string, other string, shared bigint, similarity double"
-    candidates = _multiply(entries, layout, lambda tile: tiles.nearest(tile, k), schema)
-    if layout.held_groups:
+    candidates = _multiply(narrow, held, work / tile_work, lambda tile: tiles.nearest(tile, k), schema)
+    if wide is not None:
         candidates = (
-            candidates.unionByName(_nearest_in_held_groups(entries, layout.held_groups, k))
+            candidates.unionByName(_nearest_in_wide_groups(wide, k, tile_work))
             .groupBy("member", "other")
             .agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
         )
@@ -68,50 +69,47 @@ def with_sizes(entries: DataFrame) -> DataFrame:
     return look_up(entries, entries.groupBy("member").agg(F.count("*").alias("size")), ["member"])
 
 
-class _Layout(NamedTuple):
-    blocks: int
-    held_groups: list
+def _work(entries: DataFrame) -> tuple[float, float]:
+    """The work of multiplying out all groups, and the largest one."""
+    sizes = entries.groupBy("group").agg(F.pow(F.count("*"), 2).alias("work"))
+    return sizes.agg(F.sum("work"), F.max("work")).fillna(0).first()
 
 
-def _lay_out(entries: DataFrame, max_held: int, tile_work: int) -> _Layout:
-    """Measure the groups: hold back the largest that exceed a tile, and size the tiles for the rest."""
-    sizes = entries.groupBy("group").agg(F.pow(F.count("*"), 2).alias("work"))
-    work, most_work = sizes.agg(F.sum("work"), F.max("work")).first()
-    held = []
-    if work and most_work > tile_work:
-        held = sizes.where(F.col("work") > tile_work).orderBy(F.desc("work")).take(max_held)
-    remaining = max((work or 0) - sum(group["work"] for group in held), 0)
-    blocks = max(_MIN_BLOCKS, math.ceil(math.sqrt(remaining / tile_work)))
-    return _Layout(blocks, [group["group"] for group in held])
+def _by_width(entries: DataFrame, tile_work: int) -> tuple[DataFrame, DataFrame | None, float]:
+    """The entries of narrow groups, those of any wide ones with their ``width``, and the former's work."""
+    entries = materialize(entries)
+    work, most_work = _work(entries)
+    if most_work <= tile_work:
+        return entries, None, work
+    widths = entries.groupBy("group").agg(F.count("*").alias("width")).where(F.pow("width", 2) > tile_work)
+    entries = materialize(look_up(entries, widths, ["group"], "left"))
+    narrow = entries.where(F.isnull("width"))
+    return narrow, entries.where(F.isnotnull("width")), _work(narrow)[0]
 
 
 def _multiply(
-    entries: DataFrame, layout: _Layout, kernel: Callable[[pa.Table], pa.Table], schema: str
+    narrow: DataFrame, wide: DataFrame | None, n_tiles: float, kernel: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    held_values = [f"held_{index}" for index in range(len(layout.held_groups))]
-    if layout.held_groups:
-        is_held = F.col("group").isin(layout.held_groups)
-        parts = (
-            entries.where(is_held)
-            .groupBy("member")
-            .agg(
-                *(
-                    F.max(F.when(F.col("group") == group, F.col("value"))).alias(name)
-                    for name, group in zip(held_values, layout.held_groups)
-                )
-            )
-        )
-        entries = look_up(entries.where(~is_held), parts, ["member"], "left")
-
-    block = F.pmod(F.xxhash64("member"), F.lit(layout.blocks))
-    slices = entries.groupBy("group", block).agg(
-        F.sort_array(F.collect_list(F.struct("member", "value", *held_values)))
-    )
+    """Apply ``kernel`` to each tile. Of a wide group, only the entries marked with ``meets`` make pairs."""
+    blocks = max(_MIN_BLOCKS, math.ceil(math.sqrt(n_tiles)))
     left_block, right_block = F.col("left_block"), F.col("right_block")
+
+    def sliced(entries: DataFrame) -> list[DataFrame]:
+        slices = entries.groupBy("group", F.pmod(F.xxhash64("member"), F.lit(blocks))).agg(
+            F.sort_array(F.collect_list(F.struct("member", "value", "meets")))
+        )
+        return [slices.toDF("group", f"{side}_block", side) for side in ("left", "right")]
+
+    left, right = sliced(narrow.withColumn("meets", F.lit(True)))
+    pairs = left.join(right, "group")
+    if wide is not None:
+        # With the tile in the key, a wide group is spread out before it is paired.
+        left, right = sliced(wide)
+        left = left.withColumn("right_block", F.explode(F.sequence(left_block, F.lit(blocks - 1))))
+        right = right.withColumn("left_block", F.explode(F.sequence(F.lit(0), right_block)))
+        pairs = pairs.unionByName(left.join(right, ["group", "left_block", "right_block"]))
     return (
-        slices.toDF("group", "left_block", "left")
-        .join(slices.toDF("group", "right_block", "right"), "group")
-        .where((left_block < right_block) | ((left_block == right_block) & (F.size("left") > 1)))
+        pairs.where((left_block < right_block) | ((left_block == right_block) & (F.size("left") > 1)))
         # Members that are in very many groups repeat the same slices, which are sent only once.
         .groupBy("left_block", "right_block", "left", "right")
         .agg(F.count("*").alias("weight"))
@@ -120,21 +118,31 @@ def _multiply(
     )
 
 
-def _nearest_in_held_groups(entries: DataFrame, held_groups: list, k: int) -> DataFrame:
-    """Of members that are in the same held groups and share nothing else, the smallest are nearest."""
-    held = entries.where(F.col("group").isin(held_groups))
-    members = held.groupBy("member", "value").agg(F.sort_array(F.collect_list("group")).alias("groups"))
-    smallest = top_k(members, ["groups"], ["value", "member"], k + 1).select(
-        F.explode("groups").alias("group"),
-        F.col("member").alias("other"),
-        F.col("value").alias("other_value"),
-    )
+def _nearest_in_wide_groups(wide: DataFrame, k: int, tile_work: int) -> DataFrame:
+    """Enough candidates to hold each member's nearest among those that share only wide groups with it.
+
+    Members in the same wide groups form a class, led by its smallest member, and only the leaders are
+    multiplied. Of the others that share equally many groups with a class, the smallest are nearest.
+    """
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (0, 1)))
+    members = wide.groupBy("member", "value").agg(signature.alias("class"), F.count("*").alias("shared"))
+    leaders = members.groupBy("class").agg(F.min(F.struct("value", "member"))["member"].alias("leader"))
+    members = materialize(look_up(members, leaders, ["class"]).drop("class"))
+    classes = members.where(F.col("member") == F.col("leader"))
+
+    narrow, still_wide, work = _by_width(wide.join(classes, "member", "left_semi").drop("width"), tile_work)
+    if still_wide is not None:
+        still_wide, work = still_wide.withColumn("meets", F.lit(True)), work + _work(still_wide)[0]
+    schema = "member string, other string, shared bigint"
+    near = _multiply(narrow, still_wide, work / tile_work, lambda tile: tiles.smallest(tile, k + 1), schema)
+    near = near.union(classes.select("member", "leader", "shared")).toDF("leader", "other_leader", "shared")
+
+    smallest = top_k(members, ["leader"], ["value", "member"], k + 1).select("leader", "member", "value")
+    near = look_up(near, smallest.toDF("other_leader", "other", "other_value"), ["other_leader"])
+    near = top_k(near, ["leader", "shared"], ["other_value", "other"], k + 1)
     union_size = F.col("value") + F.col("other_value") - F.col("shared")
     return (
-        # At most k + 1 members for each combination of the few held groups.
-        held.join(F.broadcast(smallest), "group")
+        look_up(members.drop("shared"), near, ["leader"])
         .where(F.col("member") != F.col("other"))
-        .groupBy("member", "other", "value", "other_value")
-        .agg(F.count("*").alias("shared"))
         .select("member", "other", "shared", (F.col("shared") / union_size).alias("similarity"))
     )

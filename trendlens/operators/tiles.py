@@ -1,7 +1,8 @@
 """The part of :mod:`trendlens.operators.overlaps` that runs inside a task, on one tile.
 
 A tile has one row per pair of slices of a group: the lists ``left`` and ``right`` of entries, and
-the ``weight`` of that pair. An entry is a ``member``, its ``value`` and its values in held groups.
+the ``weight`` of that pair. An entry is a ``member``, its ``value`` and whether it ``meets`` others.
+A row with entries that don't is *held*: it counts for them too, but only in pairs that met somewhere.
 """
 
 from collections.abc import Callable, Mapping
@@ -46,30 +47,43 @@ def frequent(tile: pa.Table, min_shared: int) -> pa.Table:
 
 def nearest(tile: pa.Table, k: int) -> pa.Table:
     """Each member's ``k`` best partners in the tile. An entry's value is its member's size."""
-    product = _multiply(tile, {"shared": np.ones_like})
-    member, other = np.concatenate([product.a, product.b]), np.concatenate([product.b, product.a])
-    shared = np.tile(product.sums["shared"], 2)
-    similarity = shared / (product.member_values[member] + product.member_values[other] - shared)
-    order = np.lexsort((other, -similarity, member))
-    places = np.arange(len(order)) - np.searchsorted(member[order], member[order])
-    kept = order[places < k]
-    return pa.table(
-        {
-            "member": product.names.take(member[kept]),
-            "other": product.names.take(other[kept]),
-            "shared": shared[kept],
-            "similarity": similarity[kept],
-        }
-    )
+    names, sizes, member, other, shared = _partners(tile)
+    similarity = shared / (sizes[member] + sizes[other] - shared)
+    kept = _leading(np.lexsort((other, -similarity, member)), member, k)
+    ends = {"member": names.take(member[kept]), "other": names.take(other[kept])}
+    return pa.table({**ends, "shared": shared[kept], "similarity": similarity[kept]})
+
+
+def smallest(tile: pa.Table, k: int) -> pa.Table:
+    """For each member and number of shared groups, its ``k`` partners of the smallest value."""
+    names, values, member, other, shared = _partners(tile)
+    kept = _leading(np.lexsort((other, values[other], member, shared)), shared * len(names) + member, k)
+    return pa.table({"member": names.take(member[kept]), "other": names.take(other[kept]), "shared": shared[kept]})
+
+
+def _partners(tile: pa.Table) -> tuple:
+    """The names and values of the members, and every pair in both directions with its shared groups."""
+    names, values, a, b, sums = _multiply(tile, {"shared": np.ones_like})
+    return names, values, np.concatenate([a, b]), np.concatenate([b, a]), np.tile(sums["shared"], 2)
+
+
+def _leading(order: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
+    """The first ``k`` indexes for each owner, from an ``order`` in which the owners ascend."""
+    return order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < k]
 
 
 def _multiply(tile: pa.Table, terms: Mapping[str, Term]) -> _Product:
-    left, right = tile["left"].combine_chunks(), tile["right"].combine_chunks()
-    members, values, *held_values = pa.concat_arrays([left.flatten(), right.flatten()]).flatten()
+    slices = pa.concat_arrays([tile[side].combine_chunks() for side in ("left", "right")])
+    members, values, meets = slices.flatten().flatten()
     names = pc.unique(members).sort()
     codes, values = pc.index_in(members, names).to_numpy().astype(np.int64), values.to_numpy()
+    bounds, weights = slices.offsets.to_numpy(), tile["weight"].to_numpy()
+    meeting = np.flatnonzero(meets.to_numpy(zero_copy_only=False))
+    lengths = np.diff(np.searchsorted(meeting, bounds))
+    is_held = (lengths < np.diff(bounds)).reshape(2, -1).any(axis=0)
 
-    row, i, j = _meetings(left.value_lengths().to_numpy(), right.value_lengths().to_numpy())
+    row, i, j = _meetings(*lengths.reshape(2, -1))
+    i, j = meeting[i], meeting[j]
     if tile["left_block"][0] == tile["right_block"][0]:
         once = codes[i] < codes[j]
         row, i, j = row[once], i[once], j[once]
@@ -78,18 +92,20 @@ def _multiply(tile: pa.Table, terms: Mapping[str, Term]) -> _Product:
 
     pairs, pair_of = np.unique(codes[i] * len(names) + codes[j], return_inverse=True)
     a, b = np.divmod(pairs, len(names))
-    weights, gaps = tile["weight"].to_numpy()[row], values[j] - values[i]
-    sums = {name: np.bincount(pair_of, weights * term(gaps)).astype(np.int64) for name, term in terms.items()}
-
-    entry_of = np.empty(len(names), np.int64)
-    entry_of[codes] = np.arange(len(codes))
-    for held in held_values:
-        is_in = held.is_valid().to_numpy(zero_copy_only=False)[entry_of]
-        value = held.fill_null(0).to_numpy()[entry_of]
-        both = is_in[a] & is_in[b]
+    counted, gaps = (weights * ~is_held)[row], values[j] - values[i]
+    sums = {name: np.bincount(pair_of, counted * term(gaps)).astype(np.int64) for name, term in terms.items()}
+
+    for held in np.flatnonzero(is_held):
+        entry_of = np.full(len(names), -1)
+        for part in (held, held + len(weights)):
+            entry_of[codes[bounds[part] : bounds[part + 1]]] = np.arange(bounds[part], bounds[part + 1])
+        both = np.flatnonzero((entry_of[a] >= 0) & (entry_of[b] >= 0))
         for name, term in terms.items():
-            sums[name][both] += term(value[b[both]] - value[a[both]])
-    return _Product(names, values[entry_of], a, b, sums)
+            sums[name][both] += weights[held] * term(values[entry_of[b[both]]] - values[entry_of[a[both]]])
+
+    member_values = np.empty(len(names), np.int64)
+    member_values[codes] = values
+    return _Product(names, member_values, a, b, sums)
 
 
 def _meetings(left_lengths: np.ndarray, right_lengths: np.ndarray) -> tuple[np.ndarray, ...]:

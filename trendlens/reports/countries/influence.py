@@ -36,37 +36,35 @@ def influence_scores(
         arrivals(facts).select("video_id", "country_code", F.unix_date("arrival").alias("day"))
     )
     # Counting later arrivals gives the leads, and with time turned around, the follows.
-    led = _pass_back(entries.withColumn("amount", F.lit(1)), are_few)
+    led = _pass_back(entries.withColumn("amount", F.lit(1)))
     turned = led.withColumnRenamed("received", "leads").withColumn("day", -F.col("day"))
     degrees = materialize(
-        _pass_back(turned, are_few)
+        _pass_back(turned)
         .unionByName(countries, allowMissingColumns=True)
         .groupBy("country_code")
         .agg(total("leads").alias("leads"), total("received").alias("follows"))
     )
     routes = materialize(_routes(entries, degrees, n))
-    if are_few:
-        routes = routes.repartition("video_id")
 
     scores = countries.withColumn("score", F.lit(1 / n))
     for _ in range(_MAX_CYCLES):
         history = scores.toDF("country_code", "score_0")
         for _ in range(_STEPS_PER_CYCLE):
-            history = _step(routes, history if are_few else materialize_as_table(history), n, are_few)
-        scores, residual = _extrapolate(materialize(history))
+            history = materialize_as_table(_step(routes, F.broadcast(history) if are_few else history, n))
+        scores, residual = _extrapolate(history)
         if residual <= tolerance:
             return degrees.join(scores, "country_code")
     raise RuntimeError(f"The scores did not settle; they still move by {residual:.1e}")
 
 
-def _step(routes: DataFrame, history: DataFrame, n: int, are_few: bool) -> DataFrame:
+def _step(routes: DataFrame, history: DataFrame, n: int) -> DataFrame:
     """One step of the power iteration, which adds a further column of scores to ``history``."""
     earlier = history.columns[1:]
-    scored = look_up(routes, F.broadcast(history) if are_few else history, ["country_code"])
+    scored = look_up(routes, history, ["country_code"])
     sent = scored.withColumn("amount", F.col(earlier[-1]) * F.col("part"))
     score = (1 - DAMPING) / n + DAMPING * total("received")
     return (
-        _pass_back(sent, are_few)
+        _pass_back(sent)
         .groupBy("country_code")
         .agg(*(F.max(name).alias(name) for name in earlier), score.alias(f"score_{len(earlier)}"))
     )
@@ -113,12 +111,13 @@ def _routes(entries: DataFrame, degrees: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _pass_back(entries: DataFrame, are_few: bool) -> DataFrame:
-    """Add what each entry has ``received``: the ``amount`` of its video's later entries."""
+def _pass_back(entries: DataFrame) -> DataFrame:
+    """Add what each entry has ``received``: the ``amount`` of its video's later entries.
+
+    The running sum goes over one row per day, however many countries a video has.
+    """
     later = Window.partitionBy("video_id").orderBy(F.desc("day"))
     received = F.sum("amount").over(later.rangeBetween(Window.unboundedPreceding, -1))
-    if are_few:
-        return entries.withColumn("received", received)
     days = entries.groupBy("video_id", "day").agg(F.sum("amount").alias("amount"))
     days = days.select("video_id", "day", received.alias("received"))
     return look_up(entries, days, ["video_id", "day"])

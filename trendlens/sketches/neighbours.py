@@ -1,60 +1,90 @@
 """Each channel's closest competitors, by the Jaccard index of their tag sets.
 
 A popular tag links a large part of all channels, so comparing all that share a tag is quadratic.
-Instead each tag's channels are lined up so that similar ones stand together: by size, as sets of
-very different sizes can't be similar, then by MinHash values, which similar sets tend to share.
-They are compared in runs of bounded length, which keeps the work linear in the number of tag
-uses. The most promising partners found that way are then scored exactly, on their whole sets.
+Instead, channels are sorted by their smallest tag hashes, which similar sets tend to share, and
+are scored exactly within short runs of that order. This is banded MinHash in which a crowded bucket
+is split by the next hash, so runs grow more alike as the channels grow in number. Further bands,
+each with a hash function of its own, are added for as long as they still improve the result.
 """
 
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.functions.measures import total
 from trendlens.operators.facts import tags_of
 from trendlens.operators.joins import look_up
-from trendlens.operators.overlaps import nearest_members
-from trendlens.operators.ranking import rank_in_groups, top_k
+from trendlens.operators.ranking import number_rows, top_k
 from trendlens.sources.dataset import read_facts
-from trendlens.workspace import materialize
-
-_MINHASHES = 16
-# Each tag sorts by its own few of them, so two channels get a new chance with every shared tag.
-_MINHASHES_PER_TAG = 3
-
-
-def closest_channels(facts: DataFrame, k: int = 5, run_length: int = 128, shortlist: int = 20) -> DataFrame:
-    """Up to ``k`` near channels for each. Similarities are exact; only the choice may miss one."""
-    entries = materialize(_with_sketches(tags_of(facts, "channel_id").toDF("member", "tag")))
-
-    run_count = F.ceil(F.col("group_size") / run_length)
-    run = F.floor((F.col("rank") - 1) * run_count / F.col("group_size"))
-    lined_up = rank_in_groups(entries, ["tag"], [F.floor(F.log2("size")), "minhashes", "size", "member"])
-    runs = lined_up.withColumn("group", F.xxhash64("tag", run))
-    candidates = nearest_members(runs, max(k, shortlist)).select("member", "other")
-
-    ours = entries.select("member", "tag", "size")
-    shared = F.count("*")
-    scored = (
-        ours.join(candidates, "member")
-        .join(ours.toDF("other", "tag", "other_size"), ["other", "tag"])
-        .groupBy("member", "other", "size", "other_size")
-        .agg((shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"))
-    )
-    return top_k(scored, ["member"], [F.desc("similarity"), "other"], k).select(
-        F.col("member").alias("channel_id"),
-        "place",
-        F.col("other").alias("other_channel_id"),
-        "similarity",
+from trendlens.workspace import materialize, materialize_as_table
+
+_BANDS_PER_PASS = 6
+_TAGS_AT_ONCE = 8192
+
+
+def closest_channels(facts: DataFrame, k: int = 5, run_length: int = 512, least_gain: float = 0.02) -> DataFrame:
+    """Up to ``k`` near channels for each. Similarities are exact; only the choice may miss one.
+
+    The search ends with the first pass that raises the sum of all similarities by ``least_gain`` or less.
+    """
+    channels, best, found = materialize(_tag_sets(facts)), None, 0.0
+    for first_band in count(0, _BANDS_PER_PASS):
+        scored = _scored_in_runs(channels, range(first_band, first_band + _BANDS_PER_PASS), k, run_length)
+        scored = scored if best is None else scored.unionByName(best.drop("place"))
+        best = top_k(scored.distinct(), ["channel_id"], [F.desc("similarity"), "other_channel_id"], k)
+        best = materialize_as_table(best)
+        before, found = found, best.agg(total("similarity")).first()[0]
+        if found <= before * (1 + least_gain):
+            return best.select("channel_id", "place", "other_channel_id", "similarity")
+
+
+def _tag_sets(facts: DataFrame) -> DataFrame:
+    """The ``size`` of each channel's set and those of its ``tags`` that another channel has too, if any."""
+    uses = tags_of(facts, "channel_id")
+    shared = F.collect_list(F.when(F.col("count") > 1, F.col("tag")))
+    return (
+        look_up(uses, uses.groupBy("tag").count(), ["tag"])
+        .groupBy("channel_id")
+        .agg(F.count("*").alias("size"), shared.alias("tags"))
+        .where(F.size("tags") > 0)
     )
 
 
-def _with_sketches(uses: DataFrame) -> DataFrame:
-    """Add the ``size`` of each member's set, and the ``minhashes`` of it that the tag sorts by."""
-    signature = F.array(*(F.min(F.hash(F.lit(seed), "tag")) for seed in range(_MINHASHES)))
-    sets = uses.groupBy("member").agg(F.count("*").alias("size"), signature.alias("minhashes"))
-    first = F.pmod(F.xxhash64("tag"), F.lit(_MINHASHES - _MINHASHES_PER_TAG + 1)).cast("int") + 1
-    chosen = F.slice("minhashes", first, _MINHASHES_PER_TAG)
-    return look_up(uses, sets, ["member"]).withColumn("minhashes", chosen)
+def _scored_in_runs(channels: DataFrame, bands: range, k: int, run_length: int) -> DataFrame:
+    hashes = F.sort_array(F.transform("tags", lambda tag: F.xxhash64("band", tag)))
+    banded = channels.withColumn("band", F.explode(F.lit(list(bands)))).withColumn("hashes", hashes)
+    lined_up = number_rows(banded, ["band", "hashes", "size", "channel_id"])
+    runs = lined_up.select("channel_id", "size", "tags", F.expr(f"position DIV {run_length}").alias("run"))
+    schema = "channel_id string, other_channel_id string, similarity double"
+    return runs.groupBy("run").applyInArrow(lambda run: _nearest_in_run(run, k), schema)
+
+
+def _nearest_in_run(run: pa.Table, k: int) -> pa.Table:
+    """Each channel's ``k`` most similar others in one run. Where bands join, a run may have a channel twice."""
+    run = run.sort_by("channel_id")
+    ids = run["channel_id"].combine_chunks().dictionary_encode()
+    run = run.take(np.unique(ids.indices.to_numpy(), return_index=True)[1])
+    lists, sizes = run["tags"].combine_chunks(), run["size"].to_numpy()
+    rows, tags = lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode().indices.to_numpy()
+    shared = np.zeros((len(sizes), len(sizes)))
+    for first in range(0, tags.max() + 1, _TAGS_AT_ONCE):
+        inside = (tags >= first) & (tags < first + _TAGS_AT_ONCE)
+        has_tag = np.zeros((len(sizes), tags[inside].max() + 1 - first), np.float32)
+        has_tag[rows[inside], tags[inside] - first] = 1
+        shared += has_tag @ has_tag.T
+    np.fill_diagonal(shared, 0)
+    similarity = shared / (sizes[:, None] + sizes - shared)
+
+    everyone, found = np.arange(len(sizes)), []
+    for _ in range(k):
+        others = similarity.argmax(axis=1)
+        values, similarity[everyone, others] = similarity[everyone, others], 0
+        pairs = {"channel_id": ids.dictionary, "other_channel_id": ids.dictionary.take(others)}
+        found.append(pa.table({**pairs, "similarity": values}).filter(values > 0))
+    return pa.concat_tables(found)
 
 
 def approx_similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
