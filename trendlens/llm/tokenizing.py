@@ -20,6 +20,7 @@ _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 # Each task learns the corpus's words anew, so a task should get at least so much text.
 _TASK_BYTES = 256 << 20
 _REMEMBERED_BYTES = 64 << 20
+_CHUNK_BYTES = 2 << 20
 _SPELLED_BYTES = 8 << 10
 
 
@@ -42,9 +43,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = CachingEncoder(Tokenizer.from_str(definition.value))
-        for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"], _CHUNK_BYTES)):
             ids, bounds = encoder.encode(rows["text"])
             yield _pieces(rows["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     tasks = max(context.defaultParallelism, math.ceil(text_size(texts) / _TASK_BYTES))
@@ -119,14 +121,15 @@ class CachingEncoder:
         new = np.flatnonzero(entries[:-1] < 0)
         entries[new] = len(self._words) + np.arange(len(new))
 
-        words, ids, sizes = words.take(new), [self._ids], [np.diff(self._bounds)]
+        words, ids, sizes = words.take(new), [self._ids], [self._bounds[:0]]
         for part in chunk_slices(words, _SPELLED_BYTES):
             spelled = words[part].to_pylist()
             encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(spelled)))
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(sizes))
+        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(np.concatenate(sizes)))
+        self._ids = np.concatenate(ids)
         return entries[:-1]
 
 
