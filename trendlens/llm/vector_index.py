@@ -32,6 +32,8 @@ _HITS = "query_id long, segment long, hits array<struct<cost: double, vec_id: lo
 _ROWS_AT_ONCE = 256
 _PLACEMENT_WIDTH = 16
 _SAMPLES_PER_LIST = 8
+# For a query almost on a centroid, a ratio would prune all other lists. So many are scanned regardless.
+_LEAST_LISTS = 8
 
 
 @dataclass(frozen=True)
@@ -282,7 +284,9 @@ def _probes(
         queries = _matrix(block["embedding"], router.value.dimensions)
         lists, ratios = router.value.nearest_lists(queries, max(pruning.width, enough))
         vectors_before = np.cumsum(layout.own_sizes[lists], axis=1) - layout.own_sizes[lists]
-        rows, places = np.nonzero((ratios <= pruning.ratio) | (vectors_before <= k))
+        is_scanned = (ratios <= pruning.ratio) | (vectors_before <= k)
+        is_scanned[:, :_LEAST_LISTS] = True
+        rows, places = np.nonzero(is_scanned)
         lists = lists[rows, places]
         spread = layout.spread[lists]
         rows, lists, targets = np.repeat(rows, spread), np.repeat(lists, spread), ranges(layout.first[lists], spread)
