@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.texts import ODD_TEXTS, words_of
 from trendlens.llm.arrays import KeySet, fold, sort_order
 from trendlens.llm.hash_arrays import MappedTables, encode_range
-from trendlens.llm.packets import pack, unpack
+from trendlens.llm.packets import Groups, unpack
 from trendlens.llm.words import VERBATIM, Words, chunks
 
 KEYS = st.lists(st.integers(0, 2**63 - 1) | st.integers(2**63 - 9, 2**63 - 1) | st.integers(0, 9))
@@ -54,12 +54,12 @@ def test_packets_bring_every_record_to_its_target():
     for size in (0, 1, 9000):
         records = {"key": random.integers(2**40, size=size), "signed": random.integers(-9, 9, size)}
         records["zero"] = np.zeros(size, np.int64)
-        packets = pack(records, records["key"] % 3)
+        packets = Groups(3).pack(records, records["key"] % 3)
         unpacked = unpack(packets, list(records))
         assert sorted(zip(*unpacked.values())) == sorted(zip(*records.values()))
         assert (unpacked["key"] % 3 == np.repeat(packets["target"], packets["size"])).all()
     nothing = np.zeros(3, np.int64)
-    assert unpack(pack({"key": nothing}, nothing), ["key"])["key"].tolist() == [0, 0, 0]
+    assert unpack(Groups(1).pack({"key": nothing}, nothing), ["key"])["key"].tolist() == [0, 0, 0]
 
 
 def test_mapped_tables_return_stored_values_and_zeros_for_other_keys(tmp_path):

@@ -54,8 +54,9 @@ def babble(seed: int, count: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_definition(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 1000), (2, 3), (3, 1000), (4, 1000)])
+def test_scores_equal_the_definition(spark, tmp_path, monkeypatch, order, fan_out):
+    monkeypatch.setattr("trendlens.llm.packets.FAN_OUT", fan_out)
     training = babble(0, 400) + ODD_TEXTS * 2
     texts = training[:30] + babble(1, 30) + ODD_TEXTS + ["never seen w1 before"]
     plain = PlainKneserNey(training, order)

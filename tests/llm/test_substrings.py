@@ -16,8 +16,9 @@ def kept_by_brute_force(texts: list[str | None], window: int) -> list[list[str]]
     return kept
 
 
-@pytest.mark.parametrize("window", [1, 4, 13])
-def test_removal_equals_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 1000), (4, 1000), (13, 1000), (13, 3)])
+def test_removal_equals_brute_force(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr("trendlens.llm.packets.FAN_OUT", fan_out)
     chance = random.Random(window)
     passage = prose(chance, 60)
     parts = [passage[start : start + chance.randrange(5, 30)] for start in range(40) for _ in range(2)]

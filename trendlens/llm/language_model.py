@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.arrays import Records, as_key, bounds_of, fold, hash_rows, key_range, ranges, struct_array
+from trendlens.llm.arrays import Records, as_key, bounds_of, fold, hash_rows, ranges, struct_array
 from trendlens.llm.hash_arrays import KEY_RANGE, MappedTables, encode_range, local_folder, write_ranges
-from trendlens.llm.packets import PACKET, at_targets, group_count, pack, text_size, unpack
+from trendlens.llm.packets import PACKET, Groups, text_size, unpack
 from trendlens.llm.words import CHUNK_BYTES, LOWER_CASE, Words, chunks, map_texts
 from trendlens.sources.files import create_text, read_text
 
@@ -56,16 +56,16 @@ class LanguageModel:
             raise ValueError("The order must be at least 1")
         model = cls(folder, order, uuid.uuid4().hex)
         spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
-        groups = group_count(texts, text_size(texts), group_bytes)
+        groups = Groups.for_text(texts, text_size(texts), group_bytes)
         words = texts.mapInArrow(partial(_word_counts, groups), PACKET)
-        write_ranges(at_targets(words, partial(_vocabulary_range, groups), KEY_RANGE), model._part("words"))
+        write_ranges(groups.apply(words, partial(_vocabulary_range, groups), KEY_RANGE), model._part("words"))
 
         vocabulary = local_folder(spark, model._part("words"))
         packets, tables = texts.mapInArrow(partial(_longest_counts, vocabulary, order, groups), PACKET), []
         for length in range(order, 0, -1):
             level = _Level(length, length == order, groups)
-            tables.append(at_targets(packets, partial(_ngram_range, level), KEY_RANGE))
-            packets = at_targets(packets, partial(_shorter_counts, level), PACKET)
+            tables.append(groups.apply(packets, partial(_ngram_range, level), KEY_RANGE))
+            packets = groups.apply(packets, partial(_shorter_counts, level), PACKET)
         write_ranges(reduce(DataFrame.union, tables), model._part("ngrams"))
         create_text(spark, f"{folder}/model.json", json.dumps({"order": order, "version": model.version}))
         return model
@@ -110,19 +110,19 @@ def _padded(ids: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray,
     return padded, places
 
 
-def _word_counts(groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(groups: Groups, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in chunks(batch["text"] for batch in batches):
         keys, counts = np.unique(_tokens(texts)[0], return_counts=True)
-        yield from pack({"key": keys, "count": counts}, key_range(keys, groups)).to_batches()
+        yield from groups.pack({"key": keys, "count": counts}, groups.of_keys(keys)).to_batches()
 
 
-def _vocabulary_range(groups: int, packets: pa.Table) -> pa.Table:
+def _vocabulary_range(groups: Groups, packets: pa.Table) -> pa.Table:
     """Number the words so that frequent ones get small ids, which makes packets of n-grams small."""
     words, _ = fold(unpack(packets, ["key", "count"]), {"count": np.add})
     counts = words["count"]
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    values = {"id": _FIRST_WORD_ID + ranks * groups + packets["target"][0].as_py(), "count": counts}
-    return encode_range("words", groups, words["key"], values, np.array([counts.sum(), len(counts)]))
+    values = {"id": _FIRST_WORD_ID + ranks * groups.count + packets["target"][0].as_py(), "count": counts}
+    return encode_range("words", groups.count, words["key"], values, np.array([counts.sum(), len(counts)]))
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,7 @@ class _Level:
 
     length: int
     is_longest: bool
-    groups: int
+    groups: Groups
 
     @property
     def words(self) -> list[str]:
@@ -147,14 +147,15 @@ class _Level:
 
     def send(self, ngrams: Records) -> pa.Table:
         ngrams = self.summed(ngrams)
-        return pack(ngrams, key_range(ngrams.pop("key"), self.groups))
+        targets = self.groups.of_keys(ngrams.pop("key"))
+        return self.groups.pack(ngrams, targets)
 
     def receive(self, packets: pa.Table) -> Records:
         return self.summed(unpack(packets, self.words + self.counts))
 
 
 def _longest_counts(
-    vocabulary: Callable[[], str], order: int, groups: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Callable[[], str], order: int, groups: Groups, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     words, level = MappedTables(vocabulary()), _Level(order, True, groups)
     for texts in chunks(batch["text"] for batch in batches):
@@ -182,7 +183,7 @@ def _ngram_range(level: _Level, packets: pa.Table) -> pa.Table:
     summary = np.bincount(np.minimum(ngrams["count"], 5), minlength=6)
     summary[0] = ngrams["count"].sum()
     values = {name: ngrams[name] for name in level.counts}
-    return encode_range(str(level.length), level.groups, ngrams["key"], values, summary)
+    return encode_range(str(level.length), level.groups.count, ngrams["key"], values, summary)
 
 
 def _discounts(summary: np.ndarray) -> np.ndarray:

@@ -1,21 +1,24 @@
 """Rows that each carry many small records, for aggregates with a key for every word of a corpus.
 
 A Spark row for each n-gram would shuffle about ten times the corpus. A task therefore sums up its own
-records first and emits one compressed *packet* row per ``target`` group. A frequent key thus reaches
-its group once per sender, and there are never more packets than there would have been plain rows.
+records first and emits one compressed *packet* row per ``target`` group, for an ordinary ``groupBy``.
+A frequent key thus reaches its group once per sender, and not once per occurrence.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trendlens.llm.arrays import Records, bounds_of, run_starts, sort_order
+from trendlens.llm.arrays import Records, key_range, run_starts, sort_order
 
-PACKET = "target long, sender long, size long, records binary"
+PACKET = "target long, size long, layout binary, records binary"
+# With more packets than this from one sender, each would hold only a handful of records.
+FAN_OUT = 1 << 14
 
 _LEAST_GROUP_BYTES = 256 << 10
 # From so many records on, it pays to compress each byte position with statistics of its own.
@@ -28,59 +31,101 @@ def text_size(docs: DataFrame) -> int:
     return docs.agg(F.sum(size)).first()[0] or 0
 
 
-def group_count(docs: DataFrame, size: int, group_bytes: int) -> int:
-    """Enough groups that none stands for over ``group_bytes`` of text, and that all tasks have work."""
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, math.ceil(size / group_bytes), min(partitions, size // _LEAST_GROUP_BYTES))
+@dataclass(frozen=True)
+class Groups:
+    """So many groups that packets are addressed to.
 
+    Beyond ``fan_out`` groups, a packet goes to a whole range of them, and a further ``groupBy`` deals the
+    range out. Packets therefore stay full however large the corpus: two steps suffice for a petabyte.
+    """
+
+    count: int
+    fan_out: int = FAN_OUT
+
+    @classmethod
+    def for_text(cls, docs: DataFrame, size: int, group_bytes: int) -> "Groups":
+        """Enough groups that none stands for over ``group_bytes`` of text, and that all tasks have work."""
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(max(1, math.ceil(size / group_bytes), min(partitions, size // _LEAST_GROUP_BYTES)), FAN_OUT)
+
+    def of_keys(self, keys: np.ndarray) -> np.ndarray:
+        """The group of each key. Groups are ascending ranges of keys."""
+        return key_range(keys, self.count)
+
+    def pack(self, records: Records, targets: np.ndarray) -> pa.Table:
+        """The packets that take each record to its target group. The first column must not be negative."""
+        return _pack(list(records.values()), targets, self._range_sizes()[0])
 
-def pack(records: Records, targets: np.ndarray, sender: int = 0) -> pa.Table:
-    """The packets that take each record to its target. The first column must not be negative.
+    def gather(self, packets: DataFrame) -> GroupedData:
+        """The packets, grouped by the ``target`` that their records were addressed to."""
+        sizes = self._range_sizes()
+        for size, next_size in zip(sizes, sizes[1:]):
+            shares = packets.groupBy("target", F.pmod(F.xxhash64("records"), F.lit(size)))
+            packets = shares.applyInArrow(_repacker(next_size), PACKET)
+        return packets.groupBy("target")
 
-    Records are sorted by that column and stored byte position by byte position, without the
-    positions that are zero throughout.
+    def apply(self, packets: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``function`` with the packets of each group."""
+        return self.gather(packets).applyInArrow(lambda arrived: function(arrived), schema)
+
+    def _range_sizes(self) -> list[int]:
+        steps = max(1, math.ceil(math.log(self.count, self.fan_out)))
+        return [math.ceil(self.count ** (1 / steps)) ** step for step in reversed(range(steps))]
+
+
+def unpack(packets: pa.Table, names: Sequence[str]) -> Records:
+    """The records of all ``packets``, under the names of the packed columns."""
+    return dict(zip(names, _unpack(packets) if packets.num_rows else np.zeros((len(names), 0), np.int64)))
+
+
+def _repacker(range_size: int) -> Callable[[pa.Table], pa.Table]:
+    def repack(packets: pa.Table) -> pa.Table:
+        *columns, offsets = _unpack(packets)
+        return _pack(columns, packets["target"][0].as_py() + offsets, range_size)
+
+    return repack
+
+
+def _pack(columns: list[np.ndarray], targets: np.ndarray, range_size: int) -> pa.Table:
+    """Records sorted by their first column and stored byte position by byte position.
+
+    Positions that are zero throughout are left out, and ``layout`` has a bit for each of the others.
+    A last column tells each record's group within the range.
     """
-    order = sort_order(next(iter(records.values())))
+    offsets = targets % range_size
+    columns, targets = [*columns, offsets], targets - offsets
+    order = sort_order(columns[0])
     order = order[sort_order(targets[order])]
-    used = np.array([np.bitwise_or.reduce(column) for column in records.values()], "<i8")
-    used = used.view(np.uint8).reshape(-1, 8) > 0
-    planes = np.concatenate(
-        [_bytes_of(column[order]).T[positions] for column, positions in zip(records.values(), used)]
-    )
-    targets = targets[order]
-    bounds = np.append(run_starts(targets), len(targets))
-    header, codec, blobs = np.packbits(used).tobytes(), pa.Codec("zstd", 1), []
+    used = _bytes_of(np.array([np.bitwise_or.reduce(column) for column in columns])) > 0
+    planes = [_bytes_of(column[order]).T[positions] for column, positions in zip(columns, used) if positions.any()]
+    planes, targets = np.concatenate([np.empty((0, len(order)), np.uint8), *planes]), targets[order]
+    bounds, codec, blobs = [*run_starts(targets).tolist(), len(targets)], pa.Codec("zstd", 1), []
     for start, end in zip(bounds, bounds[1:]):
         block = np.ascontiguousarray(planes[:, start:end])
         parts = block if end - start >= _MANY_RECORDS and block.size else [block.ravel()]
-        blobs.append(b"".join([header, *map(codec.compress, parts)]))
+        blobs.append(b"".join(map(codec.compress, parts)))
     return pa.table(
         {
             "target": targets[bounds[:-1]],
-            "sender": np.full(len(blobs), sender),
             "size": np.diff(bounds),
+            "layout": pa.repeat(np.packbits(used).tobytes(), len(blobs)),
             "records": pa.array(blobs, pa.binary()),
         }
     )
 
 
-def unpack(packets: pa.Table, names: Sequence[str]) -> Records:
-    """The records of all ``packets`` in their order, under the names of the packed columns."""
-    bounds = bounds_of(packets["size"].to_numpy()).tolist() if packets.num_rows else [0]
-    columns = np.zeros((len(names), bounds[-1]), "<i8")
-    planes = columns.view(np.uint8).reshape(len(names), bounds[-1], 8).transpose(0, 2, 1)
-    codec = pa.Codec("zstd")
-    for index, (start, end) in enumerate(zip(bounds, bounds[1:])):
-        blob = packets["records"][index].as_buffer()
-        used = np.unpackbits(np.frombuffer(blob, np.uint8, len(names))).reshape(-1, 8).nonzero()
-        block = codec.decompress(blob[len(names) :], len(used[0]) * (end - start))
-        planes[used[0], used[1], start:end] = np.frombuffer(block, np.uint8).reshape(-1, end - start)
-    return dict(zip(names, columns))
-
-
-def at_targets(packets: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Shuffle the packets, and call ``function`` with those of each target."""
-    return packets.groupBy("target").applyInArrow(lambda arrived: function(arrived), schema)
+def _unpack(packets: pa.Table) -> np.ndarray:
+    codec, by_layout = pa.Codec("zstd"), {}
+    for size, layout, blob in zip(*(packets[name].to_pylist() for name in ("size", "layout", "records"))):
+        planes = codec.decompress(blob, size * int.from_bytes(layout, "big").bit_count())
+        by_layout.setdefault(layout, []).append(np.frombuffer(planes, np.uint8).reshape(-1, size))
+    columns, start = np.zeros((len(layout), packets["size"].to_numpy().sum()), "<i8"), 0
+    for layout, blocks in by_layout.items():
+        planes = np.concatenate(blocks, axis=1)
+        for position, plane in zip(np.flatnonzero(np.unpackbits(np.frombuffer(layout, np.uint8))), planes):
+            _bytes_of(columns[position // 8])[start : start + len(plane), position % 8] = plane
+        start += planes.shape[1]
+    return columns
 
 
 def _bytes_of(column: np.ndarray) -> np.ndarray:

@@ -5,20 +5,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trendlens.llm.arrays import Records, fold, key_range
-from trendlens.llm.packets import PACKET, at_targets, group_count, pack, text_size, unpack
+from trendlens.llm.arrays import Records, fold, sort_order
+from trendlens.llm.packets import PACKET, Groups, text_size, unpack
 
 SHARD_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
 class Totals:
-    """Packets, addressed to shards, whose records have the columns ``names``."""
+    """Packets, grouped by shard, whose records have the columns ``names``."""
 
-    packets: DataFrame
+    packets: GroupedData
     names: Sequence[str]
 
 
@@ -30,8 +30,8 @@ class Shards:
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
         size = text_size(docs)
-        self.count = group_count(docs, size, shard_bytes)
-        self._rows = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
+        self._groups = Groups.for_text(docs, size, shard_bytes)
+        self._rows = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._groups.count)))
         # Where a rare false match only costs work, keys are cut to the bits of this mask.
         self.short_key_mask = -1 << max(0, 63 - size.bit_length() - 8)
 
@@ -45,9 +45,11 @@ class Shards:
         names = known.names
 
         def with_totals(docs: pa.Table, packets: pa.Table) -> pa.Table:
-            return function(docs, unpack(packets.sort_by("sender") if packets.num_rows else packets, names))
+            records = unpack(packets, names)
+            order = sort_order(records["key"])
+            return function(docs, {name: column[order] for name, column in records.items()})
 
-        return shards.cogroup(known.packets.groupBy("target")).applyInArrow(with_totals, schema)
+        return shards.cogroup(known.packets).applyInArrow(with_totals, schema)
 
     def totals(
         self,
@@ -62,20 +64,19 @@ class Shards:
         ``identity`` names the grouping columns, ``key`` among them, and ``folds`` the aggregates.
         ``is_wanted`` gets a shard's own and the corpus-wide aggregates, and picks those to send back.
         """
-        count, names = self.count, [*identity, *folds]
+        groups, names = self._groups, [*identity, *folds]
 
         def ask(docs: pa.Table, known_records: Records) -> pa.Table:
             own, _ = fold(contribute(docs, known_records), folds)
-            own = {name: own[name] for name in names}
-            return pack(own, key_range(own["key"], count), docs["shard"][0].as_py())
+            shard = np.full(len(own["key"]), docs["shard"][0].as_py())
+            return groups.pack({**{name: own[name] for name in names}, "shard": shard}, groups.of_keys(own["key"]))
 
         def answer(packets: pa.Table) -> pa.Table:
-            own = unpack(packets, names)
-            whole, groups = fold(own, folds)
-            whole = {name: column[groups] for name, column in whole.items()}
+            own = unpack(packets, [*names, "shard"])
+            shards = own.pop("shard")
+            whole, places = fold(own, folds)
+            whole = {name: column[places] for name, column in whole.items()}
             wanted = np.flatnonzero(is_wanted(own, whole))
-            senders = np.repeat(packets["sender"].to_numpy(), packets["size"].to_numpy())
-            replies = {name: column[wanted] for name, column in whole.items()}
-            return pack(replies, senders[wanted], packets["target"][0].as_py())
+            return groups.pack({name: column[wanted] for name, column in whole.items()}, shards[wanted])
 
-        return Totals(at_targets(self.apply(ask, PACKET, known), answer, PACKET), names)
+        return Totals(groups.gather(groups.apply(self.apply(ask, PACKET, known), answer, PACKET)), names)

@@ -23,14 +23,13 @@ from trendlens.llm.arrays import (
     distinct,
     factorize,
     fold,
-    key_range,
     list_array,
     mix,
     owners,
     struct_array,
 )
 from trendlens.llm.corpus import lot, stored
-from trendlens.llm.packets import PACKET, at_targets, group_count, pack, text_size, unpack
+from trendlens.llm.packets import PACKET, Groups, text_size, unpack
 from trendlens.llm.words import (
     CHUNK_BYTES,
     WITHOUT_PUNCTUATION,
@@ -176,15 +175,15 @@ def _telling_features(labelled: DataFrame, max_features: int) -> np.ndarray:
     toxic_size, clean_size = (text_size(labelled.where(F.col("is_toxic") == kind)) for kind in (True, False))
     if not toxic_size or not clean_size:
         return np.empty(0, np.int64)
-    groups = group_count(labelled, toxic_size + clean_size, CHUNK_BYTES)
+    groups = Groups.for_text(labelled, toxic_size + clean_size, CHUNK_BYTES)
     counts = labelled.mapInArrow(partial(_feature_counts, groups), PACKET)
     weigh = partial(_evidence, toxic_size / (toxic_size + clean_size))
-    telling = at_targets(counts, weigh, "key long, evidence double")
+    telling = groups.apply(counts, weigh, "key long, evidence double")
     best = telling.orderBy(F.desc("evidence"), "key").limit(max_features).toArrow()
     return np.sort(best["key"].to_numpy())
 
 
-def _feature_counts(groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _feature_counts(groups: Groups, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each feature occurs in toxic and in clean text, and in how many toxic documents."""
     for docs in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
         words = Words.of(docs["text"], WITHOUT_PUNCTUATION)
@@ -194,7 +193,7 @@ def _feature_counts(groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         in_toxic_docs = distinct(features[is_toxic] << 32 | texts[is_toxic]) >> 32
         counted = features[is_toxic], features[~is_toxic], in_toxic_docs
         counts = {name: np.bincount(seen, minlength=len(firsts)) for name, seen in zip(_COUNTS, counted)}
-        yield from pack({"key": keys[firsts], **counts}, key_range(keys[firsts], groups)).to_batches()
+        yield from groups.pack({"key": keys[firsts], **counts}, groups.of_keys(keys[firsts])).to_batches()
 
 
 def _evidence(toxic_share: float, packets: pa.Table) -> pa.Table:
