@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, id_rows, lower_words_of, prose, with_clashes
-from trendlens.llm.jaccard import JaccardJoin
+from trendlens.llm.jaccard import JaccardJoin, with_link_counts
 
 
 def shingles(text: str | None, length: int) -> frozenset:
@@ -52,6 +53,9 @@ def test_pairs_of_classes_hold_every_link_once(spark):
     assert sorted(pairs.collect()) == [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in expected
     ]
+    ends = Counter(end for link in links_by_brute_force(sets, 0.75) for end in link)
+    counted = with_link_counts(pairs, members).select("doc_id", "n_links")
+    assert sorted(counted.collect()) == [(number, ends[number]) for number in range(len(texts))]
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):

@@ -194,6 +194,19 @@ class JaccardJoin:
         )
 
 
+def with_link_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``n_links`` to the members from :meth:`JaccardJoin.links`: the other rows that each links to."""
+    sizes = members.where(F.col("class_id").isNotNull()).groupBy("class_id").count()
+    both_ways = pairs.select("a", "b").union(pairs.select("b", "a")).toDF("linked", "class_id")
+    counts = (
+        sizes.withColumn("count", F.col("count") - 1)
+        .union(look_up(both_ways, sizes, ["class_id"]).drop("class_id"))
+        .groupBy("class_id")
+        .agg(F.sum("count").alias("n_links"))
+    )
+    return look_up(members, counts, ["class_id"], "left").fillna({"n_links": 0})
+
+
 def _in_order(field: str) -> list[Column]:
     ends = F.col("x")[field], F.col("y")[field]
     return [F.least(*ends).alias("a"), F.greatest(*ends).alias("b")]
