@@ -97,7 +97,11 @@ def _follow_rates(known: DataFrame) -> DataFrame:
         pairs = look_up(pairs, sizes.toDF(end, f"size_{end}"), [end])
     excess = F.col("shared") - F.col("by_chance")
     directions = (
-        F.struct(F.col(one).alias("source"), F.col(other).alias("country_code"), (excess / F.col(f"size_{one}")).alias("rate"))
+        F.struct(
+            F.col(one).alias("source"),
+            F.col(other).alias("country_code"),
+            (excess / F.col(f"size_{one}")).alias("rate"),
+        )
         for one, other in ("ab", "ba")
     )
     return (

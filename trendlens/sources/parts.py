@@ -40,7 +40,8 @@ class PartedTable(CommittedFolder):
         Names consist of letters, digits and hyphens. A part gets as few files as its size allows.
         """
         folder = self._next_folder()
-        rows.withColumn("part", part).hint("rebalance", "part").write.parquet(f"{self.path}/{folder}", partitionBy="part")
+        by_part = rows.withColumn("part", part).hint("rebalance", "part")
+        by_part.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         stored = self._last_commit()["parts"] if self.exists() else {}
         current = {name: stored[name] for name in stored.keys() - set(parts)}
         for name in files.list_names(self.spark, f"{self.path}/{folder}"):
