@@ -8,7 +8,6 @@ _BRANCHES = 16
 _IMBALANCE = 1.5
 _KMEANS_STEPS = 12
 _DEGREE = 24
-_EXPANDED_AT_ONCE = 8
 _VALUES_AT_ONCE = 1 << 21
 
 
@@ -54,6 +53,10 @@ def _fill_quotas(distances: np.ndarray, quotas: np.ndarray) -> np.ndarray:
     return clusters
 
 
+def _expanded_at_once(width: int) -> int:
+    return max(4, width // 4)
+
+
 class CentroidGraph:
     """Each centroid links to its nearest ones and to its successor, which makes all of them reachable."""
 
@@ -74,7 +77,7 @@ class CentroidGraph:
     def search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` centroids that a best-first walk finds nearest to each point, and their distances."""
         width, points = min(width, len(self.centroids)), points - self._origin
-        per_point = max(width, len(self.centroids) // 8, self._links[:_EXPANDED_AT_ONCE].size * points.shape[1])
+        per_point = max(len(self.centroids), self._links[: _expanded_at_once(width)].size * points.shape[1] // 4)
         blocks = np.array_split(points, max(1, math.ceil(len(points) * per_point / _VALUES_AT_ONCE)))
         found, distances = map(np.concatenate, zip(*(self._walk(block.astype(np.float32), width) for block in blocks)))
         return found, np.sqrt(np.maximum(distances + (points**2).sum(axis=1)[:, None], 0))
@@ -98,7 +101,7 @@ class CentroidGraph:
             for state, added in ((best, reached), (distances, measured), (is_open, is_new)):
                 state[walking] = np.take_along_axis(np.hstack([state[walking], added]), kept, axis=1)
             walking = walking[is_open[walking].any(axis=1)]
-            chosen = np.argsort(~is_open[walking], axis=1, kind="stable")[:, :_EXPANDED_AT_ONCE]
+            chosen = np.argsort(~is_open[walking], axis=1, kind="stable")[:, : _expanded_at_once(width)]
             is_open[walking[:, None], chosen] = False
             links = self._links[best[walking[:, None], chosen]]
             reached = np.sort(links.reshape(len(walking), chosen.shape[1] * self._links.shape[1]))

@@ -241,9 +241,12 @@ def _best_pairs(
     A matrix product may round equal vectors differently. Whatever comes close is therefore summed
     again in component order, so that ties are true ties.
     """
-    kth = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+    # The k-th best of the maxima of short runs is a close lower bound, and much cheaper than a selection.
+    maxima = np.maximum.reduceat(scores, np.arange(0, len(ids), max(1, len(ids) // (8 * k))), axis=1)
+    kth = np.sort(maxima, axis=1)[:, -min(k, maxima.shape[1])]
     slack = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-    rows, columns = np.nonzero(scores >= np.maximum(kth - slack, np.finfo(float).min)[:, None])
+    is_close = scores >= np.maximum(kth - slack, np.finfo(float).min)[:, None]
+    rows, columns = np.divmod(np.flatnonzero(is_close), len(ids))
     costs = np.zeros(len(rows))
     for of_queries, of_vectors in zip(queries.T.copy(), vectors.T.copy()):
         costs -= of_queries.take(rows) * of_vectors.take(columns)
