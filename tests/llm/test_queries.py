@@ -5,6 +5,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -25,10 +26,13 @@ def column_by_id(data_dir: str, table: str, column: str) -> dict:
 
 
 @pytest.mark.parametrize("query", [queries.repeated_passages, queries.near_duplicate_groups])
-def test_query_matches_its_statement(spark, medium_dir, query):
+def test_query_matches_its_statement(spark, medium_dir, tmp_path, query):
+    generated = pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"])
+    odd = pa.table({"doc_id": range(-2 * len(ODD_TEXTS), 0), "text": ODD_TEXTS * 2}, generated.schema)
+    pq.write_table(pa.concat_tables([generated, odd]), tmp_path / "documents.parquet")
     with duckdb.connect() as connection:
-        connection.register("documents", pq.read_table(f"{medium_dir}/documents.parquet"))
-        assert_same_rows(query(spark, medium_dir), connection.execute(statement(query.__name__)).fetchall())
+        connection.register("documents", pq.read_table(tmp_path / "documents.parquet"))
+        assert_same_rows(query(spark, str(tmp_path)), connection.execute(statement(query.__name__)).fetchall())
 
 
 def test_nearest_vectors_reach_their_recall(spark, large_dir):
