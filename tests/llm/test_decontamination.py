@@ -65,6 +65,20 @@ def test_exact_copies_are_located_whatever_their_case_and_block(spark):
     assert texts[0][rows[0].leaks[0].start : rows[0].leaks[0].end] == "WHAT is the\nsize of Ünï then"
 
 
+def test_many_blocks_give_the_rows_of_one_and_store_no_documents(spark):
+    chance = random.Random(2)
+    items = [(number % 3 or None, " ".join(prose(chance, 12))) for number in range(12)]
+    whole = " ".join(text for _, text in items)
+    rows = [*enumerate([*ODD_TEXTS, whole, whole, items[1][1]]), (None, items[2][1])]
+    docs = with_clashes(id_rows(spark, rows), "digest", "row", "leak", "leaks")
+    benchmark = spark.createDataFrame(items, ITEMS)
+    in_one, in_many = (LeakSearch(block_bytes=size).find(docs, benchmark) for size in (10_000, 400))
+    found = in_many.orderBy("doc_id").collect()
+    assert found == in_one.orderBy("doc_id").collect() and in_many.columns == docs.columns
+    assert [[leak.item_id for leak in row.leaks] for row in found if row.leaks] == [[2], *[[None, 1, 2]] * 2, [1]]
+    assert spark.read.parquet(*in_many.inputFiles()).columns == ["digest", "leaks"]
+
+
 def test_an_item_split_between_two_documents_is_no_leak_and_odd_rows_pass_through(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "a b c"), (20, "d e f"), (20, "d e f")]
     docs = with_clashes(id_rows(spark, [*rows, (21, "a b x d e f")]), "leaks", "row")

@@ -5,14 +5,14 @@ into Hamming distance, and are paired by repeated bit sampling. Each pair is the
 edit distance. Words are compared without ASCII case and punctuation.
 
 A window starts at every word. Windows with provably too few of the benchmark's word pairs to be near
-any item are not embedded, which loses nothing. The documents are never shuffled.
+any item are not embedded, which loses nothing. The documents are searched where they lie.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from trendlens.llm.corpus import broadcast, stored
 from trendlens.llm.edit_distance import WalkHashes, closest_span
 from trendlens.llm.packets import text_size
 from trendlens.llm.words import WITHOUT_PUNCTUATION, Words, code_point_offsets, map_texts, window_keys
+from trendlens.operators.joins import look_up
 
 _LEAKS = "array<struct<distance: long, item_id: long, start: long, end: long>>"
 # Items whose lengths differ by less than this factor share a window size.
@@ -38,6 +39,7 @@ class LeakSearch:
     Exact copies are always found, and leaks at the very limit with the probability ``recall``. An item of
     more than ``passage_words`` is cut into equal passages, and a leak of any one of them counts. The
     benchmark is broadcast in blocks of about ``block_bytes`` of text, with one pass for each block.
+    Only the leaks are stored between passes, never the documents.
     """
 
     max_edit_share: float = 0.2
@@ -59,19 +61,28 @@ class LeakSearch:
         once, and a null item id is reported as it is. An input column ``leaks`` is replaced.
         """
         items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-        blocks = max(1, math.ceil(text_size(items) / self.block_bytes))
-        for block in range(blocks):
-            leaks = self._leaks_of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block))
-            if block:
-                docs, leaks = stored(docs), F.concat("leaks", leaks)
-            docs = docs.withColumn("leaks", F.sort_array(leaks))
-        return docs
+        n_blocks = max(1, math.ceil(text_size(items) / self.block_bytes))
+        block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+        *earlier, last = (items.where(block_of == block) for block in range(n_blocks))
+        if not earlier:
+            return docs.withColumn("leaks", F.sort_array(self._leaks_of(last)))
+
+        rows = docs.drop("leaks").select("text", _digest().alias("digest"), F.struct("*").alias("row"))
+        rows = look_up(rows, self._leaks_by_digest(docs, earlier), ["digest"], "left")
+        leaks = F.sort_array(F.concat(F.coalesce("leaks", F.array()), self._leaks_of(last)))
+        return rows.select("row.*", leaks.alias("leaks")).withColumn("leaks", _first_per_item(F.col("leaks")))
 
     def keep_clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows of ``docs`` without a leak, unchanged."""
         searched = self.find(docs.select("text", F.struct("*").alias("row")), benchmark)
         return searched.where(F.size("leaks") == 0).select("row.*")
 
+    def _leaks_by_digest(self, docs: DataFrame, blocks: list[DataFrame]) -> DataFrame:
+        """The ``digest`` and ``leaks`` of each different text that holds an item of these blocks."""
+        found = (docs.select(_digest(), F.explode(self._leaks_of(block))).toDF("digest", "leak") for block in blocks)
+        leaks = reduce(DataFrame.union, (stored(rows.distinct()) for rows in found))
+        return stored(leaks.groupBy("digest").agg(F.collect_list("leak").alias("leaks")))
+
     def _leaks_of(self, block: DataFrame) -> Column:
         index = broadcast(block.sparkSession, _BenchmarkIndex(block.toArrow(), self))
 
@@ -81,6 +92,19 @@ class LeakSearch:
         return map_texts(verified_leaks, _LEAKS)
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.col("text").cast("string"), 256))
+
+
+def _first_per_item(leaks: Column) -> Column:
+    """Only the first leak of each item id, whose different texts may lie in different blocks."""
+
+    def is_first(leak: Column, index: Column) -> Column:
+        return ~F.exists(F.slice(leaks, 1, index), lambda before: before["item_id"].eqNullSafe(leak["item_id"]))
+
+    return F.filter(leaks, is_first)
+
+
 class _SizeClass:
     """The signatures of the passages that share a window size. A window covers a passage's first words."""
 
