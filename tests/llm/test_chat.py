@@ -61,6 +61,7 @@ def test_every_conversation_is_read_back_exactly(spark, section_turns):
         start = max(row.first_turn - history, n_system)
         assert row.turns == said[:n_system] + said[start:][: len(row.turns) - n_system]
         assert row.n_tokens <= 60 and 0 <= history <= 2 and row.text.count("<|") == 2 * len(row.turns)
+        assert row.is_split == (len(said) > section_turns)
         repeats += history
     assert repeats > 100
 
@@ -72,6 +73,12 @@ def test_every_conversation_is_read_back_exactly(spark, section_turns):
     assert not conversations
 
 
+def test_texts_of_unsplit_conversations_are_shuffled_once(spark):
+    turns = spark.createDataFrame([(number % 3, number, "user", "hello") for number in range(12)], TURNS)
+    plan = conversation_digests(ChatWindows().format(turns))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_nulls_ties_repeats_and_a_very_long_turn(spark):
     long = "<" + "\\" * 100_000 + "|"
     rows = [(None, None, "user", long), (None, 1, "user", None), (None, 1, None, "b"), (None, 0, "assistant", "a")]

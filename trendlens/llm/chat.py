@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.corpus import stored
 from trendlens.operators.joins import look_up
-from trendlens.operators.ranking import rank_in_groups
+from trendlens.operators.ranking import number_rows
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # Both markers, the role and two line breaks.
@@ -77,6 +77,7 @@ class ChatWindows:
         are repeats, and ``first_turn`` is the place of the next in the conversation, from 0. ``loss_spans``
         gives the ``start``, in characters from 0, and ``length`` of each assistant text that is no repeat.
         Nothing is cut: a turn that can't fit gets a window of its own, which is ``over_budget``.
+        ``is_split`` marks the windows of conversations with several sections.
 
         A null text or role is an empty one. Turns without a number come last, and those with the same
         number go by role and text. Repeated rows are separate turns, rows without ``conv_id`` are one
@@ -87,32 +88,38 @@ class ChatWindows:
             "turn",
             *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
         )
-        sections = self._written_sections(self._in_sections(turns.select("conv_id", turn.alias("turn"))))
-        return self._render(sections.withColumn("span", F.explode(self._spans())))
+        turns = turns.select("conv_id", turn.alias("turn"))
+        long = stored(turns.groupBy("conv_id").count().where(F.col("count") > self.section_turns).drop("count"))
+        short = look_up(turns, long, ["conv_id"], "left_anti").repartition("conv_id")
+        whole = self._windows(short.withColumns({"section": F.lit(0), "is_new": F.lit(True)}), is_split=False)
+        if long.isEmpty():
+            return whole
+        sections = self._in_sections(look_up(turns, long, ["conv_id"], "left_semi"))
+        return whole.union(self._windows(sections.repartition("conv_id", "section"), is_split=True))
 
     def _in_sections(self, turns: DataFrame) -> DataFrame:
         """Add each turn's ``section``, and give later sections the turns that they may repeat as context.
 
-        Only conversations of several sections are numbered, by a sort across the cluster.
+        The turns are numbered by a sort across the cluster.
         """
-        size = self.section_turns
-        long = stored(turns.groupBy("conv_id").count().where(F.col("count") > size).drop("count"))
-        short = look_up(turns, long, ["conv_id"], "left_anti")
-        short = short.withColumns({"section": F.lit(0), "is_new": F.lit(True)})
-        if long.isEmpty():
-            return short
+        size, place = self.section_turns, F.col("position") - F.col("opening")
+        numbered = number_rows(turns, ["conv_id", "turn"])
+        extents = numbered.groupBy("conv_id").agg(F.min("position").alias("opening"), F.count("*").alias("n_turns"))
+        placed = look_up(numbered, stored(extents), ["conv_id"])
+        placed = placed.withColumn("section", F.expr(f"(position - opening) DIV {size}"))
 
-        ranked = rank_in_groups(look_up(turns, long, ["conv_id"], "left_semi"), ["conv_id"], ["turn"])
-        ranked = ranked.withColumn("section", F.expr(f"(rank - 1) DIV {size}"))
-        is_system = (F.col("rank") == 1) & (F.col("turn.role") == "system")
         section_end = (F.col("section") + 1) * size
-        history = ranked.where(
-            (F.col("rank") > section_end - self.history_turns) & (F.col("group_size") > section_end)
-        ).withColumn("section", F.col("section") + 1)
-        later = ranked.where((F.col("rank") > 1) & ((F.col("rank") - 1) % size == 0)).drop("turn")
-        systems = look_up(later, ranked.where(is_system).select("conv_id", "turn"), ["conv_id"])
-        context = history.unionByName(systems).withColumn("is_new", F.lit(False))
-        return short.union(context.unionByName(ranked.withColumn("is_new", F.lit(True))).select(short.columns))
+        history = placed.where((place >= section_end - self.history_turns) & (F.col("n_turns") > section_end))
+        history = history.select("conv_id", "turn", (F.col("section") + 1).alias("section"))
+        later = F.explode(F.sequence(F.lit(1), F.expr(f"(n_turns - 1) DIV {size}"))).alias("section")
+        systems = placed.where((place == 0) & (F.col("turn.role") == "system")).select("conv_id", "turn", later)
+        context = history.union(systems).withColumn("is_new", F.lit(False))
+        return context.union(placed.select("conv_id", "turn", "section", F.lit(True)))
+
+    def _windows(self, turns: DataFrame, is_split: bool) -> DataFrame:
+        """The windows of turns whose sections each lie in one partition. Nothing is shuffled again."""
+        spans = self._written_sections(turns).withColumn("span", F.explode(self._spans()))
+        return self._render(spans).withColumn("is_split", F.lit(is_split))
 
     def _written_sections(self, turns: DataFrame) -> DataFrame:
         """One row per section, with its written ``turns`` and the prefix ``sums`` of their tokens."""
@@ -198,6 +205,11 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     ``loss_sha256`` covers the ``loss_chars`` characters under the mask. A SHA-256 can't be computed in
     parts, so unlike the formatting this needs each conversation to fit in a task.
     """
+    # Taken by themselves, unsplit conversations still lie together from their formatting and need no shuffle.
+    return _digests(windows.where(~F.col("is_split"))).union(_digests(windows.where("is_split")))
+
+
+def _digests(windows: DataFrame) -> DataFrame:
     turns = F.filter(parse_turns(F.col("text")), lambda _, index: index >= F.col("n_repeated"))
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     part = F.struct("first_turn", lines.alias("lines"), masked_texts(F.col("text"), F.col("loss_spans")).alias("loss"))
