@@ -48,8 +48,8 @@ def test_scores_equal_a_direct_solution(spark):
     linked = np.random.default_rng(0).random((30, 30)) < 0.08
     linked[::2, 7] = True
     links = [(str(source), str(target)) for source, target in zip(*linked.nonzero())]
-    seeds = [("0", "allow"), ("1", "allow"), ("1", "allow"), ("7", "block")]
-    scores = UrlFilter(damping=0.4, tolerance=1e-4).host_scores(
+    seeds = [("0", "allow"), ("1", "allow"), ("1", "allow"), ("7", "block"), (None, "block"), ("2", None), ("3", "?")]
+    scores = UrlFilter(damping=0.4, tolerance=1e-4, part_links=4).host_scores(
         spark.createDataFrame(links, "source string, target string"),
         spark.createDataFrame(seeds, "host string, verdict string"),
     )

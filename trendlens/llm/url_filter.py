@@ -33,13 +33,14 @@ class UrlFilter:
 
     Any other page is blocked if its host's distrust reaches ``threshold`` and exceeds its trust. A seed
     has a score of at least 1, however large the graph. The walks stop once less than ``tolerance`` of
-    the seeds' weight is still under way.
+    the seeds' weight is still under way. A host's links are dealt out in parts of about ``part_links``.
     """
 
     rules: Sequence[Rule] = ()
     threshold: float = 0.05
     damping: float = 0.85
     tolerance: float = 1e-4
+    part_links: int = 1024
 
     def __post_init__(self):
         if any(rule.verdict not in (ALLOW, BLOCK) for rule in self.rules):
@@ -66,26 +67,45 @@ class UrlFilter:
     def host_scores(self, links: DataFrame, seeds: DataFrame) -> DataFrame:
         """The ``trust`` and ``distrust`` of each ``host`` that a walk from the ``seeds`` reaches.
 
-        ``links`` has each ``source`` and ``target`` once. Both personalised PageRanks are summed step by
-        step: a host passes on ``damping`` of what has just reached it, in equal shares.
+        ``links`` has each ``source`` and ``target`` once. Both personalised PageRanks run as one, over numbers
+        instead of names: a host has an even node for its trust and the next odd one for its distrust.
+        Repeated seeds count once, and those without a host or a known verdict not at all.
         """
-        forwards, backwards = (
-            F.struct(F.lit(verdict).alias("verdict"), F.col(start).alias("host"), F.col(end).alias("next"))
-            for verdict, start, end in ((ALLOW, "source", "target"), (BLOCK, "target", "source"))
-        )
-        walker = ["verdict", "host"]
-        moves = stored(links).select(F.inline(F.array(forwards, backwards)))
-        shares = moves.groupBy(walker).agg((self.damping / F.count("*")).alias("share"))
-        moves = stored(look_up(moves, shares, walker))
-
-        flow = stored(seeds.select(walker).distinct().withColumn("weight", F.lit(1.0)))
-        scores, seed_weight = flow, flow.count()
-        while (flow.agg(F.sum("weight")).first()[0] or 0) > self.tolerance * seed_weight:
-            arrivals = look_up(moves, flow, walker).groupBy("verdict", F.col("next").alias("host"))
-            flow = stored(arrivals.agg(F.sum(F.col("weight") * F.col("share")).alias("weight")))
-            scores = scores.union(flow)
-        scores = scores.groupBy("host").pivot("verdict", [ALLOW, BLOCK]).sum("weight")
-        return stored(scores.toDF("host", "trust", "distrust").fillna(0.0))
+        links = stored(links.select("source", "target"))
+        seeds = stored(seeds.where(F.col("verdict").isin(ALLOW, BLOCK)).select("host", "verdict").dropna().distinct())
+        hosts = seeds.select("host").union(links.select(F.explode(F.array("source", "target")))).distinct()
+        hosts = stored(hosts.withColumn("node", 2 * F.monotonically_increasing_id()))
+        for end in ("source", "target"):
+            links = look_up(links, hosts.toDF(end, "node"), [end]).drop(end).withColumnRenamed("node", end)
+        moves = stored(links).selectExpr("stack(2, source, target, target + 1, source + 1) AS (node, next)")
+        node = F.col("node")
+        starts = seeds.join(hosts, "host").select((node + (F.col("verdict") == BLOCK).cast("int")).alias("node"))
+
+        ranks = self._ranks(moves, starts).withColumns({"side": node % 2, "node": node - node % 2})
+        scores = ranks.groupBy("node").pivot("side", [0, 1]).sum("rank").toDF("node", "trust", "distrust")
+        return stored(hosts.join(scores.fillna(0.0), "node").drop("node"))
+
+    def _ranks(self, moves: DataFrame, starts: DataFrame) -> DataFrame:
+        """The ``rank`` of each reached ``node``: 1 for a start, plus the damped shares of its predecessors.
+
+        A step joins one row per part of a node's moves, not one per move, and a hub's parts go to many tasks.
+        """
+        parts, share = F.ceil(F.col("degree") / self.part_links), self.damping * F.col("rank") / F.col("degree")
+        nodes = moves.groupBy("node").agg(F.count("*").alias("degree"))
+        nodes = stored(nodes.join(starts.withColumn("rank", F.lit(1.0)), "node", "full"))
+        fans = moves.join(nodes, "node").groupBy("node", F.pmod(F.xxhash64("next"), parts).alias("part"))
+        fans = stored(fans.agg(F.collect_list("next").alias("next")))
+
+        ranks = nodes.where(F.col("rank").isNotNull())
+        total = gain = seed_weight = ranks.count()
+        while gain > self.tolerance * seed_weight:
+            senders = ranks.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+            shares = senders.join(fans, ["node", "part"]).select(F.explode("next"), share).toDF("node", "rank")
+            arrivals = shares.unionByName(nodes, allowMissingColumns=True).groupBy("node")
+            ranks = stored(arrivals.agg(F.sum("rank").alias("rank"), F.max("degree").alias("degree")).where("rank > 0"))
+            gain = ranks.agg(F.sum("rank")).first()[0] - total
+            total += gain
+        return ranks
 
     def _best_rule(self) -> Column:
         host, path = F.col("host"), F.col("path")
