@@ -44,6 +44,12 @@ def test_distrust_reaches_those_who_link_to_a_blocked_host_and_trust_outweighs_i
     assert [row.verdict for row in sorted(judged.collect())] == ["block"] * 3 + ["allow"] * 3
 
 
+def test_a_blocked_host_without_pages_spreads_distrust(spark):
+    rows = [(0, "http://farm.test/", links_to("uncrawled.net")), (1, "http://blog.test/", links_to("uncrawled.test"))]
+    judged = UrlFilter(URL_RULES).judge(spark.createDataFrame(rows, PAGES))
+    assert [(row.verdict, row.distrust) for row in sorted(judged.collect())] == [("block", 0.85), ("allow", 0.0)]
+
+
 def test_scores_equal_a_direct_solution(spark):
     linked = np.random.default_rng(0).random((30, 30)) < 0.08
     linked[::2, 7] = True

@@ -53,13 +53,14 @@ class UrlFilter:
 
         ``seeds`` lists a ``host`` with its ``verdict``. Without it, they follow from the rules: a host is
         a blocked seed if they block most of its pages, and a trusted one if they allow some and block none.
+        A host that is only linked to, as blocked ones often are, counts with its front page.
 
         A null ``url``, or one without ``://``, has an empty host and path, scores of 0 and is allowed.
         A null ``html`` has no links. Repeated rows are each judged, and other columns are not read.
         """
         judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-        judged = judged.withColumn("fit", self._best_rule()).select("page_id", "host", "path", "fit.*")
-        scores = self.host_scores(host_links(pages), _seeds_of(judged) if seeds is None else seeds)
+        judged, links = self._by_rules(judged), stored(host_links(pages))
+        scores = self.host_scores(links, self._seeds(judged, links) if seeds is None else seeds)
         judged = look_up(judged, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
         is_suspect = (F.col("distrust") >= self.threshold) & (F.col("distrust") > F.col("trust"))
         return judged.withColumn("verdict", F.coalesce("verdict", F.when(is_suspect, BLOCK).otherwise(ALLOW)))
@@ -71,7 +72,7 @@ class UrlFilter:
         instead of names: a host has an even node for its trust and the next odd one for its distrust.
         Repeated seeds count once, and those without a host or a known verdict not at all.
         """
-        links = stored(links.select("source", "target"))
+        links = links.select("source", "target")
         seeds = stored(seeds.where(F.col("verdict").isin(ALLOW, BLOCK)).select("host", "verdict").dropna().distinct())
         hosts = seeds.select("host").union(links.select(F.explode(F.array("source", "target")))).distinct()
         hosts = stored(hosts.withColumn("node", 2 * F.monotonically_increasing_id()))
@@ -107,6 +108,16 @@ class UrlFilter:
             total += gain
         return ranks
 
+    def _seeds(self, judged: DataFrame, links: DataFrame) -> DataFrame:
+        targets = links.select(F.col("target").alias("host"), F.lit("/").alias("path")).distinct()
+        front_pages = self._by_rules(targets.join(judged.select("host").distinct(), "host", "left_anti"))
+        allowed, blocked = (F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK))
+        verdict = F.when(2 * blocked > F.count("*"), BLOCK).when((allowed > 0) & (blocked == 0), ALLOW)
+        return judged.drop("page_id").union(front_pages).groupBy("host").agg(verdict.alias("verdict"))
+
+    def _by_rules(self, places: DataFrame) -> DataFrame:
+        return places.withColumn("fit", self._best_rule()).select(*places.columns, "fit.*")
+
     def _best_rule(self) -> Column:
         host, path = F.col("host"), F.col("path")
         fits = [
@@ -125,9 +136,3 @@ def host_links(pages: DataFrame) -> DataFrame:
         host_of(F.col("url")).alias("source"), F.explode(linked_hosts(F.col("html"))).alias("target")
     )
     return links.where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct()
-
-
-def _seeds_of(judged: DataFrame) -> DataFrame:
-    allowed, blocked = (F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK))
-    verdict = F.when(2 * blocked > F.count("*"), BLOCK).when((allowed > 0) & (blocked == 0), ALLOW)
-    return judged.groupBy("host").agg(verdict.alias("verdict")).dropna()
