@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import string
 
 from tests.llm.texts import with_clashes
 from trendlens.llm.revisits import resolve_revisits, with_payloads
@@ -99,5 +100,31 @@ def test_different_resources_keep_different_urls(spark):
     assert [row[0] for row in rows.select(canonical_url(rows.url)).collect()] == urls
 
 
+def test_escapes_and_dot_segments_get_one_spelling(spark):
+    paths = {
+        "/a/b/../c/./d": "/a/c/d",
+        "/../../a": "/a",
+        "/a/b/..": "/a/",
+        "/a/%2e%2E/.": "/",
+        "/a//../.b/...?x=/../": "/a/.b/...?x=/../",
+        "/%c3%a9%2541?%61=%26": "/%C3%A9%2541?a=%26",
+        "/%%zz%4": "/%%zz%4",
+    }
+    unreserved = string.ascii_letters + string.digits + "-._~"
+    for code in range(256):
+        paths[f"/x%{code:02x}"] = "/x" + (chr(code) if chr(code) in unreserved else f"%{code:02X}")
+    rows = spark.createDataFrame([(f"http://h{path}",) for path in paths], "url string")
+    found = [row[0] for row in rows.select(canonical_url(rows.url)).collect()]
+    assert found == [f"http://h{path}" for path in paths.values()]
+
+
+def test_only_digests_that_are_written_alike_can_mismatch(spark):
+    digests = ["sha1:0123ab", "md5:bbbb", "SHA1:aaaa====", "sha1:BBBB"]
+    records = [record("o", "http://h", 1, 200, fields=["WARC-Payload-Digest: sha1:AAAA"])]
+    records += [record(n, "http://h", 2, 304, fields=[f"WARC-Payload-Digest: {new}"]) for n, new in enumerate(digests)]
+    rows = resolve_revisits(parsed(spark, records)).orderBy("record_id").collect()
+    assert [row.outcome for row in rows] == ["unvalidated"] * 3 + ["digest_mismatch"]
+
+
 def test_no_records(spark):
     assert with_payloads(resolve_revisits(parsed(spark, [])), parsed(spark, [])).collect() == []

@@ -111,11 +111,9 @@ def _outcome(original: Column, revisit: Column) -> Column:
     # A weak tag confirms a stored tag of either kind, and a strong one only a strong one.
     tags_agree = (new_tag == stored_tag) | (new_tag == F.concat(F.lit("W/"), stored_tag))
     stored_date, new_date = both("last-modified")
-    digests = [F.lower(capture["payload_digest"]) for capture in (original, revisit)]
-    stored_algorithm, new_algorithm = (F.substring_index(digest, ":", 1) for digest in digests)
     return (
         F.when(original.isNull(), "no_original")
-        .when((stored_algorithm == new_algorithm) & (digests[0] != digests[1]), "digest_mismatch")
+        .when(_digests_differ(original["payload_digest"], revisit["payload_digest"]), "digest_mismatch")
         .when(tags_agree, "validated")
         .when(~tags_agree, "etag_mismatch")
         .when(stored_date == new_date, "validated")
@@ -124,6 +122,13 @@ def _outcome(original: Column, revisit: Column) -> Column:
     )
 
 
+def _digests_differ(stored_digest: Column, new_digest: Column) -> Column:
+    """Only digests of one algorithm and one length can: crawlers write them in base 32 or in base 16."""
+    stored_digest, new_digest = (F.rtrim(F.lower(digest), F.lit("=")) for digest in (stored_digest, new_digest))
+    same_algorithm = F.substring_index(stored_digest, ":", 1) == F.substring_index(new_digest, ":", 1)
+    return same_algorithm & (F.length(stored_digest) == F.length(new_digest)) & (stored_digest != new_digest)
+
+
 def _merged_headers(stored_headers: Column, new_headers: Column, permitted: Sequence[str]) -> Column:
     """The stored fields that aren't updated, then the updates. What ``Connection`` names is never one."""
     stored_headers, new_headers = (F.coalesce(headers, F.array()) for headers in (stored_headers, new_headers))

@@ -9,6 +9,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINK_TO_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 # Query parameters that track a visitor and don't change the page.
 _TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
+# The escapes of letters, digits and -._~, which mean the same as those characters.
+_NEEDLESS_ESCAPE = r"(?i)%(2[de]|3\d|[46][1-9a-f]|[57][\da]|5f|7e)"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -35,11 +37,36 @@ def canonical_url(url: Column) -> Column:
     """One spelling for all URLs of a resource, or null for a text that has no scheme and host.
 
     Scheme and host are lower-cased, an empty path becomes ``/`` and query parameters are sorted.
-    Angle brackets, a default port, tracking parameters and the fragment are left out.
+    Angle brackets, a default port, tracking parameters and the fragment are left out. Escapes and
+    the path segments ``.`` and ``..`` are normalised as in RFC 3986, section 6.2.2.
     """
     pattern = r"^\s*<?([A-Za-z][A-Za-z0-9+.-]*://[^/?#>\s]+)([^?#>]*)\??([^#>]*)"
-    origin, path, query = (F.regexp_extract(F.rtrim(url), pattern, group) for group in (1, 2, 3))
+    plain = F.rtrim(F.when(url.contains("%"), _with_plain_escapes(url)).otherwise(url))
+    origin, path, query = (F.regexp_extract(plain, pattern, group) for group in (1, 2, 3))
+    path = F.when(plain.contains("/."), _without_dot_segments(path)).otherwise(path)
     origin = F.regexp_replace(lower_ascii(origin), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.concat(F.nullif(origin, F.lit("")), F.concat_ws("?", F.regexp_replace(path, "^/?", "/"), query))
+
+
+def _with_plain_escapes(url: Column) -> Column:
+    """``url`` with needless escapes decoded, and the others in upper case."""
+
+    def plain(part: Column) -> Column:
+        head = F.substring(part, 1, 3)
+        decoded = F.when(head.rlike(_NEEDLESS_ESCAPE), F.url_decode(head))
+        head = decoded.when(head.rlike(r"%\p{XDigit}{2}"), F.upper(head)).otherwise(head)
+        return F.concat(head, F.substr(part, F.lit(4)))
+
+    return F.array_join(F.transform(F.split(url, "(?=%)"), plain), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    # A last dot segment names a folder. The empty segment before the first slash is never left.
+    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
