@@ -88,5 +88,6 @@ def test_repeated_rows_null_ids_and_lengths_that_cannot_be_placed(spark):
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
     placed = pack_pieces(with_clashes(pieces, "offset", "row_id", "row"), 4).orderBy("doc_id", "offset")
     assert placed.select("sequence_id", "offset").collect() == [(0, 0), (1, 0), (1, 2), (None, None), (None, None)]
+    assert assemble_sequences(placed.selectExpr("*", "X'00' AS ids")).count() == 2
     assert token_pieces(id_rows(spark, [(None, None)] * 2), tokenizer_file(), 4, 2).count() == 2
     assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file(), 4, 2), 4).collect() == []

@@ -49,9 +49,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence, with its joined ``ids`` and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence, with its joined ``ids`` and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    Pieces that couldn't be placed belong to no sequence.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return placed.groupBy("sequence_id").agg(
+    return placed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
         pieces["doc_id"].alias("doc_ids"),
         pieces["length"].alias("lengths"),
