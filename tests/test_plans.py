@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, fact, frame
 from trendlens.audits import raw_zone
-from trendlens.operators import snapshots, summaries
+from trendlens.operators import fetches, snapshots, summaries
 from trendlens.plans.warehouse import to_warehouse_rows
 from trendlens.reports.channels import reach
 from trendlens.reports.charts import composition, movement
 from trendlens.reports.tags import popularity
 from trendlens.reports.videos import engagement, history, stays
 from trendlens.schemas import FACT
-from trendlens.sources.dataset import read_facts, read_snapshots
+from trendlens.sources.dataset import read_facts, read_pages, read_snapshots
 from trendlens.sources.tables import DatedTable
 
 
@@ -74,6 +74,14 @@ def test_reports_stay_spread_out_and_inside_the_jvm(spark, small_dir, report):
     assert "description" not in fields_read(rows)
 
 
+def test_only_the_bodies_of_repeated_requests_are_shuffled(spark, medium_dir):
+    requests = read_pages(spark, medium_dir)
+    rows = fetches.without_copies(requests)
+    assert plan(rows).count("hashpartitioning") == 1
+    assert re.search(r"Exchange.*\n.*HashAggregate.*\n.*BroadcastHashJoin LeftSemi", plan(rows))
+    assert rows.count() == requests.distinct().count() < requests.count()
+
+
 def test_a_date_filter_prunes_the_fact_table(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path))
     table.append(frame(spark, FACT, [fact(0, "IE", "a"), fact(1, "IE", "b")]))

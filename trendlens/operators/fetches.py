@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.responses import decode_page, item_ids, items_as_videos
 from trendlens.operators.chains import START, follow_chains
 from trendlens.schemas import CHART_KEY, FETCH_KEY
+from trendlens.workspace import materialize_as_table
 
 COMPLETE = "complete"
 HTTP_OK = 200
@@ -117,9 +118,19 @@ def assemble_charts(requests: DataFrame, walked: DataFrame, charts: DataFrame) -
     )
 
 
+def without_copies(requests: DataFrame) -> DataFrame:
+    """One row per ``request_id``, whose rows in the log are all equal.
+
+    The repeated ids are found first. While they are few enough for Spark to broadcast, no other body is shuffled.
+    """
+    repeated = materialize_as_table(requests.groupBy("request_id").count().where("count > 1").drop("count"))
+    copies = requests.join(repeated, "request_id", "left_semi")
+    return requests.join(repeated, "request_id", "left_anti").union(copies.distinct())
+
+
 def page_videos(requests: DataFrame) -> DataFrame:
     """One flat video per item of every distinct good page, with its ``item_no`` from 1."""
-    pages = requests.where(F.col("http_status") == HTTP_OK).select("request_id", "body").distinct()
+    pages = without_copies(requests.where(F.col("http_status") == HTTP_OK).select("request_id", "body"))
     videos = items_as_videos(decode_page(F.col("body"))["items"])
     return pages.select("request_id", F.posexplode(videos).alias("index", "video")).select(
         "request_id", (F.col("index") + 1).alias("item_no"), "video.*"
