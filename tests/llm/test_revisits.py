@@ -89,6 +89,11 @@ def test_archives_resolve_to_payloads_and_permitted_headers(spark, tmp_path):
     assert [": ".join(header) for header in row.http_headers] == merged
 
 
+def test_a_filter_does_not_split_the_records_again(spark):
+    responses = parsed(spark, [record("o", "http://h", 1, 200)]).where("http_status = 200 AND NOT is_truncated")
+    assert responses._jdf.queryExecution().optimizedPlan().toString().count("substring_index") == 2
+
+
 def test_a_cut_off_archive_gives_its_whole_records():
     whole = record("o", "http://h", 1, 200)
     assert list(split_archive(gzip.compress(whole) + gzip.compress(whole)[:40])) == [whole]

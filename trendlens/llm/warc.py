@@ -70,6 +70,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         .withColumn("declared", declared)
         .withColumn("block", block)
         .withColumn("http_head", head(F.col("block")))
+        # Filters stop at a generator. Further down, each of their terms would take the record apart anew.
+        .select(F.inline(F.array(F.struct("warc_head", "declared", "block", "http_head"))))
         .select(
             field("WARC-Record-ID").alias("record_id"),
             F.lower(field("WARC-Type")).alias("warc_type"),
