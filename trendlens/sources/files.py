@@ -1,11 +1,14 @@
 """Small metadata operations on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 # File streams take a backlog in bounded batches, and never skip a file for being old.
 STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30), "maxFileAge": "36500d"}
+# Spark's URI schemes for which Arrow has a client of its own, and Arrow's names for them.
+_ARROW_SCHEMES = {"file": "file", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 
 def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +29,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(qualified_path: str) -> str | None:
+    """The URI under which a task can open the path with Arrow, or None if only Spark can."""
+    scheme, _, location = qualified_path.partition(":")
+    return f"{_ARROW_SCHEMES[scheme]}:{quote(location)}" if scheme in _ARROW_SCHEMES else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)

@@ -21,8 +21,6 @@ from trendlens.schemas import CHART_KEY, SNAPSHOT, SNAPSHOT_DOCUMENT
 from trendlens.sources import files
 from trendlens.sources.tables import distinct_dates, no_rows
 
-# Spark's URI schemes for which Arrow has a client of its own, and Arrow's names for them.
-_ARROW_SCHEMES = {"file": "file", "s3": "s3", "s3a": "s3", "gs": "gs"}
 _PARTITION_PREFIX = "extract_date="
 
 
@@ -86,10 +84,8 @@ class RawZone:
         """
         document = to_json_line(F.struct(*SNAPSHOT_DOCUMENT.names))
         documents = snapshots.select("object_key", document.alias("document"))
-        scheme, _, location = files.qualified(self.spark, self.path).partition(":")
-        if scheme in _ARROW_SCHEMES:
-            put = partial(_put_documents, f"{_ARROW_SCHEMES[scheme]}:{quote(location)}")
-            written = documents.mapInArrow(put, "object_key string")
+        if root_uri := files.arrow_uri(files.qualified(self.spark, self.path)):
+            written = documents.mapInArrow(partial(_put_documents, root_uri), "object_key string")
         else:
             writer = documents.select(*_chart_of_key(), "document").write.partitionBy(*CHART_KEY)
             writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(self.path)
