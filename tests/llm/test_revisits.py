@@ -1,13 +1,16 @@
 """All records here are made up."""
 
 import gzip
+import io
 import random
 import string
+import tracemalloc
 
 from tests.llm.texts import with_clashes
+from trendlens.llm.archives import read_archives, split_archive
 from trendlens.llm.revisits import resolve_revisits, with_payloads
 from trendlens.llm.urls import canonical_url
-from trendlens.llm.warc import parse_records, read_archives, split_archive
+from trendlens.llm.warc import parse_records
 
 
 def record(name, url, second, status, headers=(), payload=b"", fields=()) -> bytes:
@@ -96,7 +99,7 @@ def test_a_filter_does_not_split_the_records_again(spark):
 
 def test_a_cut_off_archive_gives_its_whole_records():
     whole = record("o", "http://h", 1, 200)
-    assert list(split_archive(gzip.compress(whole) + gzip.compress(whole)[:40])) == [whole]
+    assert list(split_archive(io.BytesIO(gzip.compress(whole) + gzip.compress(whole)[:40]))) == [whole]
 
 
 def test_different_resources_keep_different_urls(spark):
@@ -133,3 +136,36 @@ def test_only_digests_that_are_written_alike_can_mismatch(spark):
 
 def test_no_records(spark):
     assert with_payloads(resolve_revisits(parsed(spark, [])), parsed(spark, [])).collect() == []
+
+
+def test_damage_costs_only_the_record_that_it_hits():
+    # The damage is made up: a changed byte, a wrong checksum, a lost tail and stray bytes between members.
+    chance = random.Random(0)
+    records = [record(f"r{number}", "http://a/", 1, 200, payload=chance.randbytes(50_000)) for number in range(8)]
+    members = [bytearray(gzip.compress(content + b"\r\n\r\n")) for content in records]
+    members[1][30_000] ^= 0xFF
+    members[3][-6] ^= 0xFF
+    del members[5][20_000:]
+    members[6] += bytes(40_000)
+    found = list(split_archive(io.BytesIO(b"".join(members))))
+    assert [content for content in found if len(content) == len(records[0])] == [records[n] for n in (0, 2, 4, 6, 7)]
+
+
+def test_a_large_archive_is_never_held_whole():
+    member = gzip.compress(record("r", "http://a/", 1, 200, payload=bytes(100_000)) * 400)
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in split_archive(io.BytesIO(member * 2))) == 800
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_archives_are_read_alike_from_a_disk_and_from_a_store_that_only_spark_can_open(spark, tmp_path):
+    records = [record(f"r{number}", "http://a/", 1, 200) for number in range(3)]
+    (tmp_path / "odd name %41.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:2])))
+    (tmp_path / "plain.warc").write_bytes(records[2])
+    (tmp_path / "empty.warc").write_bytes(b"")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./files", tmp_path.as_uri())
+    for path in (str(tmp_path), f"{tmp_path}/*.warc*", "viewfs://crawl/files"):
+        assert sorted(bytes(row.record) for row in read_archives(spark, path).collect()) == records

@@ -1,50 +1,9 @@
-"""Read web archives in the WARC format (ISO 28500) into rows, and their header fields into columns."""
+"""The header fields of WARC records (ISO 28500) as columns. :mod:`trendlens.llm.archives` reads the records."""
 
-import gzip
-import io
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLANK_LINE = "\r\n\r\n"
-_BATCH_BYTES = 8 << 20
-
-
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One binary ``record`` for each record of the plain or gzipped WARC files under ``path``.
-
-    A task holds one file as it is stored, and unpacks it record by record.
-    """
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, size = [], 0
-        for content in (content for batch in batches for content in batch["content"]):
-            for record in split_archive(content.as_py()):
-                records.append(record)
-                size += len(record)
-                if size >= _BATCH_BYTES:
-                    yield pa.record_batch({"record": records})
-                    records, size = [], 0
-        yield pa.record_batch({"record": pa.array(records, pa.binary())})
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(split, "record binary")
-
-
-def split_archive(content: bytes) -> Iterator[bytes]:
-    """The records of one file. Bytes between records are skipped, and a cut-off file ends early."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    try:
-        for header in stream:
-            if header.startswith(b"WARC/"):
-                while not header.endswith(_BLANK_LINE.encode()) and (line := stream.readline()):
-                    header += line
-                length = re.search(rb"(?im)^content-length:[ \t]*(\d{1,10})", header)
-                yield header + stream.read(int(length[1]) if length else 0)
-    except EOFError:
-        return
 
 
 def parse_records(records: DataFrame) -> DataFrame:
