@@ -1,9 +1,12 @@
+import random
+
 import numpy as np
 import pytest
 
 from tests.llm.texts import runs_python, with_clashes
 from trendlens.llm.queries import URL_RULES
 from trendlens.llm.url_filter import UrlFilter, host_links
+from trendlens.llm.url_rules import ALLOW, BLOCK, Rule, apply_rules
 
 PAGES = "page_id long, url string, html string"
 
@@ -77,3 +80,34 @@ def test_links_are_read_from_untidy_markup(spark):
 
 def test_no_pages(spark):
     assert UrlFilter().judge(spark.createDataFrame([], PAGES)).collect() == []
+
+
+@pytest.mark.parametrize("n_rules", [40, 400])
+def test_few_and_many_rules_equal_brute_force(spark, n_rules):
+    chance = random.Random(n_rules)
+
+    def place(size: int) -> tuple[str, str]:
+        labels = chance.choices(["a", "b", "ab", "é", ""], k=chance.randint(1, size))
+        return ".".join(labels), "".join(chance.choices("/x😀", k=chance.randint(0, size)))
+
+    def deciding(host: str, path: str) -> tuple:
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in rules
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        return min(fitting, key=lambda fit: (-len(fit[0]), fit[1] != BLOCK, fit[0]), default=(None, None))
+
+    rules = [Rule(chance.choice([ALLOW, BLOCK]), *place(3)) for _ in range(n_rules)]
+    places = [place(5) for _ in range(600)] + [("a." * 20_000 + "b", "/" * 20_000)]
+    found = apply_rules(spark.createDataFrame(places, "host string, path string"), rules)
+    assert sorted(found.collect(), key=lambda row: row[:2]) == [(*at, *deciding(*at)) for at in sorted(places)]
+
+
+def test_a_table_of_odd_rules_decides_pages_and_seeds_the_walks(spark):
+    listed = [(BLOCK, "spam.test", None)] * 2 + [(ALLOW, "spam.test", ""), (BLOCK, None, "/"), ("?", "blog.test", "")]
+    rules = with_clashes(spark.createDataFrame(listed, "verdict string, host string, path string"), "domain", "fit")
+    rows = [(0, "http://farm.test/", links_to("a.spam.test")), (1, "http://spam.test", ""), (2, "http://blog.test", "")]
+    judged = UrlFilter(rules).judge(spark.createDataFrame(rows, PAGES))
+    assert [row[3:5] for row in sorted(judged.collect())] == [(None, BLOCK), ("spam.test", BLOCK), (None, ALLOW)]
+    assert not runs_python(judged)

@@ -11,7 +11,8 @@ from trendlens.llm.packing import pack_pieces
 from trendlens.llm.substrings import remove_repeats
 from trendlens.llm.tokenizing import token_pieces, tokenizer_file
 from trendlens.llm.toxicity import ToxicityModel
-from trendlens.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter
+from trendlens.llm.url_filter import UrlFilter
+from trendlens.llm.url_rules import ALLOW, BLOCK, Rule
 from trendlens.llm.vector_index import nearest_neighbours
 from trendlens.workspace import scratch_folder
 

@@ -5,45 +5,34 @@ TrustRank" (2004). Distrust flows from blocked hosts back to those that link to
 and Raj, "Web Spam Detection with Anti-Trust Rank" (2006). All of it is built-in Spark functions.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.corpus import stored
+from trendlens.llm.url_rules import ALLOW, BLOCK, Rules, apply_rules
 from trendlens.llm.urls import host_of, linked_hosts, path_of
 from trendlens.operators.joins import look_up
 
-ALLOW, BLOCK = "allow", "block"
-
-
-class Rule(NamedTuple):
-    """A verdict for a host and all its subdomains, where the URL's path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = ""
-
 
 @dataclass(frozen=True)
 class UrlFilter:
-    """The longest fitting rule decides a page, and of equally long ones a blocking one.
+    """The longest fitting one of the ``rules``, a list or a table, decides a page; see :func:`apply_rules`.
 
     Any other page is blocked if its host's distrust reaches ``threshold`` and exceeds its trust. A seed
     has a score of at least 1, however large the graph. The walks stop once less than ``tolerance`` of
     the seeds' weight is still under way. A host's links are dealt out in parts of about ``part_links``.
     """
 
-    rules: Sequence[Rule] = ()
+    rules: Rules = ()
     threshold: float = 0.05
     damping: float = 0.85
     tolerance: float = 1e-4
     part_links: int = 1024
 
     def __post_init__(self):
-        if any(rule.verdict not in (ALLOW, BLOCK) for rule in self.rules):
+        if not isinstance(self.rules, DataFrame) and any(rule.verdict not in (ALLOW, BLOCK) for rule in self.rules):
             raise ValueError(f"A verdict is either {ALLOW!r} or {BLOCK!r}")
         if not (0 <= self.damping < 1 and self.tolerance > 0):
             raise ValueError("The walks end only with a damping below 1 and a tolerance above 0")
@@ -59,7 +48,7 @@ class UrlFilter:
         A null ``html`` has no links. Repeated rows are each judged, and other columns are not read.
         """
         judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-        judged, links = self._by_rules(judged), stored(host_links(pages))
+        judged, links = apply_rules(judged, self.rules), stored(host_links(pages))
         scores = self.host_scores(links, self._seeds(judged, links) if seeds is None else seeds)
         judged = look_up(judged, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
         is_suspect = (F.col("distrust") >= self.threshold) & (F.col("distrust") > F.col("trust"))
@@ -110,25 +99,11 @@ class UrlFilter:
 
     def _seeds(self, judged: DataFrame, links: DataFrame) -> DataFrame:
         targets = links.select(F.col("target").alias("host"), F.lit("/").alias("path")).distinct()
-        front_pages = self._by_rules(targets.join(judged.select("host").distinct(), "host", "left_anti"))
+        front_pages = apply_rules(targets.join(judged.select("host").distinct(), "host", "left_anti"), self.rules)
         allowed, blocked = (F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK))
         verdict = F.when(2 * blocked > F.count("*"), BLOCK).when((allowed > 0) & (blocked == 0), ALLOW)
         return judged.drop("page_id").union(front_pages).groupBy("host").agg(verdict.alias("verdict"))
 
-    def _by_rules(self, places: DataFrame) -> DataFrame:
-        return places.withColumn("fit", self._best_rule()).select(*places.columns, "fit.*")
-
-    def _best_rule(self) -> Column:
-        host, path = F.col("host"), F.col("path")
-        fits = [
-            F.when(
-                ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-                F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-            )
-            for rule in sorted(self.rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-        ]
-        return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
-
 
 def host_links(pages: DataFrame) -> DataFrame:
     """Each ``source`` host and other ``target`` host that any of its pages links to, once."""
