@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import with_clashes
 from trendlens.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from trendlens.llm.vector_index import IndexSettings, VectorIndex, nearest_neighbours
+from trendlens.llm.vector_index import IndexSettings, Pruning, VectorIndex, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -57,3 +57,20 @@ def test_no_candidates(spark, rows):
     vectors = spark.createDataFrame(rows, VECTORS)
     found = nearest_neighbours(vectors, vectors, k=3)
     assert found.collect() == [] and found.columns == ["query_id", "rank", "vec_id", "score"]
+
+
+def test_a_row_that_is_repeated_many_times_counts_once(spark):
+    rows = [(number, [1.0, float(number)]) for number in range(12)]
+    vectors = spark.createDataFrame([*rows * 9, (11, [2.0, 99.0]), (10, None)], VECTORS)
+    found = nearest_neighbours(vectors.where("vec_id = 1"), vectors, k=5)
+    assert sorted(found.collect()) == [(1, rank, 12 - rank, 13.0 - rank) for rank in range(1, 6)]
+
+
+@pytest.mark.parametrize("count", [0, 900])
+def test_a_saved_index_answers_as_the_built_one(spark, tmp_path, count):
+    rows = spark.createDataFrame(list(enumerate(clustered(count).tolist())), VECTORS).coalesce(2)
+    built = VectorIndex.build(rows, IndexSettings(list_size=16, segment_size=256))
+    built.save(str(tmp_path))
+    loaded = VectorIndex.load(spark, str(tmp_path))
+    answers = [sorted(index.search(rows, 5, Pruning(8, 1.1)).collect()) for index in (built, loaded)]
+    assert answers[0] == answers[1] and len(answers[1]) == 5 * count and loaded.settings == built.settings

@@ -7,18 +7,19 @@ very nearest prunes them. The lists themselves are a Spark table that the querie
 
 Rows have a ``vec_id`` and an ``embedding``. A row without an id, or whose vector is null, zero or has a
 null or non-finite component, takes no part. Shorter vectors count as padded with zeros. Repeated rows
-count once, and other columns are not read.
+count once, as does the smallest of different vectors under one id. Other columns are not read.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm.arrays import bounds_of, list_array, owners, ranges, run_starts, struct_array
@@ -26,6 +27,7 @@ from trendlens.llm.centroids import CentroidGraph, balanced_centroids
 from trendlens.llm.corpus import broadcast, lot, stored
 from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import top_k
+from trendlens.sources.files import create_text, read_text
 
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _HITS = "query_id long, segment long, hits array<struct<cost: double, vec_id: long>>"
@@ -69,16 +71,17 @@ class _Router:
     nearest to a query's direction is then the vector with the largest inner product.
     """
 
-    def __init__(self, sample: np.ndarray, largest_norm: float, n_lists: int, settings: IndexSettings):
-        self.dimensions, self._largest_norm, self._settings = sample.shape[1], largest_norm, settings
-        self.graph = CentroidGraph(balanced_centroids(self._lifted(sample), n_lists))
+    def __init__(self, centroids: np.ndarray, largest_norm: float, settings: IndexSettings):
+        self.dimensions, self.largest_norm, self._settings = centroids.shape[1] - 1, largest_norm, settings
+        self.graph = CentroidGraph(centroids)
 
     def place(self, vectors: np.ndarray) -> pa.ListArray:
         """Each vector's nearest list, and those near ones that no list chosen before lies in front of."""
-        lists, distances = self.graph.search(self._lifted(vectors), _PLACEMENT_WIDTH)
+        points = _lifted(vectors, self.largest_norm)
+        lists, distances = self.graph.search(points, _PLACEMENT_WIDTH)
         centroids = self.graph.centroids[lists]
         is_chosen = distances <= self._settings.boundary_ratio * distances[:, :1]
-        offsets = centroids - self._lifted(vectors)[:, None]
+        offsets = centroids - points[:, None]
         products = offsets @ offsets.transpose(0, 2, 1)
         for place in range(1, lists.shape[1]):
             is_behind = products[:, place, :place] > distances[:, :place] ** 2
@@ -93,16 +96,17 @@ class _Router:
         lists, distances = self.graph.search(np.pad(directions, ((0, 0), (0, 1))), width)
         return lists, (distances + 1e-6) / (distances[:, :1] + 1e-6)
 
-    def _lifted(self, vectors: np.ndarray) -> np.ndarray:
-        scaled = vectors / self._largest_norm
-        return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
+
+def _lifted(vectors: np.ndarray, largest_norm: float) -> np.ndarray:
+    scaled = vectors / largest_norm
+    return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
 
 class _Segments:
     """The first segment of each list, over how many it is spread, and how many vectors are its own."""
 
     def __init__(self, sizes: np.ndarray, own_sizes: np.ndarray, segment_size: int):
-        self.own_sizes, self.spread = own_sizes, np.maximum(-(-sizes // segment_size), 1)
+        self.sizes, self.own_sizes, self.spread = sizes, own_sizes, np.maximum(-(-sizes // segment_size), 1)
         self.first = bounds_of(sizes)[:-1] // segment_size
 
 
@@ -126,7 +130,8 @@ class VectorIndex:
             return cls(vectors, settings)
         sample = _sample(vectors, size, max(1, settings.sample_values // dimensions))
         n_lists = min(math.ceil(size / settings.list_size), math.ceil(sample.num_rows / _SAMPLES_PER_LIST))
-        router = broadcast(spark, _Router(_matrix(sample["embedding"], dimensions), largest_norm, n_lists, settings))
+        centroids = balanced_centroids(_lifted(_matrix(sample["embedding"], dimensions), largest_norm), n_lists)
+        router = broadcast(spark, _Router(centroids, largest_norm, settings))
 
         @F.arrow_udf("array<long>")
         def posting_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -140,6 +145,30 @@ class VectorIndex:
         segments = broadcast(spark, _Segments(*counts.T, settings.segment_size))
         return cls(vectors, settings, size, router, segments)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. Its description comes last, so half an index can't be loaded."""
+        self.vectors.write.parquet(f"{folder}/vectors")
+        description = {"settings": asdict(self.settings), "size": self.size}
+        if self.size:
+            router, segments = self.router.value, self.segments.value
+            description |= {
+                "centroids": router.graph.centroids.tolist(),
+                "largest_norm": router.largest_norm,
+                "list_sizes": [segments.sizes.tolist(), segments.own_sizes.tolist()],
+            }
+        create_text(self.vectors.sparkSession, f"{folder}/index.json", json.dumps(description))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """The index that an earlier job saved to ``folder``."""
+        saved = json.loads(read_text(spark, f"{folder}/index.json"))
+        vectors, settings = spark.read.parquet(f"{folder}/vectors"), IndexSettings(**saved["settings"])
+        if not saved["size"]:
+            return cls(vectors, settings)
+        router = _Router(np.array(saved["centroids"]), saved["largest_norm"], settings)
+        segments = _Segments(*np.array(saved["list_sizes"]), settings.segment_size)
+        return cls(vectors, settings, saved["size"], broadcast(spark, router), broadcast(spark, segments))
+
     def pruning_for(self, recall: float, k: int, trials: int = 256) -> Pruning:
         """The tightest pruning under which sampled vectors find this share of their true ``k`` nearest.
 
@@ -206,9 +235,15 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """One vector for each id that has a usable one. Only those of repeated ids are aggregated."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
-    return rows.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull())
+    repeated = stored(rows.groupBy("vec_id").count().where("count > 1").drop("count"))
+    vectors = rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
+    if repeated.isEmpty():
+        return vectors
+    chosen = vectors.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.min("embedding"))
+    return vectors.join(repeated, "vec_id", "left_anti").union(chosen)
 
 
 def _sample(vectors: DataFrame, size: int, wanted: int) -> pa.Table:
