@@ -14,9 +14,14 @@ from trendlens.workspace import materialize_as_table
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def corpus_table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan ``documents``, ``labels``, ``benchmark``, ``embeddings``, ``pages`` or ``conversations``."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.parquet(corpus_table_path(data_dir, table))
 
 
 def in_fold(fold: int, folds: int) -> Column:
