@@ -4,17 +4,23 @@ Each stage takes a session, the documents that the stage before kept, and the da
 ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.corpus import read_corpus_table, stored
+from trendlens.llm.corpus import read_corpus_table
 from trendlens.llm.decontamination import LeakSearch
 from trendlens.llm.jaccard import JaccardJoin
-from trendlens.llm.packing import pack_pieces
+from trendlens.llm.packing import assemble_sequences, pack_pieces
 from trendlens.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_LENGTH
+from trendlens.llm.stages import run_stages
 from trendlens.llm.substrings import remove_repeats
 from trendlens.llm.tokenizing import token_pieces, tokenizer_file
 from trendlens.llm.toxicity import ToxicityModel
+from trendlens.session import build_session
+from trendlens.workspace import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +68,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return spark.read.parquet(run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "corpus"))[-1].output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a corpus, and tell how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--work-dir", help="keeps each stage's result; give it again to resume a run that stopped")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    finished = run_stages(spark, STAGES, options.data_dir, options.work_dir or scratch_folder(spark, "corpus"))
+    assemble_sequences(spark.read.parquet(finished[-1].output)).write.parquet(options.output)
+    for stage in finished:
+        print(f"{stage.name}: {stage.rows} rows")
+
+
+if __name__ == "__main__":
+    main()
