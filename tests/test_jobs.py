@@ -92,6 +92,22 @@ def test_every_video_is_either_loaded_or_quarantined_once(spark, odd_dir, tmp_pa
     assert_same_rows(facts.read().union(released), to_facts(snapshots))
 
 
+def test_a_snapshot_rewritten_during_a_checked_load_loses_no_video(spark, tmp_path, raw_zone, facts):
+    def land(videos: list) -> None:
+        raw_zone.write(frame(spark, schemas.SNAPSHOT, [snapshot(0, "IE", videos)]))
+
+    class FactsBeforeRerun:
+        def append(self, rows):
+            facts.append(rows)
+            land(["a", "b"])
+
+    land(["a", {"video_id": "b", "view": "n/a"}])
+    quarantine = ParquetTable(spark, str(tmp_path / "quarantine"), load.QUARANTINE)
+    load.load_checked(raw_zone, FactsBeforeRerun(), quarantine, [day(0)])
+    assert video_ids(facts) == ["a"]
+    assert quarantine.read().select("video.video_id", "reasons").collect() == [("b", ["bad_view"])]
+
+
 def test_exported_records_decode_to_their_videos(spark, odd_dir, tmp_path):
     nothing = dict.fromkeys(schemas.VIDEO.names)
     expected = {

@@ -12,7 +12,7 @@ from trendlens.schemas import INT, TEXT, TEXT_LIST, VIDEO, record
 from trendlens.sources.dataset import read_snapshots
 from trendlens.sources.raw_zone import RawZone, SnapshotArchive, SnapshotSource
 from trendlens.sources.tables import AppendableTable, DatedTable, ParquetTable, by_date
-from trendlens.workspace import scratch_folder
+from trendlens.workspace import materialize_as_table, scratch_folder
 
 QUARANTINE = record(
     object_key=TEXT,
@@ -38,8 +38,11 @@ def load_checked(
     quarantine: AppendableTable,
     dates: Collection[date] | None,
 ) -> None:
-    """Append the videos that pass every check; keep the others, raw and with their reasons."""
-    entries = check_entries(source.read(dates))
+    """Append the videos that pass every check; keep the others, raw and with their reasons.
+
+    Snapshots are read and checked once, so a video reaches one table even if a rerun rewrites it meanwhile.
+    """
+    entries = materialize_as_table(check_entries(source.read(dates)))
     passes = F.size("reasons") == 0
     facts.append(by_date(entries.where(passes).select(*fact_columns()), dates))
     quarantine.append(entries.where(~passes))
