@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.measures import total
+from trendlens.operators.batches import in_batches
 from trendlens.operators.facts import having
 from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import first_per_key
@@ -51,14 +52,19 @@ def replace_charts(snapshots: DataFrame, facts: FactTable, charts: DataFrame | N
 
 
 def without_doubles(facts: DataFrame) -> DataFrame:
-    """One whole row per date, country and non-null video: the one with the highest counters."""
+    """One whole row per date, country and non-null video: the one with the highest counters.
+
+    The rows come arranged for a dated write.
+    """
     highest_first = [F.desc_nulls_last(name) for name in ("views", "likes", "comment")]
-    return first_per_key(having(facts, "video_id"), APPEARANCE_KEY, highest_first)
+    key = ["extract_date", "video_id", "country_code"]
+    rows = in_batches(having(facts, "video_id"), key, together="video_id")
+    return first_per_key(rows, [*key, "batch"], highest_first).drop("batch")
 
 
 def write_repaired(facts: DataFrame, repaired: AppendableTable, set_aside: AppendableTable) -> None:
     """Fill a new table with the facts without doubles; rows without a video are set aside."""
-    repaired.append(by_date(without_doubles(facts)))
+    repaired.append(without_doubles(facts))
     set_aside.append(facts.where(F.col("video_id").isNull()).hint("rebalance"))
 
 

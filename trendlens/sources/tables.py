@@ -114,7 +114,7 @@ class DatedTable(ParquetTable):
                 no_rows(self.spark, self.schema).drop(self.date_column).write.mode("overwrite").parquet(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).partitionBy(self.date_column)
+        return super()._writer(rows).option("compression", "zstd").partitionBy(self.date_column)
 
 
 @dataclass(frozen=True)
