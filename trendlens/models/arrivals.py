@@ -5,9 +5,12 @@ neighbours that had the video, how often their videos reach the country, plus a
 worldwide. The freshness is how much spreading videos of its age have had left in the past.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlens.functions.measures import total
 from trendlens.models.fitting import days_before_latest, stable_sum
 from trendlens.operators.facts import having
 from trendlens.operators.joins import look_up
@@ -15,7 +18,7 @@ from trendlens.operators.overlaps import frequent_pairs
 from trendlens.operators.ranking import number_rows, top_k
 from trendlens.schemas import STAY_KEY
 from trendlens.sources.dataset import read_facts
-from trendlens.workspace import materialize
+from trendlens.workspace import materialize, materialize_as_table
 
 # The pull, apart from neighbours, of a video that is on every country's chart.
 _WORLDWIDE_PULL = 3.0
@@ -24,6 +27,7 @@ _WORLDWIDE_PULL = 3.0
 _LEAST_SHARED = 5
 _LEAST_DEVIATIONS = 2
 _POSITIONS_PER_ROW = 1000
+_OFFERS_PER_TASK = 2_000_000
 
 
 def likely_arrivals(facts: DataFrame, k: int = 10, horizon_days: int = 3) -> DataFrame:
@@ -42,22 +46,53 @@ def likely_arrivals(facts: DataFrame, k: int = 10, horizon_days: int = 3) -> Dat
     )
     known = stays.where(F.col("arrival") <= cutoff)
     videos = _current_videos(known, cutoff, horizon_days)
-    seen = known.join(videos.select("video_id"), "video_id").select(*STAY_KEY)
-
-    pulled = look_up(seen.toDF("source", "video_id"), _follow_rates(known), ["source"])
-    candidates = (
-        pulled.select(*STAY_KEY, "rate")
-        .unionByName(_best_overall(known, seen, videos, k).withColumn("rate", F.lit(0.0)))
-        .groupBy(*STAY_KEY)
-        .agg(stable_sum(F.col("rate")).alias("pull"))
-        .join(stays, STAY_KEY, "left")
-        .where(F.col("arrival").isNull() | (F.col("arrival") > cutoff))
+    # Videos of one age and spread score alike. There are few such grades, however many videos there are.
+    alike = ["freshness", "base_score"]
+    grades = materialize(videos.groupBy(*alike).agg(F.min("position").alias("grade")))
+    videos = videos.join(F.broadcast(grades), alike).select("video_id", "position", "grade")
+    seen = materialize_as_table(_as_lists(known.join(videos, "video_id")))
+
+    rates = materialize_as_table(_follow_rates(known))
+    pulled = look_up(rates, seen.withColumnRenamed("country_code", "source"), ["source"]).drop("source")
+    overall = _as_lists(_best_overall(known, seen, videos, k)).withColumn("rate", F.lit(0.0))
+    tasks = math.ceil(pulled.agg(total("videos")).first()[0] / _OFFERS_PER_TASK)
+    candidates = _unseen_pulls(pulled.unionByName(overall), seen, tasks).join(F.broadcast(grades), "grade")
+
+    # Ids, which decide ties, are looked up only for the candidates that their score leaves in the running.
+    finalists = (
+        candidates.withColumn("score", F.col("pull") * F.col("freshness") + F.col("base_score"))
+        .withColumn("rank", F.rank().over(Window.partitionBy("country_code").orderBy(F.desc("score"))))
+        .where(F.col("rank") <= k)
+        .join(videos.drop("grade"), "position")
     )
-    score = F.col("pull") * F.col("freshness") + F.col("base_score")
-    best = top_k(candidates.join(videos, "video_id"), ["country_code"], [score.desc(), "video_id"], k)
+    best = top_k(finalists, ["country_code"], [F.desc("score"), "video_id"], k).join(stays, STAY_KEY, "left")
     return best.select("country_code", "place", "video_id", F.isnotnull("arrival").alias("hit"))
 
 
+def _as_lists(rows: DataFrame) -> DataFrame:
+    """One row per country, with the number of its ``videos`` and the lists of their ``position`` and ``grade``."""
+    video = F.struct(*(F.col(name).cast("int").alias(name) for name in ("position", "grade")))
+    lists = rows.groupBy("country_code").agg(F.sort_array(F.collect_list(video)).alias("all"))
+    return lists.select("country_code", F.size("all").alias("videos"), "all.position", "all.grade")
+
+
+def _unseen_pulls(offers: DataFrame, seen: DataFrame, tasks: int) -> DataFrame:
+    """The ``pull`` of each video that a country hasn't ``seen``: the summed ``rate`` of the lists that offer it.
+
+    Whole lists cross the shuffle. They are taken apart only in the task that adds up and ranks their videos.
+    """
+    tasks = max(tasks, offers.sparkSession.sparkContext.defaultParallelism)
+    return (
+        offers.withColumn("is_seen", F.lit(False))
+        .unionByName(seen.withColumn("is_seen", F.isnotnull("country_code")), allowMissingColumns=True)
+        .repartition(tasks, "country_code")
+        .select("country_code", "rate", "is_seen", F.inline(F.arrays_zip("position", "grade")))
+        .groupBy("country_code", "position", "grade")
+        .agg(stable_sum(F.col("rate")).alias("pull"), F.bool_or("is_seen").alias("is_seen"))
+        .where(~F.col("is_seen") & F.isnotnull("pull"))
+    )
+
+
 def _current_videos(known: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
     """The videos charting on the cutoff, by ``position`` of the score they have without neighbours."""
     videos = known.groupBy("video_id").agg(
@@ -118,14 +153,14 @@ def _best_overall(known: DataFrame, seen: DataFrame, videos: DataFrame, k: int)
     """
     depths = (
         known.select("country_code", F.lit(0).alias("seen"))
-        .union(seen.select("country_code", F.lit(1)))
+        .union(seen.select("country_code", "videos"))
         .groupBy("country_code")
         .agg((F.sum("seen") + k).alias("depth"))
     )
     steps = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))))
     last = F.least("depth", F.col("first") + _POSITIONS_PER_ROW - 1)
     wanted = steps.repartition("country_code", "first").withColumn("position", F.explode(F.sequence("first", last)))
-    return wanted.join(videos, "position").select(*STAY_KEY)
+    return wanted.join(videos, "position").select("country_code", "position", "grade")
 
 
 def recommend_next_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
