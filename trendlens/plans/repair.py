@@ -1,12 +1,11 @@
 """Repairs of the fact table: load what was missed, load again without doubling, remove doubles."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.measures import total
 from trendlens.operators.batches import in_batches
 from trendlens.operators.facts import having
-from trendlens.operators.joins import look_up
 from trendlens.operators.ranking import first_per_key
 from trendlens.operators.snapshots import to_facts, with_valid_dates
 from trendlens.schemas import APPEARANCE_KEY, CHART_KEY
@@ -47,10 +46,21 @@ def replace_charts(snapshots: DataFrame, facts: FactTable, charts: DataFrame | N
     else:
         snapshots = snapshots.join(charts, CHART_KEY, "left_semi")
     dates = distinct_dates(charts)
-    kept = look_up(facts.read(), charts, CHART_KEY, "left_anti")
+    kept = without_charts(facts.read().where(F.col("extract_date").isin(dates)), charts)
     facts.replace_dates(kept.unionByName(by_date(to_facts(snapshots), dates)), dates)
 
 
+def without_charts(facts: DataFrame, charts: DataFrame) -> DataFrame:
+    """The facts that belong to none of ``charts``, arranged for a dated write.
+
+    A join would scatter a country's days, which repeat the same texts. Each chart travels as a marker instead.
+    """
+    markers = charts.select(*CHART_KEY, F.lit(True).alias("marker"))
+    rows = in_batches(facts.unionByName(markers, allowMissingColumns=True), CHART_KEY, together="country_code")
+    chart = Window.partitionBy(*CHART_KEY, "batch")
+    return rows.withColumn("marker", F.max("marker").over(chart)).where(F.isnull("marker")).select(facts.columns)
+
+
 def without_doubles(facts: DataFrame) -> DataFrame:
     """One whole row per date, country and non-null video: the one with the highest counters.
 
