@@ -19,6 +19,7 @@ from trendlens.workspace import materialize, materialize_as_table
 DAMPING = 0.85
 _STEPS_PER_CYCLE = 7
 _MAX_CYCLES = 100
+_ROUTES_PER_TASK = 2_000_000
 
 
 def influence_scores(
@@ -32,7 +33,7 @@ def influence_scores(
     n = max(countries.count(), 1)
     are_few = n <= few_countries
 
-    entries = materialize(
+    entries = materialize_as_table(
         arrivals(facts).select("video_id", "country_code", F.unix_date("arrival").alias("day"))
     )
     # Counting later arrivals gives the leads, and with time turned around, the follows.
@@ -44,27 +45,48 @@ def influence_scores(
         .groupBy("country_code")
         .agg(total("leads").alias("leads"), total("received").alias("follows"))
     )
-    routes = materialize(_routes(entries, degrees, n))
+    routes = materialize_as_table(_routes(entries, degrees, n))
+    if are_few:
+        routes = _cached_by_video(routes)
 
     scores = countries.withColumn("score", F.lit(1 / n))
-    for _ in range(_MAX_CYCLES):
-        history = scores.toDF("country_code", "score_0")
-        for _ in range(_STEPS_PER_CYCLE):
-            history = materialize_as_table(_step(routes, F.broadcast(history) if are_few else history, n))
-        scores, residual = _extrapolate(history)
-        if residual <= tolerance:
-            return degrees.join(scores, "country_code")
+    try:
+        for _ in range(_MAX_CYCLES):
+            history = scores.toDF("country_code", "score_0")
+            for _ in range(_STEPS_PER_CYCLE):
+                history = materialize_as_table(_step(routes, history, n, are_few))
+            scores, residual = _extrapolate(history)
+            if residual <= tolerance:
+                return degrees.join(scores, "country_code")
+    finally:
+        routes.unpersist()
     raise RuntimeError(f"The scores did not settle; they still move by {residual:.1e}")
 
 
-def _step(routes: DataFrame, history: DataFrame, n: int) -> DataFrame:
-    """One step of the power iteration, which adds a further column of scores to ``history``."""
+def _cached_by_video(routes: DataFrame) -> DataFrame:
+    """The routes, held in the partitions and the order that a running sum over each video needs."""
+    tasks = max(routes.count() // _ROUTES_PER_TASK, routes.sparkSession.sparkContext.defaultParallelism)
+    routes = routes.repartition(tasks, "video_id").sortWithinPartitions("video_id", F.desc("day")).persist()
+    # Spark plans with the layout of a cache only once it is filled.
+    routes.count()
+    return routes
+
+
+def _step(routes: DataFrame, history: DataFrame, n: int, are_few: bool) -> DataFrame:
+    """One step of the power iteration, which adds a further column of scores to ``history``.
+
+    While countries ``are_few``, so are the routes of any video. The scores then come to the routes,
+    which stay where they are, and only each task's sums per country are shuffled.
+    """
     earlier = history.columns[1:]
-    scored = look_up(routes, history, ["country_code"])
-    sent = scored.withColumn("amount", F.col(earlier[-1]) * F.col("part"))
+    latest = history.select("country_code", F.col(earlier[-1]).alias("score"))
+    scored = look_up(routes, F.broadcast(latest) if are_few else latest, ["country_code"])
+    sent = scored.withColumn("amount", F.col("score") * F.col("part"))
+    passed = sent.withColumn("received", _later_amounts()) if are_few else _pass_back(sent)
     score = (1 - DAMPING) / n + DAMPING * total("received")
     return (
-        _pass_back(sent)
+        passed.select("country_code", "received")
+        .unionByName(history, allowMissingColumns=True)
         .groupBy("country_code")
         .agg(*(F.max(name).alias(name) for name in earlier), score.alias(f"score_{len(earlier)}"))
     )
@@ -116,13 +138,16 @@ def _pass_back(entries: DataFrame) -> DataFrame:
 
     The running sum goes over one row per day, however many countries a video has.
     """
-    later = Window.partitionBy("video_id").orderBy(F.desc("day"))
-    received = F.sum("amount").over(later.rangeBetween(Window.unboundedPreceding, -1))
     days = entries.groupBy("video_id", "day").agg(F.sum("amount").alias("amount"))
-    days = days.select("video_id", "day", received.alias("received"))
+    days = days.select("video_id", "day", _later_amounts().alias("received"))
     return look_up(entries, days, ["video_id", "day"])
 
 
+def _later_amounts() -> Column:
+    later = Window.partitionBy("video_id").orderBy(F.desc("day"))
+    return F.sum("amount").over(later.rangeBetween(Window.unboundedPreceding, -1))
+
+
 def country_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score countries highly when countries that set trends themselves follow them.
 
