@@ -17,3 +17,13 @@ def test_kept_facts_reach_the_write_a_week_at_a_time_and_without_a_join(spark):
     assert_same_rows(table.written.select(*CHART_KEY), [(day(number), "NO") for number in range(21)] * 2)
     placed = set(table.written.select(F.spark_partition_id(), "extract_date").collect())
     assert max(sum(task == other for other, _ in placed) for task, _ in placed) <= 7
+
+
+def test_snapshots_are_spread_by_chart_before_the_wanted_ones_are_picked(spark):
+    table = RecordingTable(frame(spark, FACT, [fact(0, "IE", "old"), fact(0, "NO", "old")]))
+    landed = frame(spark, SNAPSHOT, [snapshot(0, "IE", ["new"]), snapshot(0, "NO", ["unwanted"])])
+    replace_charts(landed, table, frame(spark, FACT, [fact(0, "IE", None)] * 2).select(*CHART_KEY))
+    lines = plan_lines(table.written)
+    join = next(index for index, line in enumerate(lines) if "Join" in line)
+    assert any("country_code" in line and "REPARTITION_BY_COL" in line for line in lines[join:])
+    assert_same_rows(table.written.select("country_code", "video_id"), [("IE", "new"), ("NO", "old")])

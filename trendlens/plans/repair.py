@@ -44,7 +44,9 @@ def replace_charts(snapshots: DataFrame, facts: FactTable, charts: DataFrame | N
     if charts is None:
         charts = materialize(snapshots.select(*CHART_KEY).distinct())
     else:
-        snapshots = snapshots.join(charts, CHART_KEY, "left_semi")
+        # Files are read largest first. Left to the join, its first task would get all the largest snapshots,
+        # and so it would with a semi join, which Spark moves ahead of the repartitioning.
+        snapshots = snapshots.repartition(*CHART_KEY).join(charts.select(*CHART_KEY).distinct(), CHART_KEY)
     dates = distinct_dates(charts)
     kept = without_charts(facts.read().where(F.col("extract_date").isin(dates)), charts)
     facts.replace_dates(kept.unionByName(by_date(to_facts(snapshots), dates)), dates)
