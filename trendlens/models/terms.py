@@ -5,13 +5,31 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.text import tag_set, words
 from trendlens.operators.facts import having
+from trendlens.operators.joins import look_up
+from trendlens.workspace import materialize_as_table
 
 TAG_MARK = "#"
 
 
 def video_terms(facts: DataFrame, *text_columns: str) -> DataFrame:
     """Each video's distinct ``term`` rows: the words of all its texts, and its marked tags."""
+    return listed_terms(term_lists(facts, *text_columns))
+
+
+def term_lists(facts: DataFrame, *text_columns: str) -> DataFrame:
+    """The same terms in lists, ``terms``, which a join by video moves far faster than a row per term.
+
+    A video whose texts were edited has several lists, without a term in common.
+    """
     tags = F.transform(tag_set("tags"), lambda tag: F.concat(F.lit(TAG_MARK), tag))
     terms = F.flatten(F.array_compact(F.array(*map(words, text_columns), tags)))
     versions = having(facts, "video_id").select("video_id", *text_columns, "tags").distinct()
-    return versions.select("video_id", F.explode(terms).alias("term")).distinct()
+    lists = materialize_as_table(versions.select("video_id", F.array_distinct(terms).alias("terms")))
+    edited = materialize_as_table(lists.groupBy("video_id").count().where("count > 1").drop("count"))
+    merged = listed_terms(look_up(lists, edited, ["video_id"])).distinct()
+    return look_up(lists, edited, ["video_id"], "left_anti").union(merged.select("video_id", F.array("term")))
+
+
+def listed_terms(lists: DataFrame) -> DataFrame:
+    """One row per ``term`` of the ``terms``, with all other columns."""
+    return lists.withColumn("term", F.explode("terms")).drop("terms")

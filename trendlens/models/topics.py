@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import week_start
-from trendlens.functions.measures import best_by
-from trendlens.models.terms import TAG_MARK, video_terms
+from trendlens.functions.measures import best_by, total
+from trendlens.models.terms import TAG_MARK, listed_terms, term_lists
 from trendlens.operators.facts import appearances
 from trendlens.operators.graphs import settle_labels
 from trendlens.operators.joins import look_up
@@ -21,7 +21,7 @@ from trendlens.operators.overlaps import frequent_pairs
 from trendlens.operators.ranking import top_k
 from trendlens.reports.tags.combinations import MIN_VIDEOS
 from trendlens.sources.dataset import read_facts
-from trendlens.workspace import materialize
+from trendlens.workspace import materialize_as_table
 
 # Terms are weighed against others of the first kind that they match; the rest form one more kind.
 _TERM_KINDS = {
@@ -40,6 +40,8 @@ _MIN_OVERLAP = 0.5
 _NOVEL_SHARE = 0.25
 # A term speaks for the topics that have this part of its uses, so a stop word multiplies no rows.
 _TELLING_SHARE = 0.05
+# The terms with this part of all uses, so 50,000 at most, are broadcast. All others are joined.
+_COMMON_SHARE = 2e-5
 
 
 def learn_topics(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,13 +49,13 @@ def learn_topics(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A topic is named after the community of tags or words that seeded it.
     """
-    terms = materialize(video_terms(facts, "title", "description"))
-    is_tag = F.col("term").startswith(TAG_MARK)
-    by_tags = materialize(_communities_of_videos(terms.where(is_tag), terms.where(is_tag)))
-    by_words = _communities_of_videos(_unexplained(terms.where(~is_tag), by_tags), terms)
-    seeded = materialize(by_tags.unionByName(by_words))
-    weights = materialize(_term_weights(look_up(terms, seeded, ["video_id"])))
-    return _favourite_topics(terms, weights, seeded), weights
+    lists = materialize_as_table(term_lists(facts, "title", "description"))
+    tags = materialize_as_table(listed_terms(lists).where(F.col("term").startswith(TAG_MARK)))
+    by_tags = materialize_as_table(_communities_of_videos(tags, tags))
+    by_words = _communities_of_videos(_unexplained(lists, by_tags), lists.where(F.size("terms") > 0))
+    seeded = materialize_as_table(by_tags.unionByName(by_words))
+    weights = materialize_as_table(_term_weights(listed_terms(look_up(lists, seeded, ["video_id"]))))
+    return _favourite_topics(listed_terms(lists), weights, seeded), weights
 
 
 def weekly_topic_shares(facts: DataFrame, terms_shown: int = 10) -> DataFrame:
@@ -86,7 +88,7 @@ def _communities_of_videos(uses: DataFrame, population: DataFrame) -> DataFrame:
 
     Chance meetings of two terms are reckoned among the videos of ``population``.
     """
-    counts = materialize(uses.groupBy("term").count().where(F.col("count") >= MIN_VIDEOS))
+    counts = materialize_as_table(uses.groupBy("term").count().where(F.col("count") >= MIN_VIDEOS))
     entries = look_up(uses, counts, ["term"]).select("video_id", "term", "count")
     pairs = frequent_pairs(entries.toDF("group", "member", "value"), MIN_VIDEOS)
     pairs = look_up(look_up(pairs, counts.toDF("a", "of_a"), ["a"]), counts.toDF("b", "of_b"), ["b"])
@@ -100,13 +102,15 @@ def _communities_of_videos(uses: DataFrame, population: DataFrame) -> DataFrame:
     return votes.groupBy("video_id").agg(best_by("topic", "count"))
 
 
-def _unexplained(words: DataFrame, seeded: DataFrame) -> DataFrame:
+def _unexplained(lists: DataFrame, seeded: DataFrame) -> DataFrame:
     """The unseeded videos' uses of those words that seeded videos have far less than their share of."""
-    words = look_up(words, seeded, ["video_id"], "left")
-    counts = materialize(words.groupBy("term").agg(F.count("topic").alias("seeded"), F.count("*").alias("uses")))
+    words = listed_terms(look_up(lists, seeded, ["video_id"], "left")).where(~F.col("term").startswith(TAG_MARK))
+    counts = materialize_as_table(
+        words.groupBy("term").agg(F.count("topic").alias("seeded"), F.count("*").alias("uses"))
+    )
     usual = counts.agg(F.sum("seeded") / F.sum("uses")).first()[0] or 0
     novel = counts.where(F.col("seeded") <= _NOVEL_SHARE * usual * F.col("uses")).select("term")
-    return materialize(look_up(words.where(F.isnull("topic")).drop("topic"), novel, ["term"]))
+    return materialize_as_table(look_up(words.where(F.isnull("topic")).drop("topic"), novel, ["term"]))
 
 
 def _favourite_topics(terms: DataFrame, weights: DataFrame, seeded: DataFrame) -> DataFrame:
@@ -115,8 +119,13 @@ def _favourite_topics(terms: DataFrame, weights: DataFrame, seeded: DataFrame) -
     Weights are summed in whole millionths, which makes the order of the rows irrelevant.
     """
     millionths = (F.col("weight") * 1e6).cast("bigint").alias("votes")
-    telling = weights.where(F.col("of_term") >= _TELLING_SHARE).select("term", "topic", millionths)
-    votes = look_up(terms, telling, ["term"]).drop("term").unionByName(seeded.withColumn("votes", F.lit(0)))
+    ballot = F.collect_list(F.when(F.col("of_term") >= _TELLING_SHARE, F.struct("topic", millionths)))
+    ballots = materialize_as_table(weights.groupBy("term").agg(F.sum("count").alias("uses"), ballot.alias("ballot")))
+    is_common = F.col("uses") >= _COMMON_SHARE * ballots.agg(total("uses")).first()[0]
+    common = look_up(terms, F.broadcast(ballots.where(is_common)), ["term"], "left")
+    rare = look_up(common.where(F.isnull("uses")).select(terms.columns), ballots.where(~is_common), ["term"])
+    votes = common.unionByName(rare).select("video_id", F.inline("ballot"))
+    votes = votes.unionByName(seeded.withColumn("votes", F.lit(0)))
     tallies = votes.groupBy("video_id", "topic").agg(F.sum("votes").alias("votes"))
     return tallies.groupBy("video_id").agg(best_by("topic", "votes"))
 
@@ -124,7 +133,7 @@ def _favourite_topics(terms: DataFrame, weights: DataFrame, seeded: DataFrame) -
 def _term_weights(labelled: DataFrame) -> DataFrame:
     """Weigh a term by how much more of its kind it makes up in the topic than overall."""
     count = F.col("count")
-    counts = (
+    counts = materialize_as_table(
         labelled.groupBy("topic", "term")
         .count()
         .withColumn("kind", _term_kind(F.col("term")))

@@ -9,6 +9,7 @@ The shared counts are the product of that sparse matrix with itself, computed in
   pairs that pass the threshold, or are among a member's best, leave the task.
 * A *wide* group, which alone would exceed a tile, is *held*: it isn't multiplied out, but added to
   the pairs that meet elsewhere. Pairs that share wide groups only are found in cheaper ways.
+* Where groups are so small that slices would hold only an entry or two, frequent pairs are counted by a join.
 """
 
 import math
@@ -25,6 +26,7 @@ from trendlens.workspace import materialize
 
 TILE_WORK = 1_000_000
 _MIN_BLOCKS = 4
+_MIN_SLICE = 3
 
 
 def frequent_pairs(entries: DataFrame, min_shared: int, tile_work: int = TILE_WORK) -> DataFrame:
@@ -34,6 +36,8 @@ def frequent_pairs(entries: DataFrame, min_shared: int, tile_work: int = TILE_WO
     ``b_lower`` count whose value is lower, and ``value_gap`` sums b's value minus a's.
     """
     narrow, wide, work = _by_width(entries.select("group", "member", F.col("value").cast("bigint")), tile_work)
+    if wide is None and work <= narrow.count() * _MIN_SLICE * _blocks(work / tile_work):
+        return _joined_pairs(narrow).where(F.col("shared") >= min_shared)
     if wide is not None:
         # A pair's narrowest common group is not among the min_shared - 1 widest of either member.
         widest = top_k(wide, ["member"], [F.desc("width"), "group"], min_shared - 1)
@@ -87,11 +91,32 @@ def _by_width(entries: DataFrame, tile_work: int) -> tuple[DataFrame, DataFrame
     return narrow, entries.where(F.isnotnull("width")), _work(narrow)[0]
 
 
+def _blocks(n_tiles: float) -> int:
+    return max(_MIN_BLOCKS, math.ceil(math.sqrt(n_tiles)))
+
+
+def _joined_pairs(entries: DataFrame) -> DataFrame:
+    """The sums of :func:`frequent_pairs` for all pairs. A null member sorts last, as in a tile."""
+    left, right = (entries.select("group", "member", "value").toDF("group", end, f"value_{end}") for end in "ab")
+    gap = F.col("value_b") - F.col("value_a")
+    return (
+        left.join(right, "group")
+        .where(F.coalesce(F.col("a") < F.col("b"), F.isnotnull("a")))
+        .groupBy("a", "b")
+        .agg(
+            F.count("*").alias("shared"),
+            F.count_if(gap > 0).alias("a_lower"),
+            F.count_if(gap < 0).alias("b_lower"),
+            F.sum(gap).alias("value_gap"),
+        )
+    )
+
+
 def _multiply(
     narrow: DataFrame, wide: DataFrame | None, n_tiles: float, kernel: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``kernel`` to each tile. Of a wide group, only the entries marked with ``meets`` make pairs."""
-    blocks = max(_MIN_BLOCKS, math.ceil(math.sqrt(n_tiles)))
+    blocks = _blocks(n_tiles)
     left_block, right_block = F.col("left_block"), F.col("right_block")
 
     def sliced(entries: DataFrame) -> list[DataFrame]:
