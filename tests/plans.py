@@ -12,6 +12,21 @@ def shuffles(rows: DataFrame) -> list[str]:
     return [line for line in plan_lines(rows) if " Exchange " in line]
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """Compute ``rows``, and count the records that all their shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 class RecordingTable:
     """A table that holds ``stored``, and keeps what it is given as the frame ``written``."""
 
