@@ -11,7 +11,7 @@ from trendlens.operators.joins import look_up
 from trendlens.schemas import FACT, TEXT, TIMESTAMP, record
 from trendlens.sources.dataset import read_facts
 from trendlens.sources.tables import AppendableTable, DatedTable, FactTable, ParquetTable, by_date, distinct_dates
-from trendlens.workspace import scratch_folder
+from trendlens.workspace import materialize, scratch_folder
 
 _PER_APPEARANCE = ["country_code", "extract_date", "views", "likes", "comment"]
 _PER_VERSION = [name for name in FACT.names if name not in _PER_APPEARANCE]
@@ -53,8 +53,11 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     videos = ParquetTable(spark, f"{folder}/videos", VIDEO_VERSION)
     appearances = DatedTable(spark, f"{folder}/appearances", APPEARANCE)
     dates = distinct_dates(facts)
-    for loaded in (dates[:-1], dates[-1:]):
-        load_star(facts, loaded, videos, appearances)
+    history, latest = dates[:-1], dates[-1:]
+    load_star(facts, history, videos, appearances)
+    # A load reads its facts twice. Where files mix dates, each read of the latest day would go through the history.
+    newest = materialize(facts.where(F.col("extract_date").isin(latest))) if history else facts
+    load_star(newest, latest, videos, appearances)
     figures = appearances.read().groupBy("version_key").agg(
         F.count("*").alias("fact_rows"),
         F.count_distinct("country_code").alias("countries"),
